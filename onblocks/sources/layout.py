@@ -1,0 +1,75 @@
+"""The layout of a flight line."""
+
+# The 55 fields of a line, in the order in which they are written, with the type that each is meant to have.
+FIELD_TYPES = {
+    "flight_year": "int",
+    "flight_quarter": "int",
+    "flight_month": "int",
+    "day_of_month": "int",
+    "day_of_week": "int",
+    "flight_date": "date",
+    "carrier": "string",
+    "airline_id": "bigint",
+    "ticket_code": "string",
+    "tail_num": "string",
+    "flight_num": "string",
+    "origin": "string",
+    "origin_city": "string",
+    "origin_state": "string",
+    "origin_state_fips": "string",
+    "origin_state_name": "string",
+    "origin_wac": "int",
+    "dest": "string",
+    "dest_city": "string",
+    "dest_state": "string",
+    "dest_state_fips": "string",
+    "dest_state_name": "string",
+    "dest_wac": "int",
+    "crs_dep_time": "string",
+    "dep_time": "string",
+    "dep_delay": "double",
+    "dep_delay_minutes": "double",
+    "dep_del15": "double",
+    "dep_delay_group": "int",
+    "dep_time_blk": "string",
+    "taxi_out": "double",
+    "wheels_off": "string",
+    "wheels_on": "string",
+    "taxi_in": "double",
+    "crs_arr_time": "string",
+    "arr_time": "string",
+    "arr_delay": "double",
+    "arr_delay_minutes": "double",
+    "arr_del15": "double",
+    "arr_delay_group": "int",
+    "arr_time_blk": "string",
+    "cancelled": "string",
+    "cancellation_code": "string",
+    "diverted": "string",
+    "crs_elapsed_time": "double",
+    "actual_elapsed_time": "double",
+    "air_time": "double",
+    "flight_count": "double",
+    "distance": "double",
+    "distance_group": "int",
+    "carrier_delay": "double",
+    "weather_delay": "double",
+    "nas_delay": "double",
+    "security_delay": "double",
+    "late_aircraft_delay": "double",
+}
+
+FIELDS = tuple(FIELD_TYPES)
+
+# A line is usable once it reaches this field; anything shorter is a short line.
+LAST_REQUIRED_FIELD = "cancelled"
+REQUIRED_FIELD_COUNT = FIELDS.index(LAST_REQUIRED_FIELD) + 1
+
+# What a header line holds in its first field.
+HEADER_MARK = "Year"
+
+# The fields that together name a single flight.
+FLIGHT_KEY = ("carrier", "flight_date", "flight_num", "origin", "dest")
+
+# The causes among which an arrival delay is split. Each has a field of its name followed by '_delay'.
+DELAY_CAUSES = ("carrier", "weather", "nas", "security", "late_aircraft")
