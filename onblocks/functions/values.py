@@ -34,7 +34,5 @@ def as_text(text: Column) -> Column:
     return F.when(text != "", text)
 
 
-def as_type(text: Column, data_type: str) -> Column:
-    """The reading that belongs to one of the types of the flight layout."""
-    readers = {"string": as_text, "int": as_integer, "bigint": as_integer, "double": as_number, "date": as_date}
-    return readers[data_type](text).cast(data_type)
+# The reading that belongs to each type of the flight layout.
+READERS = {"string": as_text, "int": as_integer, "bigint": as_integer, "double": as_number, "date": as_date}

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from onblocks.functions.csv_fields import has_fields, split_fields
-from onblocks.sources.layout import FIELDS, HEADER_MARK, LAST_REQUIRED_FIELD, REQUIRED_FIELD_COUNT
+from onblocks.functions.values import READERS
+from onblocks.sources.layout import FIELD_TYPES, FIELDS, HEADER_MARK, LAST_REQUIRED_FIELD, REQUIRED_FIELD_COUNT
 
 SHORT, HEADER, DATA = "short", "header", "data"
 
@@ -38,6 +39,15 @@ def data_lines(rows: DataFrame, line: str = "raw_line") -> DataFrame:
     return parse_lines(rows, line).where(is_kind(DATA)).drop("line_kind")
 
 
+def typed_fields(parsed: DataFrame, *others: str) -> DataFrame:
+    """Some other columns and then all fields under their types, null where empty or not of that type."""
+    fields = {name: READERS[kind](F.col(name)).cast(kind) for name, kind in FIELD_TYPES.items()}
+    # Whole-stage code generation would put all 55 readings into one method, too long for the JVM to compile. A
+    # higher-order function keeps the projection out of it, and Spark then generates many short methods.
+    fields["flight_date"] = F.transform(F.array("flight_date"), READERS["date"])[0]
+    return parsed.select(*others, *[value.alias(name) for name, value in fields.items()])
+
+
 def possibly_of_year(rows: DataFrame, year: int | str, line: str = "raw_line") -> DataFrame:
     """Drop lines whose first field cannot be a year, at a fraction of the cost of parsing them."""
     if not str(year).isdigit():

@@ -36,7 +36,7 @@ def reload_month(lines: DataFrame, table: Table, year: str, month: str) -> None:
 
 
 def write_version_history(stored: DataFrame, corrections: DataFrame, table_path: str) -> DataFrame:
-    """Replace the table of all versions of each corrected row: the stored line, then each correction that changed it."""
+    """Replace the table of each corrected row's versions: the stored line, then each correction that changed it."""
     corrected = stored_form(corrections).select("row_key", "entire_row", "correction_id", "received_at").distinct()
     originals = stored.select("row_key", "entire_row").join(corrected.select("row_key").distinct(), "row_key")
     entries = slice_in_order(corrected.unionByName(originals, allowMissingColumns=True), "row_key", "correction_id")

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onblocks.errors import BadInputError
-from onblocks.functions.values import as_type
+from onblocks.operators.joins import broadcast_if_small
 from onblocks.operators.keyed_rows import surviving_rows
 from onblocks.operators.latest import latest_per_key
-from onblocks.operators.lines import data_lines, is_short
+from onblocks.operators.lines import data_lines, is_short, typed_fields
 from onblocks.operators.monthly import REPORT_YEAR
 from onblocks.plans.reports.monthly_delay import write_table_report
-from onblocks.sources.layout import FIELD_TYPES, FLIGHT_KEY, REQUIRED_FIELD_COUNT
+from onblocks.sources.layout import FLIGHT_KEY, REQUIRED_FIELD_COUNT
 from onblocks.sources.tables import Table, publish
 from onblocks.sources.text_reports import require_new_folder
+from onblocks.sources.workspace import checkpoint
 
 
 class InputCheck(NamedTuple):
@@ -50,18 +51,19 @@ def load_keyed(lines: DataFrame, table: Table) -> DataFrame:
 
 def load_keyed_strictly(lines: DataFrame, table: Table) -> InputCheck:
     """Replace the keyed table only if no line is short. Otherwise raise ShortLineError and write nothing."""
-    short_id = F.when(is_short(), F.col("line_id"))
-    check = InputCheck(*lines.select(short_id.alias("id")).agg(F.count("*"), F.count("id"), F.min("id")).first())
-    if check.short_lines:
-        culprit = lines.where(F.col("line_id") == check.first_short_line_id).select("file_name", "raw_line").first()
-        raise ShortLineError(check, *culprit)
+    short = F.when(is_short(), F.struct("line_id", "file_name", "raw_line")).alias("short")
+    input_lines, short_lines, first = lines.select(short).agg(F.count("*"), F.count("short"), F.min("short")).first()
+    check = InputCheck(input_lines, short_lines, first.line_id if first else None)
+    if first:
+        raise ShortLineError(check, first.file_name, first.raw_line)
     table.replace(surviving_rows(lines))
     return check
 
 
 def without_damaged_files(lines: DataFrame) -> DataFrame:
     """The lines of the files that hold no short line."""
-    return lines.join(lines.where(is_short()).select("file_name").distinct(), "file_name", "left_anti")
+    damaged = checkpoint(lines.where(is_short()).select("file_name").distinct())
+    return lines.join(broadcast_if_small(damaged), "file_name", "left_anti")
 
 
 def load_and_report(lines: DataFrame, table: Table, output: str, year: int = REPORT_YEAR) -> DataFrame:
@@ -71,7 +73,7 @@ def load_and_report(lines: DataFrame, table: Table, output: str, year: int = REP
 
 
 def load_per_flight(lines: DataFrame, table_path: str) -> DataFrame:
-    """Replace a table that has one row per flight, so that a line is overwritten only by a report of the same flight."""
+    """Replace a table of one row per flight, in which only a report of the same flight overwrites a line."""
     _quarantine_short_lines(lines, table_path)
     reports = data_lines(lines).select(*FLIGHT_KEY, "line_id", F.col("raw_line").alias("entire_row"))
     return publish(latest_per_key(reports, FLIGHT_KEY, "line_id", F.count("*").alias("lines_seen")), table_path)
@@ -80,10 +82,9 @@ def load_per_flight(lines: DataFrame, table_path: str) -> DataFrame:
 def load_typed(lines: DataFrame, table_path: str) -> DataFrame:
     """Replace a table of every data line with its 55 fields typed, stored by year and month. Bad fields are null."""
     _quarantine_short_lines(lines, table_path)
-    fields = [as_type(F.col(name), data_type).alias(name) for name, data_type in FIELD_TYPES.items()]
     period = ["flight_year", "flight_month"]
     # Rebalancing splits a heavy month over many tasks and gathers the stray rows of odd months into few files.
-    return publish(data_lines(lines).select("line_id", *fields).hint("rebalance", *period), table_path, period)
+    return publish(typed_fields(data_lines(lines), "line_id").hint("rebalance", *period), table_path, period)
 
 
 def _quarantine_short_lines(lines: DataFrame, table_path: str) -> None:

@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from onblocks.functions.clocks import MINUTES_PER_DAY, clock_minute
+from onblocks.operators.histograms import histogram, percentile, with_ranks
 from onblocks.plans.models.prediction import CRUISE_MILES_PER_MINUTE
 from onblocks.sources.layout import DELAY_CAUSES, FLIGHT_KEY
 
-_QUANTILES = (0.02, 0.5, 0.98)
+_PERCENTS = (2, 50, 98)
 # The least unit of distance, for measures that are nearly always zero.
 _MIN_SPREAD_MINUTES = 5.0
 
@@ -50,11 +51,13 @@ def oddness(records: DataFrame) -> DataFrame:
     """
     names = list(measures())
     measured = records.select("record_id", *FLIGHT_KEY, *[value.alias(name) for name, value in measures().items()])
-    quantiles = measured.agg(*[F.percentile_approx(name, _QUANTILES, 2000) for name in names]).first()
+    counts = histogram(measured.unpivot([], names, "measure", "minutes").dropna(), ["measure"], "minutes")
+    ranked = with_ranks(counts, ["measure"], F.col("minutes")).groupBy("measure")
+    usual = dict(ranked.agg(F.array(*[percentile(F.col("minutes"), percent) for percent in _PERCENTS])).collect())
 
     distances = []
-    for name, known in zip(names, quantiles, strict=True):
-        low, median, high = known or (0.0, 0.0, 0.0)
+    for name in names:
+        low, median, high = usual.get(name, (0.0, 0.0, 0.0))
         above = (F.col(name) - median) / max(high - median, _MIN_SPREAD_MINUTES)
         below = (median - F.col(name)) / max(median - low, _MIN_SPREAD_MINUTES)
         distances.append(F.greatest(above, below, F.lit(0.0)))

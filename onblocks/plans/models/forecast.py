@@ -18,9 +18,9 @@ _Z_95 = 1.96
 def forecast_delays(records: DataFrame, horizon: int = 3, last_month: date | None = None) -> DataFrame:
     """Per carrier, a forecast with a 95% interval for each of the months after `last_month`, by default the latest.
 
-    A forecast is the carrier's level plus the effect of the calendar month. One carrier's history shows each month
-    only once or twice, so the effects are pooled over all carriers. The level is the carrier's mean without them,
-    weighted toward recent months, and the interval comes from how far its past months strayed from both.
+    A forecast is the carrier's level with the effect of the calendar month. One carrier's history shows each month
+    only once or twice, so the effects are pooled over all carriers: either as equal minutes for all or in proportion
+    to their levels, whichever fits the history better. The interval comes from how far past months strayed.
     """
     history = checkpoint(_monthly_history(records))
     return _forecast(history, horizon, last_month.replace(day=1) if last_month else _latest_month(history))
@@ -63,31 +63,26 @@ def _forecast(history: DataFrame, horizon: int, last_month: date | None) -> Data
     flights, delay = F.col("flights"), F.col("delay")
     overall, variance = history.agg(F.sum(flights * delay) / F.sum(flights), F.var_pop(delay)).fillna(0.0).first()
 
-    def shrunk_mean(value: Column, weight: Column, group: WindowSpec) -> Column:
-        return F.sum(value * weight).over(group) / (F.sum(weight).over(group) + _PRIOR_FLIGHTS)
+    fits = checkpoint(_fit(history, overall))
+    expected = overall + F.col("level") + F.coalesce("season", F.lit(0.0)) * _scaled_by("level")
+    squared_error = (delay - expected) ** 2
+    misfits = fits.groupBy("coupling").agg(F.sum(flights * squared_error).alias("misfit"))
+    fitted = fits.where(F.col("coupling") == misfits.agg(F.min(F.struct("misfit", "coupling"))["coupling"]).first()[0])
 
-    carrier = Window.partitionBy("carrier")
-    age = F.months_between(F.max("month").over(carrier), "month")
-    fitted = (
-        history.withColumn("usual", overall + shrunk_mean(delay - overall, flights, carrier))
-        .withColumn("weight", flights * F.pow(_DECAY, age))
-        .withColumn("season", shrunk_mean(delay - F.col("usual"), flights, Window.partitionBy("flight_month")))
-        .withColumn("level", overall + shrunk_mean(delay - F.col("season") - overall, F.col("weight"), carrier))
-    )
     # The variance of all months counts as one more month, which keeps the interval wide on a short history.
-    error = F.sqrt((F.sum((delay - F.col("season") - F.col("level")) ** 2) + variance) / F.count("*"))
-    carriers = fitted.groupBy("carrier").agg(
-        F.max("level").alias("level"), error.alias("error"), F.count("*").cast("int").alias("history_months")
-    )
-    seasons = fitted.groupBy("flight_month").agg(F.max("season").alias("season"))
-
-    expected, margin = F.col("level") + F.coalesce("season", F.lit(0.0)), _Z_95 * F.col("error")
-    figures = {"forecast_delay": expected, "low_delay": expected - margin, "high_delay": expected + margin}
+    margin = _Z_95 * F.sqrt((F.sum(squared_error) + variance) / F.count("*"))
+    figures = {
+        "forecast_delay": expected,
+        "low_delay": expected - F.col("margin"),
+        "high_delay": expected + F.col("margin"),
+    }
     return (
-        carriers.withColumn("months_ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+        fitted.groupBy("carrier", "coupling", "level")
+        .agg(margin.alias("margin"), F.count("*").cast("int").alias("history_months"))
+        .withColumn("months_ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
         .withColumn("month", F.add_months(origin, "months_ahead"))
         .select("*", *_period())
-        .join(seasons, "flight_month", "left")
+        .join(fitted.select("flight_month", "season").distinct(), "flight_month", "left")
         .select(
             "carrier",
             "flight_year",
@@ -97,3 +92,27 @@ def _forecast(history: DataFrame, horizon: int, last_month: date | None) -> Data
             "history_months",
         )
     )
+
+
+def _fit(history: DataFrame, overall: float) -> DataFrame:
+    """The history once per `coupling`, with the month's `season` and the carrier's `level` above the overall mean.
+
+    With a coupling of 0 level and season add up, and with one over the overall mean they multiply.
+    """
+    flights, excess = F.col("flights"), F.col("delay") - overall
+    carrier, month = Window.partitionBy("coupling", "carrier"), Window.partitionBy("coupling", "flight_month")
+
+    def effect(minutes: Column, weight: Column, scale: Column | int, group: WindowSpec) -> Column:
+        return F.sum(weight * minutes).over(group) / (F.sum(weight * scale).over(group) + _PRIOR_FLIGHTS)
+
+    return (
+        history.withColumn("coupling", F.explode(F.lit([0.0, 1 / max(overall, 1.0)])))
+        .withColumn("usual", effect(excess, flights, 1, carrier))
+        .withColumn("weight", flights * F.pow(_DECAY, F.months_between(F.max("month").over(carrier), "month")))
+        .withColumn("season", effect(excess - F.col("usual"), flights, _scaled_by("usual"), month))
+        .withColumn("level", effect(excess - F.col("season"), F.col("weight"), _scaled_by("season"), carrier))
+    )
+
+
+def _scaled_by(other_effect: str) -> Column:
+    return F.greatest(1 + F.col("coupling") * F.col(other_effect), F.lit(0.0))

@@ -69,14 +69,13 @@ def late_arrival_chances(records: DataFrame, model_path: str, first_scored_day:
 
 
 def train_arrival_delay_model(flights: DataFrame, model_path: str) -> None:
-    """Fit, in one pass, a linear regression of the minutes lost between leaving the gate and arriving."""
+    """Fit a linear regression of the minutes lost between leaving the gate and arriving."""
     inputs = _take_off_inputs()
     lost_on_the_way = F.col("arr_delay").cast("double") - F.col("dep_delay")
     assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
     regression = LinearRegression(solver="normal", regParam=1e-6)
-    Pipeline(stages=[assembler, regression]).fit(flights.withColumns({**inputs, "label": lost_on_the_way})).save(
-        model_path
-    )
+    training = flights.withColumns({**inputs, "label": lost_on_the_way})
+    Pipeline(stages=[assembler, regression]).fit(training).save(model_path)
 
 
 def with_predicted_delay(flights: DataFrame, model_path: str) -> DataFrame:
@@ -130,11 +129,12 @@ def _booking_inputs() -> dict[str, Column]:
 def _take_off_inputs() -> dict[str, Column]:
     """Unknown inputs are 0 beside a flag, so the model learns a separate base value for them."""
     has_taxi = F.col("taxi_out").between(0, _MAX_TAXI_MINUTES)
-    has_schedule = F.col("crs_elapsed_time").between(1, MINUTES_PER_DAY) & (F.abs(_schedule_slack()) <= _MAX_SLACK_MINUTES)
+    slack = _schedule_slack()
+    has_schedule = F.col("crs_elapsed_time").between(1, MINUTES_PER_DAY) & (F.abs(slack) <= _MAX_SLACK_MINUTES)
     return {
         "input_has_taxi": F.when(has_taxi, 1).otherwise(0),
         "input_taxi": F.when(has_taxi, F.col("taxi_out")).otherwise(0),
         "input_has_schedule": F.when(has_schedule, 1).otherwise(0),
-        "input_slack": F.when(has_schedule, _schedule_slack()).otherwise(0),
+        "input_slack": F.when(has_schedule, slack).otherwise(0),
         "input_distance": F.when(has_schedule, F.col("distance")).otherwise(0),
     }

@@ -83,7 +83,8 @@ def _final_moves(links: DataFrame, sizes: dict[str, float], flight_ends: int) ->
     gain[rows, columns] += flights
     np.fill_diagonal(gain, 0.0)
     labels = _move_misplaced(gain, _merge_greedily(gain))
-    return local_frame(spark, [(names[i], names[label]) for i, label in enumerate(labels)], "node string, target string")
+    moves = [(name, names[label]) for name, label in zip(names, labels, strict=True)]
+    return local_frame(spark, moves, "node string, target string")
 
 
 def _merge_greedily(gain: np.ndarray) -> np.ndarray:

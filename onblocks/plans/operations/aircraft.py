@@ -16,7 +16,7 @@ SERVICE = ("carrier", "flight_num", *ROUTE)
 
 
 def flown_legs(records: DataFrame, *columns: str) -> DataFrame:
-    """The latest record of each aircraft and scheduled departure, if it says flown: 1,441 a day per aircraft at most."""
+    """The latest record of each aircraft and scheduled minute, if it says flown: at most 1,441 in an aircraft's day."""
     reports = records.where(has_values("tail_num", "flight_date") & is_clock("crs_dep_time"))
     reports = reports.select(*LEG_KEY, "record_id", "cancelled", *ROUTE, *columns)
     return latest_per_key(reports, LEG_KEY, "record_id").where(is_flown())
@@ -58,7 +58,8 @@ def knock_on_roots(records: DataFrame) -> DataFrame:
 
     # Chains inside a month are complete and keep to their month; those at its ends meet under one null scope.
     at_month_end = F.col("open_start") | F.col("open_end")
-    pieces = monthly.where(at_month_end | (F.col("legs") > 1)).withColumn("scope", F.when(~at_month_end, F.col("scope")))
+    pieces = monthly.where(at_month_end | (F.col("legs") > 1))
+    pieces = pieces.withColumn("scope", F.when(~at_month_end, F.col("scope")))
     return (
         _join_chains(pieces, ["tail_num", "scope"])
         .where(F.col("legs") > 1)
@@ -74,7 +75,7 @@ def knock_on_roots(records: DataFrame) -> DataFrame:
 
 
 def _join_chains(pieces: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Merge each piece of a chain into the one before it in its group, where its first leg inherits from that one's last.
+    """Merge each piece of a chain into the one before it in its group, if its first leg inherits from that one.
 
     open_start and open_end mark the group's outermost chains, the only ones that may go on outside it.
     """

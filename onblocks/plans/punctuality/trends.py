@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from onblocks.functions.clocks import month_index
 from onblocks.functions.predicates import is_flown, is_late
-from onblocks.operators.records import CARRIER_PERIOD, delay_totals, flown, in_carrier_period, mean_delay, monthly_arrivals
+from onblocks.operators.records import (
+    CARRIER_PERIOD,
+    delay_totals,
+    flown,
+    in_carrier_period,
+    mean_delay,
+    monthly_arrivals,
+)
 
 # The columns that each grain of the rollup keeps.
 GRAINS = {

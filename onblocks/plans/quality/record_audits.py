@@ -75,7 +75,7 @@ def reporting_gaps(records: DataFrame) -> DataFrame:
 
 
 def unknown_codes(records: DataFrame, carriers: DataFrame, airports: DataFrame) -> DataFrame:
-    """The carrier and airport codes that no lookup lists, with the listed code they become when trimmed and capitalised."""
+    """The codes that their lookup does not list, with the listed one they become if trimmed and capitalised."""
     used = (
         records.unpivot("record_id", ["carrier", "origin", "dest"], "field_name", "code")
         .where(has_values("code"))

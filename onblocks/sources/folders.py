@@ -1,5 +1,7 @@
 """Folder operations on whatever file system a path names: local, HDFS or an object store."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -23,6 +25,15 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def create_temporary(spark: SparkSession, parent: str) -> str:
+    """Create a uniquely named folder inside another. The new folder alone is removed when the application ends."""
+    folder = f"{parent}/onblocks-{uuid.uuid4().hex}"
+    file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,7 +1,6 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-import uuid
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -10,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from onblocks.errors import JobError
+from onblocks.sources import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -28,8 +28,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """An unused path in the shared folder, for the outputs of a run that was given no place for them."""
-    return f"{shared_folder(spark)}/onblocks-{uuid.uuid4().hex}"
+    """An unused path in the shared folder, for an output that is needed only until the application ends."""
+    return f"{folders.create_temporary(spark, shared_folder(spark))}/output"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

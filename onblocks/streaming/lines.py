@@ -46,7 +46,7 @@ class LiveDelayReport(StreamJob):
 
 
 class LiveCorrections(StreamJob):
-    """Corrections merged into the keyed table at the job's folder as they come, in any order and any number of times."""
+    """Corrections merged into the keyed table at the job's folder, in whatever order and however often they come."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
