@@ -18,7 +18,8 @@ from onblocks.session import STREAM_SETTINGS, build_session
 from onblocks.sources import tables
 from onblocks.sources.csv_files import read_lines, stream_lines
 from onblocks.sources.datasets import read_dataset, stream_dataset
-from onblocks.sources.keyed_table import keyed_table, restore_keyed_table
+from onblocks.sources.keyed_table import KeyedTable, restore_keyed_table
+from onblocks.sources.loaded_tables import FlightTable, TypedTable
 from onblocks.sources.text_reports import require_new_folder
 from onblocks.streaming.aircraft import AircraftStatus
 from onblocks.streaming.bursts import DelayBursts
@@ -137,13 +138,13 @@ def _compact(spark, args):
 @_command("load-flights", "input", "path")
 def _load_flights(spark, args):
     """Replace a table of one row per flight from CSV files."""
-    full.load_per_flight(read_lines(spark, args.input), args.path)
+    full.load_per_flight(read_lines(spark, args.input), FlightTable(spark, args.path))
 
 
 @_command("load-typed", "input", "path")
 def _load_typed(spark, args):
     """Replace a table of all 55 fields, typed, from CSV files."""
-    full.load_typed(read_lines(spark, args.input), args.path)
+    full.load_typed(read_lines(spark, args.input), TypedTable(spark, args.path))
 
 
 @_command("summarise", "input", "path")
@@ -209,11 +210,11 @@ def _stream_result(spark, args):
     _export({**LINE_STREAMS, **RECORD_STREAMS}[args.job](spark, args.folder).result(), args.output)
 
 
-def _table(spark: SparkSession, args: argparse.Namespace) -> tables.Table:
-    return keyed_table(spark, args.table or f"{spark.conf.get('spark.sql.warehouse.dir')}/{DEFAULT_TABLE}")
+def _table(spark: SparkSession, args: argparse.Namespace) -> KeyedTable:
+    return KeyedTable(spark, args.table or f"{spark.conf.get('spark.sql.warehouse.dir')}/{DEFAULT_TABLE}")
 
 
-def _existing_table(spark: SparkSession, args: argparse.Namespace) -> tables.Table:
+def _existing_table(spark: SparkSession, args: argparse.Namespace) -> KeyedTable:
     table = _table(spark, args)
     if not table.exists():
         raise BadInputError(f"there is no table at {table.path}")

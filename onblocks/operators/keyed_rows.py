@@ -1,20 +1,26 @@
 """From flight lines to the rows of the keyed table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from onblocks.functions.keys import row_key
+from onblocks.functions.keys import ROW_KEY_FIELDS, row_key
 from onblocks.operators.latest import latest_per_key
 from onblocks.operators.lines import data_lines
-from onblocks.sources.keyed_table import CELLS, with_key_range
+from onblocks.sources.keyed_table import CELLS
+
+
+def stored_form(parsed: DataFrame, *others: str, key_fields: Sequence[str] = ROW_KEY_FIELDS) -> DataFrame:
+    """Parsed lines as they would be stored: the row key, the line itself and the cells, and then some other columns."""
+    return parsed.select(row_key(key_fields).alias("row_key"), F.col("raw_line").alias("entire_row"), *CELLS, *others)
 
 
-def stored_form(lines: DataFrame) -> DataFrame:
-    """Every data line as it would be stored: its row key, the line itself and the cells, beside its other columns."""
-    others = [name for name in lines.columns if name != "raw_line"]
-    return data_lines(lines).select(row_key().alias("row_key"), F.col("raw_line").alias("entire_row"), *CELLS, *others)
+def surviving_rows(lines: DataFrame) -> DataFrame:
+    """One stored row per row key, from its data line with the greatest line_id, be that a valid flight or not."""
+    return latest_per_key(stored_form(data_lines(lines), "line_id", "file_name"), ["row_key"], "line_id")
 
 
-def surviving_rows(lines: DataFrame, order: str = "line_id") -> DataFrame:
-    """One stored row per row key, from the line with the greatest `order`, whether or not that is a valid flight."""
-    return with_key_range(latest_per_key(stored_form(lines.drop("received_at")), ["row_key"], order))
+def latest_corrections(corrections: DataFrame) -> DataFrame:
+    """One stored row per corrected row key, from its data line with the greatest correction_id."""
+    return latest_per_key(stored_form(data_lines(corrections), "correction_id"), ["row_key"], "correction_id")

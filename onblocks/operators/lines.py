@@ -39,6 +39,12 @@ def data_lines(rows: DataFrame, line: str = "raw_line") -> DataFrame:
     return parse_lines(rows, line).where(is_kind(DATA)).drop("line_kind")
 
 
+def lines_to_load(lines: DataFrame) -> DataFrame:
+    """The parsed lines without headers. A short one has `short_line` set, by which a loaded table quarantines it."""
+    short_line = F.when(is_kind(SHORT), F.struct("line_id", "file_name", "raw_line"))
+    return parse_lines(lines).where(~is_kind(HEADER)).withColumn("short_line", short_line)
+
+
 def typed_fields(parsed: DataFrame, *others: str) -> DataFrame:
     """Some other columns and then all fields under their types, null where empty or not of that type."""
     fields = {name: READERS[kind](F.col(name)).cast(kind) for name, kind in FIELD_TYPES.items()}

@@ -3,41 +3,34 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from onblocks.operators.keyed_rows import stored_form, surviving_rows
+from onblocks.operators.keyed_rows import latest_corrections, stored_form
 from onblocks.operators.latest import latest_per_key, newer_than_held
-from onblocks.operators.lines import is_short, possibly_of_year
+from onblocks.operators.lines import data_lines, is_short, possibly_of_year
 from onblocks.operators.sequences import slice_in_order, with_neighbours
-from onblocks.sources.datasets import SCHEMAS
-from onblocks.sources.keyed_table import with_key_range
-from onblocks.sources.tables import Table, publish
+from onblocks.sources.keyed_table import CELLS, KeyedTable
+from onblocks.sources.tables import publish
 
 
-def rejected_corrections(table: Table) -> Table:
-    """The short lines among all corrections that were sent to a keyed table, each once."""
-    return Table(table.spark, f"{table.path}/rejected_corrections", SCHEMAS["correction_lines"], ["correction_id"])
-
-
-def apply_corrections(corrections: DataFrame, table: Table) -> None:
+def apply_corrections(corrections: DataFrame, table: KeyedTable) -> None:
     """Put each corrected line under its row key, unless the same or a later correction is there already.
 
-    The outcome is the same in whatever order, in whatever portions and however often corrections are applied.
+    Short lines are set aside. The outcome is the same in whatever order, in whatever portions and however often
+    corrections are applied.
     """
-    rejected_corrections(table).upsert(corrections.where(is_short()).dropDuplicates(["correction_id"]))
-    winners = surviving_rows(corrections, "correction_id")
-    table.upsert(newer_than_held(winners, table.read(), table.key, "correction_id"))
+    table.rejected_corrections.upsert(corrections.where(is_short()).distinct())
+    table.upsert(newer_than_held(latest_corrections(corrections), table.read(), table.key, "correction_id"))
 
 
-def reload_month(lines: DataFrame, table: Table, year: str, month: str) -> None:
+def reload_month(lines: DataFrame, table: KeyedTable, year: str, month: str) -> None:
     """In one step, drop the rows whose cells name a year and month, as exact text, and load that month's lines."""
     of_month = (F.col("flight_year") == year) & (F.col("flight_month") == month)
-    candidates = stored_form(possibly_of_year(lines, year).drop("received_at")).where(of_month)
-    loaded = with_key_range(latest_per_key(candidates, table.key, "line_id"))
-    table.upsert(loaded, deleted_keys=table.read().where(of_month))
+    rows = stored_form(data_lines(possibly_of_year(lines, year)).where(of_month), "line_id", "file_name")
+    table.upsert(latest_per_key(rows, table.key, "line_id"), deleted_keys=table.read().where(of_month))
 
 
 def write_version_history(stored: DataFrame, corrections: DataFrame, table_path: str) -> DataFrame:
     """Replace the table of each corrected row's versions: the stored line, then each correction that changed it."""
-    corrected = stored_form(corrections).select("row_key", "entire_row", "correction_id", "received_at").distinct()
+    corrected = stored_form(data_lines(corrections), "correction_id", "received_at").drop(*CELLS).distinct()
     originals = stored.select("row_key", "entire_row").join(corrected.select("row_key").distinct(), "row_key")
     entries = slice_in_order(corrected.unionByName(originals, allowMissingColumns=True), "row_key", "correction_id")
 

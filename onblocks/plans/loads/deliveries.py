@@ -12,17 +12,11 @@ from onblocks.operators.keyed_rows import surviving_rows
 from onblocks.operators.latest import newer_than_held
 from onblocks.operators.lines import DATA, is_kind, parse_lines
 from onblocks.sources.csv_files import list_deliveries, read_deliveries
-from onblocks.sources.tables import Table
+from onblocks.sources.keyed_table import KeyedTable
 from onblocks.sources.workspace import checkpoint, local_frame
 
 
-def ledger_of(table: Table) -> Table:
-    """The files that have been committed to a keyed table, one entry each."""
-    schema = "file_name string, lines_read bigint, data_lines bigint, last_line_id bigint"
-    return Table(table.spark, f"{table.path}/ledger", schema)
-
-
-def load_pending_lines(lines: DataFrame, table: Table, max_files: int | None = None) -> int:
+def load_pending_lines(lines: DataFrame, table: KeyedTable, max_files: int | None = None) -> int:
     """Commit the files among the lines that the ledger lacks, or the first `max_files`, and say how many."""
     pending = checkpoint(_pending(lines.select("file_name").distinct(), table, max_files))
     files = pending.count()
@@ -31,22 +25,21 @@ def load_pending_lines(lines: DataFrame, table: Table, max_files: int | None = N
     return files
 
 
-def load_pending_files(input_path: str, table: Table, max_files: int | None = None) -> int:
+def load_pending_files(input_path: str, table: KeyedTable, max_files: int | None = None) -> int:
     """Do the same for CSV files. Their lines count as later than those of all earlier runs."""
     spark = table.spark
     listing = local_frame(spark, list_deliveries(spark, input_path), "file_name string, size bigint")
     pending = sorted(_pending(listing, table, max_files).collect())
     if pending:
-        next_id = ledger_of(table).read().agg(F.coalesce(F.max("last_line_id") + 1, F.lit(0))).first()[0]
+        next_id = table.read().agg(F.coalesce(F.max("line_id") + 1, F.lit(0))).first()[0]
         _commit(read_deliveries(spark, input_path, pending, next_id), table)
     return len(pending)
 
 
-def delivery_status(table: Table) -> DataFrame:
+def delivery_status(table: KeyedTable) -> DataFrame:
     """Per committed file, its line counts, the table rows that it still holds and its number of ledger entries."""
     entries = (
-        ledger_of(table)
-        .read()
+        table.ledger.read()
         .groupBy("file_name")
         .agg(
             F.max("lines_read").alias("lines_read"),
@@ -60,19 +53,12 @@ def delivery_status(table: Table) -> DataFrame:
     )
 
 
-def _pending(files: DataFrame, table: Table, max_files: int | None) -> DataFrame:
-    pending = files.join(ledger_of(table).read(), "file_name", "left_anti")
+def _pending(files: DataFrame, table: KeyedTable, max_files: int | None) -> DataFrame:
+    pending = files.join(table.ledger.read(), "file_name", "left_anti")
     return pending if max_files is None else pending.orderBy("file_name").limit(max_files)
 
 
-def _commit(lines: DataFrame, table: Table) -> None:
+def _commit(lines: DataFrame, table: KeyedTable) -> None:
     table.upsert(newer_than_held(surviving_rows(lines), table.read(), table.key, "line_id"))
-    ledger_of(table).append(
-        parse_lines(lines)
-        .groupBy("file_name")
-        .agg(
-            F.count("*").alias("lines_read"),
-            F.count_if(is_kind(DATA)).alias("data_lines"),
-            F.max("line_id").alias("last_line_id"),
-        )
-    )
+    files = parse_lines(lines).groupBy("file_name")
+    table.ledger.append(files.agg(F.count("*").alias("lines_read"), F.count_if(is_kind(DATA)).alias("data_lines")))

@@ -1,19 +1,22 @@
-"""Loads that replace a whole table from CSV lines."""
+"""Loads that replace a whole table from CSV lines. Headers are dropped and short lines go to the table's quarantine."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onblocks.errors import BadInputError
+from onblocks.functions.keys import ROW_KEY_FIELDS
 from onblocks.operators.joins import broadcast_if_small
-from onblocks.operators.keyed_rows import surviving_rows
+from onblocks.operators.keyed_rows import stored_form
 from onblocks.operators.latest import latest_per_key
-from onblocks.operators.lines import data_lines, is_short, typed_fields
+from onblocks.operators.lines import is_short, lines_to_load, typed_fields
 from onblocks.operators.monthly import REPORT_YEAR
 from onblocks.plans.reports.monthly_delay import write_table_report
+from onblocks.sources.keyed_table import KeyedTable
 from onblocks.sources.layout import FLIGHT_KEY, REQUIRED_FIELD_COUNT
-from onblocks.sources.tables import Table, publish
+from onblocks.sources.loaded_tables import FlightTable, TypedTable
 from onblocks.sources.text_reports import require_new_folder
 from onblocks.sources.workspace import checkpoint
 
@@ -37,26 +40,21 @@ class ShortLineError(BadInputError):
         self.check = check
 
 
-def quarantine_path(table_path: str) -> str:
-    """Where the short lines of a table's latest full load are kept."""
-    return f"{table_path}/quarantine"
-
-
-def load_keyed(lines: DataFrame, table: Table) -> DataFrame:
+def load_keyed(lines: DataFrame, table: KeyedTable, key_fields: Sequence[str] = ROW_KEY_FIELDS) -> DataFrame:
     """Replace the keyed table with the last line of each row key, of any year, and return what it then holds."""
-    _quarantine_short_lines(lines, table.path)
-    table.replace(surviving_rows(lines))
+    rows = stored_form(lines_to_load(lines), "line_id", "file_name", "short_line", key_fields=key_fields)
+    table.start_over(latest_per_key(rows, ["row_key", "short_line"], "line_id"))
     return table.read()
 
 
-def load_keyed_strictly(lines: DataFrame, table: Table) -> InputCheck:
+def load_keyed_strictly(lines: DataFrame, table: KeyedTable) -> InputCheck:
     """Replace the keyed table only if no line is short. Otherwise raise ShortLineError and write nothing."""
     short = F.when(is_short(), F.struct("line_id", "file_name", "raw_line")).alias("short")
     input_lines, short_lines, first = lines.select(short).agg(F.count("*"), F.count("short"), F.min("short")).first()
     check = InputCheck(input_lines, short_lines, first.line_id if first else None)
     if first:
         raise ShortLineError(check, first.file_name, first.raw_line)
-    table.replace(surviving_rows(lines))
+    load_keyed(lines, table)
     return check
 
 
@@ -66,26 +64,22 @@ def without_damaged_files(lines: DataFrame) -> DataFrame:
     return lines.join(broadcast_if_small(damaged), "file_name", "left_anti")
 
 
-def load_and_report(lines: DataFrame, table: Table, output: str, year: int = REPORT_YEAR) -> DataFrame:
+def load_and_report(lines: DataFrame, table: KeyedTable, output: str, year: int = REPORT_YEAR) -> DataFrame:
     """Load the keyed table and, once that has succeeded, write the table report from it to a new folder."""
     require_new_folder(lines.sparkSession, output)
     return write_table_report(load_keyed(lines, table), output, year)
 
 
-def load_per_flight(lines: DataFrame, table_path: str) -> DataFrame:
-    """Replace a table of one row per flight, in which only a report of the same flight overwrites a line."""
-    _quarantine_short_lines(lines, table_path)
-    reports = data_lines(lines).select(*FLIGHT_KEY, "line_id", F.col("raw_line").alias("entire_row"))
-    return publish(latest_per_key(reports, FLIGHT_KEY, "line_id", F.count("*").alias("lines_seen")), table_path)
+def load_per_flight(lines: DataFrame, table: FlightTable) -> DataFrame:
+    """Replace the table with each flight's last line, so that only a report of the same flight overwrites another."""
+    reports = lines_to_load(lines).select(*FLIGHT_KEY, "line_id", F.col("raw_line").alias("entire_row"), "short_line")
+    table.replace(latest_per_key(reports, [*FLIGHT_KEY, "short_line"], "line_id", F.count("*").alias("lines_seen")))
+    return table.read()
 
 
-def load_typed(lines: DataFrame, table_path: str) -> DataFrame:
-    """Replace a table of every data line with its 55 fields typed, stored by year and month. Bad fields are null."""
-    _quarantine_short_lines(lines, table_path)
-    period = ["flight_year", "flight_month"]
+def load_typed(lines: DataFrame, table: TypedTable) -> DataFrame:
+    """Replace the table with every data line's fields under their types. A bad field is null and affects no other."""
     # Rebalancing splits a heavy month over many tasks and gathers the stray rows of odd months into few files.
-    return publish(typed_fields(data_lines(lines), "line_id").hint("rebalance", *period), table_path, period)
-
-
-def _quarantine_short_lines(lines: DataFrame, table_path: str) -> None:
-    publish(lines.where(is_short()).hint("rebalance"), quarantine_path(table_path))
+    rows = typed_fields(lines_to_load(lines), "line_id", "short_line").hint("rebalance", "flight_year", "flight_month")
+    table.replace(rows)
+    return table.read()

@@ -7,19 +7,20 @@ from pyspark.sql import functions as F
 
 from onblocks.plans.loads import amendments, deliveries, full, key_ranges
 from onblocks.sources.datasets import read_dataset
-from onblocks.sources.keyed_table import STORED_COLUMNS, keyed_table, restore_keyed_table
+from onblocks.sources.keyed_table import STORED_COLUMNS, KeyedTable, restore_keyed_table
+from onblocks.sources.loaded_tables import FlightTable, TypedTable
 from onblocks.sources.workspace import local_frame, scratch_folder
 
 
 def load_keyed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed table after a full load: the last line of each carrier, day and origin."""
-    table = keyed_table(spark, scratch_folder(spark))
+    table = KeyedTable(spark, scratch_folder(spark))
     return full.load_keyed(read_dataset(spark, data_dir, "flight_lines"), table).select(*STORED_COLUMNS, "key_range")
 
 
 def load_then_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table report for 2007 from a freshly loaded keyed table."""
-    table = keyed_table(spark, scratch_folder(spark))
+    table = KeyedTable(spark, scratch_folder(spark))
     return full.load_and_report(read_dataset(spark, data_dir, "flight_lines"), table, scratch_folder(spark))
 
 
@@ -45,9 +46,9 @@ def resumable_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of a load that stops after half of the files and is started again."""
     lines, path = read_dataset(spark, data_dir, "flight_lines"), scratch_folder(spark)
     half = math.ceil(lines.select("file_name").distinct().count() / 2)
-    deliveries.load_pending_lines(lines, keyed_table(spark, path), max_files=half)
-    deliveries.load_pending_lines(lines, keyed_table(spark, path))
-    return deliveries.delivery_status(keyed_table(spark, path))
+    deliveries.load_pending_lines(lines, KeyedTable(spark, path), max_files=half)
+    deliveries.load_pending_lines(lines, KeyedTable(spark, path))
+    return deliveries.delivery_status(KeyedTable(spark, path))
 
 
 def upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,12 +74,14 @@ def correction_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lossless_flight_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of the latest line of every single flight."""
-    return full.load_per_flight(read_dataset(spark, data_dir, "flight_lines"), scratch_folder(spark))
+    table = FlightTable(spark, scratch_folder(spark))
+    return full.load_per_flight(read_dataset(spark, data_dir, "flight_lines"), table)
 
 
 def csv_to_typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of all data lines with their 55 fields typed, stored by year and month."""
-    return full.load_typed(read_dataset(spark, data_dir, "flight_lines"), scratch_folder(spark))
+    table = TypedTable(spark, scratch_folder(spark))
+    return full.load_typed(read_dataset(spark, data_dir, "flight_lines"), table)
 
 
 def stored_key_range_scan(

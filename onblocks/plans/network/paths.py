@@ -96,8 +96,9 @@ def earliest_arrivals(
         return ["flight_date", F.col("dest").alias("airport"), F.struct("arrival", legs.alias("legs")).alias("label")]
 
     def offers_from(reached: DataFrame) -> DataFrame:
+        reached = broadcast_if_small(reached.withColumnRenamed("airport", "origin"))
         return (
-            timetable.join(reached.withColumnRenamed("airport", "origin"), ["flight_date", "origin"])
+            timetable.join(reached, ["flight_date", "origin"])
             .where(F.col("utc_departure") >= F.col("label.arrival") + transfer_minutes)
             .select(offer(F.col("label.legs") + 1))
         )

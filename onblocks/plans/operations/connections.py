@@ -135,24 +135,21 @@ def _trip_totals() -> list[Column]:
 
 def broken_connections(records: DataFrame) -> DataFrame:
     """Per carrier and airport, the scheduled connections and those lost to a cancellation or to delays."""
-    movements = checkpoint(_movements(records))
-    inbound, onward = F.col("inbound"), F.col("onward")
+    flights, to_itself = F.col("flights"), F.col("to_itself")
+
+    def once_per_arrival(count: Column) -> Column:
+        return F.sum(F.when(F.coalesce("block_no", F.lit(0)) == 0, count).otherwise(0))
+
+    connections = once_per_arrival(flights * F.col("onward") - to_itself)
+    both_flown = F.when(has_values("actual"), flights * F.col("onward_flown") - to_itself).otherwise(0)
     totals = (
-        movements.where(inbound)
-        .select(
-            "carrier",
-            "airport",
-            (F.col("flights") * onward - F.col("to_itself")).alias("connections"),
-            F.when(has_values("actual"), F.col("flights") * F.col("onward_flown") - F.col("to_itself")).alias("flown"),
-            (-F.col("misses_itself")).alias("missed"),
-        )
-        .unionByName(_missed_by_delay(movements), allowMissingColumns=True)
-        .fillna(0)
+        _with_missed_per_block(_movements(records))
+        .where("inbound")
         .groupBy("carrier", "airport")
         .agg(
-            F.sum("connections").alias("connections"),
-            (F.sum("connections") - F.sum("flown")).alias("lost_to_cancellation"),
-            F.sum("missed").alias("lost_to_delay"),
+            connections.alias("connections"),
+            (connections - once_per_arrival(both_flown)).alias("lost_to_cancellation"),
+            (F.sum(flights * F.col("missed")) - once_per_arrival(F.col("misses_itself"))).alias("lost_to_delay"),
         )
         .where(F.col("connections") > 0)
     )
@@ -212,22 +209,24 @@ def _movements(records: DataFrame) -> DataFrame:
     return swept.withColumn("at_risk", has_values("actual") & F.when(inbound, may_miss).otherwise(may_be_missed))
 
 
-def _missed_by_delay(movements: DataFrame) -> DataFrame:
-    """For flown arrivals, the flown departures within the layover bounds that left too soon after them.
+def _with_missed_per_block(movements: DataFrame) -> DataFrame:
+    """Add to arrivals `missed`, the flown departures within the layover bounds that left too soon after them.
 
-    That is a count in two dimensions. Blocks of scheduled minutes settle the first, and within a block a running
-    total in the order of actual minutes settles the second.
+    That is a count in two dimensions. Blocks of scheduled minutes settle the first: a movement at risk gets a row for
+    each of its blocks, numbered by block_no. Within a block, a running total by actual minute settles the second.
     """
     inbound, scheduled = F.col("inbound"), F.col("scheduled")
     layovers = MAX_LAYOVER - MIN_LAYOVER + 1
-    blocks = F.when(inbound, blocks_tiling(scheduled + MIN_LAYOVER, layovers))
-    blocks = blocks.otherwise(blocks_holding(scheduled, layovers))
+    blocks = (
+        F.when(~F.col("at_risk"), None)
+        .when(inbound, blocks_tiling(scheduled + MIN_LAYOVER, layovers))
+        .otherwise(blocks_holding(scheduled, layovers))
+    )
     ready = F.col("actual") + F.when(inbound, MIN_TRANSFER).otherwise(0)
     sooner = Window.partitionBy(*_HUB_DAY, "block").orderBy(ready).rangeBetween(Window.unboundedPreceding, -1)
     return (
-        movements.where("at_risk")
-        .withColumn("block", F.explode(blocks))
-        .withColumn("missed", F.col("flights") * F.sum(F.when(~inbound, F.col("flights"))).over(sooner))
-        .where(inbound)
-        .select("carrier", "airport", "missed")
+        movements.where(F.col("at_risk") | (inbound & (F.col("onward") > 0)))
+        .select("*", F.posexplode_outer(blocks).alias("block_no", "block"))
+        .repartition(*_HUB_DAY, "block")
+        .withColumn("missed", F.coalesce(F.sum(F.when(~inbound, F.col("flights"))).over(sooner), F.lit(0)))
     )

@@ -38,7 +38,7 @@ def write_rule_violations(records: DataFrame, table_path: str) -> DataFrame:
     """Replace the table of each record and rule that it breaks, stored by rule."""
     broken = F.array(*[F.when(test, name) for name, test in broken_rules().items()])
     violations = records.select("record_id", F.explode(broken).alias("rule_name")).where(has_values("rule_name"))
-    return publish(violations.hint("rebalance", "rule_name"), table_path, partition_by=["rule_name"])
+    return publish(violations.hint("rebalance"), table_path, partition_by=["rule_name"])
 
 
 def resent_flights(records: DataFrame) -> DataFrame:

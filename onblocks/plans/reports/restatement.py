@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from onblocks.functions.tallies import TALLY_TYPE, mean_of, round_nearest, sum_tallies, tally
-from onblocks.operators.keyed_rows import surviving_rows
+from onblocks.operators.keyed_rows import latest_corrections
 from onblocks.operators.latest import newer_than_held
 from onblocks.operators.lines import data_lines, possibly_of_year
 from onblocks.operators.monthly import CARRIER_MONTH, REPORT_YEAR, is_counted, monthly_tallies, typed_flights
@@ -34,7 +34,7 @@ class RestatedSummary:
 
     def refresh(self, stored: DataFrame, corrections: DataFrame) -> None:
         """Add what corrected lines bring and withdraw what they replace in `stored`, the rows given to `create`."""
-        winners = surviving_rows(corrections, "correction_id")
+        winners = latest_corrections(corrections)
         self.in_force.upsert(newer_than_held(winners, self.in_force.read(), ["row_key"], "correction_id"))
 
         added = self.in_force.read()

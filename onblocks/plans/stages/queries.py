@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from onblocks.functions.keys import key_month
+from onblocks.functions.keys import key_month, row_key
 from onblocks.functions.month_vectors import format_pairs, format_vector, month_vector, two_decimals
 from onblocks.functions.predicates import has_calendar_month, has_values, is_flown
 from onblocks.functions.tallies import mean_of, round_nearest, round_up
@@ -18,6 +18,7 @@ from onblocks.operators.monthly import (
     is_of_year,
     typed_flights,
 )
+from onblocks.plans.loads.full import load_keyed
 from onblocks.plans.reports import keyed_values, monthly_delay
 from onblocks.sources.datasets import read_dataset
 from onblocks.sources.keyed_table import CELLS, STORED_COLUMNS, restore_keyed_table, scan_flown
@@ -62,12 +63,13 @@ def lines_with_calendar_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_row_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row key under which each data line is loaded."""
-    return stored_form(read_dataset(spark, data_dir, "flight_lines")).select("line_id", "row_key")
+    return data_lines(read_dataset(spark, data_dir, "flight_lines")).select("line_id", row_key().alias("row_key"))
 
 
 def line_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six values that the load stores for each data line."""
-    return stored_form(read_dataset(spark, data_dir, "flight_lines")).select("line_id", "entire_row", *CELLS)
+    rows = stored_form(data_lines(read_dataset(spark, data_dir, "flight_lines")), "line_id")
+    return rows.select("line_id", "entire_row", *CELLS)
 
 
 def surviving_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,8 +86,7 @@ def stored_by_key_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def replaced_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed table after the CSV lines have replaced the stored rows."""
     table = restore_keyed_table(read_dataset(spark, data_dir, "stored_flights"), scratch_folder(spark))
-    table.replace(surviving_rows(read_dataset(spark, data_dir, "flight_lines")))
-    return table.read().select(*STORED_COLUMNS)
+    return load_keyed(read_dataset(spark, data_dir, "flight_lines"), table).select(*STORED_COLUMNS)
 
 
 def scanned_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,9 +25,9 @@ class Delivery(NamedTuple):
 
 
 def list_deliveries(spark: SparkSession, path: str) -> list[Delivery]:
-    """The files of a file, folder or pattern in the order of their names. No content is read."""
+    """The files at or under a path or pattern, in the order of their names. No content is read."""
     try:
-        files = spark.read.format("binaryFile").load(path)
+        files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -52,7 +52,8 @@ def read_deliveries(spark: SparkSession, path: str, deliveries: Sequence[Deliver
 
     # The range lets Spark leave files out without opening them.
     wanted = F.col("_metadata.file_path").between(min(names, default=""), max(names, default=""))
-    lines = spark.read.text(path).where(wanted).select(_place_in_file().alias("place"), *_line_columns())
+    text = spark.read.text(path, recursiveFileLookup=True).where(wanted)
+    lines = text.select(_place_in_file().alias("place"), *_line_columns())
     return lines.join(broadcast_if_small(offsets), "file_name").select(
         (F.col("file_start") + F.col("place")).alias("line_id"), "file_name", "received_at", "raw_line"
     )
@@ -60,7 +61,8 @@ def read_deliveries(spark: SparkSession, path: str, deliveries: Sequence[Deliver
 
 def stream_lines(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The lines of the files that arrive in a folder. Here line_id is a hash of file and text, and has no order."""
-    lines = spark.readStream.schema("value string").option("maxBytesPerTrigger", batch_bytes).text(folder)
+    reader = spark.readStream.schema("value string").option("maxBytesPerTrigger", batch_bytes)
+    lines = reader.text(folder, recursiveFileLookup=True)
     return lines.select(F.xxhash64("_metadata.file_path", "value").alias("line_id"), *_line_columns())
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from onblocks.functions.keys import key_range
 from onblocks.functions.predicates import is_flown
 from onblocks.sources.datasets import SCHEMAS
+from onblocks.sources.loaded_tables import LoadedTable
 from onblocks.sources.tables import Table
 
 # Fields that are copied out of the line as text.
@@ -14,15 +15,34 @@ STORED_COLUMNS = ("row_key", "entire_row", *CELLS)
 
 # line_id and file_name, or correction_id, say where a row came from and let a merge tell newer from older.
 _SCHEMA = f"{SCHEMAS['stored_flights']}, line_id bigint, file_name string, correction_id bigint, key_range int"
+_LEDGER_SCHEMA = "file_name string, lines_read bigint, data_lines bigint"
 
 
-def keyed_table(spark: SparkSession, path: str) -> Table:
+class KeyedTable(LoadedTable):
     """The keyed table at a path, with a folder per key range.
 
     Files are cut by sampled ranges of the row key, not by the five fixed ones, so a large carrier is written by many
     tasks. Keys start with carrier and year, so Parquet's statistics skip the files of other years.
+
+    Two small tables belong to it: `ledger`, the files that were merged in since the last full load, and
+    `rejected_corrections`, the short lines among the corrections that it was sent.
     """
-    return Table(spark, path, _SCHEMA, key=["row_key"], partition_by=["key_range"], sort_by=["row_key"])
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, _SCHEMA, key=["row_key"], partition_by=["key_range"], sort_by=["row_key"])
+        self.ledger = Table(spark, f"{self.path}/ledger", _LEDGER_SCHEMA)
+        self.rejected_corrections = Table(
+            spark, f"{self.path}/rejected_corrections", SCHEMAS["correction_lines"], key=["correction_id"]
+        )
+
+    def start_over(self, rows: DataFrame) -> None:
+        """Replace the rows, and empty the ledger, whose files the table then no longer holds."""
+        self.replace(rows)
+        if self.ledger.exists():
+            self.ledger.replace(self.ledger.read().limit(0))
+
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        return super()._conform(with_key_range(rows))
 
 
 def with_key_range(rows: DataFrame) -> DataFrame:
@@ -32,8 +52,8 @@ def with_key_range(rows: DataFrame) -> DataFrame:
 
 def restore_keyed_table(stored: DataFrame, path: str) -> Table:
     """Start a keyed table from an export of stored rows, exactly as they are."""
-    table = keyed_table(stored.sparkSession, path)
-    table.replace(with_key_range(stored))
+    table = KeyedTable(stored.sparkSession, path)
+    table.start_over(stored)
     return table
 
 

@@ -7,6 +7,7 @@ table. Nothing is deleted: `superseded_folders` names what a retention job may e
 time.
 """
 
+import re
 import uuid
 from collections.abc import Sequence
 
@@ -17,20 +18,24 @@ from pyspark.sql.types import StructType
 from onblocks.errors import BadInputError
 from onblocks.operators.latest import latest_per_key
 from onblocks.sources import folders
+from onblocks.sources.workspace import local_frame
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
+_WRITE_NAME = re.compile(r"\d{10}-(snapshot|changes)-[0-9a-f]{8}(-batch\d+)?")
 
-# Changes are folded into a new snapshot once there are this many and they amount to this share of the table.
-_COMPACT_AFTER_WRITES = 16
-_COMPACT_AT_SHARE = 0.25
+# Every so many writes, changes are folded into a new snapshot if they amount to a share of it or are too many to list.
+_COMPACTION_INTERVAL = 16
+_COMPACTION_SHARE = 0.25
+_MAX_CHANGE_SETS = 1024
 
 
 class Table:
     """A table at a path.
 
-    `key` names the columns, never null, by which changes replace rows; a table without one can only be appended to.
-    Snapshots are stored in folders by `partition_by`, and as ranges of `sort_by`, so that filters skip files.
-    A write whose `batch_id` has been committed before is skipped, which makes a replayed stream batch harmless.
+    `key` names the columns by which changes replace rows; a table without one can only be appended to. Snapshots are
+    stored in folders by `partition_by`, and as ranges of `sort_by`, so that filters skip files. Columns that written
+    rows lack are null. A write whose `batch_id` has been committed before is skipped, which makes a replayed stream
+    batch harmless.
     """
 
     def __init__(
@@ -44,7 +49,7 @@ class Table:
     ):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
         self.key = list(key)
         self.partition_by = list(partition_by)
         self.sort_by = list(sort_by)
@@ -55,40 +60,26 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as committed now, or none before the first write. Later writes do not show in the result."""
-        current = _current(_commits(self.spark, self.path))
-        if not current:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        snapshot = self._scan(current[:1], self.schema).select(*self.schema.names)
-        if len(current) == 1:
-            return snapshot
-
-        change_schema = StructType(list(self.schema)).add("_version", "integer").add("_kept", "boolean")
-        changes = self._scan(current[1:], change_schema)
-        if self.key:
-            snapshot = snapshot.join(changes.select(*self.key), self.key, "left_anti")
-            changes = latest_per_key(changes, self.key, F.struct("_version", "_kept")).where("_kept")
-        return snapshot.unionByName(changes.select(*self.schema.names)).select(*self.schema.names)
+        return self._merged(_current(_commits(self.spark, self.path)))
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make `rows` the whole content. Until that has succeeded, readers see the old content."""
-        if not self._has_batch(batch_id):
-            self._write_snapshot(rows, batch_id)
+        rows = self._conform(rows)
+        if self.sort_by:
+            rows = rows.repartitionByRange(*self.sort_by).sortWithinPartitions(*self.partition_by, *self.sort_by)
+        self._write(rows, _SNAPSHOT, _commits(self.spark, self.path), batch_id)
 
     def upsert(self, rows: DataFrame, deleted_keys: DataFrame | None = None, batch_id: int | None = None) -> None:
-        """In one step, remove the rows of `deleted_keys` and put in `rows`, which hold each key once at most."""
-        if self._has_batch(batch_id):
-            return
+        """In one step, remove the rows of `deleted_keys` and put in `rows`, whose keys are distinct and never null."""
         commits = _commits(self.spark, self.path)
         if not commits:
-            self._write_snapshot(rows, batch_id)
+            self.replace(rows, batch_id)
             return
 
         changes = self._conform(rows).withColumn("_kept", F.lit(True))
         if deleted_keys is not None:
-            deletions = self._conform(deleted_keys.select(*self.key)).withColumn("_kept", F.lit(False))
-            changes = changes.unionByName(deletions)
-        changes = changes.withColumn("_version", F.lit(_next_version(commits)))
-        self._write(changes, _CHANGES, partition_by=[], batch_id=batch_id)
+            changes = changes.union(self._conform(deleted_keys.select(*self.key)).withColumn("_kept", F.lit(False)))
+        self._write(changes.withColumn("_version", F.lit(_next_version(commits))), _CHANGES, commits, batch_id)
         if self._is_due_for_compaction():
             self.compact()
 
@@ -100,36 +91,43 @@ class Table:
 
     def compact(self) -> None:
         """Fold the changes into a new snapshot, so that reading needs no join."""
-        self.replace(self.read())
-
-    def _has_batch(self, batch_id: int | None) -> bool:
-        if batch_id is None:
-            return False
-        return any(name.endswith(_batch_suffix(batch_id)) for name in _commits(self.spark, self.path))
+        current = _current(_commits(self.spark, self.path))
+        if len(current) > 1:
+            self.replace(self._merged(current))
 
-    def _is_due_for_compaction(self) -> bool:
-        snapshot, *changes = _current(_commits(self.spark, self.path))
-        if len(changes) % _COMPACT_AFTER_WRITES:
-            return False
-        stored_rows = self._scan([snapshot], self.schema).count()
-        return self._scan(changes, self.schema).count() >= _COMPACT_AT_SHARE * stored_rows
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        return rows.to(self.schema)
 
     def _scan(self, names: Sequence[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{name}" for name in names])
+        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{name}" for name in names]).select(*schema.names)
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        """The table's columns in order, with null for those that the rows lack."""
-        return rows.to(self.schema.toNullable())
+    def _merged(self, current: Sequence[str]) -> DataFrame:
+        if not current:
+            return local_frame(self.spark, [], self.schema)
+        snapshot = self._scan(current[:1], self.schema)
+        if len(current) == 1:
+            return snapshot
 
-    def _write_snapshot(self, rows: DataFrame, batch_id: int | None) -> None:
-        rows = self._conform(rows)
-        if self.sort_by:
-            rows = rows.repartitionByRange(*self.sort_by).sortWithinPartitions(*self.partition_by, *self.sort_by)
-        self._write(rows, _SNAPSHOT, self.partition_by, batch_id)
+        change_schema = StructType(list(self.schema)).add("_version", "integer").add("_kept", "boolean")
+        changes = self._scan(current[1:], change_schema)
+        if self.key:
+            snapshot = snapshot.join(changes.select(*self.key), self.key, "left_anti")
+            changes = latest_per_key(changes, self.key, F.struct("_version", "_kept")).where("_kept")
+        return snapshot.select(*self.schema.names).union(changes.select(*self.schema.names))
+
+    def _is_due_for_compaction(self) -> bool:
+        snapshot, *changes = _current(_commits(self.spark, self.path))
+        if not changes or len(changes) % _COMPACTION_INTERVAL:
+            return False
+        stored_rows, changed_rows = (self._scan(names, self.schema).count() for names in ([snapshot], changes))
+        return changed_rows >= _COMPACTION_SHARE * stored_rows or len(changes) >= _MAX_CHANGE_SETS
 
-    def _write(self, rows: DataFrame, kind: str, partition_by: Sequence[str], batch_id: int | None) -> None:
-        version = _next_version(_commits(self.spark, self.path))
-        name = f"{version:010d}-{kind}-{uuid.uuid4().hex[:8]}{_batch_suffix(batch_id)}"
+    def _write(self, rows: DataFrame, kind: str, commits: Sequence[str], batch_id: int | None) -> None:
+        batch = "" if batch_id is None else f"-batch{batch_id}"
+        if batch and any(name.endswith(batch) for name in commits):
+            return
+        name = f"{_next_version(commits):010d}-{kind}-{uuid.uuid4().hex[:8]}{batch}"
+        partition_by = self.partition_by if kind == _SNAPSHOT else []
         rows.write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{self.path}/{name}")
         folders.create_marker(self.spark, f"{self.path}/_commits/{name}")
 
@@ -150,23 +148,20 @@ def current_folders(spark: SparkSession, path: str) -> list[str]:
 
 
 def superseded_folders(spark: SparkSession, path: str) -> list[str]:
-    """The folders of the writes before a table's latest snapshot, which no new reader needs."""
-    commits = _commits(spark, path)
-    return [f"{path}/{name}" for name in commits[: len(commits) - len(_current(commits))]]
+    """The folders from before a table's latest snapshot, those of failed writes too. No new reader needs them."""
+    snapshot = current_folders(spark, path)[0]
+    writes = [f"{path}/{name}" for name in folders.list_names(spark, path) if _WRITE_NAME.fullmatch(name)]
+    return [folder for folder in writes if folder < snapshot]
 
 
 def _commits(spark: SparkSession, path: str) -> list[str]:
-    return [name for name in folders.list_names(spark, f"{path}/_commits") if name[0].isdigit()]
+    return [name for name in folders.list_names(spark, f"{path}/_commits") if _WRITE_NAME.fullmatch(name)]
 
 
-def _current(commits: list[str]) -> list[str]:
-    snapshots = [index for index, name in enumerate(commits) if name.split("-")[1] == _SNAPSHOT]
+def _current(commits: Sequence[str]) -> Sequence[str]:
+    snapshots = [index for index, name in enumerate(commits) if _SNAPSHOT in name]
     return commits[snapshots[-1] :] if snapshots else []
 
 
-def _next_version(commits: list[str]) -> int:
-    return int(commits[-1].split("-")[0]) + 1 if commits else 1
-
-
-def _batch_suffix(batch_id: int | None) -> str:
-    return "" if batch_id is None else f"-batch{batch_id}"
+def _next_version(commits: Sequence[str]) -> int:
+    return int(commits[-1].partition("-")[0]) + 1 if commits else 1

@@ -12,7 +12,7 @@ from onblocks.operators.lines import data_lines
 from onblocks.operators.monthly import CARRIER_MONTH, REPORT_YEAR, counted_flights
 from onblocks.plans.loads.amendments import apply_corrections
 from onblocks.sources import folders
-from onblocks.sources.keyed_table import keyed_table
+from onblocks.sources.keyed_table import KeyedTable
 from onblocks.sources.workspace import local_frame
 from onblocks.streaming.job import StreamJob, upserts
 
@@ -50,7 +50,7 @@ class LiveCorrections(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.flights = keyed_table(spark, folder)
+        self.flights = KeyedTable(spark, folder)
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         return {"corrections": feed.writeStream.foreachBatch(lambda batch, _: apply_corrections(batch, self.flights))}

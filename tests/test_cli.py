@@ -83,6 +83,12 @@ def test_a_rerun_replaces_a_table_made_from_files(spark, run, inbox, tmp_path, c
     assert superseded < current
 
 
+@pytest.mark.parametrize("command", ["csv-report", "load-typed", "rejected-lines"])
+def test_an_empty_folder_is_valid_input(run, tmp_path, command):
+    (tmp_path / "empty").mkdir()
+    assert run(command, tmp_path / "empty", tmp_path / "out") == 0
+
+
 def test_queries_run_on_imported_files(spark, run, inbox, tmp_path, capsys):
     assert run("import-lines", inbox, tmp_path / "data") == 0
     assert run("query", "delivery_manifest", tmp_path / "data", tmp_path / "out") == 0

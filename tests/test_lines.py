@@ -93,6 +93,13 @@ def test_line_ids_follow_file_names_and_places_across_splits(spark, settings, tm
     assert len({row.line_id for row in rows}) == len(rows)
 
 
+def test_files_in_subfolders_are_read_too(spark, tmp_path):
+    (tmp_path / "later").mkdir()
+    (tmp_path / "first.csv").write_text("one")
+    (tmp_path / "later" / "second.csv").write_text("two")
+    assert [row.raw_line for row in read_lines(spark, str(tmp_path)).orderBy("line_id").collect()] == ["one", "two"]
+
+
 def test_missing_input_is_refused(spark, tmp_path):
     with pytest.raises(BadInputError, match="nowhere"):
         read_lines(spark, str(tmp_path / "nowhere"))

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from onblocks.plans.loads import amendments, deliveries, full, key_ranges
 from onblocks.sources.datasets import read_dataset
-from onblocks.sources.keyed_table import keyed_table, restore_keyed_table
+from onblocks.sources.keyed_table import KeyedTable, restore_keyed_table
+from onblocks.sources.loaded_tables import FlightTable, TypedTable
 from onblocks.sources.tables import Table, current_folders
 from tests.compare import rows_of
 from tests.made_up import HEADER, corrections_frame, frame, line, lines_frame, stored_row
@@ -28,15 +29,36 @@ def test_a_load_replaces_the_table_and_quarantines_short_lines(spark, table):
     for _ in range(2):
         full.load_keyed(lines, table)
         assert delays(table) == [("AA", "1", "6")]
-    quarantine = spark.read.parquet(*current_folders(spark, full.quarantine_path(table.path)))
-    assert rows_of(quarantine.select("line_id", "raw_line")) == [(3, ""), (5, "a,b")]
+    assert rows_of(table.quarantine().select("line_id", "raw_line")) == [(3, ""), (5, "a,b")]
+
+
+@pytest.mark.parametrize(
+    ("load", "table_class"),
+    [(full.load_keyed, KeyedTable), (full.load_per_flight, FlightTable), (full.load_typed, TypedTable)],
+)
+def test_short_lines_displace_neither_a_flight_nor_each_other(spark, tmp_path, load, table_class):
+    table = table_class(spark, str(tmp_path))
+    assert rows_of(load(lines_frame(spark, [line(), line(41), line(41)]), table).select("line_id")) == [(1,)]
+    assert rows_of(table.quarantine()) == [(2, "a.csv", line(41)), (3, "a.csv", line(41))]
+
+
+def test_the_quarantine_outlasts_corrections_and_compaction(spark, table):
+    full.load_keyed(lines_frame(spark, [line(41)]), table)
+    amendments.apply_corrections(corrections_frame(spark, {1: line()}), table)
+    table.compact()
+    assert (delays(table), table.quarantine().count()) == ([("AA", "1", "0.00")], 1)
+
+
+def test_a_load_can_use_a_finer_key(spark, table):
+    loaded = full.load_keyed(lines_frame(spark, [line(), line(flight_num=2)]), table, ["carrier", "flight_num"])
+    assert rows_of(loaded.select("row_key")) == [("AA_1",), ("AA_2",)]
 
 
 def test_files_hold_disjoint_sorted_keys_of_their_range(spark, settings, sample_dir, table):
     with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         full.load_keyed(read_dataset(spark, sample_dir, "flight_lines"), table)
     (snapshot,) = current_folders(spark, table.path)
-    files = sorted(Path(snapshot).glob("key_range=*/*.parquet"))
+    files = sorted(Path(snapshot).glob("section=rows/key_range=*/*.parquet"))
     keys = [pq.ParquetFile(file).read(["row_key"])["row_key"].to_pylist() for file in files]
 
     assert len(files) > 5
@@ -57,7 +79,7 @@ def test_a_strict_load_names_the_short_line_and_keeps_the_table(spark, table):
 
 def test_a_stop_between_table_and_ledger_loses_and_doubles_nothing(spark, awkward_dir, tmp_path, monkeypatch):
     lines = read_dataset(spark, awkward_dir, "flight_lines")
-    whole, resumed = (keyed_table(spark, str(tmp_path / name)) for name in ("whole", "resumed"))
+    whole, resumed = (KeyedTable(spark, str(tmp_path / name)) for name in ("whole", "resumed"))
     assert deliveries.load_pending_lines(lines, whole) == 5
 
     def stop(*_):
@@ -74,7 +96,7 @@ def test_a_stop_between_table_and_ledger_loses_and_doubles_nothing(spark, awkwar
 
 
 def test_a_file_delivered_later_wins_whatever_its_name(spark, tmp_path):
-    inbox, table = tmp_path / "inbox", keyed_table(spark, str(tmp_path / "table"))
+    inbox, table = tmp_path / "inbox", KeyedTable(spark, str(tmp_path / "table"))
     inbox.mkdir()
     (inbox / "m.csv").write_text(line(arr_delay_minutes=1) + "\n" + line(flight_month=2))
     assert deliveries.load_pending_files(str(inbox), table) == 1
@@ -86,6 +108,14 @@ def test_a_file_delivered_later_wins_whatever_its_name(spark, tmp_path):
     assert [row[1:] for row in rows_of(deliveries.delivery_status(table))] == [(1, 1, 1, 1), (2, 2, 1, 1), (1, 0, 0, 1)]
 
 
+def test_files_are_merged_again_after_a_full_load_and_count_as_later(spark, table, tmp_path):
+    (tmp_path / "new.csv").write_text(line(arr_delay_minutes=8))
+    assert deliveries.load_pending_files(str(tmp_path / "new.csv"), table) == 1
+    full.load_keyed(lines_frame(spark, [line(arr_delay_minutes=3)], first_id=2**50), table)
+    assert deliveries.load_pending_files(str(tmp_path / "new.csv"), table) == 1
+    assert delays(table) == [("AA", "1", "8")]
+
+
 def test_an_older_correction_never_undoes_a_newer_one(spark, table):
     newer = corrections_frame(spark, {8: line(arr_delay_minutes=8), 9: "cut"})
     older = corrections_frame(spark, {3: line(arr_delay_minutes=3), 4: line(carrier="NEW")})
@@ -93,7 +123,7 @@ def test_an_older_correction_never_undoes_a_newer_one(spark, table):
         amendments.apply_corrections(corrections, table)
 
     assert delays(table) == [("AA", "1", "8"), ("NEW", "1", "0.00"), ("OLD", "2", "2")]
-    assert rows_of(amendments.rejected_corrections(table).read().drop("received_at")) == [(9, "cut")]
+    assert rows_of(table.rejected_corrections.read().drop("received_at")) == [(9, "cut")]
 
 
 def test_reloading_a_month_leaves_the_others(spark, table):
