@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from onblocks.sources.workspace import checkpoint
+from onblocks.workspace import checkpoint
 
 Step = Callable[[DataFrame], DataFrame]
 

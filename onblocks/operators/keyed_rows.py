@@ -1,14 +1,18 @@
-"""From flight lines to the rows of the keyed table."""
+"""The rows of the keyed table: making them from flight lines, and choosing among them."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from onblocks.functions.keys import ROW_KEY_FIELDS, row_key
+from onblocks.functions.keys import ROW_KEY_FIELDS, key_range, row_key
+from onblocks.functions.predicates import is_flown
 from onblocks.operators.latest import latest_per_key
 from onblocks.operators.lines import data_lines
-from onblocks.sources.keyed_table import CELLS
+
+# Fields that are copied out of the line as text.
+CELLS = ("carrier", "flight_year", "flight_month", "arr_delay_minutes", "cancelled")
+STORED_COLUMNS = ("row_key", "entire_row", *CELLS)
 
 
 def stored_form(parsed: DataFrame, *others: str, key_fields: Sequence[str] = ROW_KEY_FIELDS) -> DataFrame:
@@ -24,3 +28,20 @@ def surviving_rows(lines: DataFrame) -> DataFrame:
 def latest_corrections(corrections: DataFrame) -> DataFrame:
     """One stored row per corrected row key, from its data line with the greatest correction_id."""
     return latest_per_key(stored_form(data_lines(corrections), "correction_id"), ["row_key"], "correction_id")
+
+
+def with_key_range(rows: DataFrame) -> DataFrame:
+    """Add the key range in which each row is stored."""
+    return rows.withColumn("key_range", key_range(F.col("row_key")))
+
+
+def scan_flown(stored: DataFrame, year: int) -> DataFrame:
+    """The rows whose cells say that they were flown in a year. Both tests reach the Parquet reader."""
+    return stored.where((F.col("flight_year") == str(year)) & is_flown())
+
+
+def scan_keys(stored: DataFrame, start_key: str, stop_key: str) -> DataFrame:
+    """The rows from a start key, inclusive, to a stop key, exclusive, in byte order."""
+    if "key_range" in stored.columns:
+        stored = stored.where(F.col("key_range").between(key_range(F.lit(start_key)), key_range(F.lit(stop_key))))
+    return stored.where((F.col("row_key") >= start_key) & (F.col("row_key") < stop_key))

@@ -13,10 +13,8 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Column | str, *ag
     holds much of the input costs no more than any other.
     """
     values = F.struct(*[name for name in rows.columns if name not in key])
-    # Spark sorts rows to aggregate text. Keys share long prefixes, so a leading hash settles comparisons sooner.
-    groups = rows.groupBy(F.xxhash64(*key), *key).agg(F.max_by(values, order).alias("_latest"), *aggregates)
-    aggregate_names = groups.columns[len(key) + 2 :]
-    return groups.select(*key, "_latest.*", *aggregate_names)
+    groups = rows.groupBy(*key).agg(F.max_by(values, order).alias("_latest"), *aggregates)
+    return groups.select("*", "_latest.*").drop("_latest")
 
 
 def newer_than_held(rows: DataFrame, held: DataFrame, key: Sequence[str], order: str) -> DataFrame:

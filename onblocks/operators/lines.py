@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from onblocks.functions.csv_fields import has_fields, split_fields
 from onblocks.functions.values import READERS
-from onblocks.sources.layout import FIELD_TYPES, FIELDS, HEADER_MARK, LAST_REQUIRED_FIELD, REQUIRED_FIELD_COUNT
+from onblocks.layout import FIELD_TYPES, FIELDS, HEADER_MARK, LAST_REQUIRED_FIELD, REQUIRED_FIELD_COUNT
 
 SHORT, HEADER, DATA = "short", "header", "data"
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from onblocks.functions.predicates import has_calendar_month, has_text, has_values, is_flown
 from onblocks.functions.tallies import tally
 from onblocks.functions.values import as_integer, as_number
+from onblocks.operators.keyed_rows import scan_flown
 from onblocks.operators.lines import data_lines, possibly_of_year
-from onblocks.sources.keyed_table import scan_flown
 
 REPORT_YEAR = 2007
 CARRIER_MONTH = ("carrier", "flight_month")

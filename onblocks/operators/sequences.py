@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from onblocks.operators.joins import broadcast_if_small
-from onblocks.sources.workspace import checkpoint
+from onblocks.workspace import checkpoint
 
 
 def slice_in_order(rows: DataFrame, key: str, order: str) -> DataFrame:

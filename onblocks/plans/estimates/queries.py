@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from onblocks.plans.estimates import sampling, sketches
 from onblocks.sources.datasets import read_dataset
-from onblocks.sources.workspace import scratch_folder
+from onblocks.workspace import scratch_folder
 
 
 def approx_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

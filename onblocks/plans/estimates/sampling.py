@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from onblocks.operators.histograms import histogram, with_ranks
 from onblocks.operators.joins import broadcast_if_small
 from onblocks.operators.records import CARRIER_PERIOD, flown, monthly_arrivals
-from onblocks.sources.workspace import checkpoint
+from onblocks.workspace import checkpoint
 
 _TICKETS = 2**62
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from onblocks.functions.predicates import has_calendar_month, is_late
 from onblocks.operators.records import ROUTE, flown
 from onblocks.sources.tables import publish
-from onblocks.sources.workspace import checkpoint
+from onblocks.workspace import checkpoint
 
 WHOLE_YEAR = 0
 

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from onblocks.operators.keyed_rows import latest_corrections, stored_form
+from onblocks.operators.keyed_rows import CELLS, latest_corrections, stored_form
 from onblocks.operators.latest import latest_per_key, newer_than_held
 from onblocks.operators.lines import data_lines, is_short, possibly_of_year
 from onblocks.operators.sequences import slice_in_order, with_neighbours
-from onblocks.sources.keyed_table import CELLS, KeyedTable
+from onblocks.sources.keyed_table import KeyedTable
 from onblocks.sources.tables import publish
 
 

@@ -13,7 +13,7 @@ from onblocks.operators.latest import newer_than_held
 from onblocks.operators.lines import DATA, is_kind, parse_lines
 from onblocks.sources.csv_files import list_deliveries, read_deliveries
 from onblocks.sources.keyed_table import KeyedTable
-from onblocks.sources.workspace import checkpoint, local_frame
+from onblocks.workspace import checkpoint, local_frame
 
 
 def load_pending_lines(lines: DataFrame, table: KeyedTable, max_files: int | None = None) -> int:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from onblocks.errors import BadInputError
 from onblocks.functions.keys import ROW_KEY_FIELDS
+from onblocks.layout import FLIGHT_KEY, REQUIRED_FIELD_COUNT
 from onblocks.operators.joins import broadcast_if_small
 from onblocks.operators.keyed_rows import stored_form
 from onblocks.operators.latest import latest_per_key
@@ -15,10 +16,12 @@ from onblocks.operators.lines import is_short, lines_to_load, typed_fields
 from onblocks.operators.monthly import REPORT_YEAR
 from onblocks.plans.reports.monthly_delay import write_table_report
 from onblocks.sources.keyed_table import KeyedTable
-from onblocks.sources.layout import FLIGHT_KEY, REQUIRED_FIELD_COUNT
 from onblocks.sources.loaded_tables import FlightTable, TypedTable
 from onblocks.sources.text_reports import require_new_folder
-from onblocks.sources.workspace import checkpoint
+from onblocks.workspace import checkpoint
+
+_SALTS = 32
+_LINES_PER_SALT = 100_000
 
 
 class InputCheck(NamedTuple):
@@ -79,7 +82,8 @@ def load_per_flight(lines: DataFrame, table: FlightTable) -> DataFrame:
 
 def load_typed(lines: DataFrame, table: TypedTable) -> DataFrame:
     """Replace the table with every data line's fields under their types. A bad field is null and affects no other."""
-    # Rebalancing splits a heavy month over many tasks and gathers the stray rows of odd months into few files.
-    rows = typed_fields(lines_to_load(lines), "line_id", "short_line").hint("rebalance", "flight_year", "flight_month")
-    table.replace(rows)
+    # Rebalancing gathers the stray rows of odd months into few files. The salt spreads a heavy month over many tasks.
+    salt = F.pmod(F.xxhash64(F.floor(F.col("line_id") / _LINES_PER_SALT)), F.lit(_SALTS))
+    rows = typed_fields(lines_to_load(lines), "line_id", "short_line").withColumn("salt", salt)
+    table.replace(rows.hint("rebalance", "flight_year", "flight_month", "salt"))
     return table.read()

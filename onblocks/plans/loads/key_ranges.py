@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from onblocks.functions.keys import SPLIT_POINTS
 from onblocks.functions.values import as_number, as_text
+from onblocks.operators.keyed_rows import scan_keys, with_key_range
 from onblocks.operators.lines import SHORT, is_kind, parse_lines
-from onblocks.sources.keyed_table import scan_keys, with_key_range
-from onblocks.sources.workspace import local_frame
+from onblocks.workspace import local_frame
 
 KEY_RANGES = len(SPLIT_POINTS) + 1
 

@@ -5,11 +5,12 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from onblocks.operators.keyed_rows import STORED_COLUMNS
 from onblocks.plans.loads import amendments, deliveries, full, key_ranges
 from onblocks.sources.datasets import read_dataset
-from onblocks.sources.keyed_table import STORED_COLUMNS, KeyedTable, restore_keyed_table
+from onblocks.sources.keyed_table import KeyedTable, restore_keyed_table
 from onblocks.sources.loaded_tables import FlightTable, TypedTable
-from onblocks.sources.workspace import local_frame, scratch_folder
+from onblocks.workspace import local_frame, scratch_folder
 
 
 def load_keyed_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from onblocks.functions.clocks import MINUTES_PER_DAY, clock_minute
+from onblocks.layout import DELAY_CAUSES, FLIGHT_KEY
 from onblocks.operators.histograms import histogram, percentile, with_ranks
 from onblocks.plans.models.prediction import CRUISE_MILES_PER_MINUTE
-from onblocks.sources.layout import DELAY_CAUSES, FLIGHT_KEY
 
 _PERCENTS = (2, 50, 98)
 # The least unit of distance, for measures that are nearly always zero.

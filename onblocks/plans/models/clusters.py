@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from onblocks.functions.clocks import is_clock
 from onblocks.functions.predicates import is_late
 from onblocks.operators.records import flown
-from onblocks.sources.workspace import checkpoint
+from onblocks.workspace import checkpoint
 
 # The first and last scheduled departure clock behind each share.
 DAY_PERIODS = {"morning_share": ("0000", "1059"), "midday_share": ("1100", "1659"), "evening_share": ("1700", "2400")}

@@ -7,18 +7,18 @@ from pyspark.sql import functions as F
 
 from onblocks.functions.predicates import has_calendar_month
 from onblocks.operators.records import delay_totals, flown, mean_delay
-from onblocks.sources.workspace import checkpoint, local_frame
+from onblocks.workspace import checkpoint, local_frame
 
 # The column that holds each factor.
 FACTORS = {"carrier": "carrier", "origin": "origin", "month": "flight_month"}
 
 
-def adjusted_delays(records: DataFrame, penalty: float = 50.0) -> DataFrame:
+def adjusted_delays(records: DataFrame, penalty: float = 50.0, max_direct_levels: int = 4096) -> DataFrame:
     """Per carrier, origin and month: its mean delay, and the mean that all flights would have if all had that value.
 
     The model is a ridge regression with one effect per value, which minimises the squared errors plus `penalty`
     times the squared effects. It is fitted to one weighted row per combination, which gives the same effects as a
-    fit to the records.
+    fit to the records: directly up to `max_direct_levels` values, the most that Spark allows, and iteratively beyond.
     """
     levels = F.array(*[F.concat(F.lit(f"{factor}="), F.col(name).cast("string")) for factor, name in FACTORS.items()])
     cells = checkpoint(
@@ -32,7 +32,7 @@ def adjusted_delays(records: DataFrame, penalty: float = 50.0) -> DataFrame:
         cells.withColumn("level", F.explode("levels"))
         .groupBy("level")
         .agg(F.sum("flights").alias("flights"), F.sum("total_delay").alias("total_delay"))
-        .join(_fit_effects(cells, penalty), "level", "left")
+        .join(_fit_effects(cells, penalty, max_direct_levels), "level", "left")
         .fillna(0.0, ["effect"])
         .withColumn("factor", F.substring_index("level", "=", 1))
     )
@@ -48,19 +48,31 @@ def adjusted_delays(records: DataFrame, penalty: float = 50.0) -> DataFrame:
     )
 
 
-def _fit_effects(cells: DataFrame, penalty: float) -> DataFrame:
+def _fit_effects(cells: DataFrame, penalty: float, max_direct_levels: int) -> DataFrame:
     """The effect of each level, or no rows where delays do not vary and all effects are zero."""
-    flights, total, least, greatest = cells.agg(
-        F.sum("flights"), F.sum("total_delay"), F.min("mean_delay"), F.max("mean_delay")
-    ).first()
-    effects = []
-    if least != greatest:
-        squares = cells.agg(F.sum(F.col("flights") * (F.col("mean_delay") - total / flights) ** 2)).first()[0]
-        # Spark divides the squared errors by the total weight, and its penalty by the label's standard deviation.
-        strength = penalty / flights * (squares / flights) ** 0.5
-        encoder = CountVectorizer(inputCol="levels", outputCol="features", vocabSize=2**30).fit(cells)
-        model = LinearRegression(
-            labelCol="mean_delay", weightCol="flights", regParam=strength, standardization=False, tol=0.0, maxIter=1000
-        ).fit(encoder.transform(cells))
-        effects = list(zip(encoder.vocabulary, model.coefficients.toArray(), strict=True))
-    return local_frame(cells.sparkSession, effects, "level string, effect double")
+    schema = "level string, effect double"
+    weight, delay = F.col("flights"), F.col("mean_delay")
+    flights, total, varies = cells.agg(F.sum(weight), F.sum("total_delay"), F.min(delay) < F.max(delay)).first()
+    if not varies:
+        return local_frame(cells.sparkSession, [], schema)
+
+    encoder = CountVectorizer(inputCol="levels", outputCol="features", vocabSize=2**30).fit(cells)
+    levels = encoder.vocabulary
+    is_direct = len(levels) <= max_direct_levels
+
+    # Spark divides the squared errors by the total weight and the penalty by the label's standard deviation: that of
+    # the population when it solves directly, and the unbiased one when it iterates.
+    share = weight / flights
+    variance, concentration = cells.agg(F.sum(share * (delay - total / flights) ** 2), F.sum(share**2)).first()
+    deviation = (variance if is_direct else variance / (1 - concentration)) ** 0.5
+    regression = LinearRegression(
+        labelCol="mean_delay",
+        weightCol="flights",
+        regParam=penalty / flights * deviation,
+        standardization=False,
+        solver="normal" if is_direct else "l-bfgs",
+        tol=0.0,
+        maxIter=1000,
+    )
+    effects = regression.fit(encoder.transform(cells)).coefficients.toArray()
+    return local_frame(cells.sparkSession, zip(levels, effects, strict=True), schema)

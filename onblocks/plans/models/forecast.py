@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from onblocks.operators.records import flown
-from onblocks.sources.workspace import checkpoint
+from onblocks.workspace import checkpoint
 
 # A month's weight in the carrier's level falls by this factor with every month of age.
 _DECAY = 0.9

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from onblocks.functions.clocks import MINUTES_PER_DAY, clock_minute
 from onblocks.functions.predicates import is_late
 from onblocks.operators.records import flown
-from onblocks.sources.workspace import checkpoint
+from onblocks.workspace import checkpoint
 
 FIRST_SCORED_DAY = date(2008, 1, 1)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from onblocks.plans.models import anomalies, clusters, effects, forecast, prediction
 from onblocks.sources.datasets import read_dataset
-from onblocks.sources.workspace import scratch_folder
+from onblocks.workspace import scratch_folder
 
 
 def late_arrival_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

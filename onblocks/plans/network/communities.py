@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from onblocks.plans.network.graph import both_directions, flown_routes
-from onblocks.sources.workspace import checkpoint, local_frame
+from onblocks.workspace import checkpoint, local_frame
 
 MATRIX_GROUPS = 1000
 
+_MAX_SHUFFLES = 64
+
 
 def communities(records: DataFrame, matrix_groups: int = MATRIX_GROUPS) -> DataFrame:
     """Each airport's flights, in and out, and the smallest airport code of its community."""
@@ -79,14 +81,24 @@ def _final_moves(links: DataFrame, sizes: dict[str, float], flight_ends: int) ->
     rows, columns, flights = (values.to_numpy() for values in cells.select("row", "column", "flights").toArrow())
 
     size = np.fromiter(sizes.values(), float)
-    gain = -np.outer(size, size) / flight_ends
-    gain[rows, columns] += flights
+    # Gains are scaled to whole numbers, so that equal ones stay equal when summed.
+    gain = -np.outer(size, size)
+    gain[rows, columns] += flights * float(flight_ends)
     np.fill_diagonal(gain, 0.0)
-    labels = _move_misplaced(gain, _merge_greedily(gain))
-    moves = [(name, names[label]) for name, label in zip(names, labels, strict=True)]
+    moves = [(name, names[label]) for name, label in zip(names, _best_grouping(gain), strict=True)]
     return local_frame(spark, moves, "node string, target string")
 
 
+def _best_grouping(gain: np.ndarray) -> np.ndarray:
+    """Equal gains are common among small counts, and which one goes first matters, so several orders are tried."""
+    chance, by_name = np.random.default_rng(0), np.arange(len(gain))
+    shuffles = min(MATRIX_GROUPS // max(len(gain), 1), _MAX_SHUFFLES)
+    orders = [by_name, by_name[::-1], *(chance.permutation(by_name) for _ in range(shuffles))]
+    merged = (_merge_greedily(gain[np.ix_(order, order)])[order.argsort()] for order in orders)
+    groupings = (_move_misplaced(gain, labels) for labels in merged)
+    return max(groupings, key=lambda labels: gain[np.equal.outer(labels, labels)].sum())
+
+
 def _merge_greedily(gain: np.ndarray) -> np.ndarray:
     """Merge the pair with the greatest gain until none gains. A merged group's gains are the sums of its parts'."""
     labels, gain = np.arange(len(gain)), gain.copy()

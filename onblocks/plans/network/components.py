@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from onblocks.operators.iteration import settle
 from onblocks.operators.records import CARRIER_PERIOD, ROUTE, flown, in_carrier_period
 from onblocks.plans.network.graph import both_directions
-from onblocks.sources.workspace import checkpoint
+from onblocks.workspace import checkpoint
 
 
 def monthly_components(records: DataFrame) -> DataFrame:

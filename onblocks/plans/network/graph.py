@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from onblocks.operators.records import ROUTE, flown
-from onblocks.sources.workspace import checkpoint
+from onblocks.workspace import checkpoint
 
 
 def flown_routes(records: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from onblocks.operators.joins import broadcast_if_small
 from onblocks.plans.network.graph import flown_routes
-from onblocks.sources.workspace import checkpoint, local_frame
+from onblocks.workspace import checkpoint, local_frame
 
 _POOL = "pool"
 _ITERATIONS_PER_CHECKPOINT = 5

@@ -10,7 +10,7 @@ from onblocks.operators.iteration import least_labels, passes
 from onblocks.operators.joins import broadcast_if_small
 from onblocks.operators.records import ROUTE, flown, with_utc_departure
 from onblocks.plans.network.graph import flown_routes
-from onblocks.sources.workspace import checkpoint
+from onblocks.workspace import checkpoint
 
 START_AIRPORT = "ORD"
 

@@ -3,14 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from onblocks.functions.clocks import (
-    MINUTES_PER_DAY,
-    clock_minute,
-    day_of,
-    is_clock,
-    scheduled_departure,
-    timestamp_of,
-)
+from onblocks.functions.clocks import MINUTES_PER_DAY, clock_minute, day_of, is_clock, scheduled_departure, timestamp_of
 from onblocks.functions.predicates import has_values, is_cancelled, is_late
 from onblocks.functions.windows import run_id, sum_between
 from onblocks.operators.records import flown, with_utc_departure

@@ -15,7 +15,7 @@ from onblocks.functions.predicates import has_values, is_cancelled
 from onblocks.functions.windows import sum_between
 from onblocks.operators.joins import join_spans
 from onblocks.operators.records import ROUTE, delay_totals, flown
-from onblocks.sources.workspace import checkpoint
+from onblocks.workspace import checkpoint
 
 TRIP_START, TRIP_END = "ORD", "JFK"
 TRIP_DAYS = (date(2007, 6, 1), date(2008, 5, 31))

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from onblocks.functions.predicates import FLAG_SET, is_cancelled, is_flown, is_late
+from onblocks.layout import DELAY_CAUSES
 from onblocks.operators.histograms import histogram, percentile, with_ranks
 from onblocks.operators.records import CARRIER_PERIOD, flown, in_carrier_period, monthly_arrivals
-from onblocks.sources.layout import DELAY_CAUSES
 
 BAND_MINUTES = 15
 FIRST_BAND, LAST_BAND = -2, 12

@@ -7,7 +7,7 @@ from onblocks.functions.predicates import has_values
 from onblocks.operators.histograms import histogram, with_median
 from onblocks.operators.joins import broadcast_if_small
 from onblocks.operators.records import CARRIER_PERIOD, ROUTE, delay_totals, flown, mean_delay, monthly_arrivals
-from onblocks.sources.workspace import checkpoint
+from onblocks.workspace import checkpoint
 
 UNKNOWN_STATE = "unknown"
 

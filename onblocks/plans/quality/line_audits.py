@@ -7,13 +7,13 @@ from onblocks.errors import JobError
 from onblocks.functions.keys import row_key
 from onblocks.functions.predicates import has_text, is_cancelled, is_flown
 from onblocks.functions.values import as_date, as_integer, as_number
+from onblocks.layout import FIELDS
+from onblocks.operators.keyed_rows import CELLS
 from onblocks.operators.lines import DATA, HEADER, SHORT, data_lines, is_kind, parse_lines
 from onblocks.operators.monthly import REPORT_YEAR, REQUIRED_TEXT, is_counted, typed_flights
 from onblocks.operators.records import CARRIER_PERIOD
-from onblocks.sources.keyed_table import CELLS
-from onblocks.sources.layout import FIELDS
 from onblocks.sources.tables import publish
-from onblocks.sources.workspace import checkpoint
+from onblocks.workspace import checkpoint
 
 
 def rejection_reason(year: int) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from onblocks.plans.quality import line_audits, record_audits
 from onblocks.sources.datasets import read_dataset
-from onblocks.sources.workspace import scratch_folder
+from onblocks.workspace import scratch_folder
 
 
 def rejected_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from onblocks.functions.clocks import is_clock
 from onblocks.functions.predicates import FLAG_CLEAR, FLAG_SET, has_values, is_cancelled, is_late
-from onblocks.sources.layout import DELAY_CAUSES, FLIGHT_KEY
+from onblocks.layout import DELAY_CAUSES, FLIGHT_KEY
 from onblocks.sources.tables import publish
 
 _LOWER_CASE = "abcdefghijklmnopqrstuvwxyz"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from onblocks.plans.reports import keyed_values, monthly_delay, reconciliation, restatement
 from onblocks.sources.datasets import read_dataset
-from onblocks.sources.workspace import scratch_folder
+from onblocks.workspace import scratch_folder
 
 
 def csv_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:

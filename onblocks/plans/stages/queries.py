@@ -7,7 +7,8 @@ from onblocks.functions.keys import key_month, row_key
 from onblocks.functions.month_vectors import format_pairs, format_vector, month_vector, two_decimals
 from onblocks.functions.predicates import has_calendar_month, has_values, is_flown
 from onblocks.functions.tallies import mean_of, round_nearest, round_up
-from onblocks.operators.keyed_rows import stored_form, surviving_rows
+from onblocks.layout import FIELDS
+from onblocks.operators.keyed_rows import CELLS, STORED_COLUMNS, scan_flown, stored_form, surviving_rows
 from onblocks.operators.lines import DATA, data_lines, is_kind, parse_lines, possibly_of_year
 from onblocks.operators.monthly import (
     CARRIER_MONTH,
@@ -21,10 +22,9 @@ from onblocks.operators.monthly import (
 from onblocks.plans.loads.full import load_keyed
 from onblocks.plans.reports import keyed_values, monthly_delay
 from onblocks.sources.datasets import read_dataset
-from onblocks.sources.keyed_table import CELLS, STORED_COLUMNS, restore_keyed_table, scan_flown
-from onblocks.sources.layout import FIELDS
+from onblocks.sources.keyed_table import restore_keyed_table
 from onblocks.sources.text_reports import shard
-from onblocks.sources.workspace import scratch_folder
+from onblocks.workspace import scratch_folder
 
 _REPORT_FIELDS = ("flight_year", "flight_month", "flight_date", "carrier", "origin", "dest", "arr_delay_minutes")
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from onblocks.errors import BadInputError
 from onblocks.operators.joins import broadcast_if_small
 from onblocks.sources.datasets import BATCH_BYTES
-from onblocks.sources.workspace import local_frame
+from onblocks.workspace import local_frame
 
 # monotonically_increasing_id counts a task's rows in its low 33 bits.
 _ROWS_PER_TASK = 2**33

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from onblocks.sources.layout import FIELD_TYPES
+from onblocks.layout import FIELD_TYPES
 
 # The record feed has the fields of a line, but gives minutes and miles as whole numbers.
 _RECORD_FIELDS = ", ".join(f"{name} {'int' if kind == 'double' else kind}" for name, kind in FIELD_TYPES.items())

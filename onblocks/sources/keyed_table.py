@@ -1,18 +1,12 @@
 """The keyed flight table: one line per row key, stored verbatim beside the cells that scans filter on."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from onblocks.functions.keys import key_range
-from onblocks.functions.predicates import is_flown
+from onblocks.operators.keyed_rows import with_key_range
 from onblocks.sources.datasets import SCHEMAS
 from onblocks.sources.loaded_tables import LoadedTable
 from onblocks.sources.tables import Table
 
-# Fields that are copied out of the line as text.
-CELLS = ("carrier", "flight_year", "flight_month", "arr_delay_minutes", "cancelled")
-STORED_COLUMNS = ("row_key", "entire_row", *CELLS)
-
 # line_id and file_name, or correction_id, say where a row came from and let a merge tell newer from older.
 _SCHEMA = f"{SCHEMAS['stored_flights']}, line_id bigint, file_name string, correction_id bigint, key_range int"
 _LEDGER_SCHEMA = "file_name string, lines_read bigint, data_lines bigint"
@@ -45,25 +39,8 @@ class KeyedTable(LoadedTable):
         return super()._conform(with_key_range(rows))
 
 
-def with_key_range(rows: DataFrame) -> DataFrame:
-    """Add the key range in which each row is stored."""
-    return rows.withColumn("key_range", key_range(F.col("row_key")))
-
-
 def restore_keyed_table(stored: DataFrame, path: str) -> Table:
     """Start a keyed table from an export of stored rows, exactly as they are."""
     table = KeyedTable(stored.sparkSession, path)
     table.start_over(stored)
     return table
-
-
-def scan_flown(stored: DataFrame, year: int) -> DataFrame:
-    """The rows whose cells say that they were flown in a year. Both tests reach the Parquet reader."""
-    return stored.where((F.col("flight_year") == str(year)) & is_flown())
-
-
-def scan_keys(stored: DataFrame, start_key: str, stop_key: str) -> DataFrame:
-    """The rows from a start key, inclusive, to a stop key, exclusive, in byte order."""
-    if "key_range" in stored.columns:
-        stored = stored.where(F.col("key_range").between(key_range(F.lit(start_key)), key_range(F.lit(stop_key))))
-    return stored.where((F.col("row_key") >= start_key) & (F.col("row_key") < stop_key))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from onblocks.sources.layout import FIELD_TYPES, FLIGHT_KEY
+from onblocks.layout import FIELD_TYPES, FLIGHT_KEY
 from onblocks.sources.tables import Table
 
 _ROWS, _QUARANTINE = "rows", "quarantine"

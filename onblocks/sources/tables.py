@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from onblocks import folders
 from onblocks.errors import BadInputError
 from onblocks.operators.latest import latest_per_key
-from onblocks.sources import folders
-from onblocks.sources.workspace import local_frame
+from onblocks.workspace import local_frame
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 _WRITE_NAME = re.compile(r"\d{10}-(snapshot|changes)-[0-9a-f]{8}(-batch\d+)?")
@@ -112,8 +112,9 @@ class Table:
         changes = self._scan(current[1:], change_schema)
         if self.key:
             snapshot = snapshot.join(changes.select(*self.key), self.key, "left_anti")
-            changes = latest_per_key(changes, self.key, F.struct("_version", "_kept")).where("_kept")
-        return snapshot.select(*self.schema.names).union(changes.select(*self.schema.names))
+        if self.key and len(current) > 2:
+            changes = latest_per_key(changes, self.key, F.struct("_version", "_kept"))
+        return snapshot.select(*self.schema.names).union(changes.where("_kept").select(*self.schema.names))
 
     def _is_due_for_compaction(self) -> bool:
         snapshot, *changes = _current(_commits(self.spark, self.path))

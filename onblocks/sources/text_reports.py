@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from onblocks import folders
 from onblocks.errors import OutputExistsError
-from onblocks.sources import folders
-from onblocks.sources.workspace import checkpoint
+from onblocks.workspace import checkpoint
 
 REPORT_FILES = 6
 

@@ -8,8 +8,8 @@ from onblocks.functions.clocks import is_clock
 from onblocks.functions.predicates import is_late
 from onblocks.operators.joins import broadcast_if_small
 from onblocks.operators.records import flown
-from onblocks.sources.workspace import checkpoint
 from onblocks.streaming.job import StreamJob
+from onblocks.workspace import checkpoint
 
 _PLACE = "struct<flight_date: date, crs_dep_time: string, record_id: bigint>"
 

@@ -7,8 +7,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from onblocks.functions.clocks import is_clock, scheduled_departure, timestamp_of
 from onblocks.functions.predicates import is_late
 from onblocks.operators.records import flown
-from onblocks.sources.workspace import checkpoint
 from onblocks.streaming.job import StreamJob
+from onblocks.workspace import checkpoint
 
 GAP_MINUTES = 60
 

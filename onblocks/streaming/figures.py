@@ -6,11 +6,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from onblocks.functions.clocks import MINUTES_PER_DAY, is_clock, scheduled_departure, timestamp_of
 from onblocks.functions.predicates import has_values, is_cancelled, is_flown, is_late
+from onblocks.layout import FLIGHT_KEY
 from onblocks.operators.latest import latest_per_key, newer_than_held
 from onblocks.operators.records import CARRIER_PERIOD, flown, mean_delay, monthly_arrivals
-from onblocks.sources.layout import FLIGHT_KEY
-from onblocks.sources.workspace import checkpoint
 from onblocks.streaming.job import StreamJob, near_dates_of, upserts
+from onblocks.workspace import checkpoint
 
 CLOSE_AFTER_HOURS = 72
 

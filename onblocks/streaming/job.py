@@ -40,8 +40,9 @@ class StreamJob(ABC):
         """Start, wait for the end and return the result. If one of the job's queries fails, all are stopped."""
         queries = self.start(feed, every)
         try:
-            while not all([query.awaitTermination(1) for query in queries]):
-                pass
+            running = queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(1)]
         finally:
             for query in queries:
                 query.stop()
@@ -63,9 +64,10 @@ def near_dates_of(batch: DataFrame) -> Column:
 
     It has a range per month, so one stray date does not draw in all the history between.
     """
-    months = batch.groupBy(F.trunc("flight_date", "month")).agg(F.min("flight_date"), F.max("flight_date"))
-    ranges = months.limit(_MAX_DATE_RANGES + 1).collect()
+    day = F.unix_date("flight_date")
+    months = batch.groupBy(F.trunc("flight_date", "month")).agg(F.min(day), F.max(day))
+    ranges = [row[1:] for row in months.limit(_MAX_DATE_RANGES + 1).collect()]
     if len(ranges) > _MAX_DATE_RANGES:
         return F.lit(True)
-    tests = (F.col("flight_date").between(first, last) for _, first, last in ranges)
+    tests = (F.col("flight_date").between(*[F.date_from_unix_date(F.lit(end)) for end in ends]) for ends in ranges)
     return functools.reduce(operator.or_, tests, F.lit(False))

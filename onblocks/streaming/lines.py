@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from onblocks import folders
 from onblocks.functions.tallies import mean_of, round_up, tally, total_of
 from onblocks.operators.lines import data_lines
 from onblocks.operators.monthly import CARRIER_MONTH, REPORT_YEAR, counted_flights
 from onblocks.plans.loads.amendments import apply_corrections
-from onblocks.sources import folders
 from onblocks.sources.keyed_table import KeyedTable
-from onblocks.sources.workspace import local_frame
 from onblocks.streaming.job import StreamJob, upserts
+from onblocks.workspace import local_frame
 
 
 class LiveDelayReport(StreamJob):

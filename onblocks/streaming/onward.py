@@ -6,8 +6,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from onblocks.operators.joins import join_spans
 from onblocks.plans.operations.connections import TRIP_END, TRIP_START, trip_legs
-from onblocks.sources.workspace import checkpoint
 from onblocks.streaming.job import StreamJob, near_dates_of
+from onblocks.workspace import checkpoint
 
 _STOP = ["flight_date", "via_airport"]
 

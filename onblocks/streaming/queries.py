@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from onblocks.sources.datasets import read_dataset, stream_dataset
 from onblocks.sources.keyed_table import restore_keyed_table
-from onblocks.sources.workspace import scratch_folder
 from onblocks.streaming.aircraft import AircraftStatus
 from onblocks.streaming.bursts import DelayBursts
 from onblocks.streaming.figures import AirportWindows, CorrectedMonthlyDelay, DailyClose
 from onblocks.streaming.lines import DistinctLines, LiveCorrections, LiveDelayReport
 from onblocks.streaming.onward import OnwardConnections
+from onblocks.workspace import scratch_folder
 
 
 def stream_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:

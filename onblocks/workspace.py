@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from onblocks import folders
 from onblocks.errors import JobError
-from onblocks.sources import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

@@ -7,9 +7,9 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from onblocks.layout import DELAY_CAUSES, FIELD_TYPES, FIELDS
 from onblocks.sources.datasets import SCHEMAS
-from onblocks.sources.layout import DELAY_CAUSES, FIELD_TYPES, FIELDS
-from onblocks.sources.workspace import local_frame
+from onblocks.workspace import local_frame
 
 RECEIVED = datetime(2008, 1, 1, tzinfo=timezone.utc)
 HEADER = '"Year",' + "".join(f'"{name}",' for name in FIELDS[1:])

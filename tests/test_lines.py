@@ -8,12 +8,12 @@ from datetime import date
 import pytest
 
 from onblocks.errors import BadInputError
+from onblocks.layout import FIELD_TYPES, FIELDS
 from onblocks.operators.lines import is_short, parse_lines
 from onblocks.plans.loads.queries import csv_to_typed_table
 from onblocks.plans.stages.queries import stored_line_fields
 from onblocks.sources.csv_files import read_lines
 from onblocks.sources.datasets import read_dataset
-from onblocks.sources.layout import FIELD_TYPES, FIELDS
 from tests.compare import assert_same_rows, rows_of
 from tests.made_up import HEADER, line, lines_frame
 
@@ -65,7 +65,8 @@ def test_enormous_lines_are_read_whole(spark):
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 def test_typed_table_matches_a_reading_by_hand(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    read = [(row.line_id, read_by_hand(row.raw_line)) for row in read_dataset(spark, data_dir, "flight_lines").collect()]
+    lines = read_dataset(spark, data_dir, "flight_lines").collect()
+    read = [(row.line_id, read_by_hand(row.raw_line)) for row in lines]
     expected = [(key, *map(typed_by_hand, row[1:], FIELD_TYPES.values())) for key, row in read if row[0] == "data"]
 
     table = csv_to_typed_table(spark, data_dir)

@@ -87,6 +87,14 @@ def test_effects_solve_the_ridge_problem_on_the_records(spark, request, folder):
     assert_same_rows(rows_of(effects.adjusted_delays(records)), expected)
 
 
+def test_effects_found_iteratively_equal_those_found_directly(spark):
+    chance = random.Random(0)
+    flights = [{"carrier": chance.choice("ABC"), "origin": chance.choice("XYZ")} for _ in range(200)] + [{}] * 100
+    records = records_frame(spark, [{**flight, "arr_delay_minutes": chance.randrange(90)} for flight in flights])
+    direct, iterative = (rows_of(effects.adjusted_delays(records, max_direct_levels=most)) for most in (4096, 0))
+    assert [row[-1] for row in iterative] == pytest.approx([row[-1] for row in direct], rel=1e-7)
+
+
 def test_equal_delays_have_no_effects(spark):
     records = records_frame(spark, [{"carrier": code, "arr_delay_minutes": 7} for code in ("A=1", "")])
     assert rows_of(effects.adjusted_delays(records)) == [

@@ -13,7 +13,7 @@ from onblocks.plans.punctuality import queries as punctuality
 from onblocks.plans.reports import monthly_delay
 from onblocks.sources.datasets import read_dataset
 from onblocks.sources.keyed_table import restore_keyed_table
-from onblocks.sources.workspace import checkpoint
+from onblocks.workspace import checkpoint
 from tests.compare import rows_of
 
 
@@ -28,7 +28,8 @@ def plan_of(capsys):
 
 @pytest.fixture(scope="module")
 def corrected_table(spark, sample_dir, tmp_path_factory):
-    table = restore_keyed_table(read_dataset(spark, sample_dir, "stored_flights"), str(tmp_path_factory.mktemp("keyed")))
+    stored = read_dataset(spark, sample_dir, "stored_flights")
+    table = restore_keyed_table(stored, str(tmp_path_factory.mktemp("keyed")))
     amendments.apply_corrections(read_dataset(spark, sample_dir, "correction_lines"), table)
     return table
 
@@ -58,7 +59,8 @@ def test_the_load_drops_overwritten_lines_before_its_shuffle(spark, sample_dir,
 
 
 def test_leaving_out_damaged_files_shuffles_no_lines(spark, sample_dir, plan_of):
-    assert "hashpartitioning" not in plan_of(full.without_damaged_files(read_dataset(spark, sample_dir, "flight_lines")))
+    lines = read_dataset(spark, sample_dir, "flight_lines")
+    assert "hashpartitioning" not in plan_of(full.without_damaged_files(lines))
 
 
 def test_an_analysis_reads_only_its_columns(spark, sample_dir, plan_of):
@@ -83,7 +85,8 @@ def test_a_lookup_too_large_to_broadcast_has_its_hot_key_split(spark, settings,
 
 
 def test_a_hot_key_is_numbered_across_slices(spark, settings):
-    rows = spark.range(3000).selectExpr("if(id % 3 > 0, 5, id % 10) AS key", "id * id AS turn", "nullif(id % 4, 0) AS v")
+    columns = ("if(id % 3 > 0, 5, id % 10) AS key", "id * id AS turn", "nullif(id % 4, 0) AS v")
+    rows = spark.range(3000).selectExpr(*columns)
     with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "16"}):
         sliced = slice_in_order(rows, "key", "turn")
     assert sliced.groupBy("slice_no").count().agg(F.max("count")).first()[0] < 400

@@ -4,9 +4,9 @@ from datetime import datetime, time, timedelta, timezone
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from onblocks import folders
 from onblocks.catalog import sql_of, with_shared_views
 from onblocks.session import STREAM_SETTINGS
-from onblocks.sources import folders
 from onblocks.sources.datasets import read_dataset, stream_dataset
 from onblocks.sources.keyed_table import restore_keyed_table
 from onblocks.streaming import queries

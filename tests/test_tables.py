@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from onblocks.sources import tables
 from onblocks.sources.tables import Table
-from onblocks.sources.workspace import checkpoint, local_frame, scratch_folder, shared_folder
+from onblocks.workspace import checkpoint, local_frame, scratch_folder, shared_folder
 from tests.compare import rows_of
 
 SCHEMA = "name string, value int"

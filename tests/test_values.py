@@ -10,7 +10,7 @@ from onblocks.functions.minute_blocks import blocks_holding, blocks_tiling
 from onblocks.functions.month_vectors import two_decimals
 from onblocks.functions.tallies import mean_of, round_nearest, round_up, tally, total_of
 from onblocks.functions.values import as_date, as_integer, as_number
-from onblocks.sources.workspace import local_frame
+from onblocks.workspace import local_frame
 
 
 def evaluate(spark, expression, inputs, data_type="string") -> dict:
