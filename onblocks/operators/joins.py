@@ -20,6 +20,11 @@ def broadcast_if_small(lookup: DataFrame, max_bytes: int = BROADCAST_BYTES) -> D
     return F.broadcast(lookup) if (size or 0) <= max_bytes else lookup
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a side that grows with the data for a shuffle join. The planner would judge it by its compressed files."""
+    return rows.hint("merge")
+
+
 def join_spans(points: DataFrame, spans: DataFrame, keys: Sequence[str], minute: str, how: str = "inner") -> DataFrame:
     """Join each point to the spans of its keys that cover its minute.
 
@@ -39,5 +44,5 @@ def join_spans(points: DataFrame, spans: DataFrame, keys: Sequence[str], minute:
         at >= F.col("span.first_minute"),
         at < F.col("span.end_minute"),
     ]
-    joined = points.alias("point").join(slotted.alias("span"), covers, how)
+    joined = points.alias("point").join(never_broadcast(slotted).alias("span"), covers, how)
     return joined.select("point.*", *[f"span.{name}" for name in values])

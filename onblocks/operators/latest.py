@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from onblocks.operators.joins import never_broadcast
+
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Column | str, *aggregates: Column) -> DataFrame:
     """The row with the greatest `order` of each key, beside any further aggregates over all the key's rows.
@@ -19,6 +21,6 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Column | str, *ag
 
 def newer_than_held(rows: DataFrame, held: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """The rows for whose key `held` has no row with the same or a greater `order`."""
-    held = held.where(F.col(order).isNotNull()).select(*key, order).alias("held")
+    held = never_broadcast(held.where(F.col(order).isNotNull()).select(*key, order)).alias("held")
     same_key = [F.col(f"new.{name}") == F.col(f"held.{name}") for name in key]
     return rows.alias("new").join(held, [*same_key, F.col(f"new.{order}") <= F.col(f"held.{order}")], "left_anti")

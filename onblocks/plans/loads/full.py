@@ -35,10 +35,10 @@ class InputCheck(NamedTuple):
 class ShortLineError(BadInputError):
     """A strict load met a short line."""
 
-    def __init__(self, check: InputCheck, file_name: str, raw_line: str):
+    def __init__(self, check: InputCheck, file_name: str, line_no: int, raw_line: str):
         super().__init__(
             f"{check.short_lines} of {check.input_lines} lines have under {REQUIRED_FIELD_COUNT} fields; "
-            f"the first is line_id {check.first_short_line_id} in {file_name}: {raw_line!r}"
+            f"the first is line_id {check.first_short_line_id} in {file_name}, line {line_no}: {raw_line!r}"
         )
         self.check = check
 
@@ -56,7 +56,8 @@ def load_keyed_strictly(lines: DataFrame, table: KeyedTable) -> InputCheck:
     input_lines, short_lines, first = lines.select(short).agg(F.count("*"), F.count("short"), F.min("short")).first()
     check = InputCheck(input_lines, short_lines, first.line_id if first else None)
     if first:
-        raise ShortLineError(check, first.file_name, first.raw_line)
+        line_no = lines.where((F.col("file_name") == first.file_name) & (F.col("line_id") <= first.line_id)).count()
+        raise ShortLineError(check, first.file_name, line_no, first.raw_line)
     load_keyed(lines, table)
     return check
 

@@ -1,10 +1,4 @@
-"""Two-leg trips and connections.
-
-A hub's inbound and outbound flights make quadratically many pairs. None of these jobs forms them: they count pairs
-and add up their delays from running totals over the minutes of the day.
-"""
-
-from datetime import date
+"""Connections that delays and cancellations broke, counted without pairing inbound with outbound flights."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,125 +7,11 @@ from onblocks.functions.clocks import clock_minute
 from onblocks.functions.minute_blocks import blocks_holding, blocks_tiling
 from onblocks.functions.predicates import has_values, is_cancelled
 from onblocks.functions.windows import sum_between
-from onblocks.operators.joins import join_spans
-from onblocks.operators.records import ROUTE, delay_totals, flown
-from onblocks.workspace import checkpoint
+from onblocks.plans.operations.trips import HUB_DAY, MAX_LAYOVER, MIN_LAYOVER
 
-TRIP_START, TRIP_END = "ORD", "JFK"
-TRIP_DAYS = (date(2007, 6, 1), date(2008, 5, 31))
-
-# A connection is scheduled with a layover within these bounds, and is missed if under MIN_TRANSFER are left of it.
-MIN_LAYOVER, MAX_LAYOVER = 30, 180
+# A connection is missed if delays leave fewer minutes than this of its layover.
 MIN_TRANSFER = 20
 
-_HUB_DAY = ("carrier", "flight_date", "airport")
-
-
-def trip_legs(records: DataFrame, start: str = TRIP_START, end: str = TRIP_END) -> DataFrame:
-    """The flights from `start` to a third airport and from a third airport to `end`.
-
-    `minute` is the actual time at that via_airport: the arrival of a first leg, the departure of a second.
-    """
-    is_first = F.col("origin") == start
-    return (
-        flown(records, "flight_date", "arr_delay_minutes")
-        .where(is_first | (F.col("dest") == end))
-        .select(
-            "record_id",
-            "flight_date",
-            F.when(is_first, F.col("dest")).otherwise(F.col("origin")).alias("via_airport"),
-            is_first.alias("is_first"),
-            F.when(is_first, clock_minute("arr_time")).otherwise(clock_minute("dep_time")).alias("minute"),
-            "arr_delay_minutes",
-        )
-        .where(~F.col("via_airport").isin(start, end) & has_values("minute"))
-    )
-
-
-def two_leg_trips(
-    records: DataFrame, start: str = TRIP_START, end: str = TRIP_END, days: tuple[date, date] = TRIP_DAYS
-) -> DataFrame:
-    """Per day and connecting airport, the same-day trips from `start` to `end` and the sum of both legs' delays."""
-    key = ("flight_date", "via_airport")
-    minutes = (
-        trip_legs(records.where(F.col("flight_date").between(*days)), start, end)
-        .groupBy(*key, "is_first", "minute")
-        .agg(*delay_totals())
-    )
-    earlier = Window.partitionBy(*key).orderBy("minute").rangeBetween(Window.unboundedPreceding, -1)
-    arrived = {
-        f"other_{total}": F.sum(F.when(F.col("is_first"), F.col(total))).over(earlier)
-        for total in ("flights", "total_delay")
-    }
-    trips = checkpoint(
-        minutes.withColumns(arrived)
-        .where(~F.col("is_first") & has_values("other_flights"))
-        .groupBy(*key)
-        .agg(*_trip_totals())
-    )
-    overall = trips.agg(F.sum("total_delay") / F.sum("trips")).first()[0]
-    return trips.withColumn("overall_mean_delay", F.lit(overall).cast("double"))
-
-
-def best_connections(records: DataFrame) -> DataFrame:
-    """Per origin and destination, the connecting airport whose same-carrier trips have the lowest mean delay.
-
-    What can be caught toward a destination is a step function of the minute of arrival. Each minute's arrivals from
-    an origin look up one step per destination, however many flights that step stands for.
-    """
-    legs = flown(records, "carrier", "flight_date", *ROUTE, "arr_delay_minutes").where("origin != dest")
-    arrivals = (
-        legs.withColumns({"airport": F.col("dest"), "minute": clock_minute("crs_arr_time")})
-        .groupBy(*_HUB_DAY, "origin", "minute")
-        .agg(*delay_totals())
-    )
-    options = (
-        join_spans(arrivals, _catchable_departures(legs), _HUB_DAY, "minute")
-        .where("origin != dest")
-        .groupBy(*ROUTE, F.col("airport").alias("via_airport"))
-        .agg(*_trip_totals())
-    )
-    preference = F.struct("mean_delay", -F.col("trips"), "via_airport")
-    return (
-        options.groupBy(*ROUTE)
-        .agg(
-            F.min_by(F.struct("via_airport", "trips", "mean_delay"), preference).alias("best"),
-            F.count("*").alias("via_options"),
-        )
-        .select(*ROUTE, "best.*", "via_options")
-    )
-
-
-def _catchable_departures(legs: DataFrame) -> DataFrame:
-    """Spans of arrival minutes within which the same departures toward a destination make a connection."""
-    departure = clock_minute("crs_dep_time")
-    events = F.array(
-        F.struct((departure - MAX_LAYOVER).alias("first_minute"), F.lit(1).cast("bigint").alias("sign")),
-        F.struct((departure - MIN_LAYOVER + 1).alias("first_minute"), F.lit(-1).cast("bigint").alias("sign")),
-    )
-    changes = (
-        legs.where(departure.isNotNull())
-        .select("*", F.col("origin").alias("airport"), F.inline(events))
-        .groupBy(*_HUB_DAY, "dest", "first_minute")
-        .agg(F.sum("sign").alias("flights"), F.sum(F.col("sign") * F.col("arr_delay_minutes")).alias("total_delay"))
-    )
-    through_day = Window.partitionBy(*_HUB_DAY, "dest").orderBy("first_minute")
-    return changes.select(
-        *_HUB_DAY,
-        "dest",
-        "first_minute",
-        F.lead("first_minute").over(through_day).alias("end_minute"),
-        F.sum("flights").over(through_day).alias("other_flights"),
-        F.sum("total_delay").over(through_day).alias("other_total_delay"),
-    ).where(F.col("other_flights") > 0)
-
-
-def _trip_totals() -> list[Column]:
-    """Aggregate rows in which each of some flights connects with each of some other flights."""
-    trips = F.sum(F.col("flights") * F.col("other_flights"))
-    delay = F.sum(F.col("total_delay") * F.col("other_flights") + F.col("flights") * F.col("other_total_delay"))
-    return [trips.alias("trips"), delay.alias("total_delay"), (delay / trips).alias("mean_delay")]
-
 
 def broken_connections(records: DataFrame) -> DataFrame:
     """Per carrier and airport, the scheduled connections and those lost to a cancellation or to delays."""
@@ -160,8 +40,9 @@ def broken_connections(records: DataFrame) -> DataFrame:
 def _movements(records: DataFrame) -> DataFrame:
     """Arrivals and departures counted by scheduled and actual minute, with the departures that arrivals connect to.
 
-    A cancelled flight has no actual minute. A flight that returns to its origin can seem to connect with itself;
-    to_itself and misses_itself count these, to be taken off the totals.
+    `onward` counts those departures and `onward_flown` the ones not cancelled; a cancelled flight has no actual
+    minute. A flight that returns to its origin can seem to connect with itself: `to_itself` and `misses_itself` count
+    these, to be taken off the totals.
     """
 
     def actual(scheduled: Column, delay: str) -> Column:
@@ -182,8 +63,8 @@ def _movements(records: DataFrame) -> DataFrame:
     counts = (
         records.withColumns({"arrival": clock_minute("crs_arr_time"), "departure": clock_minute("crs_dep_time")})
         .select("*", F.inline(both))
-        .where(has_values(*_HUB_DAY, "scheduled"))
-        .groupBy(*_HUB_DAY, "inbound", "scheduled", "actual")
+        .where(has_values(*HUB_DAY, "scheduled"))
+        .groupBy(*HUB_DAY, "inbound", "scheduled", "actual")
         .agg(
             F.count("*").alias("flights"),
             F.count_if(to_itself).alias("to_itself"),
@@ -191,7 +72,7 @@ def _movements(records: DataFrame) -> DataFrame:
         )
     )
 
-    hub_day = Window.partitionBy(*_HUB_DAY)
+    hub_day = Window.partitionBy(*HUB_DAY)
     timetable = hub_day.orderBy("scheduled")
     inbound, delay = F.col("inbound"), F.col("actual") - F.col("scheduled")
     leaving = F.when(~inbound, F.col("flights"))
@@ -223,10 +104,10 @@ def _with_missed_per_block(movements: DataFrame) -> DataFrame:
         .otherwise(blocks_holding(scheduled, layovers))
     )
     ready = F.col("actual") + F.when(inbound, MIN_TRANSFER).otherwise(0)
-    sooner = Window.partitionBy(*_HUB_DAY, "block").orderBy(ready).rangeBetween(Window.unboundedPreceding, -1)
+    sooner = Window.partitionBy(*HUB_DAY, "block").orderBy(ready).rangeBetween(Window.unboundedPreceding, -1)
     return (
         movements.where(F.col("at_risk") | (inbound & (F.col("onward") > 0)))
         .select("*", F.posexplode_outer(blocks).alias("block_no", "block"))
-        .repartition(*_HUB_DAY, "block")
+        .repartition(*HUB_DAY, "block")
         .withColumn("missed", F.coalesce(F.sum(F.when(~inbound, F.col("flights"))).over(sooner), F.lit(0)))
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from onblocks.plans.operations import aircraft, airports, connections
+from onblocks.plans.operations import aircraft, airports, connections, trips
 from onblocks.sources.datasets import read_dataset
 
 
@@ -29,12 +29,12 @@ def peak_airborne_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def two_leg_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combined delay of same-day trips from ORD to JFK with one stop, from June 2007 to May 2008."""
-    return connections.two_leg_trips(read_dataset(spark, data_dir, "flight_records"))
+    return trips.two_leg_trips(read_dataset(spark, data_dir, "flight_records"))
 
 
 def best_connecting_airport(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least delayed place to change planes between each origin and destination."""
-    return connections.best_connections(read_dataset(spark, data_dir, "flight_records"))
+    return trips.best_connections(read_dataset(spark, data_dir, "flight_records"))
 
 
 def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:

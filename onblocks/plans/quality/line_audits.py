@@ -8,6 +8,7 @@ from onblocks.functions.keys import row_key
 from onblocks.functions.predicates import has_text, is_cancelled, is_flown
 from onblocks.functions.values import as_date, as_integer, as_number
 from onblocks.layout import FIELDS
+from onblocks.operators.joins import never_broadcast
 from onblocks.operators.keyed_rows import CELLS
 from onblocks.operators.lines import DATA, HEADER, SHORT, data_lines, is_kind, parse_lines
 from onblocks.operators.monthly import REPORT_YEAR, REQUIRED_TEXT, is_counted, typed_flights
@@ -117,7 +118,7 @@ def overwritten_lines(lines: DataFrame) -> DataFrame:
     )
     same_flight = [*group, "flight_num", "dest"]
     return (
-        groups.join(flights.select(*same_flight, "lines"), same_flight, "left")
+        groups.join(never_broadcast(flights.select(*same_flight, "lines")), same_flight, "left")
         .groupBy(*CARRIER_PERIOD)
         .agg(
             F.sum("data_lines").alias("data_lines"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from onblocks.errors import BadInputError
 from onblocks.operators.joins import broadcast_if_small
-from onblocks.sources.datasets import BATCH_BYTES
+from onblocks.sources.datasets import BATCH_BYTES, arriving_files
 from onblocks.workspace import local_frame
 
 # monotonically_increasing_id counts a task's rows in its low 33 bits.
@@ -61,8 +61,7 @@ def read_deliveries(spark: SparkSession, path: str, deliveries: Sequence[Deliver
 
 def stream_lines(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The lines of the files that arrive in a folder. Here line_id is a hash of file and text, and has no order."""
-    reader = spark.readStream.schema("value string").option("maxBytesPerTrigger", batch_bytes)
-    lines = reader.text(folder, recursiveFileLookup=True)
+    lines = arriving_files(spark, "value string", batch_bytes).text(folder, recursiveFileLookup=True)
     return lines.select(F.xxhash64("_metadata.file_path", "value").alias("line_id"), *_line_columns())
 
 

@@ -1,6 +1,7 @@
 """The Parquet datasets of a data folder. Each is a file or a folder called NAME.parquet."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from onblocks.layout import FIELD_TYPES
 
@@ -36,4 +37,9 @@ def stream_dataset(spark: SparkSession, data_dir: str, name: str, batch_bytes: i
     """A dataset as a stream of the files that it has and that are added to it."""
     # The file source accepts a single file only as a pattern, and braces make a pattern of the name.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    return arriving_files(spark, SCHEMAS[name], batch_bytes).parquet(pattern)
+
+
+def arriving_files(spark: SparkSession, schema: str, batch_bytes: int = BATCH_BYTES) -> DataStreamReader:
+    """A reader of new files of any age. By default Spark passes over those a week older than the newest it has seen."""
+    return spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")

@@ -39,7 +39,7 @@ class KeyedTable(LoadedTable):
         return super()._conform(with_key_range(rows))
 
 
-def restore_keyed_table(stored: DataFrame, path: str) -> Table:
+def restore_keyed_table(stored: DataFrame, path: str) -> KeyedTable:
     """Start a keyed table from an export of stored rows, exactly as they are."""
     table = KeyedTable(stored.sparkSession, path)
     table.start_over(stored)

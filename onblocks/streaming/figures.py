@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from onblocks.functions.clocks import MINUTES_PER_DAY, is_clock, scheduled_departure, timestamp_of
 from onblocks.functions.predicates import has_values, is_cancelled, is_flown, is_late
 from onblocks.layout import FLIGHT_KEY
+from onblocks.operators.joins import never_broadcast
 from onblocks.operators.latest import latest_per_key, newer_than_held
 from onblocks.operators.records import CARRIER_PERIOD, flown, mean_delay, monthly_arrivals
 from onblocks.streaming.job import StreamJob, near_dates_of, upserts
@@ -107,7 +108,7 @@ class CorrectedMonthlyDelay(StreamJob):
         latest = checkpoint(latest_per_key(reports, FLIGHT_KEY, "record_id"))
         held = self.standing.read().where(near_dates_of(latest))
         winners = checkpoint(newer_than_held(latest, held, FLIGHT_KEY, "record_id"))
-        displaced = held.join(winners, list(FLIGHT_KEY), "left_semi")
+        displaced = held.join(never_broadcast(winners), list(FLIGHT_KEY), "left_semi")
 
         def signed(sign: int) -> list[Column | str]:
             delay = F.col("arr_delay_minutes").cast("bigint") * sign

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from onblocks import folders
 from onblocks.functions.tallies import mean_of, round_up, tally, total_of
+from onblocks.operators.joins import never_broadcast
 from onblocks.operators.lines import data_lines
 from onblocks.operators.monthly import CARRIER_MONTH, REPORT_YEAR, counted_flights
 from onblocks.plans.loads.amendments import apply_corrections
@@ -64,7 +65,7 @@ class LiveCorrections(StreamJob):
         untouched = rows.where(F.col("correction_id").isNull()).withColumn("row_status", F.lit("untouched"))
         corrected = (
             rows.where(F.col("correction_id").isNotNull())
-            .join(stored.select("row_key", F.lit("updated").alias("row_status")), "row_key", "left")
+            .join(never_broadcast(stored.select("row_key", F.lit("updated").alias("row_status"))), "row_key", "left")
             .fillna("inserted", ["row_status"])
         )
         return untouched.unionByName(corrected)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from onblocks.operators.joins import join_spans
-from onblocks.plans.operations.connections import TRIP_END, TRIP_START, trip_legs
+from onblocks.plans.operations.trips import TRIP_END, TRIP_START, trip_legs
 from onblocks.streaming.job import StreamJob, near_dates_of
 from onblocks.workspace import checkpoint
 

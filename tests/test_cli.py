@@ -1,3 +1,4 @@
+import os
 import subprocess
 import sys
 from pathlib import Path
@@ -47,9 +48,9 @@ def test_load_and_then_report_and_scan(spark, run, inbox, tmp_path):
 
 def test_failures_exit_with_one(run, inbox, tmp_path, capsys):
     table = ("--table", tmp_path / "table")
-    (inbox / "b.csv").write_text("cut,off")
+    (inbox / "b.csv").write_text(f"{HEADER}\ncut,off")
     assert run("load", inbox, "--strict", *table) == 1
-    assert "b.csv: 'cut,off'" in capsys.readouterr().err
+    assert "b.csv, line 2: 'cut,off'" in capsys.readouterr().err
     assert run("load", tmp_path / "nowhere", *table) == 1
     assert run("table-report", tmp_path / "out", *table) == 1
     assert run("csv-report", inbox, inbox) == 1
@@ -101,6 +102,8 @@ def test_queries_run_on_imported_files(spark, run, inbox, tmp_path, capsys):
 def test_a_stream_picks_up_new_csv_files(spark, run, inbox, tmp_path, job, rows):
     assert run("stream-lines", job, inbox, tmp_path / "job") == 0
     (inbox / "b.csv").write_text("\n".join(["junk", line(flight_num=2), line(flight_month=2)]))
+    # Moved in with a modification time long past.
+    os.utime(inbox / "b.csv", (10**9, 10**9))
     assert run("stream-lines", job, inbox, tmp_path / "job") == 0
     assert run("stream-result", job, tmp_path / "job", tmp_path / "out") == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == rows

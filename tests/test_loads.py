@@ -69,7 +69,7 @@ def test_files_hold_disjoint_sorted_keys_of_their_range(spark, settings, sample_
 
 def test_a_strict_load_names_the_short_line_and_keeps_the_table(spark, table):
     before = delays(table)
-    with pytest.raises(full.ShortLineError, match="line_id 2 in a.csv: '2007,1,3'"):
+    with pytest.raises(full.ShortLineError, match="line_id 2 in a.csv, line 2: '2007,1,3'"):
         full.load_keyed_strictly(lines_frame(spark, [line(), "2007,1,3", ""]), table)
     assert delays(table) == before
 

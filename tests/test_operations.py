@@ -4,7 +4,7 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from onblocks.plans.operations import aircraft, airports, connections
+from onblocks.plans.operations import aircraft, airports, connections, trips
 from tests.compare import rows_of
 from tests.made_up import frame, records_frame
 
@@ -29,10 +29,10 @@ def busy_hub(spark):
 
 
 def test_connections_of_a_busy_hub_are_counted_without_pairing(busy_hub):
-    trips = FLIGHTS_EACH_WAY**2
-    assert rows_of(connections.two_leg_trips(busy_hub)) == [(date(2007, 7, 1), "HUB", trips, trips * 20, 20.0, 20.0)]
-    assert rows_of(connections.best_connections(busy_hub)) == [("ORD", "JFK", "HUB", trips, 20.0, 1)]
-    assert rows_of(connections.broken_connections(busy_hub)) == [("Q0", "HUB", trips, 0, trips // 3, 1 / 3)]
+    pairs = FLIGHTS_EACH_WAY**2
+    assert rows_of(trips.two_leg_trips(busy_hub)) == [(date(2007, 7, 1), "HUB", pairs, pairs * 20, 20.0, 20.0)]
+    assert rows_of(trips.best_connections(busy_hub)) == [("ORD", "JFK", "HUB", pairs, 20.0, 1)]
+    assert rows_of(connections.broken_connections(busy_hub)) == [("Q0", "HUB", pairs, 0, pairs // 3, 1 / 3)]
 
 
 def test_layover_and_transfer_bounds(spark):
