@@ -16,7 +16,7 @@ class KeyedTable(LoadedTable):
     """The keyed table at a path, with a folder per key range.
 
     Files are cut by sampled ranges of the row key, not by the five fixed ones, so a large carrier is written by many
-    tasks. Keys start with carrier and year, so Parquet's statistics skip the files of other years.
+    tasks. Keys start with carrier and year, so Parquet's statistics skip the pages of other years.
 
     Two small tables belong to it: `ledger`, the files that were merged in since the last full load, and
     `rejected_corrections`, the short lines among the corrections that it was sent.

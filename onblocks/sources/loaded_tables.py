@@ -48,8 +48,9 @@ class LoadedTable(Table):
         # What little a short line gives must not pass for a key or name a folder.
         is_row = F.col("short_line").isNull()
         placement = {name: F.when(is_row, F.col(name)) for name in (*self.key, *self.partition_by)}
-        placement["section"] = F.when(is_row, _ROWS).otherwise(_QUARANTINE)
-        return super()._conform(rows).withColumns(placement)
+        # A generator cannot be folded to a constant. Given a constant partition column, the writer drops the sort.
+        section = F.explode(F.array(F.when(is_row, _ROWS).otherwise(_QUARANTINE)))
+        return super()._conform(rows).withColumns(placement).withColumn("section", section)
 
 
 class FlightTable(LoadedTable):

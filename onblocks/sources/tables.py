@@ -28,6 +28,9 @@ _COMPACTION_INTERVAL = 16
 _COMPACTION_SHARE = 0.25
 _MAX_CHANGE_SETS = 1024
 
+# Readers skip Parquet pages by their least and greatest value. In sorted files, small pages let them skip far more.
+_SORTED_FILE_OPTIONS = {"parquet.page.row.count.limit": "1000"}
+
 
 class Table:
     """A table at a path.
@@ -129,7 +132,8 @@ class Table:
             return
         name = f"{_next_version(commits):010d}-{kind}-{uuid.uuid4().hex[:8]}{batch}"
         partition_by = self.partition_by if kind == _SNAPSHOT else []
-        rows.write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{self.path}/{name}")
+        options = _SORTED_FILE_OPTIONS if self.sort_by else {}
+        rows.write.options(**options).partitionBy(*partition_by).parquet(f"{self.path}/{name}", mode="errorifexists")
         folders.create_marker(self.spark, f"{self.path}/_commits/{name}")
 
 

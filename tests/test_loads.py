@@ -54,9 +54,16 @@ def test_a_load_can_use_a_finer_key(spark, table):
     assert rows_of(loaded.select("row_key")) == [("AA_1",), ("AA_2",)]
 
 
-def test_files_hold_disjoint_sorted_keys_of_their_range(spark, settings, sample_dir, table):
+@pytest.mark.parametrize("written_by", ["load", "restore", "compaction"])
+def test_files_hold_disjoint_sorted_keys_of_their_range(spark, settings, sample_dir, awkward_dir, table, written_by):
     with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        full.load_keyed(read_dataset(spark, sample_dir, "flight_lines"), table)
+        if written_by == "load":
+            full.load_keyed(read_dataset(spark, sample_dir, "flight_lines"), table)
+        elif written_by == "restore":
+            restore_keyed_table(read_dataset(spark, awkward_dir, "stored_flights"), table.path)
+        else:
+            amendments.apply_corrections(read_dataset(spark, sample_dir, "correction_lines"), table)
+            table.compact()
     (snapshot,) = current_folders(spark, table.path)
     files = sorted(Path(snapshot).glob("section=rows/key_range=*/*.parquet"))
     keys = [pq.ParquetFile(file).read(["row_key"])["row_key"].to_pylist() for file in files]
