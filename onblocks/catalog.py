@@ -29,9 +29,12 @@ QUERIES: dict[str, Query] = {
 }
 
 
-def sql_of(query: Query) -> str | None:
-    """A DuckDB statement for a query's result over views named after the datasets, or None if it has no fixed one."""
-    file = resources.files(query.__module__.rpartition(".")[0]) / f"{query.__name__}.sql"
+def sql_of(query: Query, part: str | None = None) -> str | None:
+    """A DuckDB statement for a query's result over views named after the datasets, or None if it has no fixed one.
+
+    Where only some columns are fixed, `part` names the statement for those.
+    """
+    file = resources.files(query.__module__.rpartition(".")[0]) / f"{part or query.__name__}.sql"
     return with_shared_views(file.read_text(encoding="utf-8")) if file.is_file() else None
 
 

@@ -3,6 +3,7 @@
 import argparse
 import sys
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
@@ -11,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from onblocks.catalog import QUERIES
 from onblocks.errors import BadInputError, JobError
 from onblocks.operators.monthly import REPORT_YEAR
+from onblocks.plans.estimates import sketches
 from onblocks.plans.loads import amendments, deliveries, full, key_ranges
-from onblocks.plans.quality import line_audits
-from onblocks.plans.reports import monthly_delay
+from onblocks.plans.models import prediction
+from onblocks.plans.quality import line_audits, record_audits
+from onblocks.plans.reports import keyed_values, monthly_delay, restatement
 from onblocks.session import STREAM_SETTINGS, build_session
 from onblocks.sources import tables
 from onblocks.sources.csv_files import read_lines, stream_lines
@@ -38,13 +41,14 @@ RECORD_STREAMS = {
     "aircraft-status": AircraftStatus,
     "daily-close": DailyClose,
 }
+PREDICTIONS = {"late-arrival": prediction.late_arrival_chances, "arrival-delay": prediction.arrival_delay_estimates}
 
 _ARGUMENTS = {
     "input": {"help": "a CSV file, a folder of them or a pattern"},
     "output": {"help": "a folder that does not exist yet"},
     "data_dir": {"help": "a folder of Parquet datasets"},
     "path": {"help": "the table's folder"},
-    "folder": {"help": "where the job keeps its checkpoint and output; give the same one to resume"},
+    "folder": {"help": "where the job keeps its state; give the same one to resume"},
     "year": {"help": "the year, exactly as the lines write it"},
     "month": {"help": "the month, exactly as the lines write it"},
     "start_key": {"help": "the first row key, inclusive"},
@@ -53,6 +57,13 @@ _ARGUMENTS = {
     "line_job": {"choices": LINE_STREAMS},
     "record_job": {"choices": RECORD_STREAMS},
     "job": {"choices": {**LINE_STREAMS, **RECORD_STREAMS}},
+    "target": {"choices": PREDICTIONS},
+    "model": {"help": "a new folder for the trained model"},
+    "--first-day": {
+        "type": date.fromisoformat,
+        "default": prediction.FIRST_SCORED_DAY,
+        "help": "the first flight date to predict (default: %(default)s)",
+    },
     "--table": {"help": f"the keyed table's folder (default: {DEFAULT_TABLE} in spark.sql.warehouse.dir)"},
     "--year": {"type": int, "default": REPORT_YEAR, "help": "the year to report on (default: %(default)s)"},
     "--strict": {"action": "store_true", "help": "fail on a short line and keep the old table"},
@@ -159,6 +170,49 @@ def _rejected_lines(spark, args):
     line_audits.write_rejected_lines(read_lines(spark, args.input), args.path, args.year)
 
 
+@_command("key-report", "data_dir", "output")
+def _key_report(spark, args):
+    """Write the two-decimal mean of each key of the dataset keyed_delays."""
+    keyed_values.write_key_report(read_dataset(spark, args.data_dir, "keyed_delays"), args.output)
+
+
+@_command("restate", "data_dir", "folder", "output", "--year")
+def _restate(spark, args):
+    """Apply correction_lines to a saved summary of stored_flights, and write the figures before and after."""
+    stored = read_dataset(spark, args.data_dir, "stored_flights")
+    summary = restatement.RestatedSummary(spark, f"{args.folder}/{args.year}", args.year)
+    if not summary.months.exists():
+        summary.create(stored)
+    summary.refresh(stored, read_dataset(spark, args.data_dir, "correction_lines"))
+    _export(summary.figures(), args.output)
+
+
+@_command("version-history", "data_dir", "path")
+def _version_history(spark, args):
+    """Replace a table of the versions that correction_lines gives the rows of stored_flights."""
+    stored, corrections = (read_dataset(spark, args.data_dir, name) for name in ("stored_flights", "correction_lines"))
+    amendments.write_version_history(stored, corrections, args.path)
+
+
+@_command("rule-violations", "data_dir", "path")
+def _rule_violations(spark, args):
+    """Replace a table of the rules that the records of flight_records break."""
+    record_audits.write_rule_violations(read_dataset(spark, args.data_dir, "flight_records"), args.path)
+
+
+@_command("aircraft-sketches", "data_dir", "path")
+def _aircraft_sketches(spark, args):
+    """Replace a table of mergeable sketches of the aircraft that leave each airport per month."""
+    sketches.write_aircraft_sketches(read_dataset(spark, args.data_dir, "flight_records"), args.path)
+
+
+@_command("predict", "target", "data_dir", "model", "output", "--first-day")
+def _predict(spark, args):
+    """Train and save a model on the earlier flight_records, and write its predictions for the later ones."""
+    records = read_dataset(spark, args.data_dir, "flight_records")
+    _export(PREDICTIONS[args.target](records, args.model, args.first_day), args.output)
+
+
 @_command("current-folders", "path")
 def _current_folders(spark, args):
     """Print the folders that make up a table now."""
@@ -180,7 +234,6 @@ def _import_lines(spark, args):
 @_command("query", "query", "data_dir", "output")
 def _query(spark, args):
     """Run a query on a data folder and write its result as Parquet."""
-    require_new_folder(spark, args.output)
     _export(QUERIES[args.query](spark, args.data_dir), args.output)
 
 
@@ -250,7 +303,10 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     handler, _ = _COMMANDS[args.command]
     try:
-        handler(SparkSession.getActiveSession() or build_session(f"onblocks {args.command}", STREAM_SETTINGS), args)
+        spark = SparkSession.getActiveSession() or build_session(f"onblocks {args.command}", STREAM_SETTINGS)
+        if "output" in args:
+            require_new_folder(spark, args.output)
+        handler(spark, args)
     except (JobError, PySparkException, Py4JError) as error:
         print(f"onblocks {args.command}: {error}", file=sys.stderr)
         return 1

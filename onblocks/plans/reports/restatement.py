@@ -28,7 +28,8 @@ class RestatedSummary:
         )
 
     def create(self, stored: DataFrame) -> None:
-        """Summarise the stored lines. Their cells play no part."""
+        """Summarise the stored lines, with no correction in force. Their cells play no part."""
+        self.in_force.clear()
         tallies = monthly_tallies(self._counted(stored.select("entire_row")))
         self.months.replace(tallies.withColumns({"before": F.col("delays"), "after": F.col("delays")}))
 

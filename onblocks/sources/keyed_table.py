@@ -32,8 +32,7 @@ class KeyedTable(LoadedTable):
     def start_over(self, rows: DataFrame) -> None:
         """Replace the rows, and empty the ledger, whose files the table then no longer holds."""
         self.replace(rows)
-        if self.ledger.exists():
-            self.ledger.replace(self.ledger.read().limit(0))
+        self.ledger.clear()
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return super()._conform(with_key_range(rows))

@@ -92,6 +92,11 @@ class Table:
             raise ValueError("a table with a key takes upserts")
         self.upsert(rows)
 
+    def clear(self) -> None:
+        """Make the table empty, if it has ever been written."""
+        if self.exists():
+            self.replace(local_frame(self.spark, [], self.schema))
+
     def compact(self) -> None:
         """Fold the changes into a new snapshot, so that reading needs no join."""
         current = _current(_commits(self.spark, self.path))

@@ -6,8 +6,10 @@ from pathlib import Path
 import pytest
 
 import onblocks
-from onblocks.catalog import QUERIES
+from onblocks.catalog import QUERIES, sql_of
 from onblocks.cli import main
+from onblocks.sources.tables import current_folders
+from tests.compare import assert_matches_sql
 from tests.made_up import HEADER, RECEIVED, line, record_rows, stored_row, write_datasets
 
 
@@ -90,6 +92,26 @@ def test_an_empty_folder_is_valid_input(run, tmp_path, command):
     assert run(command, tmp_path / "empty", tmp_path / "out") == 0
 
 
+@pytest.mark.parametrize("command", ["version-history", "rule-violations", "aircraft-sketches"])
+def test_a_table_is_made_from_a_data_folder(spark, run, awkward_dir, tmp_path, command):
+    assert run(command, awkward_dir, tmp_path) == 0
+    assert not spark.read.parquet(*current_folders(spark, str(tmp_path))).isEmpty()
+
+
+def test_results_are_written_from_a_data_folder(spark, run, awkward_dir, tmp_path):
+    assert run("key-report", awkward_dir, tmp_path / "keys") == 0
+    assert "Q0_2007_04\t(1, 0), (2, 0), (3, 0), (4, " in text_of(tmp_path / "keys")
+
+    for name in ("first", "again"):
+        assert run("restate", awkward_dir, tmp_path / "summary", tmp_path / name) == 0
+    restated = spark.read.parquet(str(tmp_path / "again"))
+    assert_matches_sql(restated, sql_of(QUERIES["refresh_report_after_corrections"]), awkward_dir)
+
+    paths = (awkward_dir, tmp_path / "model", tmp_path / "scores")
+    assert run("predict", "arrival-delay", *paths, "--first-day", "2008-01-02") == 0
+    assert not spark.read.parquet(str(tmp_path / "scores")).isEmpty()
+
+
 def test_queries_run_on_imported_files(spark, run, inbox, tmp_path, capsys):
     assert run("import-lines", inbox, tmp_path / "data") == 0
     assert run("query", "delivery_manifest", tmp_path / "data", tmp_path / "out") == 0

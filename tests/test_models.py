@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from onblocks.catalog import sql_of
 from onblocks.operators.records import flown
-from onblocks.plans.models import anomalies, clusters, effects, forecast, prediction
+from onblocks.plans.models import anomalies, clusters, effects, forecast, prediction, queries
 from onblocks.sources.datasets import read_dataset
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.made_up import records_frame
@@ -110,7 +110,7 @@ def test_every_airport_is_nearest_to_its_own_cluster(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     records = read_dataset(spark, data_dir, "flight_records")
     found = clusters.delay_clusters(records)
-    assert_matches_sql(found.drop("cluster_no"), sql_of(clusters.late_shares), data_dir)
+    assert_matches_sql(found.drop("cluster_no"), sql_of(queries.airport_delay_clusters, "late_shares"), data_dir)
     assert rows_of(clusters.delay_clusters(records.repartition(3))) == rows_of(found)
 
     rows = np.array([row[1:] for row in rows_of(found)])

@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from onblocks import folders
-from onblocks.catalog import sql_of, with_shared_views
+from onblocks.catalog import sql_of
 from onblocks.session import STREAM_SETTINGS
 from onblocks.sources.datasets import read_dataset, stream_dataset
 from onblocks.sources.keyed_table import restore_keyed_table
@@ -18,7 +18,7 @@ from onblocks.streaming.onward import OnwardConnections
 from tests.compare import assert_matches_sql, rows_of
 from tests.made_up import record_rows, write_datasets
 
-DISTINCT_LINES_SQL = with_shared_views("SELECT DISTINCT raw_line, carrier, flight_date FROM delivered_data")
+DISTINCT_LINES_SQL = sql_of(queries.stream_distinct_lines, "distinct_data_lines")
 
 
 @pytest.fixture
