@@ -11,6 +11,7 @@ from onblocks.operators.records import CARRIER_PERIOD, flown, monthly_arrivals
 from onblocks.workspace import checkpoint
 
 _TICKETS = 2**62
+_COUNTS_PER_DRAW = 2**20
 
 
 def stratified_sample(records: DataFrame, one_in: int = 10, seed: int = 0) -> DataFrame:
@@ -60,15 +61,19 @@ def bootstrap_intervals(records: DataFrame, resamples: int = 1000, confidence: f
         delays, counts = group["arr_delay_minutes"].to_numpy().astype(float), group["flights"].to_numpy()
         flights = int(counts.sum())
         random = np.random.default_rng(group["seed"][0].as_py() % 2**64)
-        means = [random.multinomial(flights, counts / flights) @ delays / flights for _ in range(resamples)]
+        batches = np.array_split(np.arange(resamples), 1 + resamples * len(counts) // _COUNTS_PER_DRAW)
+        totals = [random.multinomial(flights, counts / flights, len(batch)) @ delays for batch in batches]
+        means = np.concatenate(totals) / flights
         low, high = np.quantile(means, [tail, 1 - tail], method="inverted_cdf")
         figures = {"flights": flights, "mean_delay": counts @ delays / flights, "low_delay": low, "high_delay": high}
         return pa.table({name: group[name][:1] for name in key} | {name: [value] for name, value in figures.items()})
 
     schema = "carrier string, flight_year int, flights bigint, mean_delay double, low_delay double, high_delay double"
+    # The histograms are few bytes but much work, so left to itself Spark would gather them into one task.
     return (
         histogram(flown(records, *key, "arr_delay_minutes"), key, "arr_delay_minutes")
         .withColumn("seed", F.xxhash64(*key))
+        .repartition(records.sparkSession.sparkContext.defaultParallelism, *key)
         .groupBy(*key)
         .applyInArrow(interval, schema)
     )
