@@ -56,7 +56,8 @@ def fewest_legs(records: DataFrame) -> DataFrame:
 def least_delay_routings(records: DataFrame, start: str = START_AIRPORT) -> DataFrame:
     """From one airport to every other, the path with the least expected delay, then the fewest legs.
 
-    A route costs its mean arrival delay, rounded up, and never less than nothing.
+    A route costs its mean arrival delay, rounded up, and never less than nothing. Following
+    `previous_airport` back gives the path; among equally good stops it is the smallest code.
     """
     cost = F.greatest(F.ceil(F.avg("arr_delay_minutes")), F.lit(0))
     flights = flown(records, *ROUTE, "arr_delay_minutes").where(F.col("dest") != start)

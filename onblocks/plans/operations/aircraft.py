@@ -23,7 +23,11 @@ def flown_legs(records: DataFrame, *columns: str) -> DataFrame:
 
 
 def turnarounds(records: DataFrame) -> DataFrame:
-    """Per airport: same-day turns, those that came in late, those that also left late, and the minutes carried over."""
+    """Per airport: same-day turns, those that came in late, those that also left late, and the minutes carried over.
+
+    A turn is two neighbouring legs of an aircraft's day, the second leaving from where the first landed. It carries
+    over the smaller of the inbound and the outbound delay, which shows where schedules leave no time to recover.
+    """
     aircraft_day = Window.partitionBy("tail_num", "flight_date").orderBy("crs_dep_time")
     turns = (
         flown_legs(records, "dep_delay", "arr_delay")
@@ -41,6 +45,9 @@ def turnarounds(records: DataFrame) -> DataFrame:
 def knock_on_roots(records: DataFrame) -> DataFrame:
     """The legs that started a chain of late-aircraft delays, with the chain's length, minutes and last leg.
 
+    A leg inherits from the one before it, on any day, if it reports a late-aircraft delay and that leg reached its
+    origin late. A root inherits from none and is inherited from.
+
     Chains are first formed within each aircraft's month. Only one row per chain, and the first and last leg of the
     month, go on to be joined across months, so a single task never sees an aircraft's whole history.
     """
@@ -109,7 +116,10 @@ def _join_chains(pieces: DataFrame, group: Sequence[str]) -> DataFrame:
 
 
 def chronic_services(records: DataFrame, min_flights: int = 5, bad_minutes: int = 30) -> DataFrame:
-    """The months in which most flights of a service were cancelled or badly late, and how many such months in a row."""
+    """The months in which most flights of a service were cancelled or badly late, and how many such months in a row.
+
+    A service is a carrier's flight number on a route. A month with under `min_flights` is not judged, and ends a run.
+    """
     bad = is_cancelled() | (F.col("arr_delay_minutes") > bad_minutes)
     month = month_index(F.col("flight_year"), F.col("flight_month"))
     return (

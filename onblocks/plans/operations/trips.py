@@ -47,7 +47,11 @@ def trip_legs(records: DataFrame, start: str = TRIP_START, end: str = TRIP_END)
 def two_leg_trips(
     records: DataFrame, start: str = TRIP_START, end: str = TRIP_END, days: tuple[date, date] = TRIP_DAYS
 ) -> DataFrame:
-    """Per day and connecting airport, the same-day trips from `start` to `end` and the sum of both legs' delays."""
+    """Per day and connecting airport, the same-day trips from `start` to `end` and the sum of both legs' delays.
+
+    Any carriers may fly the legs, as long as the second left after the first had arrived, by the clocks as written.
+    Every row also has the mean over all trips.
+    """
     key = ("flight_date", "via_airport")
     minutes = (
         trip_legs(records.where(F.col("flight_date").between(*days)), start, end)
@@ -72,6 +76,8 @@ def two_leg_trips(
 def best_connections(records: DataFrame) -> DataFrame:
     """Per origin and destination, the connecting airport whose same-carrier trips have the lowest mean delay.
 
+    A trip joins three different airports. Equal means go to the airport with more trips, then to the smaller code.
+
     What can be caught toward a destination is a step function of the minute of arrival. Each minute's arrivals from
     an origin look up one step per destination, however many flights that step stands for.
     """

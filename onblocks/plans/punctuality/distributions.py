@@ -31,7 +31,10 @@ def monthly_percentiles(records: DataFrame, percents: tuple[int, ...] = (50, 90,
 
 
 def delay_bands(records: DataFrame) -> DataFrame:
-    """Each carrier's flights per quarter-hour band of signed arrival delay, empty bands too, with running shares."""
+    """Each carrier's flights per quarter-hour band of signed arrival delay, empty bands too, with running shares.
+
+    Band 0 starts at no delay. The first and the last band take everything beyond them.
+    """
     band = F.least(F.greatest(F.floor(F.col("arr_delay") / BAND_MINUTES), F.lit(FIRST_BAND)), F.lit(LAST_BAND))
     banded = flown(records, "carrier", "arr_delay").withColumn("band", band.cast("int"))
     every_band = (
@@ -69,7 +72,10 @@ def cancellations(records: DataFrame) -> DataFrame:
 
 
 def cause_shares(records: DataFrame) -> DataFrame:
-    """Per carrier, year and cause: the late flights it affected, its minutes and its share of all causes' minutes."""
+    """Per carrier, year and cause: the late flights it affected, its minutes and its share of all causes' minutes.
+
+    Causes are reported for late arrivals only. Missing and negative minutes count as none.
+    """
     key = ("carrier", "flight_year")
     causes = [
         F.struct(

@@ -13,7 +13,10 @@ UNKNOWN_STATE = "unknown"
 
 
 def worst_routes(records: DataFrame, top: int = 10) -> DataFrame:
-    """The routes on which each carrier lost the most minutes."""
+    """The routes on which each carrier lost the most minutes.
+
+    The sum ranks them, not the mean, so a busy route with a modest delay can come first. Ties go by airport codes.
+    """
     key = ("carrier", *ROUTE)
     by_loss = Window.partitionBy("carrier").orderBy(F.desc("total_delay"), *ROUTE)
     return (
@@ -54,7 +57,10 @@ def against_rivals(records: DataFrame) -> DataFrame:
 
 
 def between_states(records: DataFrame, airports: DataFrame) -> DataFrame:
-    """Flights, carriers and mean delay from each state to each state, by the airport lookup."""
+    """Flights, carriers and mean delay from each state to each state, by the airport lookup.
+
+    The records' own state columns are not trusted. An airport that the lookup cannot place lies in the state 'unknown'.
+    """
     routes = flown(records, "arr_delay_minutes").groupBy("carrier", *ROUTE).agg(*delay_totals())
     states = airports.select("airport", "state_code")
     pairs = (

@@ -43,7 +43,11 @@ def rollup(records: DataFrame) -> DataFrame:
 
 
 def on_time_ranking(records: DataFrame, carriers: DataFrame) -> DataFrame:
-    """Each month's carriers ranked by the share of all their flights that were flown and arrived on time."""
+    """Each month's carriers ranked by the share of all their flights that were flown and arrived on time.
+
+    Cancellations and missing delays count against a carrier. Equal shares share a rank, and unlisted codes are ranked
+    without a name.
+    """
     months = (
         in_carrier_period(records)
         .groupBy(*CARRIER_PERIOD)
@@ -66,7 +70,10 @@ def on_time_ranking(records: DataFrame, carriers: DataFrame) -> DataFrame:
 
 
 def month_on_month(records: DataFrame) -> DataFrame:
-    """A carrier's monthly mean delay beside that of the month before, of a year before and of the year to date."""
+    """A carrier's monthly mean delay beside that of the month before, of a year before and of the year to date.
+
+    The frames go by the calendar, so a month without flights gives null and no older one stands in for it.
+    """
     months = monthly_arrivals(records).groupBy(*CARRIER_PERIOD).agg(*delay_totals())
     calendar = Window.partitionBy("carrier").orderBy(month_index(F.col("flight_year"), F.col("flight_month")))
     this_year = Window.partitionBy("carrier", "flight_year").orderBy("flight_month")

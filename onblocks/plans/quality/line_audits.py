@@ -8,13 +8,11 @@ from onblocks.functions.keys import row_key
 from onblocks.functions.predicates import has_text, is_cancelled, is_flown
 from onblocks.functions.values import as_date, as_integer, as_number
 from onblocks.layout import FIELDS
-from onblocks.operators.joins import never_broadcast
 from onblocks.operators.keyed_rows import CELLS
 from onblocks.operators.lines import DATA, HEADER, SHORT, data_lines, is_kind, parse_lines
 from onblocks.operators.monthly import REPORT_YEAR, REQUIRED_TEXT, is_counted, typed_flights
 from onblocks.operators.records import CARRIER_PERIOD
 from onblocks.sources.tables import publish
-from onblocks.workspace import checkpoint
 
 
 def rejection_reason(year: int) -> Column:
@@ -90,42 +88,37 @@ def manifest(lines: DataFrame) -> DataFrame:
 def overwritten_lines(lines: DataFrame) -> DataFrame:
     """Per carrier and month as written, the lines that the keyed load loses because they share a row key.
 
-    Lines are never joined to their survivor, which would pile a busy key up in one task. Instead each key looks up
-    how many of its lines are of the surviving flight.
+    Lines are never joined to their survivor, which would pile a busy key up in one task. They are counted per flight,
+    and the surviving flight brings its own counts along. Underscores inside fields can give lines of different
+    carriers or months one key, so those counts are kept per period.
     """
-    group = ["row_key", *CARRIER_PERIOD]
-    flights = checkpoint(
+    flights = (
         data_lines(lines)
-        .withColumn("row_key", row_key())
-        .groupBy(*group, "flight_num", "dest")
+        .groupBy(row_key().alias("row_key"), *CARRIER_PERIOD, "flight_num", "dest")
         .agg(
             F.count("*").alias("lines"),
             F.count_if(is_flown()).alias("flown"),
             F.max("line_id").alias("last_line_id"),
-            F.max_by(is_cancelled(), "line_id").alias("last_cancelled"),
+            F.max_by(is_cancelled(), "line_id").alias("cancelled"),
         )
     )
-    # Underscores inside fields can give lines of different carriers one key, so a key may have a few groups.
-    groups = (
-        flights.groupBy(*group)
+    period, same_flight = F.struct(*CARRIER_PERIOD), Window.partitionBy("row_key", "flight_num", "dest")
+    periods = (
+        flights.withColumn("by_period", F.map_from_entries(F.collect_list(F.struct(period, "lines")).over(same_flight)))
+        .groupBy("row_key", *CARRIER_PERIOD)
         .agg(
-            F.sum("lines").alias("data_lines"),
+            F.sum("lines").alias("lines"),
             F.sum("flown").alias("flown"),
-            F.max(F.struct("last_line_id", "flight_num", "dest", "last_cancelled")).alias("latest"),
+            F.max_by(F.struct("last_line_id", "cancelled", "by_period"), "last_line_id").alias("latest"),
         )
-        .withColumn("survivor", F.max("latest").over(Window.partitionBy("row_key")))
-        .select(*group, "data_lines", "flown", (F.col("latest") == F.col("survivor")).alias("survives"), "survivor.*")
+        .withColumn("survivor", F.max_by("latest", "latest.last_line_id").over(Window.partitionBy("row_key")))
     )
-    same_flight = [*group, "flight_num", "dest"]
-    return (
-        groups.join(never_broadcast(flights.select(*same_flight, "lines")), same_flight, "left")
-        .groupBy(*CARRIER_PERIOD)
-        .agg(
-            F.sum("data_lines").alias("data_lines"),
-            (F.sum("data_lines") - F.count_if("survives")).alias("overwritten"),
-            F.sum(F.col("data_lines") - F.coalesce("lines", F.lit(0))).alias("other_flights_lost"),
-            F.sum(F.when(F.col("last_cancelled"), F.col("flown")).otherwise(0)).alias("flown_lost_to_cancelled"),
-        )
+    of_surviving_flight = F.coalesce(F.try_element_at("survivor.by_period", period), F.lit(0))
+    return periods.groupBy(*CARRIER_PERIOD).agg(
+        F.sum("lines").alias("data_lines"),
+        (F.sum("lines") - F.count_if(F.expr("latest.last_line_id = survivor.last_line_id"))).alias("overwritten"),
+        F.sum(F.col("lines") - of_surviving_flight).alias("other_flights_lost"),
+        F.sum(F.when(F.col("survivor.cancelled"), F.col("flown")).otherwise(0)).alias("flown_lost_to_cancelled"),
     )
 
 
@@ -157,7 +150,11 @@ def field_profile(lines: DataFrame) -> DataFrame:
 
 
 def stale_cells(stored: DataFrame) -> DataFrame:
-    """One row for each key or cell that differs from what its stored line gives, and one for each short line."""
+    """One row for each key or cell that differs from what its stored line gives, and one for each short line.
+
+    The table report chooses rows by their cells and takes values from their lines, so an edited cell silently adds or
+    drops a flight. A freshly loaded table has no such rows.
+    """
     from_line = {"row_key": row_key(), **{name: F.col(name) for name in CELLS}}
 
     def finding(name: str, stored_value: Column, line_value: Column) -> Column:

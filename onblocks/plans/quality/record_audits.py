@@ -42,7 +42,11 @@ def write_rule_violations(records: DataFrame, table_path: str) -> DataFrame:
 
 
 def resent_flights(records: DataFrame) -> DataFrame:
-    """The flights with several records: how many different outcomes they give, and the first and the last delay."""
+    """The flights with several records: how many different outcomes they give, and the first and the last delay.
+
+    An outcome is the two flags with the departure and the arrival delay. One outcome means that the records are plain
+    repeats; more mean that figures depend on which of them is believed.
+    """
     outcomes = (
         records.where(has_values(*FLIGHT_KEY))
         .groupBy(*FLIGHT_KEY, "cancelled", "diverted", "dep_delay", "arr_delay_minutes")
@@ -63,7 +67,10 @@ def resent_flights(records: DataFrame) -> DataFrame:
 
 
 def reporting_gaps(records: DataFrame) -> DataFrame:
-    """The runs of days without any record of a carrier, between two days that have one."""
+    """The runs of days without any record of a carrier, between two days that have one.
+
+    A report prints 0 both for no delay and for no data. This tells the two apart.
+    """
     days = records.where(has_values("carrier", "flight_date")).select("carrier", "flight_date").distinct()
     next_day = F.lead("flight_date").over(Window.partitionBy("carrier").orderBy("flight_date"))
     return days.select(

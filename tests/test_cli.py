@@ -1,3 +1,5 @@
+"""The commands, from files to files. The lines written here are made up, and some are damaged on purpose."""
+
 import os
 import subprocess
 import sys

@@ -1,3 +1,5 @@
+"""Reading CSV lines and files. The lines written here are made up, and some are damaged on purpose."""
+
 import csv
 import gzip
 import math

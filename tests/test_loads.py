@@ -1,7 +1,10 @@
+"""Loading and amending tables. The lines written here are made up, and some are damaged on purpose."""
+
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from onblocks.plans.loads import amendments, deliveries, full, key_ranges
@@ -84,6 +87,16 @@ def test_a_strict_load_names_the_short_line_and_keeps_the_table(spark, table):
     assert delays(table) == []
 
 
+def test_a_load_that_fails_keeps_the_table_and_writes_no_report(spark, awkward_dir, table, tmp_path):
+    before = delays(table)
+    unreadable = F.when(F.col("file_name") == "a.csv", F.raise_error("made-up fault")).otherwise(F.col("raw_line"))
+    lines = read_dataset(spark, awkward_dir, "flight_lines").withColumn("raw_line", unreadable)
+    with pytest.raises(PySparkException, match="made-up fault"):
+        full.load_and_report(lines, table, str(tmp_path / "report"))
+    assert delays(table) == before
+    assert not (tmp_path / "report").exists()
+
+
 def test_a_stop_between_table_and_ledger_loses_and_doubles_nothing(spark, awkward_dir, tmp_path, monkeypatch):
     lines = read_dataset(spark, awkward_dir, "flight_lines")
     whole, resumed = (KeyedTable(spark, str(tmp_path / name)) for name in ("whole", "resumed"))

@@ -1,10 +1,13 @@
+"""The reports and their files. The lines written here are made up, and some are damaged on purpose."""
+
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from onblocks.errors import OutputExistsError
+from onblocks.errors import JobError, OutputExistsError
 from onblocks.operators.keyed_rows import surviving_rows
-from onblocks.plans.quality.line_audits import write_rejected_lines
+from onblocks.plans.quality import line_audits
 from onblocks.plans.reports import keyed_values, monthly_delay
 from onblocks.plans.reports.restatement import RestatedSummary
 from onblocks.plans.stages import queries as stages
@@ -71,11 +74,17 @@ def test_table_report_rounds_to_nearest_and_misses_displaced_flights(lines):
 
 
 def test_every_skipped_line_is_stored_under_its_reason(lines, tmp_path):
-    rejected = write_rejected_lines(lines, str(tmp_path))
+    rejected = line_audits.write_rejected_lines(lines, str(tmp_path))
     assert rows_of(rejected.select("reason", "raw_line")) == sorted(SKIPPED.items())
     assert {folder.name for folder in tmp_path.glob("*/reason=*")} == {f"reason={reason}" for reason in SKIPPED}
 
 
+def test_lines_that_are_neither_counted_nor_rejected_fail_the_job(lines, tmp_path, monkeypatch):
+    monkeypatch.setattr(line_audits, "rejection_reason", lambda year: F.when(F.col("line_kind") == "short", "short"))
+    with pytest.raises(JobError, match="9 accepted and 1 rejected of 18 lines"):
+        line_audits.write_rejected_lines(lines, str(tmp_path))
+
+
 def test_keyed_means_have_two_decimals_and_absent_months_none(spark):
     texts = [("Q0_2007_4", "1.005"), ("Q0_2007_04", "n/a"), ("Q0_2007_5", "-0.001"), ("Q0_2007_13", "3"), (None, "1")]
     values = frame(spark, "keyed_delays", [{"delay_key": key, "delay_text": text} for key, text in texts])

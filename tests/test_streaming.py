@@ -119,6 +119,22 @@ def test_distinct_lines_of_the_sample(spark, sample_dir):
     assert_matches_sql(queries.stream_distinct_lines(spark, sample_dir).drop("line_id"), DISTINCT_LINES_SQL, sample_dir)
 
 
+def test_a_running_job_takes_files_as_they_come(spark, tmp_path):
+    job, data_dir = DailyClose(spark, str(tmp_path / "job")), write_datasets(tmp_path / "feed")
+    running = job.start(stream_dataset(spark, data_dir, "flight_records"), every="100 milliseconds")
+    try:
+        for delivered in (1, 2):
+            write_datasets(tmp_path / "staged", flight_records=record_rows([{}]))
+            staged = tmp_path / "staged" / "flight_records.parquet" / "part.parquet"
+            staged.rename(tmp_path / "feed" / "flight_records.parquet" / f"part-{delivered}.parquet")
+            for query in running:
+                query.processAllAvailable()
+            assert job.result().first().overdue_flights == delivered
+    finally:
+        for query in running:
+            query.stop()
+
+
 def test_a_late_report_joins_two_bursts(step_by_step):
     def late(clock):
         return {"crs_dep_time": clock, "dep_delay": 20}

@@ -1,10 +1,12 @@
 import random
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from onblocks.errors import JobError
 from onblocks.sources import tables
 from onblocks.sources.tables import Table
 from onblocks.workspace import checkpoint, local_frame, scratch_folder, shared_folder
@@ -70,3 +72,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert scratch_folder(spark).startswith(shared_folder(spark))
     assert scratch_folder(spark) != scratch_folder(spark)
     assert b"ReliableCheckpointRDD" in checkpoint(spark.range(3)).rdd.toDebugString()
+
+
+def test_only_a_local_session_may_leave_the_shared_folder_unset():
+    session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    session.sparkContext.master = "yarn"
+    with pytest.raises(JobError, match="spark.checkpoint.dir"):
+        shared_folder(session)
+
+    session.sparkContext.master = "local[2]"
+    folder = shared_folder(session)
+    session.sparkContext.setCheckpointDir.assert_called_once_with(folder)
