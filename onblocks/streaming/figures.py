@@ -19,6 +19,8 @@ CLOSE_AFTER_HOURS = 72
 class AirportWindows(StreamJob):
     """Departures, cancellations and delays per airport in three-hour periods of local scheduled time, every hour."""
 
+    max_state_stores = 64
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.periods = self.table(
@@ -52,6 +54,8 @@ class DailyClose(StreamJob):
     The deadline is judged by received_at, not by a watermark, so replaying the feed gives the same close.
     """
 
+    max_state_stores = 16
+
     def __init__(self, spark: SparkSession, folder: str, close_after_hours: int = CLOSE_AFTER_HOURS):
         super().__init__(spark, folder)
         self.close_after_hours = close_after_hours

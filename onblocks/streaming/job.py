@@ -3,6 +3,8 @@
 import functools
 import operator
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,9 @@ _MAX_DATE_RANGES = 48
 class StreamJob(ABC):
     """A job whose checkpoints, state tables and outputs all lie in one folder, and must be kept or dropped together."""
 
+    # Spark opens and commits a state store per shuffle partition in every batch. Jobs with little state set a limit.
+    max_state_stores: int | None = None
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -31,10 +36,11 @@ class StreamJob(ABC):
     def start(self, feed: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Start or resume. With an interval like '1 minute' the job keeps running; without, it ends when caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return [
-            writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}").trigger(**trigger).start()
-            for name, writer in self.writers(feed).items()
-        ]
+        with _shuffle_partitions_at_most(feed.sparkSession, self.max_state_stores):
+            return [
+                writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}").trigger(**trigger).start()
+                for name, writer in self.writers(feed).items()
+            ]
 
     def run(self, feed: DataFrame, every: str | None = None) -> DataFrame:
         """Start, wait for the end and return the result. If one of the job's queries fails, all are stopped."""
@@ -54,6 +60,18 @@ class StreamJob(ABC):
         return Table(self.spark, f"{self.folder}/{name}", f"{key_schema}, {value_schema}", key, sort_by=sort_by)
 
 
+@contextmanager
+def _shuffle_partitions_at_most(spark: SparkSession, limit: int | None) -> Iterator[None]:
+    """A streaming query copies the session's settings when it starts, so it keeps the limit once that is lifted."""
+    setting = "spark.sql.shuffle.partitions"
+    before = int(spark.conf.get(setting))
+    spark.conf.set(setting, min(before, limit or before))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def upserts(aggregate: DataFrame, table: Table) -> DataStreamWriter:
     """Write the groups of a streaming aggregate that each batch has changed."""
     return aggregate.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))

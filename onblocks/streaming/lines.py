@@ -21,6 +21,8 @@ from onblocks.workspace import local_frame
 class LiveDelayReport(StreamJob):
     """The figures of the CSV report for a year, kept current."""
 
+    max_state_stores = 4
+
     def __init__(self, spark: SparkSession, folder: str, year: int = REPORT_YEAR):
         super().__init__(spark, folder)
         self.year = year

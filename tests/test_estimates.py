@@ -10,6 +10,7 @@ from onblocks.operators.records import CARRIER_PERIOD, flown, monthly_arrivals
 from onblocks.plans.estimates import sampling, sketches
 from onblocks.sources.datasets import read_dataset
 from tests.compare import assert_same_rows, rows_of
+from tests.made_up import records_frame
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir", "large groups"])
@@ -61,6 +62,12 @@ def test_distinct_aircraft_are_close_for_months_and_years(records, tmp_path):
         assert row.aircraft == pytest.approx(len(set(groups[row[:3]])), rel=0.05)
 
 
+@pytest.mark.parametrize(("others", "routes"), [(199, 2), (200, 1)])
+def test_a_route_is_frequent_from_exactly_half_a_percent(spark, others, routes):
+    late = [{"arr_delay_minutes": 15, "dest": dest} for dest in ["JFK"] + ["LAX"] * others]
+    assert sketches.frequent_late_routes(records_frame(spark, late)).count() == routes
+
+
 def test_the_sample_is_each_months_lowest_tickets(records):
     month = Window.partitionBy(*CARRIER_PERIOD)
     flights, ticket = F.count("*").over(month), F.pmod(F.xxhash64("record_id", F.lit(0)), F.lit(2**62))

@@ -146,6 +146,12 @@ def test_an_older_correction_never_undoes_a_newer_one(spark, table):
     assert rows_of(table.rejected_corrections.read().drop("received_at")) == [(9, "cut")]
 
 
+def test_a_redelivered_correction_is_not_written_again(spark, table):
+    for _ in range(2):
+        amendments.apply_corrections(corrections_frame(spark, {1: line()}), table)
+    assert [spark.read.parquet(folder).count() for folder in current_folders(spark, table.path)] == [2, 1, 0]
+
+
 def test_reloading_a_month_leaves_the_others(spark, table):
     lines = lines_frame(spark, [line(arr_delay_minutes=9), line(flight_month=2), line(flight_month="02")])
     for _ in range(2):

@@ -4,9 +4,9 @@ from collections import Counter
 
 import pytest
 
-from onblocks.plans.network import communities, components, paths
+from onblocks.plans.network import communities, components, pagerank, paths
 from onblocks.sources.datasets import read_dataset
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of
 from tests.made_up import frame, records_frame
 
 
@@ -35,6 +35,14 @@ def merged_pair_by_pair(routes: list[tuple]) -> dict:
         group = {airport: kept if name == merged else name for airport, name in group.items()}
 
 
+def test_pagerank_spreads_the_score_of_an_airport_without_departures(spark):
+    a = b = c = 1 / 3
+    for _ in range(20):
+        a, b, c = (0.05 + 0.85 * (received + c / 3) for received in (b, a * 3 / 4, a / 4))
+    records = flights_along(spark, ["AB", "AB", "AB", "AC", "BA", "CC"])
+    assert_same_rows(rows_of(pagerank.pagerank(records)), [("A", 4, a), ("B", 1, b), ("C", 0, c)])
+
+
 def test_paths_have_no_limit_on_legs(spark):
     chain = ["ORD", *(f"S{number:02d}" for number in range(1, 26))]
     records = flights_along(spark, itertools.pairwise(chain))

@@ -49,6 +49,8 @@ def test_a_circular_flight_connects_with_its_copy_but_not_with_itself(spark):
     circle = {"origin": "HUB", "dest": "HUB", "crs_arr_time": "1000", "crs_dep_time": "1100", "arr_delay": 50}
     assert rows_of(connections.broken_connections(records_frame(spark, [circle]))) == []
     assert rows_of(connections.broken_connections(records_frame(spark, [circle] * 2))) == [("AA", "HUB", 2, 0, 2, 1.0)]
+    just_in_time = records_frame(spark, [{**circle, "arr_delay": 40}] * 2)
+    assert rows_of(connections.broken_connections(just_in_time)) == [("AA", "HUB", 2, 0, 0, 0.0)]
 
 
 def test_a_queue_reaches_across_midnight(spark):

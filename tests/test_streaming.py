@@ -119,6 +119,14 @@ def test_distinct_lines_of_the_sample(spark, sample_dir):
     assert_matches_sql(queries.stream_distinct_lines(spark, sample_dir).drop("line_id"), DISTINCT_LINES_SQL, sample_dir)
 
 
+def test_a_small_state_takes_few_stores_and_leaves_the_session_alone(spark, settings, awkward_dir, tmp_path):
+    with settings({"spark.sql.shuffle.partitions": "5000"}):
+        (query,) = LiveDelayReport(spark, str(tmp_path)).start(stream_dataset(spark, awkward_dir, "flight_lines"))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+        query.awaitTermination()
+    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == LiveDelayReport.max_state_stores
+
+
 def test_a_running_job_takes_files_as_they_come(spark, tmp_path):
     job, data_dir = DailyClose(spark, str(tmp_path / "job")), write_datasets(tmp_path / "feed")
     running = job.start(stream_dataset(spark, data_dir, "flight_records"), every="100 milliseconds")
