@@ -34,6 +34,11 @@ def timestamp_of(minute: Column) -> Column:
     return F.timestamp_seconds(minute * 60)
 
 
+def utc_date(instant: str) -> Column:
+    """The UTC day on which a timestamp column falls."""
+    return F.date_from_unix_date(day_of(F.unix_seconds(instant) / 60).cast("int"))
+
+
 def month_index(year: Column, month: Column) -> Column:
     """A running month number in which December and the January after it differ by one."""
     return year.cast("bigint") * 12 + month - 1

@@ -10,7 +10,7 @@ depends on the order of the rows. A tally therefore sums decimals. It is a struc
 Tallies can be stored, added up and taken away again.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 TALLY_TYPE = "struct<flights: bigint, minutes: decimal(38, 18), outsized: double>"
@@ -29,10 +29,13 @@ def tally(delay: Column, sign: Column | int = 1) -> Column:
     )
 
 
-def sum_tallies(tallies: Column) -> Column:
-    """Aggregate tallies into one, skipping nulls."""
-    parts = ("flights", "minutes", "outsized")
-    return F.struct(*[F.coalesce(F.sum(tallies[part]), F.lit(0)).alias(part) for part in parts])
+def sum_tallies(tallies: Column, over: WindowSpec | None = None) -> Column:
+    """Aggregate the tallies of a group, or of a window frame, into one, skipping nulls."""
+
+    def total(part: str) -> Column:
+        return F.sum(tallies[part]) if over is None else F.sum(tallies[part]).over(over)
+
+    return F.struct(*[F.coalesce(total(part), F.lit(0)).alias(part) for part in ("flights", "minutes", "outsized")])
 
 
 def total_of(delays: Column) -> Column:

@@ -8,7 +8,8 @@ from onblocks.functions.keys import row_key
 from onblocks.functions.predicates import has_text, is_cancelled, is_flown
 from onblocks.functions.values import as_date, as_integer, as_number
 from onblocks.layout import FIELDS
-from onblocks.operators.keyed_rows import CELLS
+from onblocks.operators.joins import never_broadcast
+from onblocks.operators.keyed_rows import CELLS, latest_corrections
 from onblocks.operators.lines import DATA, HEADER, SHORT, data_lines, is_kind, parse_lines
 from onblocks.operators.monthly import REPORT_YEAR, REQUIRED_TEXT, is_counted, typed_flights
 from onblocks.operators.records import CARRIER_PERIOD
@@ -169,3 +170,29 @@ def stale_cells(stored: DataFrame) -> DataFrame:
         .select("held.row_key", F.inline(F.when(is_kind(SHORT), unreadable).otherwise(comparisons)))
         .where(~F.col("stored_value").eqNullSafe(F.col("line_value")))
     )
+
+
+def corrected_fields(stored: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Per field, the stored data lines in which the latest correction fills it in, empties it or alters it.
+
+    Fields that are corrected again and again point at what is wrong upstream. Those never touched have no row.
+    """
+
+    def fields_of(rows: DataFrame, name: str) -> DataFrame:
+        return data_lines(rows, name).select(*rows.drop(name).columns, F.array(*FIELDS).alias(name))
+
+    corrected = never_broadcast(latest_corrections(corrections).selectExpr("row_key", "entire_row AS after"))
+    pairs = stored.selectExpr("row_key", "entire_row AS before").join(corrected, "row_key").where("before != after")
+    before, after = F.col("before"), F.col("after")
+    return (
+        fields_of(fields_of(pairs, "before"), "after")
+        .withColumn("field_name", F.lit(list(FIELDS)))
+        .select(F.inline(F.arrays_zip("field_name", "before", "after")))
+        .where(before != after)
+        .groupBy("field_name")
+        .agg(
+            F.count_if(before == "").alias("filled"),
+            F.count_if(after == "").alias("emptied"),
+            F.count_if(has_text("before", "after")).alias("altered"),
+        )
+    )

@@ -51,3 +51,14 @@ def unknown_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carrier and airport codes that the lookups do not list, with a repair where one is plain."""
     names = ("flight_records", "carriers", "airports")
     return record_audits.unknown_codes(*(read_dataset(spark, data_dir, name) for name in names))
+
+
+def corrected_field_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields of the stored lines the corrections change, and how often."""
+    stored = read_dataset(spark, data_dir, "stored_flights")
+    return line_audits.corrected_fields(stored, read_dataset(spark, data_dir, "correction_lines"))
+
+
+def feed_latency_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after the flight each carrier's records come, for choosing the deadline of a daily close."""
+    return record_audits.feed_latency(read_dataset(spark, data_dir, "flight_records"))

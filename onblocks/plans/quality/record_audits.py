@@ -6,9 +6,10 @@ import operator
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from onblocks.functions.clocks import is_clock
+from onblocks.functions.clocks import is_clock, utc_date
 from onblocks.functions.predicates import FLAG_CLEAR, FLAG_SET, has_values, is_cancelled, is_late
 from onblocks.layout import DELAY_CAUSES, FLIGHT_KEY
+from onblocks.operators.histograms import histogram, with_ranks
 from onblocks.sources.tables import publish
 
 _LOWER_CASE = "abcdefghijklmnopqrstuvwxyz"
@@ -81,6 +82,18 @@ def reporting_gaps(records: DataFrame) -> DataFrame:
     ).where(F.col("missing_days") > 0)
 
 
+def feed_latency(records: DataFrame) -> DataFrame:
+    """Per carrier, its records by the UTC days from flight date to receipt, with the share that had come by then.
+
+    A daily close leaves out whatever comes after its deadline; this shows what any deadline would cost.
+    """
+    days_late = F.datediff(utc_date("received_at"), "flight_date")
+    dated = records.where(has_values("carrier", "flight_date")).withColumn("days_late", days_late)
+    return with_ranks(histogram(dated, ["carrier"], "days_late"), ["carrier"], F.col("days_late")).selectExpr(
+        "carrier", "days_late", "flights AS records", "flights_up_to / group_flights AS received_share"
+    )
+
+
 def unknown_codes(records: DataFrame, carriers: DataFrame, airports: DataFrame) -> DataFrame:
     """The codes that their lookup does not list, with the listed one they become if trimmed and capitalised."""
     used = (

@@ -7,8 +7,9 @@ load and rounds to nearest. They are meant to differ; `reconciliation` says by h
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from onblocks.functions.clocks import utc_date
 from onblocks.functions.month_vectors import format_pairs, format_vector, month_vector, single_month_vector
-from onblocks.functions.tallies import mean_of, round_nearest, round_up, total_of
+from onblocks.functions.tallies import mean_of, round_nearest, round_up, sum_tallies, total_of
 from onblocks.operators.monthly import (
     CARRIER_MONTH,
     REPORT_YEAR,
@@ -87,6 +88,28 @@ def one_line_per_carrier(lines: DataFrame, year: int = REPORT_YEAR) -> DataFrame
     )
 
 
+def revisions(lines: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
+    """What the CSV report would have said of a carrier's month after each UTC day that brought lines for it.
+
+    Lines keep coming in later months' files. This shows how long a figure takes to settle, and so when to publish.
+    """
+    flights = counted_flights(lines, year).withColumn("received_on", utc_date("received_at"))
+    to_date = Window.partitionBy(*CARRIER_MONTH).orderBy("received_on")
+    avg_delay = round_up(mean_of(F.col("so_far")))
+    return (
+        monthly_tallies(flights, [*CARRIER_MONTH, "received_on"])
+        .withColumn("so_far", sum_tallies(F.col("delays"), to_date))
+        .select(
+            *CARRIER_MONTH,
+            "received_on",
+            F.col("delays.flights").alias("new_flights"),
+            "so_far.flights",
+            avg_delay.alias("avg_delay"),
+            F.lag(avg_delay).over(to_date).alias("previous_delay"),
+        )
+    )
+
+
 def write_summary_of_all_years(lines: DataFrame, table_path: str) -> DataFrame:
     """Replace the table of flights, total and mean delay per carrier and month of every year, stored by year."""
     summary = monthly_tallies(counted_flights(lines, year=None), CARRIER_PERIOD).select(

@@ -51,3 +51,8 @@ def refresh_report_after_corrections(spark: SparkSession, data_dir: str) -> Data
     summary.create(stored)
     summary.refresh(stored, read_dataset(spark, data_dir, "correction_lines"))
     return summary.figures()
+
+
+def report_revisions_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each figure of the CSV report for 2007 moved as further deliveries came in."""
+    return monthly_delay.revisions(read_dataset(spark, data_dir, "flight_lines"))
