@@ -61,11 +61,11 @@ def _gains(links: DataFrame, flight_ends: int) -> DataFrame:
 
 def _parallel_moves(gains: DataFrame, open_groups: DataFrame, anchors: int) -> DataFrame:
     """All groups but the largest join their best larger partner, unless that one wants to move too."""
-    is_larger = F.struct("neighbour_size", F.xxhash64("neighbour"), "neighbour") > F.struct(
-        "size", F.xxhash64("node"), "node"
-    )
+    # Equal sizes are ranked by a hash. By name, a chain of equal groups would lose only its last link in a pass.
+    own_rank = F.struct("size", F.xxhash64("node"), "node")
+    partner_rank = F.struct("neighbour_size", F.xxhash64("neighbour"), "neighbour")
     wishes = (
-        gains.where(is_larger)
+        gains.where(partner_rank > own_rank)
         .join(open_groups.orderBy(F.desc("size"), "node").limit(anchors), "node", "left_anti")
         .groupBy("node")
         .agg(F.max(F.struct("gain", "neighbour"))["neighbour"].alias("target"))

@@ -15,6 +15,8 @@ from onblocks.workspace import local_frame
 
 # monotonically_increasing_id counts a task's rows in its low 33 bits.
 _ROWS_PER_TASK = 2**33
+# Leaves room for compressed splits, and for tasks that read many splits one after the other.
+_IDS_PER_BYTE = 1024
 
 
 class Delivery(NamedTuple):
@@ -43,12 +45,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_deliveries(spark: SparkSession, path: str, deliveries: Sequence[Delivery], first_id: int = 0) -> DataFrame:
     """The lines of some of the files at a path, numbered in input order from `first_id` up, with gaps.
 
-    Numbering needs no sort and no counting pass. Every file owns a stretch of ids longer than its size, and a line
-    takes the byte offset of its split plus its row number in the task, which stays short of the next split.
+    Numbering needs no sort and no counting pass. Every split of every file owns a stretch of ids that follows from
+    its byte offset, and a line adds its row number in the task, which stays short of the next stretch.
     """
     names = [delivery.file_name for delivery in deliveries]
-    starts = itertools.accumulate((delivery.size + _ROWS_PER_TASK for delivery in deliveries), initial=first_id)
-    offsets = local_frame(spark, list(zip(names, starts, strict=False)), "file_name string, file_start bigint")
+    stretches = (delivery.size * _IDS_PER_BYTE + _ROWS_PER_TASK for delivery in deliveries)
+    starts = itertools.accumulate(stretches, initial=first_id)
+    offsets = local_frame(spark, zip(names, starts, strict=False), "file_name string, file_start bigint")
 
     # The range lets Spark leave files out without opening them.
     wanted = F.col("_metadata.file_path").between(min(names, default=""), max(names, default=""))
@@ -74,4 +77,4 @@ def _line_columns() -> list[Column]:
 
 
 def _place_in_file() -> Column:
-    return F.col("_metadata.file_block_start") + F.monotonically_increasing_id() % _ROWS_PER_TASK
+    return F.col("_metadata.file_block_start") * _IDS_PER_BYTE + F.monotonically_increasing_id() % _ROWS_PER_TASK

@@ -82,15 +82,16 @@ def test_stored_lines_give_their_fields_back(spark, awkward, awkward_dir):
     assert_same_rows(rows_of(stored_line_fields(spark, awkward_dir)), expected)
 
 
-@pytest.mark.parametrize("split_bytes", [3000, 2**27])
-def test_line_ids_follow_file_names_and_places_across_splits(spark, settings, tmp_path, split_bytes):
+@pytest.mark.parametrize(("split_bytes", "tasks"), [(3000, 1000), (3000, 1), (2**27, 1000)])
+def test_line_ids_follow_file_names_and_places_across_splits(spark, settings, tmp_path, split_bytes, tasks):
     sizes = {"a é%.csv": 5000, "b.csv.gz": 3000, "c.csv": 3, "d.csv": 0, "e.csv": 1000}
     texts = {name: [f"{name} {number}" if number % 7 else "" for number in range(size)] for name, size in sizes.items()}
     for name, lines in texts.items():
         content = "".join(text + "\r\n" for text in lines).encode()
         (tmp_path / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
 
-    with settings({"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": 1}):
+    limits = {"maxPartitionBytes": split_bytes, "openCostInBytes": 1, "maxPartitionNum": tasks}
+    with settings({f"spark.sql.files.{name}": value for name, value in limits.items()}):
         rows = sorted(read_lines(spark, str(tmp_path)).select("line_id", "raw_line").collect())
     assert [row.raw_line for row in rows] == [text for lines in texts.values() for text in lines]
     assert len({row.line_id for row in rows}) == len(rows)

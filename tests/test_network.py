@@ -96,3 +96,10 @@ def test_cliques_and_islands_are_communities_of_their_own(spark, matrix_groups):
     cliques = [route for members in ("abcd", "efgh") for route in itertools.combinations(members, 2)]
     found = communities.communities(flights_along(spark, [*cliques * 3, ("d", "e"), ("y", "x")]), matrix_groups)
     assert "".join(row[2] for row in rows_of(found)) == "aaaaeeeexx"
+
+
+def test_a_graph_far_beyond_the_matrix_is_merged_over_many_passes(spark):
+    routes = list(itertools.pairwise(f"S{number:05d}" for number in range(20000)))
+    found = communities.communities(flights_along(spark, routes), matrix_groups=50)
+    # Cutting a chain of n airports into equal parts reaches a modularity of about 1 - 2 / sqrt(n) at best.
+    assert modularity(routes, {airport: community for airport, _, community in rows_of(found)}) > 0.986 - 0.03
