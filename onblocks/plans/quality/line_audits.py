@@ -43,7 +43,9 @@ def write_rejected_lines(lines: DataFrame, table_path: str, year: int = REPORT_Y
         seen, F.count(F.lit(1)).alias("lines"), F.count_if(is_kind(DATA) & is_counted(year)).alias("accepted")
     )
     rejected = observed.where(F.col("reason").isNotNull()).select("line_id", "file_name", "reason", "raw_line")
-    written = publish(rejected, table_path, partition_by=["reason"])
+    # Joining splits without a shuffle keeps the files few, and keeps a retried task from being counted twice.
+    writers = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    written = publish(rejected.coalesce(writers), table_path, partition_by=["reason"])
 
     rejected_lines = written.count()
     if seen.get["accepted"] + rejected_lines != seen.get["lines"]:

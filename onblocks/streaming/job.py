@@ -2,6 +2,7 @@
 
 import functools
 import operator
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from onblocks.sources.tables import Table
 
 _MAX_DATE_RANGES = 48
+_SETTING_LOCK = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -64,12 +66,13 @@ class StreamJob(ABC):
 def _shuffle_partitions_at_most(spark: SparkSession, limit: int | None) -> Iterator[None]:
     """A streaming query copies the session's settings when it starts, so it keeps the limit once that is lifted."""
     setting = "spark.sql.shuffle.partitions"
-    before = int(spark.conf.get(setting))
-    spark.conf.set(setting, min(before, limit or before))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
+    with _SETTING_LOCK:
+        before = int(spark.conf.get(setting))
+        spark.conf.set(setting, min(before, limit or before))
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, before)
 
 
 def upserts(aggregate: DataFrame, table: Table) -> DataStreamWriter:

@@ -1,5 +1,7 @@
 """Every query that has a statement returns what DuckDB makes of that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from onblocks.catalog import QUERIES, sql_of
@@ -9,11 +11,26 @@ WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
 WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, run side by side, as one alone on such small data leaves most cores idle."""
+
+    def compare(name: str, data_dir: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, data_dir), sql_of(QUERIES[name]), data_dir)
+
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["folder"]): pool.submit(compare, case["name"], request.getfixturevalue(case["folder"]))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_statement(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(QUERIES[name](spark, data_dir), sql_of(QUERIES[name]), data_dir)
+def test_query_matches_its_statement(comparisons, name, folder):
+    comparisons[name, folder].result()
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)

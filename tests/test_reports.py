@@ -79,6 +79,13 @@ def test_every_skipped_line_is_stored_under_its_reason(lines, tmp_path):
     assert {folder.name for folder in tmp_path.glob("*/reason=*")} == {f"reason={reason}" for reason in SKIPPED}
 
 
+def test_lines_of_many_splits_add_up_and_make_few_files(lines, tmp_path):
+    copies = lines.withColumn("copy", F.explode(F.lit(list(range(50))))).repartition(40)
+    rejected = line_audits.write_rejected_lines(copies, str(tmp_path))
+    assert rejected.count() == 50 * len(SKIPPED)
+    assert len(rejected.inputFiles()) <= 4 * len(SKIPPED)
+
+
 def test_lines_that_are_neither_counted_nor_rejected_fail_the_job(lines, tmp_path, monkeypatch):
     monkeypatch.setattr(line_audits, "rejection_reason", lambda year: F.when(F.col("line_kind") == "short", "short"))
     with pytest.raises(JobError, match="9 accepted and 1 rejected of 18 lines"):
