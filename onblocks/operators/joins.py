@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 32 * 2**20
 
-_SLOT_MINUTES = 60
+# In minutes.
+_NARROW_SLOT, _WIDE_SLOT = 6, 72
 
 
 def broadcast_if_small(lookup: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
@@ -25,24 +26,38 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
-def join_spans(points: DataFrame, spans: DataFrame, keys: Sequence[str], minute: str, how: str = "inner") -> DataFrame:
-    """Join each point to the spans of its keys that cover its minute.
+def join_spans(points: DataFrame, spans: DataFrame, keys: Sequence[str], minute: str) -> DataFrame:
+    """Join each point to the spans of its keys that cover its minute, from first_minute up to but not end_minute.
 
-    Spans run from first_minute, inclusive, to end_minute, exclusive. They are entered under every hour that they
-    touch, so a point meets only the spans of its hour and a busy key is spread over the hours of the day.
+    The minute's slot becomes part of the join key, which spreads a busy key over the day. A busy key also has short
+    spans, so those are entered in narrow slots and a point, which looks in one slot of each width, meets few in vain.
     """
-    slots = F.sequence(
-        F.floor(F.col("first_minute") / _SLOT_MINUTES), F.floor((F.col("end_minute") - 1) / _SLOT_MINUTES)
+    length = F.col("end_minute") - F.col("first_minute")
+    width = F.when(length < 2 * _NARROW_SLOT, _NARROW_SLOT).otherwise(_WIDE_SLOT)
+    points = points.withColumn("slot_width", F.explode(F.lit([_NARROW_SLOT, _WIDE_SLOT])))
+    return _join_in_slots(points, spans.withColumn("slot_width", width), keys, minute, "inner")
+
+
+def look_up_span(points: DataFrame, spans: DataFrame, keys: Sequence[str], minute: str) -> DataFrame:
+    """Add to every point the values of the span that covers it, or nulls. The spans of a key must not overlap."""
+    points, spans = (side.withColumn("slot_width", F.lit(_WIDE_SLOT)) for side in (points, spans))
+    return _join_in_slots(points, spans, keys, minute, "left")
+
+
+def _join_in_slots(points: DataFrame, spans: DataFrame, keys: Sequence[str], minute: str, how: str) -> DataFrame:
+    def slot_of(value: Column) -> Column:
+        # One number that holds both the place of a slot and its width.
+        return F.floor(value / F.col("slot_width")) * (_WIDE_SLOT + 1) + F.col("slot_width")
+
+    at, first, end = F.col(minute), F.col("first_minute"), F.col("end_minute")
+    slots = F.sequence(slot_of(first), slot_of(end - 1), F.lit(_WIDE_SLOT + 1))
+    slotted = spans.where(first < end).withColumn("slot", F.explode(slots)).drop("slot_width")
+    same_slot = [F.col(f"point.{name}") == F.col(f"span.{name}") for name in (*keys, "slot")]
+    values = slotted.drop(*keys, "slot", "first_minute", "end_minute").columns
+    return (
+        points.withColumn("slot", slot_of(at))
+        .alias("point")
+        .join(never_broadcast(slotted).alias("span"), [*same_slot, first <= at, at < end], how)
+        .select("point.*", *[f"span.{name}" for name in values])
+        .drop("slot", "slot_width")
     )
-    values = [name for name in spans.columns if name not in (*keys, "first_minute", "end_minute")]
-    slotted = spans.where(F.col("first_minute") < F.col("end_minute")).withColumn("slot", F.explode(slots))
-
-    at = F.col(f"point.{minute}")
-    covers = [
-        *[F.col(f"point.{name}") == F.col(f"span.{name}") for name in keys],
-        F.floor(at / _SLOT_MINUTES) == F.col("span.slot"),
-        at >= F.col("span.first_minute"),
-        at < F.col("span.end_minute"),
-    ]
-    joined = points.alias("point").join(never_broadcast(slotted).alias("span"), covers, how)
-    return joined.select("point.*", *[f"span.{name}" for name in values])

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from onblocks.operators.joins import join_spans
+from onblocks.operators.joins import look_up_span
 from onblocks.plans.operations.trips import TRIP_END, TRIP_START, trip_legs
 from onblocks.streaming.job import StreamJob, near_dates_of
 from onblocks.workspace import checkpoint
@@ -76,6 +76,6 @@ class OnwardConnections(StreamJob):
             .withColumnRenamed("onward", "matched_before")
             .unionByName(legs.where("is_first").withColumnRenamed("is_first", "is_new"), allowMissingColumns=True)
         )
-        matched = join_spans(first_legs, spans, _STOP, "minute", "left")
+        matched = look_up_span(first_legs, spans, _STOP, "minute")
         changed = F.col("is_new") | ~F.col("onward").eqNullSafe(F.col("matched_before"))
         self.matches.upsert(matched.where(changed), batch_id=batch_id)
