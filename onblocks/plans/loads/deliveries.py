@@ -19,9 +19,11 @@ from onblocks.workspace import checkpoint, local_frame
 def load_pending_lines(lines: DataFrame, table: KeyedTable, max_files: int | None = None) -> int:
     """Commit the files among the lines that the ledger lacks, or the first `max_files`, and say how many."""
     pending = checkpoint(_pending(lines.select("file_name").distinct(), table, max_files))
-    files = pending.count()
+    files, first, last = pending.agg(F.count("*"), F.min("file_name"), F.max("file_name")).first()
     if files:
-        _commit(lines.join(broadcast_if_small(pending), "file_name", "left_semi"), table)
+        # Unlike the join, the range reaches the scan, which can then pass over what earlier runs have loaded.
+        in_range = lines.where(F.col("file_name").between(first, last))
+        _commit(in_range.join(broadcast_if_small(pending), "file_name", "left_semi"), table)
     return files
 
 
