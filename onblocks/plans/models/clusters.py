@@ -17,6 +17,8 @@ DAY_PERIODS = {"morning_share": ("0000", "1059"), "midday_share": ("1100", "1659
 
 # k-means seeds itself per partition, so a fixed layout makes the clusters independent of the input's.
 _POINT_PARTITIONS = 4
+# A single start now and then spends a cluster on a few outliers.
+_STARTS = 3
 
 
 def late_shares(records: DataFrame, min_flights: int = 20) -> DataFrame:
@@ -55,5 +57,6 @@ def _centres(points: DataFrame, clusters: int) -> list[list[float]]:
 
     vectors = points.select(array_to_vector(F.array(*DAY_PERIODS)).alias("features"))
     models = (KMeans(k=clusters, seed=seed, tol=0.0, maxIter=300).fit(vectors) for seed in itertools.count())
-    model = next(model for model in models if min(model.summary.clusterSizes) > 0)
-    return [centre.tolist() for centre in model.clusterCenters()]
+    complete = itertools.islice((model for model in models if min(model.summary.clusterSizes) > 0), _STARTS)
+    best = min(complete, key=lambda model: round(model.summary.trainingCost, 9))
+    return [centre.tolist() for centre in best.clusterCenters()]
