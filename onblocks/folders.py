@@ -1,5 +1,6 @@
 """Folder operations on whatever file system a path names: local, HDFS or an object store."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -11,12 +12,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder, or none if it is not there."""
+def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted names in a folder that match a regular expression, or none if the folder is not there."""
     file_system, location = _resolve(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    # The paths come as one text like '{a,b}'. One by one, the markers of a long-running stream would take seconds.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    return sorted(match[1] for match in re.finditer(f"/({pattern})[,}}]", listing))
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

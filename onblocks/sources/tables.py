@@ -7,7 +7,6 @@ table. Nothing is deleted: `superseded_folders` names what a retention job may e
 time.
 """
 
-import re
 import uuid
 from collections.abc import Sequence
 
@@ -21,7 +20,7 @@ from onblocks.operators.latest import latest_per_key
 from onblocks.workspace import local_frame
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
-_WRITE_NAME = re.compile(r"\d{10}-(snapshot|changes)-[0-9a-f]{8}(-batch\d+)?")
+_WRITE_NAME = r"\d{10}-(snapshot|changes)-[0-9a-f]{8}(-batch\d+)?"
 
 # Every so many writes, changes are folded into a new snapshot if they amount to a share of it or are too many to list.
 _COMPACTION_INTERVAL = 16
@@ -160,12 +159,12 @@ def current_folders(spark: SparkSession, path: str) -> list[str]:
 def superseded_folders(spark: SparkSession, path: str) -> list[str]:
     """The folders from before a table's latest snapshot, those of failed writes too. No new reader needs them."""
     snapshot = current_folders(spark, path)[0]
-    writes = [f"{path}/{name}" for name in folders.list_names(spark, path) if _WRITE_NAME.fullmatch(name)]
+    writes = [f"{path}/{name}" for name in folders.list_names(spark, path, _WRITE_NAME)]
     return [folder for folder in writes if folder < snapshot]
 
 
 def _commits(spark: SparkSession, path: str) -> list[str]:
-    return [name for name in folders.list_names(spark, f"{path}/_commits") if _WRITE_NAME.fullmatch(name)]
+    return folders.list_names(spark, f"{path}/_commits", _WRITE_NAME)
 
 
 def _current(commits: Sequence[str]) -> Sequence[str]:
