@@ -17,7 +17,7 @@ from onblocks.plans.loads import amendments, deliveries, full, key_ranges
 from onblocks.plans.models import prediction
 from onblocks.plans.quality import line_audits, record_audits
 from onblocks.plans.reports import keyed_values, monthly_delay, restatement
-from onblocks.session import STREAM_SETTINGS, build_session
+from onblocks.session import STREAM_SETTINGS, build_session, with_defaults
 from onblocks.sources import tables
 from onblocks.sources.csv_files import read_lines, stream_lines
 from onblocks.sources.datasets import read_dataset, stream_dataset
@@ -263,6 +263,10 @@ def _stream_result(spark, args):
     _export({**LINE_STREAMS, **RECORD_STREAMS}[args.job](spark, args.folder).result(), args.output)
 
 
+def _session(command: str) -> SparkSession:
+    return SparkSession.getActiveSession() or with_defaults(build_session(f"onblocks {command}"), STREAM_SETTINGS)
+
+
 def _table(spark: SparkSession, args: argparse.Namespace) -> KeyedTable:
     return KeyedTable(spark, args.table or f"{spark.conf.get('spark.sql.warehouse.dir')}/{DEFAULT_TABLE}")
 
@@ -303,7 +307,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     handler, _ = _COMMANDS[args.command]
     try:
-        spark = SparkSession.getActiveSession() or build_session(f"onblocks {args.command}", STREAM_SETTINGS)
+        spark = _session(args.command)
         if "output" in args:
             require_new_folder(spark, args.output)
         handler(spark, args)

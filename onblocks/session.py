@@ -4,18 +4,22 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    # Split a hot join key even where that costs a further shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Iterative jobs take one checkpoint per pass; Spark drops those that are no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SQL_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Split a hot join key even where that costs a further shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lines shrink tenfold in Parquet, so even a small file is worth several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
+}
+
 # Streams here accept rows however late they come, so their state never expires and belongs on disk.
 STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -27,4 +31,14 @@ STREAM_SETTINGS = {
 
 def build_session(name: str = "onblocks", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Master, memory and parallelism are left to spark-submit."""
-    return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    return with_defaults(spark, _SQL_SETTINGS)
+
+
+def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
+    """Apply those SQL settings that were not given when the application started."""
+    given = spark.sparkContext.getConf()
+    for name, value in defaults.items():
+        if not given.contains(name):
+            spark.conf.set(name, value)
+    return spark

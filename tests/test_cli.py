@@ -38,6 +38,11 @@ def test_csv_report_as_a_program(inbox, tmp_path):
     assert text_of(tmp_path / "out") == "AA\t[15, 0, 0, 0, 0, 0, 0, 0, 0, 0, 0, 0]\n"
 
 
+def test_defaults_give_way_to_settings_given_at_the_start(spark):
+    assert spark.conf.get("spark.sql.session.timeZone") == "America/Los_Angeles"
+    assert spark.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+
+
 def test_load_and_then_report_and_scan(spark, run, inbox, tmp_path):
     table = ("--table", tmp_path / "table")
     assert run("load", inbox, "--strict", *table) == 0
