@@ -34,7 +34,10 @@ def sql_of(query: Query, part: str | None = None) -> str | None:
 
     Where only some columns are fixed, `part` names the statement for those.
     """
-    file = resources.files(query.__module__.rpartition(".")[0]) / f"{part or query.__name__}.sql"
+    package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
+    file = resources.files(package) / f"{part or query.__name__}.sql"
     return with_shared_views(file.read_text(encoding="utf-8")) if file.is_file() else None
 
 
