@@ -33,10 +33,5 @@ def format_pairs(vector: Column) -> Column:
     return F.array_join(pairs, ", ")
 
 
-def two_decimals(mean: Column) -> Column:
-    """Text like '15.00', with halves away from zero. A negative mean keeps its sign, and null stays null."""
-    return F.when(mean.isNotNull(), F.format_string("%.2f", mean))
-
-
 def _months() -> Column:
     return F.sequence(F.lit(1), F.lit(12))

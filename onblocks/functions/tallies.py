@@ -1,52 +1,59 @@
 """Exact counts, totals and means of delays that were read from text.
 
 A reported mean is rounded, so the last bit of a floating-point sum can move it by a whole minute, and that bit
-depends on the order of the rows. A tally therefore sums decimals. It is a struct of
+depends on the order of the rows. A tally therefore writes each delay out with 18 decimals, cuts the digits into
+limbs, and sums each limb as a whole number. It is a struct of
 
-* `flights`, the number of delays,
-* `minutes`, their exact sum, and
-* `outsized`, a floating-point sum of the absurd ones that could overflow a decimal and fail the job.
+* `flights`, the number of delays, and
+* `limbs`, those sums, the lowest first. Together they hold any finite double, and a trillion of them.
 
-Tallies can be stored, added up and taken away again.
+Tallies can be stored, added up and taken away again. The limbs meet only in the one long division that gives a mean.
 """
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-TALLY_TYPE = "struct<flights: bigint, minutes: decimal(38, 18), outsized: double>"
+_WHOLE = "decimal(38, 0)"
+TALLY_TYPE = f"struct<flights: bigint, limbs: array<{_WHOLE}>>"
 
-_OUTSIZED_MINUTES = 1e7
+_DECIMALS, _LIMB_DIGITS, _LIMBS = 18, 26, 13
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 
 
-def tally(delay: Column, sign: Column | int = 1) -> Column:
-    """Aggregate delays into a tally, skipping nulls. Rows whose `sign` is -1 are withdrawn from it."""
-    outsized = F.abs(delay) >= _OUTSIZED_MINUTES
-    return F.struct(
-        F.sum(F.when(delay.isNotNull(), sign).otherwise(0)).alias("flights"),
-        F.sum(F.when(~outsized, delay * sign).otherwise(0.0).cast("decimal(28, 18)")).alias("minutes"),
-        F.sum(F.when(outsized, delay * sign).otherwise(0.0)).alias("outsized"),
-    )
+def tally(delay: Column, times: Column | int = 1) -> Column:
+    """Aggregate delays into a tally, skipping nulls. A row counts `times` times; with -1 it is withdrawn."""
+    size, factor = F.abs(delay), (F.signum(delay) * times).cast("long")
+    digits = F.replace(F.format_string(f"%.{_DECIMALS}f", size), F.lit("."))
+
+    def limb(number: int) -> Column:
+        value = F.substring(digits, -_LIMB_DIGITS * (number + 1), _LIMB_DIGITS).cast(_WHOLE) * factor
+        return F.sum(F.when(size >= float(f"1e{_LIMB_DIGITS * number - _DECIMALS}"), value))
+
+    return _tally_of(F.sum(F.when(delay.isNotNull(), times)), [limb(number) for number in range(_LIMBS)])
 
 
 def sum_tallies(tallies: Column, over: WindowSpec | None = None) -> Column:
     """Aggregate the tallies of a group, or of a window frame, into one, skipping nulls."""
 
-    def total(part: str) -> Column:
-        return F.sum(tallies[part]) if over is None else F.sum(tallies[part]).over(over)
+    def total(part: Column) -> Column:
+        return F.sum(part) if over is None else F.sum(part).over(over)
 
-    return F.struct(*[F.coalesce(total(part), F.lit(0)).alias(part) for part in ("flights", "minutes", "outsized")])
+    return _tally_of(total(tallies["flights"]), [total(tallies["limbs"][number]) for number in range(_LIMBS)])
 
 
 def total_of(delays: Column) -> Column:
-    """The sum of a tally's delays."""
-    return delays["minutes"].cast("double") + delays["outsized"]
+    """The double nearest to the sum of a tally's delays."""
+    return _quotient(delays["limbs"], F.lit(1)).cast("double")
+
+
+def exact_mean(delays: Column) -> Column:
+    """The mean of a tally's delays as decimal text that rounds as the true mean does, or null if it has none."""
+    return F.when(delays["flights"] > 0, _quotient(delays["limbs"], delays["flights"]))
 
 
 def mean_of(delays: Column) -> Column:
-    """The mean of a tally's delays, or null if it has none."""
-    flights = delays["flights"]
-    return F.try_divide(delays["minutes"], flights).cast("double") + F.try_divide(delays["outsized"], flights)
+    """The double nearest to the mean of a tally's delays, or null if it has none."""
+    return exact_mean(delays).cast("double")
 
 
 def round_up(mean: Column) -> Column:
@@ -56,8 +63,65 @@ def round_up(mean: Column) -> Column:
 
 def round_nearest(mean: Column) -> Column:
     """The nearest whole minute, with halves toward positive infinity: 2.5 gives 3 and -2.5 gives -2."""
-    return F.floor(_within_int(mean) + 0.5).cast("int")
+    return F.floor(_within_int(mean) + F.lit("0.5").cast("decimal(1, 1)")).cast("int")
+
+
+def two_decimals(mean: Column) -> Column:
+    """Decimal text rounded to text like '15.00', with halves away from zero. A negative mean keeps its sign."""
+
+    def rounded(text: Column) -> Column:
+        thousandths = F.regexp_replace(F.concat(text, F.lit("000")), r"-?(\d+)\.(\d{3}).*", "0$1$2")
+        # Adding one turns the nines at the end into zeros, and raises the digit before them.
+        head, digit, nines, dropped = (F.regexp_extract(thousandths, r"(.*)([0-8])(9*)(.)", n) for n in range(1, 5))
+        tail = F.concat(digit, nines)
+        raised = F.translate(tail, "0123456789", "1234567890")
+        hundredths = F.concat(head, F.when(dropped >= "5", raised).otherwise(tail))
+        return F.concat(F.regexp_extract(text, "^-?", 0), F.regexp_replace(hundredths, r"^0*(\d+)(\d\d)$", "$1.$2"))
+
+    return F.transform(F.array(mean.cast("string")), rounded)[0]
+
+
+def _within_int(mean: Column) -> Column:
+    def clamped(value: Column) -> Column:
+        size = value.cast("double")
+        exact = value.cast(f"decimal(30, {_DECIMALS + 1})")
+        return F.when(size > _INT_MAX, _INT_MAX).when(size < _INT_MIN, _INT_MIN).otherwise(exact)
+
+    # As the element of an array, the mean is worked out once however often it is used.
+    return F.transform(F.array(mean), clamped)[0]
+
+
+def _tally_of(flights: Column, limbs: list[Column]) -> Column:
+    filled = F.transform(F.array(*limbs), lambda limb: F.coalesce(limb, F.lit(0)))
+    return F.struct(F.coalesce(flights, F.lit(0)).alias("flights"), filled.alias("limbs"))
+
+
+def _quotient(limbs: Column, divisor: Column) -> Column:
+    """The sum of the limbs over a whole number, with 18 decimals and a 19th that is 1 if anything remains."""
+    base, zero = F.lit(str(10**_LIMB_DIGITS)).cast(_WHOLE), F.lit(0).cast(_WHOLE)
+
+    def carried(sign: Column) -> Column:
+        def carry(state: Column, limb: Column) -> Column:
+            value = limb * sign + state["carry"]
+            digit = F.pmod(value, base)
+            return F.struct(sign, ((value - digit) / base).cast(_WHOLE), F.array_prepend(state["limbs"], digit))
+
+        start = F.struct(sign, zero, F.array()).cast(f"struct<sign: int, carry: {_WHOLE}, limbs: array<{_WHOLE}>>")
+        return F.aggregate(limbs, start, carry)
+
+    def divide(state: Column, limb: Column) -> Column:
+        value = state["rest"] * base + limb
+        digits = ((value - value % divisor) / divisor).cast(_WHOLE).cast("string")
+        return F.struct((value % divisor).cast(_WHOLE), F.concat(state["digits"], F.lpad(digits, _LIMB_DIGITS, "0")))
+
+    def written(state: Column) -> Column:
+        number = F.regexp_replace(state["digits"], rf"^0*(\d+)(\d{{{_DECIMALS}}})$", "$1.$2")
+        return F.concat(number, F.when(state["rest"] > 0, "1").otherwise("0"))
 
+    def divided(size: Column) -> Column:
+        start = F.struct(zero.alias("rest"), F.lit("").alias("digits"))
+        return F.concat(F.when(size["sign"] < 0, "-").otherwise(""), F.aggregate(size["limbs"], start, divide, written))
 
-def _within_int(value: Column) -> Column:
-    return F.when(value > _INT_MAX, _INT_MAX).when(value < _INT_MIN, _INT_MIN).otherwise(value)
+    # Of the sum and its negative, the one that leaves no debt after the last carry is its size.
+    sizes = F.filter(F.transform(F.lit([1, -1]), carried), lambda size: size["carry"] == 0)
+    return F.transform(sizes, divided)[0]

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onblocks.functions.keys import key_month, key_piece
-from onblocks.functions.month_vectors import format_pairs, month_vector, single_month_vector, two_decimals
+from onblocks.functions.month_vectors import format_pairs, month_vector, single_month_vector
 from onblocks.functions.predicates import has_values
-from onblocks.functions.tallies import mean_of, sum_tallies, tally
+from onblocks.functions.tallies import exact_mean, sum_tallies, tally, two_decimals
 from onblocks.functions.values import as_number
 from onblocks.sources.text_reports import write_report
 
@@ -23,7 +23,7 @@ def tallies_by_key(values: DataFrame) -> DataFrame:
 
 def key_report(values: DataFrame) -> DataFrame:
     """Per key, twelve pairs in which the key's own month shows its mean."""
-    vector = single_month_vector(F.col("key_month"), two_decimals(mean_of(F.col("delays"))))
+    vector = single_month_vector(F.col("key_month"), two_decimals(exact_mean(F.col("delays"))))
     return tallies_by_key(values).select(
         "delay_key", "key_month", F.col("delays.flights").alias("value_count"), format_pairs(vector).alias("report")
     )
@@ -46,5 +46,5 @@ def carrier_year_lines(values: DataFrame) -> DataFrame:
     return months.groupBy("carrier", "key_year").agg(
         F.sum("delays.flights").alias("value_count"),
         F.count("*").cast("int").alias("months_present"),
-        format_pairs(month_vector(F.col("key_month"), two_decimals(mean_of(F.col("delays"))))).alias("report"),
+        format_pairs(month_vector(F.col("key_month"), two_decimals(exact_mean(F.col("delays"))))).alias("report"),
     )

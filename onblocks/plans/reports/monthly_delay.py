@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from onblocks.functions.clocks import utc_date
 from onblocks.functions.month_vectors import format_pairs, format_vector, month_vector, single_month_vector
-from onblocks.functions.tallies import mean_of, round_nearest, round_up, sum_tallies, total_of
+from onblocks.functions.tallies import exact_mean, mean_of, round_nearest, round_up, sum_tallies, total_of
 from onblocks.operators.monthly import (
     CARRIER_MONTH,
     REPORT_YEAR,
@@ -23,9 +23,9 @@ from onblocks.sources.text_reports import write_report
 
 
 def monthly_means(flights: DataFrame) -> DataFrame:
-    """The number of typed flights and their unrounded mean delay, per carrier and month."""
+    """The number of typed flights and their exact mean delay as decimal text, per carrier and month."""
     return monthly_tallies(flights).select(
-        *CARRIER_MONTH, "delays.flights", mean_of(F.col("delays")).alias("mean_delay")
+        *CARRIER_MONTH, "delays.flights", exact_mean(F.col("delays")).alias("mean_delay")
     )
 
 
@@ -95,7 +95,7 @@ def revisions(lines: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     """
     flights = counted_flights(lines, year).withColumn("received_on", utc_date("received_at"))
     to_date = Window.partitionBy(*CARRIER_MONTH).orderBy("received_on")
-    avg_delay = round_up(mean_of(F.col("so_far")))
+    avg_delay = round_up(exact_mean(F.col("so_far")))
     return (
         monthly_tallies(flights, [*CARRIER_MONTH, "received_on"])
         .withColumn("so_far", sum_tallies(F.col("delays"), to_date))

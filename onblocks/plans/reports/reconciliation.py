@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from onblocks.functions.keys import row_key
-from onblocks.functions.tallies import mean_of, round_nearest, round_up, sum_tallies, tally
+from onblocks.functions.tallies import exact_mean, round_nearest, round_up, tally
 from onblocks.operators.lines import data_lines
 from onblocks.operators.monthly import CARRIER_MONTH, REPORT_YEAR, is_counted, typed_flights
 
@@ -18,12 +18,12 @@ def reconcile_reports(lines: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     counted_delay = F.when(is_counted(year), F.col("arr_delay_minutes"))
     scanned_delay = F.when(F.col("year_text") == str(year), counted_delay)
 
-    # Underscores inside fields can give lines of different carriers one key, so a key may have a few groups.
+    # A key has a group per delay. Underscores inside fields can also give lines of different carriers one key.
     groups = (
         typed_flights(parsed.where(F.col("row_key").contains(str(year))))
-        .groupBy("row_key", *CARRIER_MONTH)
+        .groupBy("row_key", *CARRIER_MONTH, counted_delay.alias("delay"))
         .agg(
-            tally(counted_delay).alias("delays"),
+            F.count("*").alias("lines"),
             F.max("line_id").alias("last_line_id"),
             F.max_by(scanned_delay, "line_id").alias("last_delay"),
         )
@@ -32,12 +32,12 @@ def reconcile_reports(lines: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     months = (
         groups.withColumn("stored_delay", F.when(survives, F.col("last_delay")))
         .groupBy(*CARRIER_MONTH)
-        .agg(sum_tallies(F.col("delays")).alias("in_files"), tally(F.col("stored_delay")).alias("in_table"))
+        .agg(tally(F.col("delay"), F.col("lines")).alias("in_files"), tally(F.col("stored_delay")).alias("in_table"))
         .where(F.col("in_files.flights") > 0)
     )
 
-    csv_mean = mean_of(F.col("in_files"))
-    table_delay = round_nearest(mean_of(F.col("in_table")))
+    csv_mean = exact_mean(F.col("in_files"))
+    table_delay = round_nearest(exact_mean(F.col("in_table")))
     return months.select(
         *CARRIER_MONTH,
         F.col("in_files.flights").alias("csv_flights"),

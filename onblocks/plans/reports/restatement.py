@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from onblocks.functions.tallies import TALLY_TYPE, mean_of, round_nearest, sum_tallies, tally
+from onblocks.functions.tallies import TALLY_TYPE, exact_mean, round_nearest, sum_tallies, tally
 from onblocks.operators.keyed_rows import latest_corrections
 from onblocks.operators.latest import newer_than_held
 from onblocks.operators.lines import data_lines, possibly_of_year
@@ -57,7 +57,7 @@ class RestatedSummary:
 
     def figures(self) -> DataFrame:
         """Flights and rounded mean delay before and after, and whether the delay was restated."""
-        before, after = (round_nearest(mean_of(F.col(state))) for state in ("before", "after"))
+        before, after = (round_nearest(exact_mean(F.col(state))) for state in ("before", "after"))
         return self.months.read().select(
             *CARRIER_MONTH,
             F.col("before.flights").alias("flights_before"),

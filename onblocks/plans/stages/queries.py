@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from onblocks.functions.keys import key_month, row_key
-from onblocks.functions.month_vectors import format_pairs, format_vector, month_vector, two_decimals
+from onblocks.functions.month_vectors import format_pairs, format_vector, month_vector
 from onblocks.functions.predicates import has_calendar_month, has_values, is_flown
-from onblocks.functions.tallies import mean_of, round_nearest, round_up
+from onblocks.functions.tallies import exact_mean, mean_of, round_nearest, round_up, two_decimals
 from onblocks.layout import FIELDS
 from onblocks.operators.keyed_rows import CELLS, STORED_COLUMNS, scan_flown, stored_form, surviving_rows
 from onblocks.operators.lines import DATA, data_lines, is_kind, parse_lines, possibly_of_year
@@ -102,18 +102,18 @@ def stored_line_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unrounded_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flights and mean delay per carrier and month behind the CSV report."""
-    return monthly_delay.monthly_means(counted_flights(read_dataset(spark, data_dir, "flight_lines")))
+    return _with_double_mean(_csv_means(spark, data_dir))
 
 
 def means_rounded_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV report's means before and after rounding up."""
-    return unrounded_means(spark, data_dir).withColumn("avg_delay", round_up(F.col("mean_delay")))
+    return _with_double_mean(_csv_means(spark, data_dir).withColumn("avg_delay", round_up(F.col("mean_delay"))))
 
 
 def means_rounded_to_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table report's means before and after rounding to nearest."""
     means = monthly_delay.monthly_means(counted_stored_flights(read_dataset(spark, data_dir, "stored_flights")))
-    return means.withColumn("avg_delay", round_nearest(F.col("mean_delay")))
+    return _with_double_mean(means.withColumn("avg_delay", round_nearest(F.col("mean_delay"))))
 
 
 def year_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +141,7 @@ def year_as_pair_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def year_as_two_decimal_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each carrier's monthly means from the CSV lines, printed as pairs with two decimals."""
-    vectors = _year_vectors(unrounded_means(spark, data_dir).withColumn("avg_delay", two_decimals(F.col("mean_delay"))))
+    vectors = _year_vectors(_csv_means(spark, data_dir).withColumn("avg_delay", two_decimals(F.col("mean_delay"))))
     return vectors.select("carrier", format_pairs(F.col("vector")).alias("report"))
 
 
@@ -154,12 +154,11 @@ def key_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count and mean of the numbers under each carrier_year_month key, unrounded and with two decimals."""
-    mean = mean_of(F.col("delays"))
     return keyed_values.tallies_by_key(read_dataset(spark, data_dir, "keyed_delays")).select(
         "delay_key",
         F.col("delays.flights").alias("value_count"),
-        mean.alias("mean_delay"),
-        two_decimals(mean).alias("mean_text"),
+        mean_of(F.col("delays")).alias("mean_delay"),
+        two_decimals(exact_mean(F.col("delays"))).alias("mean_text"),
     )
 
 
@@ -194,6 +193,14 @@ def written_key_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.text(output).toDF("report_line")
 
 
+def _csv_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monthly_delay.monthly_means(counted_flights(read_dataset(spark, data_dir, "flight_lines")))
+
+
+def _with_double_mean(means: DataFrame) -> DataFrame:
+    return means.withColumn("mean_delay", F.col("mean_delay").cast("double"))
+
+
 def _typed(lines: DataFrame) -> DataFrame:
     return typed_flights(data_lines(lines)).select("line_id", *_REPORT_FIELDS, "cancelled")
 

@@ -1,5 +1,8 @@
+import math
+import random
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,8 +10,7 @@ from pyspark.sql import functions as F
 from onblocks.functions.clocks import clock_minute
 from onblocks.functions.keys import key_month, key_range
 from onblocks.functions.minute_blocks import blocks_holding, blocks_tiling
-from onblocks.functions.month_vectors import two_decimals
-from onblocks.functions.tallies import mean_of, round_nearest, round_up, tally, total_of
+from onblocks.functions.tallies import exact_mean, mean_of, round_nearest, round_up, tally, total_of, two_decimals
 from onblocks.functions.values import as_date, as_integer, as_number
 from onblocks.workspace import local_frame
 
@@ -54,6 +56,36 @@ def test_tally_is_exact_where_floating_point_would_round_up_a_minute(spark):
     assert rows.agg(round_up(mean_of(tally(F.col("delay"))))).first()[0] == 1
 
 
+@pytest.mark.parametrize(
+    ("delays", "expected"),
+    [
+        ([10000000, -9999999.99], (1, 0, "0.01")),
+        ([20000000.3, -10000000.1, -10000000.2], (0, 0, "0.00")),
+        ([1.7e308, -7.5, -1.7e308], (-2, -2, "-2.50")),
+        ([2e9, 1e-18], (1000000001, 1000000000, "1000000000.00")),
+        ([2e25, -0.01], (2**31 - 1, 2**31 - 1, "1" + "0" * 25 + ".00")),
+    ],
+)
+def test_large_delays_cancel_and_round_exactly(spark, delays, expected):
+    rows = local_frame(spark, [(float(delay),) for delay in delays], "delay double")
+    means = rows.agg(exact_mean(tally(F.col("delay"))).alias("mean"))
+    roundings = [rounded(F.col("mean")) for rounded in (round_up, round_nearest, two_decimals)]
+    assert means.select(roundings).first() == expected
+
+
+def test_means_of_any_magnitude_equal_those_of_fractions(spark):
+    chance = random.Random(0)
+    groups = [
+        [f"{chance.randint(-999, 999)}e{chance.choice([-9, -2, 0, 6, 7, 8, 14])}" for _ in range(chance.randint(1, 7))]
+        for _ in range(300)
+    ]
+    delays = [(no, float(text)) for no, texts in enumerate(groups) for text in texts]
+    rows = local_frame(spark, delays, "no int, x double")
+    for no, mean in rows.groupBy("no").agg(exact_mean(tally(F.col("x")))).collect():
+        found, exact = Fraction(mean) * 10**18, sum(map(Fraction, groups[no])) / len(groups[no]) * 10**18
+        assert (math.floor(found), math.ceil(found)) == (math.floor(exact), math.ceil(exact))
+
+
 def test_tally_takes_absurd_delays_and_nulls(spark):
     rows = local_frame(spark, [(1e300,), (3.0,), (None,), (1e-300,)], "delay double")
     delays = tally(F.col("delay"))
