@@ -1,125 +1,106 @@
-"""Communities of airports, by greedy merging for modularity (Clauset, Newman and Moore, 2004).
+"""Communities of airports, by the Louvain method (Blondel and others, 2008) with many moves per pass.
 
-Merging two groups raises modularity if they exchange more flights than their sizes lead one to expect. A group with
-no such partner will never get one, and is finished. While many groups are still open, Spark merges lots of them per
-pass. The last merges depend on one another and decide the quality, so they are made one at a time on the matrix of
-flights between groups, once that has been checked to be small.
+Nodes move to the neighbouring group that raises modularity. The groups then become the nodes of a smaller graph, until
+no move gains, and a last series of moves puts single airports right. The outcome depends on the order of the moves,
+so a few copies of the graph are worked on side by side, each in an order of its own, and the best one is kept.
 """
 
-import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from onblocks.plans.network.graph import both_directions, flown_routes
-from onblocks.workspace import checkpoint, local_frame
+from onblocks.workspace import checkpoint
 
-MATRIX_GROUPS = 1000
+_COPIES = 4
+# Groups become nodes once all open moves together promise less modularity than this.
+_WORTH_A_PASS = 0.01
 
-_MAX_SHUFFLES = 64
 
-
-def communities(records: DataFrame, matrix_groups: int = MATRIX_GROUPS) -> DataFrame:
+def communities(records: DataFrame) -> DataFrame:
     """Each airport's flights, in and out, and the smallest airport code of its community."""
-    links = _sum_links(flown_routes(records).select(both_directions("origin", "dest"), "flights"))
-    members = links.groupBy("node").agg(F.sum("flights").alias("flights")).withColumn("airport", F.col("node"))
-    flight_ends = links.agg(F.sum("flights")).first()[0] or 1
+    routes = flown_routes(records).select(both_directions("origin", "dest"), "flights")
+    flight_ends = routes.agg(F.sum("flights")).first()[0] or 1
+    in_copy = {end: F.struct("copy", F.col(end).alias("airport")) for end in ("node", "neighbour")}
+    links = _sum_links(routes.withColumn("copy", F.explode(F.lit(list(range(_COPIES))))).withColumns(in_copy))
 
-    while True:
-        gains = checkpoint(_gains(links, flight_ends))
-        open_groups = gains.select("node", "size").distinct()
-        sizes = open_groups.limit(matrix_groups + 1).collect()
-        if len(sizes) <= matrix_groups:
-            break
-        moves = checkpoint(_parallel_moves(gains, open_groups, matrix_groups // 2))
-        members = checkpoint(_relabel(members, moves, "node"))
-        links = _sum_links(_relabel(_relabel(links, moves, "node"), moves, "neighbour"))
+    coarse, members = links, _each_alone(links)
+    while (groups := _move_nodes(coarse, _each_alone(coarse), flight_ends)) is not None:
+        members = checkpoint(_relabel(members, groups, "group"))
+        coarse = _sum_links(_relabel(_relabel(coarse, groups, "node"), groups, "neighbour"))
+    refined = _move_nodes(links, members, flight_ends)
+    final = _weigh_moves(links, members, flight_ends) if refined is None else refined
 
-    members = _relabel(members, _final_moves(links, dict(sorted(sizes)), flight_ends), "node")
-    return members.select("airport", "flights", F.min("airport").over(Window.partitionBy("node")).alias("community"))
+    copies = final.groupBy("node.copy").agg(F.sum("hold").alias("hold"))
+    best = copies.agg(F.max(F.struct("hold", "copy"))["copy"]).first()[0]
+    community = F.min("node.airport").over(Window.partitionBy("group")).alias("community")
+    return final.where(F.col("node.copy") == best).select("node.airport", F.col("size").alias("flights"), community)
 
 
 def _sum_links(links: DataFrame) -> DataFrame:
     return checkpoint(links.groupBy("node", "neighbour").agg(F.sum("flights").alias("flights")))
 
 
-def _relabel(rows: DataFrame, moves: DataFrame, column: str) -> DataFrame:
-    moved = rows.join(moves.toDF(column, "target"), column, "left")
-    return moved.withColumn(column, F.coalesce("target", column)).drop("target")
+def _each_alone(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.sum("flights").alias("size")).withColumn("group", F.col("node"))
 
 
-def _gains(links: DataFrame, flight_ends: int) -> DataFrame:
-    """The linked groups whose merging would raise modularity, with the flights they exchange beyond expectation."""
-    sizes = links.groupBy("node").agg(F.sum("flights").cast("double").alias("size"))
-    return (
-        links.where("node != neighbour")
-        .join(sizes, "node")
-        .join(sizes.toDF("neighbour", "neighbour_size"), "neighbour")
-        .withColumn("gain", F.col("flights") - F.col("size") * F.col("neighbour_size") / flight_ends)
-        .where(F.col("gain") > 0)
-    )
+def _relabel(rows: DataFrame, groups: DataFrame, column: str) -> DataFrame:
+    labels = groups.select(F.col("node").alias(column), F.col("group").alias("label"))
+    return rows.join(labels, column).drop(column).withColumnRenamed("label", column)
 
 
-def _parallel_moves(gains: DataFrame, open_groups: DataFrame, anchors: int) -> DataFrame:
-    """All groups but the largest join their best larger partner, unless that one wants to move too."""
-    # Equal sizes are ranked by a hash. By name, a chain of equal groups would lose only its last link in a pass.
-    own_rank = F.struct("size", F.xxhash64("node"), "node")
-    partner_rank = F.struct("neighbour_size", F.xxhash64("neighbour"), "neighbour")
-    wishes = (
-        gains.where(partner_rank > own_rank)
-        .join(open_groups.orderBy(F.desc("size"), "node").limit(anchors), "node", "left_anti")
-        .groupBy("node")
-        .agg(F.max(F.struct("gain", "neighbour"))["neighbour"].alias("target"))
+def _move_nodes(links: DataFrame, nodes: DataFrame, flight_ends: int) -> DataFrame | None:
+    """The nodes in better groups, or None if no move gains."""
+    moved = False
+    while True:
+        nodes = _weigh_moves(links, nodes, flight_ends)
+        promised = 2 * (nodes.agg(F.sum("move.gain")).first()[0] or 0) / flight_ends**2 / _COPIES
+        if promised <= (_WORTH_A_PASS if moved else 0):
+            return nodes if moved else None
+        nodes, moved = _make_moves(nodes), True
+
+
+def _weigh_moves(links: DataFrame, nodes: DataFrame, flight_ends: int) -> DataFrame:
+    """Add the `hold` of each node's group on it, and its best `move` if any gains.
+
+    A group's pull on a node is the flights between them beyond what their sizes lead one to expect, scaled to a whole
+    number. Modularity rises and falls with the sum of all holds.
+    """
+    placed = nodes.select("node", "size", "group", F.sum("size").over(Window.partitionBy("group")).alias("total"))
+    # A link without flights to itself lets a node weigh its own group even where it has no neighbour there.
+    ends = links.where("node != neighbour").select("node", "neighbour", "flights")
+    ends = ends.union(nodes.select("node", "node", F.lit(0)))
+    targets = placed.selectExpr("node AS neighbour", "group AS target", "total")
+    towards = ends.join(targets, "neighbour").repartition("node").groupBy("node", "target", "total")
+    options = towards.agg(F.sum("flights").alias("flights")).join(nodes.select("node", "size", "group"), "node")
+
+    is_own = F.col("target") == F.col("group")
+    others = F.col("total") - F.when(is_own, F.col("size")).otherwise(0)
+    pull = _exact("flights") * flight_ends - _exact("size") * others
+    options = options.withColumn("hold", F.max(F.when(is_own, pull)).over(Window.partitionBy("node")))
+    gain = pull - F.col("hold")
+    luck = 1 + F.pmod(F.xxhash64("node", "target", "total"), F.lit(1000)) / 2000
+    move = F.struct((gain * luck).alias("priority"), "node", "target", gain.alias("gain"))
+    return checkpoint(options.groupBy("node", "size", "group", "hold").agg(F.max(F.when(gain > 0, move)).alias("move")))
+
+
+def _make_moves(nodes: DataFrame) -> DataFrame:
+    """Make as many moves at once as are sure to gain together, which the one of highest priority always is.
+
+    A group only gives or only takes nodes, as its first move says, so no node follows a neighbour that is leaving.
+    And a move must still gain when charged for every node that goes ahead of it out of or into the same group.
+    """
+    sides = nodes.where(F.col("move").isNotNull()).select(
+        "size", "move", F.posexplode(F.array("group", "move.target")).alias("takes", "side")
     )
-    return wishes.join(wishes.selectExpr("node AS target"), "target", "left_anti").select("node", "target")
-
-
-def _final_moves(links: DataFrame, sizes: dict[str, float], flight_ends: int) -> DataFrame:
-    """The group in which each of the few open groups ends up."""
-    spark, names = links.sparkSession, list(sizes)
-    index = local_frame(spark, list(enumerate(names)), "row int, node string")
-    cells = links.join(index, "node").join(index.toDF("column", "neighbour"), "neighbour")
-    rows, columns, flights = (values.to_numpy() for values in cells.select("row", "column", "flights").toArrow())
-
-    size = np.fromiter(sizes.values(), float)
-    # Gains are scaled to whole numbers, so that equal ones stay equal when summed.
-    gain = -np.outer(size, size)
-    gain[rows, columns] += flights * float(flight_ends)
-    np.fill_diagonal(gain, 0.0)
-    moves = [(name, names[label]) for name, label in zip(names, _best_grouping(gain), strict=True)]
-    return local_frame(spark, moves, "node string, target string")
-
-
-def _best_grouping(gain: np.ndarray) -> np.ndarray:
-    """Equal gains are common among small counts, and which one goes first matters, so several orders are tried."""
-    chance, by_name = np.random.default_rng(0), np.arange(len(gain))
-    shuffles = min(MATRIX_GROUPS // max(len(gain), 1), _MAX_SHUFFLES)
-    orders = [by_name, by_name[::-1], *(chance.permutation(by_name) for _ in range(shuffles))]
-    merged = (_merge_greedily(gain[np.ix_(order, order)])[order.argsort()] for order in orders)
-    groupings = (_move_misplaced(gain, labels) for labels in merged)
-    return max(groupings, key=lambda labels: gain[np.equal.outer(labels, labels)].sum())
-
-
-def _merge_greedily(gain: np.ndarray) -> np.ndarray:
-    """Merge the pair with the greatest gain until none gains. A merged group's gains are the sums of its parts'."""
-    labels, gain = np.arange(len(gain)), gain.copy()
-    np.fill_diagonal(gain, -np.inf)
-    for _ in labels[1:]:
-        kept, merged = np.unravel_index(gain.argmax(), gain.shape)
-        if gain[kept, merged] <= 0:
-            break
-        gain[kept] = gain[:, kept] = gain[kept] + gain[merged]
-        gain[merged] = gain[:, merged] = -np.inf
-        labels[labels == merged] = kept
-    return labels
-
-
-def _move_misplaced(gain: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Repair early merges that later ones made poor, by moving single groups for as long as modularity rises."""
-    labels, moved = labels.copy(), True
-    while moved:
-        moved = False
-        for group, gains in enumerate(gain):
-            attraction = np.bincount(labels, gains)
-            if attraction.max() > max(attraction[labels[group]], 0.0) + 1e-9 * np.abs(gains).sum():
-                labels[group], moved = attraction.argmax(), True
-    return labels
+    in_turn = Window.partitionBy("side").orderBy(F.desc("move"))
+    sides = sides.withColumn("agreed", F.col("takes") == F.first("takes").over(in_turn))
+    sides = sides.withColumn("ahead", F.sum("size").over(in_turn) - F.col("size"))
+    judged = sides.groupBy("size", "move").agg(F.every("agreed").alias("agreed"), F.sum("ahead").alias("ahead"))
+    made = judged.where(F.col("agreed") & (F.col("move.gain") > _exact("size") * F.col("ahead")))
+    moved = nodes.join(made.select("move.node", "move.target"), "node", "left")
+    return moved.select("node", "size", F.coalesce("target", "group").alias("group"))
+
+
+def _exact(count: str) -> Column:
+    return F.col(count).cast("decimal(18, 0)")

@@ -14,12 +14,17 @@ from onblocks.errors import JobError
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on one machine, whose own folders all its tasks can reach."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every machine of the session can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise JobError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="onblocks-")
     if context.getCheckpointDir() is None:
@@ -34,8 +39,16 @@ def scratch_folder(spark: SparkSession) -> str:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once, store them in the shared folder and cut their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    spark = rows.sparkSession
+    shared_folder(spark)
+    stored = rows.checkpoint()
+    # A checkpoint inherits the planner's size estimate, which every join multiplies. In a loop its digits would
+    # multiply with each pass until planning stalls, so an estimate that no longer means anything is left behind.
+    execution = stored._jdf.queryExecution()
+    if execution.logical().stats().sizeInBytes() < 2**63:
+        return stored
+    unsized = spark._jsparkSession.internalCreateDataFrame(execution.toRdd(), stored._jdf.schema(), False)
+    return DataFrame(unsized, spark)
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

@@ -78,28 +78,27 @@ def test_a_long_chain_is_one_component(spark, shuffled):
     assert Counter(row[-2:] for row in rows_of(found)) == {("S000", 500): 500, ("X", 1): 1, ("Y", 2): 2}
 
 
-@pytest.mark.parametrize(("folder", "matrix_groups"), [("sample_dir", 1000), ("sample_dir", 90), ("awkward_dir", 1000)])
-def test_communities_are_about_as_good_as_merging_pair_by_pair(spark, request, folder, matrix_groups):
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+def test_communities_are_about_as_good_as_merging_pair_by_pair(spark, request, folder):
     records = read_dataset(spark, request.getfixturevalue(folder), "flight_records")
     routes = rows_of(records.where("cancelled = '0.00' AND origin != dest").select("origin", "dest"))
-    found = rows_of(communities.communities(records, matrix_groups))
+    found = rows_of(communities.communities(records))
     group = {airport: community for airport, _, community in found}
 
     assert {airport: flights for airport, flights, _ in found} == Counter(itertools.chain(*routes))
     assert all(group[community] == community <= airport for airport, community in group.items())
     assert modularity(routes, group) >= modularity(routes, merged_pair_by_pair(routes)) - 0.03
-    assert rows_of(communities.communities(records.repartition(3), matrix_groups)) == found
+    assert rows_of(communities.communities(records.repartition(3))) == found
 
 
-@pytest.mark.parametrize("matrix_groups", [2, 1000])
-def test_cliques_and_islands_are_communities_of_their_own(spark, matrix_groups):
+def test_cliques_and_islands_are_communities_of_their_own(spark):
     cliques = [route for members in ("abcd", "efgh") for route in itertools.combinations(members, 2)]
-    found = communities.communities(flights_along(spark, [*cliques * 3, ("d", "e"), ("y", "x")]), matrix_groups)
+    found = communities.communities(flights_along(spark, [*cliques * 3, ("d", "e"), ("y", "x")]))
     assert "".join(row[2] for row in rows_of(found)) == "aaaaeeeexx"
 
 
-def test_a_graph_far_beyond_the_matrix_is_merged_over_many_passes(spark):
+def test_a_large_graph_is_merged_over_many_passes(spark):
     routes = list(itertools.pairwise(f"S{number:05d}" for number in range(20000)))
-    found = communities.communities(flights_along(spark, routes), matrix_groups=50)
+    found = communities.communities(flights_along(spark, routes))
     # Cutting a chain of n airports into equal parts reaches a modularity of about 1 - 2 / sqrt(n) at best.
     assert modularity(routes, {airport: community for airport, _, community in rows_of(found)}) > 0.986 - 0.03
