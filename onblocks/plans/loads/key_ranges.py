@@ -1,10 +1,9 @@
 """Reading the keyed table by key range, and judging and choosing its ranges."""
 
-import itertools
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from onblocks.errors import JobError
 from onblocks.functions.keys import SPLIT_POINTS
 from onblocks.functions.values import as_number, as_text
 from onblocks.operators.keyed_rows import scan_keys, with_key_range
@@ -13,6 +12,8 @@ from onblocks.workspace import local_frame
 
 KEY_RANGES = len(SPLIT_POINTS) + 1
 
+_MAX_SAMPLES = 10
+
 
 def flights_in_key_range(stored: DataFrame, start_key: str, stop_key: str) -> DataFrame:
     """Flight details of the rows in a key range, read from their stored lines. A short line gives nulls."""
@@ -49,8 +50,9 @@ def range_balance(stored: DataFrame) -> DataFrame:
 def balanced_split_points(stored: DataFrame, ranges: int = KEY_RANGES, tolerance: float = 0.01) -> DataFrame:
     """Row keys that cut the table into nearly equal ranges, with the exact number of rows below each.
 
-    The keys are quantiles of a sample whose size depends on the tolerance alone, so the table is scanned twice and
-    never sorted. The exact counts prove the tolerance; in the rare case that they do not, another sample is drawn.
+    The keys are quantiles of a sample whose size depends on the tolerance alone, so the table is never sorted.
+    It is scanned three times: to count it, to sample it, and for the exact counts that prove the tolerance. In the
+    rare case that they do not, another sample is drawn.
     """
     schema = "split_no int, split_key string, rows_below bigint, total_rows bigint"
     keys = stored.select("row_key")
@@ -60,7 +62,7 @@ def balanced_split_points(stored: DataFrame, ranges: int = KEY_RANGES, tolerance
 
     sample_size = round((2 / tolerance) ** 2)
     numbers = range(1, ranges)
-    for seed in itertools.count():
+    for seed in range(_MAX_SAMPLES):
         drawn = keys.where(F.pmod(F.xxhash64("row_key", F.lit(seed)), F.lit(total)) < sample_size)
         sample = drawn.agg(F.sort_array(F.collect_list("row_key")).alias("keys"))
         splits = sample.select(*[F.get("keys", (F.size("keys") * no / ranges).cast("int")) for no in numbers]).first()
@@ -69,3 +71,4 @@ def balanced_split_points(stored: DataFrame, ranges: int = KEY_RANGES, tolerance
         is_close = all(abs(rows - no * total / ranges) <= tolerance * total + 1 for no, _, rows, _ in found)
         if is_close or sample_size >= total:
             return local_frame(stored.sparkSession, found, schema)
+    raise JobError(f"{_MAX_SAMPLES} samples gave no even split; the table may hold a row key many times")

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from onblocks.errors import JobError
 from onblocks.functions.clocks import is_clock
 from onblocks.functions.predicates import is_late
 from onblocks.operators.records import flown
@@ -19,6 +20,7 @@ DAY_PERIODS = {"morning_share": ("0000", "1059"), "midday_share": ("1100", "1659
 _POINT_PARTITIONS = 4
 # A single start now and then spends a cluster on a few outliers.
 _STARTS = 3
+_MAX_STARTS = 30
 
 
 def late_shares(records: DataFrame, min_flights: int = 20) -> DataFrame:
@@ -56,7 +58,9 @@ def _centres(points: DataFrame, clusters: int) -> list[list[float]]:
         return [list(point) for point in distinct]
 
     vectors = points.select(array_to_vector(F.array(*DAY_PERIODS)).alias("features"))
-    models = (KMeans(k=clusters, seed=seed, tol=0.0, maxIter=300).fit(vectors) for seed in itertools.count())
+    models = (KMeans(k=clusters, seed=seed, tol=0.0, maxIter=300).fit(vectors) for seed in range(_MAX_STARTS))
     complete = itertools.islice((model for model in models if min(model.summary.clusterSizes) > 0), _STARTS)
-    best = min(complete, key=lambda model: round(model.summary.trainingCost, 9))
+    best = min(complete, key=lambda model: round(model.summary.trainingCost, 9), default=None)
+    if best is None:
+        raise JobError(f"each of {_MAX_STARTS} starts left one of the {clusters} clusters empty")
     return [centre.tolist() for centre in best.clusterCenters()]

@@ -1,10 +1,10 @@
 """How much arrival delay belongs to the carrier, to the origin and to the season."""
 
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from onblocks.errors import JobError
 from onblocks.functions.predicates import has_calendar_month
 from onblocks.operators.records import delay_totals, flown, mean_delay
 from onblocks.workspace import checkpoint, local_frame
@@ -12,28 +12,31 @@ from onblocks.workspace import checkpoint, local_frame
 # The column that holds each factor.
 FACTORS = {"carrier": "carrier", "origin": "origin", "month": "flight_month"}
 
+# The fit is accepted once no effect is pulled away by more than this share of the largest mean delay.
+_TOLERANCE = 1e-12
 
-def adjusted_delays(records: DataFrame, penalty: float = 50.0, max_direct_levels: int = 4096) -> DataFrame:
+
+def adjusted_delays(records: DataFrame, penalty: float = 50.0, max_passes: int = 1000) -> DataFrame:
     """Per carrier, origin and month: its mean delay, and the mean that all flights would have if all had that value.
 
     The model is a ridge regression with one effect per value, which minimises the squared errors plus `penalty`
-    times the squared effects. It is fitted to one weighted row per combination, which gives the same effects as a
-    fit to the records: directly up to `max_direct_levels` values, the most that Spark allows, and iteratively beyond.
+    times the squared effects. The job fails rather than return effects that `max_passes` did not settle.
     """
     levels = F.array(*[F.concat(F.lit(f"{factor}="), F.col(name).cast("string")) for factor, name in FACTORS.items()])
-    cells = checkpoint(
+    # The flights that each two values have in common are all that the normal equations need.
+    pairs = checkpoint(
         flown(records, "carrier", "origin", "arr_delay_minutes")
         .where(has_calendar_month())
         .groupBy(*FACTORS.values())
         .agg(*delay_totals())
-        .select(levels.alias("levels"), "flights", "total_delay", mean_delay())
+        .withColumn("level", F.explode(levels))
+        .withColumn("other", F.explode(levels))
+        .groupBy("level", "other")
+        .agg(F.sum("flights").alias("flights"), F.sum("total_delay").alias("total_delay"))
     )
     values = (
-        cells.withColumn("level", F.explode("levels"))
-        .groupBy("level")
-        .agg(F.sum("flights").alias("flights"), F.sum("total_delay").alias("total_delay"))
-        .join(_fit_effects(cells, penalty, max_direct_levels), "level", "left")
-        .fillna(0.0, ["effect"])
+        pairs.where("level = other")
+        .join(_fit_effects(pairs, penalty, max_passes), "level")
         .withColumn("factor", F.substring_index("level", "=", 1))
     )
     # Predictions average to the overall mean, so setting a factor swaps its average effect for the value's own.
@@ -48,31 +51,35 @@ def adjusted_delays(records: DataFrame, penalty: float = 50.0, max_direct_levels
     )
 
 
-def _fit_effects(cells: DataFrame, penalty: float, max_direct_levels: int) -> DataFrame:
-    """The effect of each level, or no rows where delays do not vary and all effects are zero."""
-    schema = "level string, effect double"
-    weight, delay = F.col("flights"), F.col("mean_delay")
-    flights, total, varies = cells.agg(F.sum(weight), F.sum("total_delay"), F.min(delay) < F.max(delay)).first()
-    if not varies:
-        return local_frame(cells.sparkSession, [], schema)
+def _fit_effects(pairs: DataFrame, penalty: float, max_passes: int) -> DataFrame:
+    """Solve the normal equations by conjugate gradients. Their matrix stays on the cluster; only effects come back."""
+    own = pairs.where("level = other").toArrow().sort_by("level")
+    levels, flights, delays = own["level"].to_pylist(), own["flights"].to_numpy(), own["total_delay"].to_numpy()
+    all_flights = max(flights.sum() // len(FACTORS), 1)
 
-    encoder = CountVectorizer(inputCol="levels", outputCol="features", vocabSize=2**30).fit(cells)
-    levels = encoder.vocabulary
-    is_direct = len(levels) <= max_direct_levels
+    def as_table(effects: np.ndarray) -> DataFrame:
+        return local_frame(pairs.sparkSession, zip(levels, effects, strict=True), "level string, effect double")
 
-    # Spark divides the squared errors by the total weight and the penalty by the label's standard deviation: that of
-    # the population when it solves directly, and the unbiased one when it iterates.
-    share = weight / flights
-    variance, concentration = cells.agg(F.sum(share * (delay - total / flights) ** 2), F.sum(share**2)).first()
-    deviation = (variance if is_direct else variance / (1 - concentration)) ** 0.5
-    regression = LinearRegression(
-        labelCol="mean_delay",
-        weightCol="flights",
-        regParam=penalty / flights * deviation,
-        standardization=False,
-        solver="normal" if is_direct else "l-bfgs",
-        tol=0.0,
-        maxIter=1000,
-    )
-    effects = regression.fit(encoder.transform(cells)).coefficients.toArray()
-    return local_frame(cells.sparkSession, zip(levels, effects, strict=True), schema)
+    def times_matrix(effects: np.ndarray) -> np.ndarray:
+        terms = pairs.join(as_table(effects).toDF("other", "effect"), "other")
+        sums = terms.groupBy("level").agg(F.sum(F.col("flights") * F.col("effect"))).toArrow().sort_by("level")
+        # The second term stands for the base value, which takes up whatever all flights share.
+        return sums[1].to_numpy() - flights * (flights @ effects / all_flights) + penalty * effects
+
+    def is_settled(residual: np.ndarray) -> bool:
+        return bool((np.abs(residual) / diagonal <= _TOLERANCE * np.abs(delays / flights).max(initial=1)).all())
+
+    wanted, diagonal = delays - flights * (delays.sum() / len(FACTORS) / all_flights), flights + penalty
+    effects, residual, direction, previous = np.zeros(len(levels)), wanted, 0.0, 1.0
+    for _ in range(max_passes):
+        if is_settled(residual):
+            # The running residual drifts from the true one, so that has the last word.
+            residual, direction = wanted - times_matrix(effects), 0.0
+            if is_settled(residual):
+                return as_table(effects)
+        size = residual @ (residual / diagonal)
+        direction, previous = residual / diagonal + size / previous * direction, size
+        response = times_matrix(direction)
+        step = size / (direction @ response)
+        effects, residual = effects + step * direction, residual - step * response
+    raise JobError(f"the delay effects did not settle in {max_passes} passes")

@@ -14,9 +14,15 @@ _DECAY = 0.9
 _PRIOR_FLIGHTS = 30
 _Z_95 = 1.96
 
+# A month has real traffic from this share of the month that the average flight is in. A longer pause ends a stretch.
+_REAL_TRAFFIC_SHARE = 0.05
+_LONGEST_PAUSE_MONTHS = 12
+
 
 def forecast_delays(records: DataFrame, horizon: int = 3, last_month: date | None = None) -> DataFrame:
-    """Per carrier, a forecast with a 95% interval for each of the months after `last_month`, by default the latest.
+    """Per carrier, a forecast with a 95% interval for each of the months after `last_month`.
+
+    That is by default the last month of real, continuous traffic; records dated after it are ignored.
 
     A forecast is the carrier's level with the effect of the calendar month. One carrier's history shows each month
     only once or twice, so the effects are pooled over all carriers: either as equal minutes for all or in proportion
@@ -50,7 +56,20 @@ def _monthly_history(records: DataFrame) -> DataFrame:
 
 
 def _latest_month(history: DataFrame, months_back: int = 0) -> date | None:
-    return history.agg(F.add_months(F.max("month"), -months_back)).first()[0]
+    """The last month of real traffic in the busiest continuous stretch of it. Stray dates are thin or lie apart."""
+    flights, month = F.col("flights").cast("double"), F.col("month")
+    months = history.groupBy("month").agg(F.sum("flights").alias("flights"))
+    usual = months.agg(F.sum(flights * flights) / F.sum(flights)).first()[0] or 0
+    # There is one row per calendar month here, so a single window is small.
+    in_order = Window.orderBy("month")
+    after_break = F.months_between(month, F.lag(month).over(in_order)) > _LONGEST_PAUSE_MONTHS
+    stretches = (
+        months.where(flights >= _REAL_TRAFFIC_SHARE * usual)
+        .withColumn("stretch", F.count_if(after_break).over(in_order))
+        .groupBy("stretch")
+        .agg(F.struct(F.sum(flights), F.max(month).alias("last")).alias("traffic"))
+    )
+    return stretches.agg(F.add_months(F.max("traffic")["last"], -months_back)).first()[0]
 
 
 def _period() -> list[Column]:
@@ -63,7 +82,7 @@ def _forecast(history: DataFrame, horizon: int, last_month: date | None) -> Data
     flights, delay = F.col("flights"), F.col("delay")
     overall, variance = history.agg(F.sum(flights * delay) / F.sum(flights), F.var_pop(delay)).fillna(0.0).first()
 
-    fits = checkpoint(_fit(history, overall))
+    fits = checkpoint(_fit(history, overall, origin))
     expected = overall + F.col("level") + F.coalesce("season", F.lit(0.0)) * _scaled_by("level")
     squared_error = (delay - expected) ** 2
     misfits = fits.groupBy("coupling").agg(F.sum(flights * squared_error).alias("misfit"))
@@ -94,7 +113,7 @@ def _forecast(history: DataFrame, horizon: int, last_month: date | None) -> Data
     )
 
 
-def _fit(history: DataFrame, overall: float) -> DataFrame:
+def _fit(history: DataFrame, overall: float, origin: Column) -> DataFrame:
     """The history once per `coupling`, with the month's `season` and the carrier's `level` above the overall mean.
 
     With a coupling of 0 level and season add up, and with one over the overall mean they multiply.
@@ -102,13 +121,17 @@ def _fit(history: DataFrame, overall: float) -> DataFrame:
     flights, excess = F.col("flights"), F.col("delay") - overall
     carrier, month = Window.partitionBy("coupling", "carrier"), Window.partitionBy("coupling", "flight_month")
 
+    recency = F.pow(_DECAY, F.months_between(origin, "month"))
+    # Weights add up to Kish's effective sample size, which is what the prior's flights are set against.
+    to_effective_flights = F.sum(flights * recency).over(carrier) / (F.sum(flights * recency**2).over(carrier) + 1e-9)
+
     def effect(minutes: Column, weight: Column, scale: Column | int, group: WindowSpec) -> Column:
         return F.sum(weight * minutes).over(group) / (F.sum(weight * scale).over(group) + _PRIOR_FLIGHTS)
 
     return (
         history.withColumn("coupling", F.explode(F.lit([0.0, 1 / max(overall, 1.0)])))
         .withColumn("usual", effect(excess, flights, 1, carrier))
-        .withColumn("weight", flights * F.pow(_DECAY, F.months_between(F.max("month").over(carrier), "month")))
+        .withColumn("weight", flights * recency * to_effective_flights)
         .withColumn("season", effect(excess - F.col("usual"), flights, _scaled_by("usual"), month))
         .withColumn("level", effect(excess - F.col("season"), F.col("weight"), _scaled_by("season"), carrier))
     )

@@ -14,7 +14,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from onblocks.functions.clocks import MINUTES_PER_DAY, clock_minute
+from onblocks.functions.clocks import clock_minute
 from onblocks.functions.predicates import is_late
 from onblocks.operators.records import flown
 from onblocks.workspace import checkpoint
@@ -27,9 +27,9 @@ _HASHED_FEATURES = 2**14
 # The effect of a carrier, airport or hour is held toward none, as if by a Gaussian prior of this precision.
 _PRIOR_PRECISION = 20
 
-# Inputs beyond these are taken for recording errors and treated as unknown.
-_MAX_TAXI_MINUTES = 300
-_MAX_SLACK_MINUTES = 180
+# The scale of the Cauchy loss: a flight that misses its prediction by this much counts half.
+_HALF_WEIGHT_MINUTES = 30
+_REWEIGHTINGS = 3
 
 
 def train_late_arrival_model(flights: DataFrame, model_path: str) -> None:
@@ -54,7 +54,10 @@ def train_late_arrival_model(flights: DataFrame, model_path: str) -> None:
 
 
 def with_late_probability(flights: DataFrame, model_path: str) -> DataFrame:
-    """Add `late_probability`, the chance of a late arrival. Missing, invalid and unseen inputs have no effect on it."""
+    """Add `late_probability`, the chance of a late arrival.
+
+    Missing and invalid inputs have no effect on it. An unseen one has none unless its hash meets that of a known one.
+    """
     scored = PipelineModel.load(model_path).transform(flights.withColumns(_booking_inputs()))
     return scored.select(*flights.columns, vector_to_array(F.col("probability"))[1].alias("late_probability"))
 
@@ -69,13 +72,23 @@ def late_arrival_chances(records: DataFrame, model_path: str, first_scored_day:
 
 
 def train_arrival_delay_model(flights: DataFrame, model_path: str) -> None:
-    """Fit a linear regression of the minutes lost between leaving the gate and arriving."""
+    """Fit a linear regression of the minutes lost between leaving the gate and arriving.
+
+    The Cauchy loss, minimised by reweighted least squares, keeps recording errors from bending the fit, so no input
+    has to be thrown away as implausible. The first weights come from the guess that taxiing loses what slack regains.
+    """
     inputs = _take_off_inputs()
     lost_on_the_way = F.col("arr_delay").cast("double") - F.col("dep_delay")
-    assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
-    regression = LinearRegression(solver="normal", regParam=1e-6)
     training = flights.withColumns({**inputs, "label": lost_on_the_way})
-    Pipeline(stages=[assembler, regression]).fit(training).save(model_path)
+    assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
+    pipeline = Pipeline(stages=[assembler, LinearRegression(solver="normal", regParam=1e-6, weightCol="weight")])
+
+    predicted = training.withColumn("prediction", F.col("input_taxi") - F.col("input_slack"))
+    weight = 1 / (1 + ((F.col("label") - F.col("prediction")) / _HALF_WEIGHT_MINUTES) ** 2)
+    for _ in range(_REWEIGHTINGS):
+        model = pipeline.fit(predicted.select(*inputs, "label", weight.alias("weight")))
+        predicted = model.transform(training)
+    model.save(model_path)
 
 
 def with_predicted_delay(flights: DataFrame, model_path: str) -> DataFrame:
@@ -127,10 +140,9 @@ def _booking_inputs() -> dict[str, Column]:
 
 
 def _take_off_inputs() -> dict[str, Column]:
-    """Unknown inputs are 0 beside a flag, so the model learns a separate base value for them."""
-    has_taxi = F.col("taxi_out").between(0, _MAX_TAXI_MINUTES)
+    """Missing inputs are 0 beside a flag, so the model learns a separate base value for them."""
     slack = _schedule_slack()
-    has_schedule = F.col("crs_elapsed_time").between(1, MINUTES_PER_DAY) & (F.abs(slack) <= _MAX_SLACK_MINUTES)
+    has_taxi, has_schedule = F.col("taxi_out").isNotNull(), slack.isNotNull()
     return {
         "input_has_taxi": F.when(has_taxi, 1).otherwise(0),
         "input_taxi": F.when(has_taxi, F.col("taxi_out")).otherwise(0),

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from onblocks.catalog import sql_of
+from onblocks.errors import JobError
 from onblocks.operators.records import flown
 from onblocks.plans.models import anomalies, clusters, effects, forecast, prediction, queries
 from onblocks.sources.datasets import read_dataset
@@ -68,6 +69,16 @@ def test_awkward_flights_get_finite_scores_and_none_without_training(spark, awkw
     assert rows_of(predict(records_frame(spark, [SCORED]), str(tmp_path / "unused"))) == []
 
 
+def test_recording_errors_do_not_bend_the_regression_and_long_taxi_times_count(spark, tmp_path):
+    usual = [{"taxi_out": taxi, "arr_delay": taxi - 15 + noise} for taxi in range(5, 45) for noise in (-4, 0, 4)]
+    # Made-up recording errors, in an input and in the outcome.
+    errors = [{"taxi_out": 9999, "arr_delay": 0}, {"taxi_out": 10, "arr_delay": 9000}]
+    records = records_frame(spark, [*usual, *errors, *({**SCORED, "taxi_out": taxi} for taxi in (300, 301))])
+    at_300, at_301 = (row[-1] for row in rows_of(prediction.arrival_delay_estimates(records, str(tmp_path / "model"))))
+    assert at_300 == pytest.approx(285, rel=0.07)
+    assert at_301 - at_300 == pytest.approx(1, rel=0.07)
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 def test_effects_solve_the_ridge_problem_on_the_records(spark, request, folder):
     records = read_dataset(spark, request.getfixturevalue(folder), "flight_records")
@@ -87,12 +98,16 @@ def test_effects_solve_the_ridge_problem_on_the_records(spark, request, folder):
     assert_same_rows(rows_of(effects.adjusted_delays(records)), expected)
 
 
-def test_effects_found_iteratively_equal_those_found_directly(spark):
-    chance = random.Random(0)
-    flights = [{"carrier": chance.choice("ABC"), "origin": chance.choice("XYZ")} for _ in range(200)] + [{}] * 100
-    records = records_frame(spark, [{**flight, "arr_delay_minutes": chance.randrange(90)} for flight in flights])
-    direct, iterative = (rows_of(effects.adjusted_delays(records, max_direct_levels=most)) for most in (4096, 0))
-    assert [row[-1] for row in iterative] == pytest.approx([row[-1] for row in direct], rel=1e-7)
+def test_effects_of_thousands_of_values_are_as_exact_as_those_of_a_few(spark):
+    # With one flight each, an origin keeps a fifty-first of its distance from the overall mean of 51.
+    records = records_frame(spark, [{"origin": f"O{no}", "arr_delay_minutes": no % 2 * 102} for no in range(5000)])
+    origins = effects.adjusted_delays(records).where("factor = 'origin'").select("raw_delay", "adjusted_delay")
+    assert_same_rows(rows_of(origins), [(0.0, 50.0), (102.0, 52.0)] * 2500)
+
+
+def test_effects_that_have_not_settled_are_refused(sample):
+    with pytest.raises(JobError, match="did not settle"):
+        effects.adjusted_delays(sample, max_passes=2)
 
 
 def test_equal_delays_have_no_effects(spark):
@@ -155,6 +170,13 @@ def test_forecast_beats_the_last_known_month_on_held_out_months(sample):
     assert months.actual_delay.between(months.low_delay, months.high_delay).mean() > 0.85
 
 
+@pytest.mark.parametrize(("day", "copies"), [(date(2070, 1, 5), 1), (date(2008, 7, 5), 1), (date(2070, 1, 5), 900)])
+def test_stray_dates_change_neither_forecast_nor_backtest(spark, sample, day, copies):
+    dirty = sample.union(records_frame(spark, [{"carrier": "Q0", "flight_date": day}] * copies))
+    for job in (forecast.forecast_delays, forecast.backtest_forecast):
+        assert_same_rows(rows_of(job(dirty)), rows_of(job(sample)))
+
+
 def test_falsified_records_score_highest_for_the_right_reason(sample):
     ordinary = flown(sample, "air_time", "taxi_in", "dep_time").where("abs(arr_delay) < 5").sort("record_id").limit(1)
     # Made-up errors in copies of an ordinary record, by the measure that each should give away.
