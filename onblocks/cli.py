@@ -19,7 +19,7 @@ from onblocks.plans.quality import line_audits, record_audits
 from onblocks.plans.reports import keyed_values, monthly_delay, restatement
 from onblocks.session import STREAM_SETTINGS, build_session, with_defaults
 from onblocks.sources import tables
-from onblocks.sources.csv_files import read_lines, stream_lines
+from onblocks.sources.csv_files import list_files, read_lines, stream_lines
 from onblocks.sources.datasets import read_dataset, stream_dataset
 from onblocks.sources.keyed_table import KeyedTable, restore_keyed_table
 from onblocks.sources.loaded_tables import FlightTable, TypedTable
@@ -29,6 +29,7 @@ from onblocks.streaming.bursts import DelayBursts
 from onblocks.streaming.figures import AirportWindows, CorrectedMonthlyDelay, DailyClose
 from onblocks.streaming.lines import DistinctLines, LiveCorrections, LiveDelayReport
 from onblocks.streaming.onward import OnwardConnections
+from onblocks.workspace import is_local
 
 DEFAULT_TABLE = "flight_delays"
 
@@ -94,7 +95,7 @@ def _csv_report(spark, args):
 def _load(spark, args):
     """Replace the keyed table from CSV files."""
     load = full.load_keyed_strictly if args.strict else full.load_keyed
-    load(read_lines(spark, args.input), _table(spark, args))
+    load(read_lines(spark, args.input), _table(spark, args), files=list_files(spark, args.input))
 
 
 @_command("table-report", "output", "--table", "--year")
@@ -106,7 +107,8 @@ def _table_report(spark, args):
 @_command("load-and-report", "input", "output", "--table", "--year")
 def _load_and_report(spark, args):
     """Replace the keyed table from CSV files and then write the report from it."""
-    full.load_and_report(read_lines(spark, args.input), _table(spark, args), args.output, args.year)
+    lines, files = read_lines(spark, args.input), list_files(spark, args.input)
+    full.load_and_report(lines, _table(spark, args), args.output, args.year, files)
 
 
 @_command("load-new", "input", "--table", "--max-files")
@@ -268,7 +270,10 @@ def _session(command: str) -> SparkSession:
 
 
 def _table(spark: SparkSession, args: argparse.Namespace) -> KeyedTable:
-    return KeyedTable(spark, args.table or f"{spark.conf.get('spark.sql.warehouse.dir')}/{DEFAULT_TABLE}")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if not args.table and warehouse.startswith("file:") and not is_local(spark):
+        raise BadInputError(f"give --table, as executors may not share the warehouse at {warehouse}")
+    return KeyedTable(spark, args.table or f"{warehouse}/{DEFAULT_TABLE}")
 
 
 def _existing_table(spark: SparkSession, args: argparse.Namespace) -> KeyedTable:

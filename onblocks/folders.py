@@ -23,6 +23,12 @@ def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(match[1] for match in re.finditer(f"/({pattern})[,}}]", listing))
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files under a folder."""
+    file_system, location = _resolve(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it is there already."""
     file_system, location = _resolve(spark, path)

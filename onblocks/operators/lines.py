@@ -15,6 +15,11 @@ def is_short(line: str = "raw_line") -> Column:
     return ~has_fields(F.col(line), REQUIRED_FIELD_COUNT)
 
 
+def is_data(line: str = "raw_line") -> Column:
+    """Whether a line is neither short nor a header. The line need not have been parsed."""
+    return ~is_short(line) & ~F.substring_index(line, ",", 1).isin(HEADER_MARK, f'"{HEADER_MARK}"')
+
+
 def is_kind(kind: str) -> Column:
     """Whether a parsed line is of a kind: SHORT, HEADER or DATA."""
     return F.col("line_kind") == kind

@@ -1,7 +1,7 @@
 """Loading delivered files into the keyed table over several runs, any of which may be stopped.
 
-A run first merges its files into the table and then enters them in a ledger. The merge keeps the greatest line_id
-of each key, so after a stop between the two writes the next run merges the same files again to no effect.
+A run merges its files into the table and enters them in the ledger with one commit, so no file is ever merged twice.
+The merge keeps the greatest line_id of each key, so the order of the runs does not matter.
 """
 
 from pyspark.sql import DataFrame
@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from onblocks.operators.joins import broadcast_if_small
 from onblocks.operators.keyed_rows import surviving_rows
 from onblocks.operators.latest import newer_than_held
-from onblocks.operators.lines import DATA, is_kind, parse_lines
-from onblocks.sources.csv_files import list_deliveries, read_deliveries
+from onblocks.operators.lines import is_data
+from onblocks.sources.csv_files import list_files, read_deliveries
 from onblocks.sources.keyed_table import KeyedTable
-from onblocks.workspace import checkpoint, local_frame
+from onblocks.workspace import checkpoint
 
 
 def load_pending_lines(lines: DataFrame, table: KeyedTable, max_files: int | None = None) -> int:
@@ -30,8 +30,7 @@ def load_pending_lines(lines: DataFrame, table: KeyedTable, max_files: int | Non
 def load_pending_files(input_path: str, table: KeyedTable, max_files: int | None = None) -> int:
     """Do the same for CSV files. Their lines count as later than those of all earlier runs."""
     spark = table.spark
-    listing = local_frame(spark, list_deliveries(spark, input_path), "file_name string, size bigint")
-    pending = sorted(_pending(listing, table, max_files).collect())
+    pending = sorted(_pending(list_files(spark, input_path), table, max_files).collect())
     if pending:
         next_id = table.read().agg(F.coalesce(F.max("line_id") + 1, F.lit(0))).first()[0]
         _commit(read_deliveries(spark, input_path, pending, next_id), table)
@@ -61,6 +60,6 @@ def _pending(files: DataFrame, table: KeyedTable, max_files: int | None) -> Data
 
 
 def _commit(lines: DataFrame, table: KeyedTable) -> None:
-    table.upsert(newer_than_held(surviving_rows(lines), table.read(), table.key, "line_id"))
-    files = parse_lines(lines).groupBy("file_name")
-    table.ledger.append(files.agg(F.count("*").alias("lines_read"), F.count_if(is_kind(DATA)).alias("data_lines")))
+    files = lines.groupBy("file_name")
+    entries = files.agg(F.count("*").alias("lines_read"), F.count_if(is_data()).alias("data_lines"))
+    table.merge_files(newer_than_held(surviving_rows(lines), table.read(), table.key, "line_id"), entries)

@@ -43,14 +43,20 @@ class ShortLineError(BadInputError):
         self.check = check
 
 
-def load_keyed(lines: DataFrame, table: KeyedTable, key_fields: Sequence[str] = ROW_KEY_FIELDS) -> DataFrame:
-    """Replace the keyed table with the last line of each row key, of any year, and return what it then holds."""
+def load_keyed(
+    lines: DataFrame, table: KeyedTable, key_fields: Sequence[str] = ROW_KEY_FIELDS, files: DataFrame | None = None
+) -> DataFrame:
+    """Replace the keyed table with the last line of each row key, of any year, and return what it then holds.
+
+    Its ledger then lists the files of the lines. A listing given as `files` saves reading them for their names.
+    """
     rows = stored_form(lines_to_load(lines), "line_id", "file_name", "short_line", key_fields=key_fields)
-    table.start_over(latest_per_key(rows, ["row_key", "short_line"], "line_id"))
+    names = (lines if files is None else files).select("file_name").distinct()
+    table.start_over(latest_per_key(rows, ["row_key", "short_line"], "line_id"), names)
     return table.read()
 
 
-def load_keyed_strictly(lines: DataFrame, table: KeyedTable) -> InputCheck:
+def load_keyed_strictly(lines: DataFrame, table: KeyedTable, files: DataFrame | None = None) -> InputCheck:
     """Replace the keyed table only if no line is short. Otherwise raise ShortLineError and write nothing."""
     short = F.when(is_short(), F.struct("line_id", "file_name", "raw_line")).alias("short")
     input_lines, short_lines, first = lines.select(short).agg(F.count("*"), F.count("short"), F.min("short")).first()
@@ -58,7 +64,7 @@ def load_keyed_strictly(lines: DataFrame, table: KeyedTable) -> InputCheck:
     if first:
         line_no = lines.where((F.col("file_name") == first.file_name) & (F.col("line_id") <= first.line_id)).count()
         raise ShortLineError(check, first.file_name, line_no, first.raw_line)
-    load_keyed(lines, table)
+    load_keyed(lines, table, files=files)
     return check
 
 
@@ -68,10 +74,12 @@ def without_damaged_files(lines: DataFrame) -> DataFrame:
     return lines.join(broadcast_if_small(damaged), "file_name", "left_anti")
 
 
-def load_and_report(lines: DataFrame, table: KeyedTable, output: str, year: int = REPORT_YEAR) -> DataFrame:
+def load_and_report(
+    lines: DataFrame, table: KeyedTable, output: str, year: int = REPORT_YEAR, files: DataFrame | None = None
+) -> DataFrame:
     """Load the keyed table and, once that has succeeded, write the table report from it to a new folder."""
     require_new_folder(lines.sparkSession, output)
-    return write_table_report(load_keyed(lines, table), output, year)
+    return write_table_report(load_keyed(lines, table, files=files), output, year)
 
 
 def load_per_flight(lines: DataFrame, table: FlightTable) -> DataFrame:

@@ -37,6 +37,11 @@ def list_deliveries(spark: SparkSession, path: str) -> list[Delivery]:
     return sorted(Delivery(*row) for row in files.select("_metadata.file_path", "_metadata.file_size").collect())
 
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The same as a table of file_name and size."""
+    return local_frame(spark, list_deliveries(spark, path), "file_name string, size bigint")
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a file, folder or pattern. line_id grows with the file's name and then the place in the file."""
     return read_deliveries(spark, path, list_deliveries(spark, path))

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from onblocks import folders
 from onblocks.operators.keyed_rows import with_key_range
 from onblocks.sources.datasets import SCHEMAS
 from onblocks.sources.loaded_tables import LoadedTable
-from onblocks.sources.tables import Table
+from onblocks.sources.tables import WRITE_NAME, Table
 
 # line_id and file_name, or correction_id, say where a row came from and let a merge tell newer from older.
 _SCHEMA = f"{SCHEMAS['stored_flights']}, line_id bigint, file_name string, correction_id bigint, key_range int"
@@ -18,21 +19,37 @@ class KeyedTable(LoadedTable):
     Files are cut by sampled ranges of the row key, not by the five fixed ones, so a large carrier is written by many
     tasks. Keys start with carrier and year, so Parquet's statistics skip the pages of other years.
 
-    Two small tables belong to it: `ledger`, the files that were merged in since the last full load, and
-    `rejected_corrections`, the short lines among the corrections that it was sent.
+    Two small tables belong to it. They lie in folders named after commits of the rows, so the one marker that commits
+    a load also switches both of them.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, _SCHEMA, key=["row_key"], partition_by=["key_range"], sort_by=["row_key"])
-        self.ledger = Table(spark, f"{self.path}/ledger", _LEDGER_SCHEMA)
-        self.rejected_corrections = Table(
-            spark, f"{self.path}/rejected_corrections", SCHEMAS["correction_lines"], key=["correction_id"]
-        )
 
-    def start_over(self, rows: DataFrame) -> None:
-        """Replace the rows, and empty the ledger, whose files the table then no longer holds."""
-        self.replace(rows)
-        self.ledger.clear()
+    @property
+    def ledger(self) -> Table:
+        """The files that the table holds. Those that came with a full load are entered without line counts."""
+        commits = self.since_replaced()
+        written = set(folders.list_names(self.spark, f"{self.path}/ledger", WRITE_NAME))
+        return self._ledger_of(max(written.intersection(commits), default=commits[0]))
+
+    @property
+    def rejected_corrections(self) -> Table:
+        """The short lines among the corrections that were sent since the last full load."""
+        path = f"{self.path}/rejected_corrections/{self.since_replaced()[0]}"
+        return Table(self.spark, path, SCHEMAS["correction_lines"], key=["correction_id"])
+
+    def start_over(self, rows: DataFrame, files: DataFrame) -> None:
+        """In one step, replace the rows and list the files that they came from as the whole ledger."""
+        self.replace(rows, attach=lambda commit: self._ledger_of(commit).replace(files))
+
+    def merge_files(self, rows: DataFrame, entries: DataFrame) -> None:
+        """In one step, put in rows and add the entries of their files to the ledger."""
+        extended = self.ledger.read().unionByName(entries).hint("rebalance")
+        self.upsert(rows, attach=lambda commit: self._ledger_of(commit).replace(extended))
+
+    def _ledger_of(self, commit: str) -> Table:
+        return Table(self.spark, f"{self.path}/ledger/{commit}", _LEDGER_SCHEMA)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return super()._conform(with_key_range(rows))
@@ -41,5 +58,5 @@ class KeyedTable(LoadedTable):
 def restore_keyed_table(stored: DataFrame, path: str) -> KeyedTable:
     """Start a keyed table from an export of stored rows, exactly as they are."""
     table = KeyedTable(stored.sparkSession, path)
-    table.start_over(stored)
+    table.replace(stored)
     return table

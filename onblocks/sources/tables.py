@@ -8,7 +8,7 @@ time.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,17 +19,22 @@ from onblocks.errors import BadInputError
 from onblocks.operators.latest import latest_per_key
 from onblocks.workspace import local_frame
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
-_WRITE_NAME = r"\d{10}-(snapshot|changes)-[0-9a-f]{8}(-batch\d+)?"
+# A snapshot starts the table afresh, while a merged one carries its content on. Changes that are named as being
+# since some version stand for all changes from that version on.
+_SNAPSHOT, _MERGED, _CHANGES = "snapshot", "merged", "changes"
+WRITE_NAME = r"\d{10}-(snapshot|merged|changes)-[0-9a-f]{8}(-batch\d+|-since\d{10})?"
 
-# Every so many writes, changes are folded into a new snapshot if they amount to a share of it or are too many to list.
-_COMPACTION_INTERVAL = 16
+# Changes go into a new snapshot once they weigh this share of the old one, and are too large for a cheap join.
 _COMPACTION_SHARE = 0.25
-_MAX_CHANGE_SETS = 1024
+_COMPACTION_BYTES = 64 * 2**20
+MAX_CHANGE_SETS = 16
 
 # Readers skip Parquet pages by their least and greatest value. In sorted files, small pages let them skip far more.
 _SORTED_FILE_OPTIONS = {"parquet.page.row.count.limit": "1000"}
 
+# Called with the name of a write just before its commit, to store what must take effect together with it.
+Attachment = Callable[[str], None] | None
+
 
 class Table:
     """A table at a path.
@@ -64,32 +69,36 @@ class Table:
         """The rows as committed now, or none before the first write. Later writes do not show in the result."""
         return self._merged(_current(_commits(self.spark, self.path)))
 
-    def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
+    def replace(self, rows: DataFrame, batch_id: int | None = None, attach: Attachment = None) -> None:
         """Make `rows` the whole content. Until that has succeeded, readers see the old content."""
-        rows = self._conform(rows)
-        if self.sort_by:
-            rows = rows.repartitionByRange(*self.sort_by).sortWithinPartitions(*self.partition_by, *self.sort_by)
-        self._write(rows, _SNAPSHOT, _commits(self.spark, self.path), batch_id)
+        self._write(self._in_ranges(self._conform(rows)), _SNAPSHOT, _batch(batch_id), attach)
 
-    def upsert(self, rows: DataFrame, deleted_keys: DataFrame | None = None, batch_id: int | None = None) -> None:
+    def upsert(
+        self,
+        rows: DataFrame,
+        deleted_keys: DataFrame | None = None,
+        batch_id: int | None = None,
+        attach: Attachment = None,
+    ) -> None:
         """In one step, remove the rows of `deleted_keys` and put in `rows`, whose keys are distinct and never null."""
         commits = _commits(self.spark, self.path)
         if not commits:
-            self.replace(rows, batch_id)
+            self._write(self._in_ranges(self._conform(rows)), _MERGED, _batch(batch_id), attach)
             return
 
         changes = self._conform(rows).withColumn("_kept", F.lit(True))
         if deleted_keys is not None:
             changes = changes.union(self._conform(deleted_keys.select(*self.key)).withColumn("_kept", F.lit(False)))
-        self._write(changes.withColumn("_version", F.lit(_next_version(commits))), _CHANGES, commits, batch_id)
-        if self._is_due_for_compaction():
-            self.compact()
+        if self.sort_by:
+            changes = changes.sortWithinPartitions(*self.sort_by)
+        self._write(changes.withColumn("_version", F.lit(_next_version(commits))), _CHANGES, _batch(batch_id), attach)
+        self._tidy()
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows to a table without a key."""
         if self.key:
             raise ValueError("a table with a key takes upserts")
-        self.upsert(rows)
+        self.upsert(rows, batch_id=batch_id)
 
     def clear(self) -> None:
         """Make the table empty, if it has ever been written."""
@@ -100,44 +109,65 @@ class Table:
         """Fold the changes into a new snapshot, so that reading needs no join."""
         current = _current(_commits(self.spark, self.path))
         if len(current) > 1:
-            self.replace(self._merged(current))
+            self._write(self._in_ranges(self._conform(self._merged(current))), _MERGED)
+
+    def since_replaced(self) -> list[str]:
+        """The names of the commits from the last replacement on. If there has been none, '' stands in for it."""
+        commits = ["", *_commits(self.spark, self.path)]
+        return commits[max(index for index, name in enumerate(commits) if not name or _SNAPSHOT in name) :]
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.to(self.schema)
 
+    def _in_ranges(self, rows: DataFrame) -> DataFrame:
+        if not self.sort_by:
+            return rows
+        return rows.repartitionByRange(*self.sort_by).sortWithinPartitions(*self.partition_by, *self.sort_by)
+
     def _scan(self, names: Sequence[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*[f"{self.path}/{name}" for name in names]).select(*schema.names)
 
+    def _latest_changes(self, names: Sequence[str]) -> DataFrame:
+        changes = self._scan(names, StructType(list(self.schema)).add("_version", "integer").add("_kept", "boolean"))
+        if self.key and len(names) > 1:
+            return latest_per_key(changes, self.key, F.struct("_version", "_kept"))
+        return changes
+
     def _merged(self, current: Sequence[str]) -> DataFrame:
         if not current:
             return local_frame(self.spark, [], self.schema)
         snapshot = self._scan(current[:1], self.schema)
         if len(current) == 1:
             return snapshot
-
-        change_schema = StructType(list(self.schema)).add("_version", "integer").add("_kept", "boolean")
-        changes = self._scan(current[1:], change_schema)
         if self.key:
-            snapshot = snapshot.join(changes.select(*self.key), self.key, "left_anti")
-        if self.key and len(current) > 2:
-            changes = latest_per_key(changes, self.key, F.struct("_version", "_kept"))
-        return snapshot.select(*self.schema.names).union(changes.where("_kept").select(*self.schema.names))
+            snapshot = snapshot.join(self._scan(current[1:], self.schema).select(*self.key), self.key, "left_anti")
+        kept = self._latest_changes(current[1:]).where("_kept")
+        return snapshot.select(*self.schema.names).union(kept.select(*self.schema.names))
 
-    def _is_due_for_compaction(self) -> bool:
+    def _tidy(self) -> None:
+        """Rewrite the snapshot only when the changes are heavy. When they are merely many, fold the small ones."""
         snapshot, *changes = _current(_commits(self.spark, self.path))
-        if not changes or len(changes) % _COMPACTION_INTERVAL:
-            return False
-        stored_rows, changed_rows = (self._scan(names, self.schema).count() for names in ([snapshot], changes))
-        return changed_rows >= _COMPACTION_SHARE * stored_rows or len(changes) >= _MAX_CHANGE_SETS
-
-    def _write(self, rows: DataFrame, kind: str, commits: Sequence[str], batch_id: int | None) -> None:
-        batch = "" if batch_id is None else f"-batch{batch_id}"
-        if batch and any(name.endswith(batch) for name in commits):
+        sizes = [folders.size(self.spark, f"{self.path}/{name}") for name in changes]
+        if self.key and sum(sizes) >= _COMPACTION_BYTES:
+            if sum(sizes) >= _COMPACTION_SHARE * folders.size(self.spark, f"{self.path}/{snapshot}"):
+                self.compact()
+                return
+        if len(changes) >= MAX_CHANGE_SETS:
+            # A set is rewritten only along with as much again, so a row is rewritten a logarithmic number of times.
+            first = next((no for no, size in enumerate(sizes) if size <= sum(sizes[no + 1 :])), len(sizes) - 2)
+            folded = self._latest_changes(changes[first:])
+            self._write(self._in_ranges(folded), _CHANGES, f"-since{_first_version(changes[first])}")
+
+    def _write(self, rows: DataFrame, kind: str, suffix: str = "", attach: Attachment = None) -> None:
+        commits = _commits(self.spark, self.path)
+        if suffix.startswith("-batch") and any(name.endswith(suffix) for name in commits):
             return
-        name = f"{_next_version(commits):010d}-{kind}-{uuid.uuid4().hex[:8]}{batch}"
-        partition_by = self.partition_by if kind == _SNAPSHOT else []
+        name = f"{_next_version(commits):010d}-{kind}-{uuid.uuid4().hex[:8]}{suffix}"
+        partition_by = [] if kind == _CHANGES else self.partition_by
         options = _SORTED_FILE_OPTIONS if self.sort_by else {}
         rows.write.options(**options).partitionBy(*partition_by).parquet(f"{self.path}/{name}", mode="errorifexists")
+        if attach:
+            attach(name)
         folders.create_marker(self.spark, f"{self.path}/_commits/{name}")
 
 
@@ -157,20 +187,30 @@ def current_folders(spark: SparkSession, path: str) -> list[str]:
 
 
 def superseded_folders(spark: SparkSession, path: str) -> list[str]:
-    """The folders from before a table's latest snapshot, those of failed writes too. No new reader needs them."""
-    snapshot = current_folders(spark, path)[0]
-    writes = [f"{path}/{name}" for name in folders.list_names(spark, path, _WRITE_NAME)]
-    return [folder for folder in writes if folder < snapshot]
+    """The folders that later writes replaced or folded in, and those of failed writes. No new reader needs them."""
+    current = current_folders(spark, path)
+    writes = [f"{path}/{name}" for name in folders.list_names(spark, path, WRITE_NAME)]
+    return [folder for folder in writes if folder < current[-1] and folder not in current]
 
 
 def _commits(spark: SparkSession, path: str) -> list[str]:
-    return folders.list_names(spark, f"{path}/_commits", _WRITE_NAME)
+    return folders.list_names(spark, f"{path}/_commits", WRITE_NAME)
+
 
+def _current(commits: Sequence[str]) -> list[str]:
+    current = []
+    for name in commits:
+        current = [earlier for earlier in current if _CHANGES in name and earlier < _first_version(name)] + [name]
+    return current
 
-def _current(commits: Sequence[str]) -> Sequence[str]:
-    snapshots = [index for index, name in enumerate(commits) if _SNAPSHOT in name]
-    return commits[snapshots[-1] :] if snapshots else []
+
+def _first_version(name: str) -> str:
+    return name.partition("-since")[2] or name.partition("-")[0]
 
 
 def _next_version(commits: Sequence[str]) -> int:
     return int(commits[-1].partition("-")[0]) + 1 if commits else 1
+
+
+def _batch(batch_id: int | None) -> str:
+    return "" if batch_id is None else f"-batch{batch_id}"

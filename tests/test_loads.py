@@ -1,5 +1,6 @@
 """Loading and amending tables. The lines written here are made up, and some are damaged on purpose."""
 
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,11 +8,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from onblocks import folders
+from onblocks.cli import main
 from onblocks.plans.loads import amendments, deliveries, full, key_ranges
 from onblocks.sources.datasets import read_dataset
 from onblocks.sources.keyed_table import KeyedTable, restore_keyed_table
 from onblocks.sources.loaded_tables import FlightTable, TypedTable
-from onblocks.sources.tables import Table, current_folders
+from onblocks.sources.tables import current_folders
 from tests.compare import rows_of
 from tests.made_up import HEADER, corrections_frame, frame, line, lines_frame, stored_row
 
@@ -97,19 +100,39 @@ def test_a_load_that_fails_keeps_the_table_and_writes_no_report(spark, awkward_d
     assert not (tmp_path / "report").exists()
 
 
-def test_a_stop_between_table_and_ledger_loses_and_doubles_nothing(spark, awkward_dir, tmp_path, monkeypatch):
+@pytest.fixture
+def stop_after_markers(monkeypatch):
+    """A context in which a job is stopped right after so many commit markers."""
+
+    @contextmanager
+    def stopping(markers: int):
+        commit, written = folders.create_marker, []
+
+        def commit_and_stop(session, path):
+            commit(session, path)
+            written.append(path)
+            if len(written) == markers:
+                raise InterruptedError
+
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(folders, "create_marker", commit_and_stop)
+            yield
+
+    return stopping
+
+
+@pytest.mark.parametrize(("markers", "left"), [(1, [3, 1, 0]), (2, [2, 0, 0])])
+def test_a_stop_between_ledger_and_table_loses_and_doubles_nothing(
+    spark, awkward_dir, tmp_path, stop_after_markers, markers, left
+):
     lines = read_dataset(spark, awkward_dir, "flight_lines")
     whole, resumed = (KeyedTable(spark, str(tmp_path / name)) for name in ("whole", "resumed"))
     assert deliveries.load_pending_lines(lines, whole) == 5
 
-    def stop(*_):
-        raise InterruptedError
-
     assert deliveries.load_pending_lines(lines.where(F.col("file_name") == "damaged.csv"), resumed) == 1
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, "append", stop)
+    with stop_after_markers(markers):
         deliveries.load_pending_lines(lines, resumed, max_files=2)
-    assert [deliveries.load_pending_lines(lines, resumed, max_files=3) for _ in range(3)] == [3, 1, 0]
+    assert [deliveries.load_pending_lines(lines, resumed, max_files=3) for _ in range(3)] == left
 
     assert rows_of(resumed.read()) == rows_of(whole.read())
     assert rows_of(deliveries.delivery_status(resumed)) == rows_of(deliveries.delivery_status(whole))
@@ -136,6 +159,31 @@ def test_files_are_merged_again_after_a_full_load_and_count_as_later(spark, tabl
     assert delays(table) == [("AA", "1", "8")]
 
 
+def test_loading_what_is_new_after_a_full_load_keeps_the_corrections(spark, tmp_path, capsys):
+    inbox, table = tmp_path / "inbox", KeyedTable(spark, str(tmp_path / "table"))
+    inbox.mkdir()
+    (inbox / "a.csv").write_text(line(arr_delay_minutes=5))
+    assert main(["load", str(inbox), "--table", table.path]) == 0
+    amendments.apply_corrections(corrections_frame(spark, {1: line(arr_delay_minutes=99)}), table)
+    table.compact()
+    assert main(["load-new", str(inbox), "--table", table.path]) == 0
+    assert capsys.readouterr().out == "0 files committed\n"
+    assert delays(table) == [("AA", "1", "99")]
+
+
+@pytest.mark.parametrize(("markers", "file_name", "rejected"), [(1, "old.csv", 1), (2, "new.csv", 0)])
+def test_one_commit_replaces_rows_ledger_and_rejected_corrections(
+    spark, table, stop_after_markers, markers, file_name, rejected
+):
+    full.load_keyed(lines_frame(spark, [line()], "old.csv"), table)
+    amendments.apply_corrections(corrections_frame(spark, {1: "cut"}), table)
+    with stop_after_markers(markers):
+        full.load_keyed(lines_frame(spark, [line()], "new.csv"), table)
+    for part in (table, table.ledger):
+        assert rows_of(part.read().select("file_name")) == [(file_name,)]
+    assert table.rejected_corrections.read().count() == rejected
+
+
 def test_an_older_correction_never_undoes_a_newer_one(spark, table):
     newer = corrections_frame(spark, {8: line(arr_delay_minutes=8), 9: "cut"})
     older = corrections_frame(spark, {3: line(arr_delay_minutes=3), 4: line(carrier="NEW")})

@@ -35,7 +35,29 @@ def test_upserts_and_deletes_behave_like_a_dict_across_compaction(spark, table):
         expected = {name: value for name, value in expected.items() if name not in deleted} | rows
         if step % 5 == 4:
             assert dict(rows_of(table.read())) == expected
-    assert len(tables.current_folders(spark, table.path)) == 4
+    assert len(tables.current_folders(spark, table.path)) == 5
+
+
+def test_many_tiny_merges_write_no_snapshot_and_leave_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_CHANGE_SETS", 4)
+    monkeypatch.setattr(tables, "_COMPACTION_BYTES", 0)
+    table = Table(spark, str(tmp_path), "id bigint, value bigint", key=["id"])
+
+    def rows(first, stop, seed):
+        return spark.range(first, stop, numPartitions=1).withColumn("value", F.xxhash64("id", F.lit(seed)))
+
+    table.replace(rows(0, 100_000, 0))
+    table.upsert(rows(0, 10_000, 1))
+    snapshot, large_change = tables.current_folders(spark, table.path)
+    for step in range(10):
+        table.upsert(rows(step, step + 1, 2))
+        assert tables.current_folders(spark, table.path)[:2] == [snapshot, large_change]
+        assert len(tables.current_folders(spark, table.path)) <= 4
+    assert rows_of(table.read()) == rows_of(rows(0, 10, 2).union(rows(10, 10_000, 1)).union(rows(10_000, 100_000, 0)))
+    assert not set(tables.superseded_folders(spark, table.path)) & set(tables.current_folders(spark, table.path))
+
+    table.upsert(rows(0, 30_000, 3))
+    assert len(tables.current_folders(spark, table.path)) == 1
 
 
 def test_a_committed_batch_is_not_written_again(spark, table):
@@ -74,6 +96,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert b"ReliableCheckpointRDD" in checkpoint(spark.range(3)).rdd.toDebugString()
 
 
+def test_size_estimates_do_not_pile_up_in_a_loop_of_joins(spark, capsys):
+    rows = spark.range(3)
+    for _ in range(6):
+        rows = checkpoint(rows.join(rows.toDF("id"), "id"))
+    rows.explain("cost")
+    assert "E+" not in capsys.readouterr().out
+
+
 def test_only_a_local_session_may_leave_the_shared_folder_unset():
     session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     session.sparkContext.master = "yarn"
