@@ -2,19 +2,16 @@
 
 import functools
 import operator
-import threading
+import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from onblocks.sources.tables import Table
 
 _MAX_DATE_RANGES = 48
-_SETTING_LOCK = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -38,11 +35,10 @@ class StreamJob(ABC):
     def start(self, feed: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Start or resume. With an interval like '1 minute' the job keeps running; without, it ends when caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _shuffle_partitions_at_most(feed.sparkSession, self.max_state_stores):
-            return [
-                writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}").trigger(**trigger).start()
-                for name, writer in self.writers(feed).items()
-            ]
+        return [
+            writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}").trigger(**trigger).start()
+            for name, writer in self.writers(_with_partitions_at_most(feed, self.max_state_stores)).items()
+        ]
 
     def run(self, feed: DataFrame, every: str | None = None) -> DataFrame:
         """Start, wait for the end and return the result. If one of the job's queries fails, all are stopped."""
@@ -62,17 +58,20 @@ class StreamJob(ABC):
         return Table(self.spark, f"{self.folder}/{name}", f"{key_schema}, {value_schema}", key, sort_by=sort_by)
 
 
-@contextmanager
-def _shuffle_partitions_at_most(spark: SparkSession, limit: int | None) -> Iterator[None]:
-    """A streaming query copies the session's settings when it starts, so it keeps the limit once that is lifted."""
-    setting = "spark.sql.shuffle.partitions"
-    with _SETTING_LOCK:
-        before = int(spark.conf.get(setting))
-        spark.conf.set(setting, min(before, limit or before))
-        try:
-            yield
-        finally:
-            spark.conf.set(setting, before)
+def _with_partitions_at_most(feed: DataFrame, limit: int | None) -> DataFrame:
+    """The feed, if need be in a session of its own, so that the limit reaches no other query of the caller."""
+    spark, setting = feed.sparkSession, "spark.sql.shuffle.partitions"
+    if limit is None or int(spark.conf.get(setting)) <= limit:
+        return feed
+    own = spark.newSession()
+    for name, value in {**spark.conf.getAll, setting: str(limit)}.items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    view = f"feed_{uuid.uuid4().hex}"
+    feed.createGlobalTempView(view)
+    try:
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def upserts(aggregate: DataFrame, table: Table) -> DataStreamWriter:
@@ -83,12 +82,20 @@ def upserts(aggregate: DataFrame, table: Table) -> DataStreamWriter:
 def near_dates_of(batch: DataFrame) -> Column:
     """A filter on flight_date that keeps at least the dates of a batch and lets Parquet skip the rest of a table.
 
-    It has a range per month, so one stray date does not draw in all the history between.
+    It has a range per month, so one stray date does not draw in all the history between. Where that would be too many
+    ranges, those with the narrowest gaps between them are joined.
     """
-    day = F.unix_date("flight_date")
-    months = batch.groupBy(F.trunc("flight_date", "month")).agg(F.min(day), F.max(day))
-    ranges = [row[1:] for row in months.limit(_MAX_DATE_RANGES + 1).collect()]
-    if len(ranges) > _MAX_DATE_RANGES:
-        return F.lit(True)
+    day, in_order = F.unix_date("flight_date"), Window.orderBy("first")
+    months = batch.groupBy(F.trunc("flight_date", "month")).agg(F.min(day).alias("first"), F.max(day).alias("last"))
+    gap = F.col("first") - F.lag("last").over(in_order)
+    ranges = (
+        months.withColumn("gap", gap)
+        .withColumn("opens", F.row_number().over(Window.orderBy(F.desc("gap"), "first")) < _MAX_DATE_RANGES)
+        .withColumn("range_no", F.count_if("opens").over(in_order))
+        .groupBy("range_no")
+        .agg(F.min("first"), F.max("last"))
+        .drop("range_no")
+        .collect()
+    )
     tests = (F.col("flight_date").between(*[F.date_from_unix_date(F.lit(end)) for end in ends]) for ends in ranges)
     return functools.reduce(operator.or_, tests, F.lit(False))

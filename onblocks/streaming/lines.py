@@ -1,21 +1,25 @@
 """Stream jobs over arriving CSV lines."""
 
-from collections.abc import Iterator
+from datetime import date
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from onblocks import folders
-from onblocks.functions.tallies import mean_of, round_up, tally, total_of
+from onblocks.functions.tallies import exact_mean, round_up, tally, total_of
+from onblocks.functions.values import as_date
 from onblocks.operators.joins import never_broadcast
+from onblocks.operators.latest import latest_per_key
 from onblocks.operators.lines import data_lines
 from onblocks.operators.monthly import CARRIER_MONTH, REPORT_YEAR, counted_flights
 from onblocks.plans.loads.amendments import apply_corrections
 from onblocks.sources.keyed_table import KeyedTable
-from onblocks.streaming.job import StreamJob, upserts
-from onblocks.workspace import local_frame
+from onblocks.sources.tables import Table
+from onblocks.streaming.job import StreamJob, near_dates_of, upserts
+from onblocks.workspace import checkpoint
+
+# Lines without a readable date are filed under this one.
+_UNDATED = date(1970, 1, 1)
 
 
 class LiveDelayReport(StreamJob):
@@ -38,9 +42,8 @@ class LiveDelayReport(StreamJob):
             counted_flights(feed, self.year)
             .groupBy(*CARRIER_MONTH)
             .agg(tally(F.col("arr_delay_minutes")).alias("delays"), F.max("received_at").alias("last_received_at"))
-            .withColumns(
-                {"flights": delays["flights"], "total_delay": total_of(delays), "avg_delay": round_up(mean_of(delays))}
-            )
+            .withColumns({"flights": delays["flights"], "total_delay": total_of(delays)})
+            .withColumn("avg_delay", round_up(exact_mean(delays)))
         )
         return {"summary": upserts(months, self.summary)}
 
@@ -74,30 +77,28 @@ class LiveCorrections(StreamJob):
 
 
 class DistinctLines(StreamJob):
-    """Each different data line appended once to a Parquet folder, however far apart its copies arrive.
+    """Each different data line appended once to a table, however far apart its copies arrive.
 
-    The state holds a SHA-256 digest per line, not the line.
+    The table is the only state. It has each line's SHA-256 digest and is ordered by date, and as a copy has the date of
+    its original, a batch reads just the digests of the dates that it touches.
     """
 
-    _SCHEMA = "raw_line string, carrier string, flight_date string, line_id bigint"
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.output = f"{folder}/lines"
+        schema = "raw_line string, carrier string, date_text string, line_id bigint, flight_date date, digest binary"
+        self.lines = Table(spark, f"{folder}/lines", schema, sort_by=["flight_date", "digest"])
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        # Streaming deduplication shuffles every copy. Thinning them first keeps a flood of one line off one task.
-        def thin_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                firsts = pa.table(batch).group_by("raw_line", use_threads=False).aggregate([("line_id", "min")])
-                yield from firsts.select(["raw_line", "line_id_min"]).rename_columns(batch.schema.names).to_batches()
-
-        thinned = feed.select("raw_line", "line_id").mapInArrow(thin_copies, "raw_line string, line_id bigint")
-        unseen = thinned.withColumn("digest", F.unhex(F.sha2("raw_line", 256))).dropDuplicates(["digest"])
-        lines = data_lines(unseen).select("raw_line", "carrier", "flight_date", "line_id")
-        return {"lines": lines.writeStream.format("parquet").option("path", self.output)}
+        return {"lines": feed.select("raw_line", "line_id").writeStream.foreachBatch(self._append_unseen)}
 
     def result(self) -> DataFrame:
-        if not folders.exists(self.spark, self.output):
-            return local_frame(self.spark, [], self._SCHEMA)
-        return self.spark.read.schema(self._SCHEMA).parquet(self.output)
+        return self.lines.read().select("raw_line", "carrier", F.col("date_text").alias("flight_date"), "line_id")
+
+    def _append_unseen(self, batch: DataFrame, batch_id: int) -> None:
+        digested = batch.withColumn("digest", F.unhex(F.sha2("raw_line", 256)))
+        parsed = data_lines(latest_per_key(digested, ["digest"], "line_id"))
+        filed_under = F.coalesce(as_date(F.col("flight_date")), F.lit(_UNDATED))
+        dated = parsed.withColumns({"date_text": F.col("flight_date"), "flight_date": filed_under})
+        distinct = checkpoint(dated.select(*self.lines.schema.names))
+        seen = self.lines.read().where(near_dates_of(distinct)).select("digest")
+        self.lines.append(distinct.join(never_broadcast(seen), "digest", "left_anti"), batch_id)

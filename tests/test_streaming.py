@@ -13,6 +13,7 @@ from onblocks.streaming import queries
 from onblocks.streaming.aircraft import AircraftStatus
 from onblocks.streaming.bursts import DelayBursts
 from onblocks.streaming.figures import AirportWindows, CorrectedMonthlyDelay, DailyClose
+from onblocks.streaming.job import near_dates_of
 from onblocks.streaming.lines import DistinctLines, LiveCorrections, LiveDelayReport
 from onblocks.streaming.onward import OnwardConnections
 from tests.compare import assert_matches_sql, rows_of
@@ -107,9 +108,16 @@ def test_overdue_records_are_set_aside_once(spark, rough_ride, awkward, awkward_
     assert rows_of(spark.read.parquet(job.overdue_folder).select("record_id")) == sorted(overdue)
 
 
-def test_lines_are_passed_on_once_across_restarts(spark, settings, rough_ride, awkward, awkward_dir, tmp_path):
-    with settings(STREAM_SETTINGS):
-        result = rough_ride(DistinctLines(spark, str(tmp_path / "job")), "flight_lines", 0)
+def test_state_on_disk_survives_restarts(spark, settings, rough_ride, awkward_dir, tmp_path):
+    with settings({**STREAM_SETTINGS, "spark.sql.shuffle.partitions": "5"}):
+        result = rough_ride(LiveDelayReport(spark, str(tmp_path / "job")), "flight_lines", 0)
+    assert_matches_sql(result, sql_of(queries.stream_delay_report), awkward_dir)
+    assert list((tmp_path / "job").rglob("*.changelog"))
+
+
+def test_lines_are_passed_on_once_across_restarts_and_a_crash(spark, rough_ride, awkward, awkward_dir, tmp_path):
+    result = rough_ride(DistinctLines(spark, str(tmp_path / "job")), "flight_lines", 1)
+    assert not list((tmp_path / "job").rglob("state"))
     assert_matches_sql(result.drop("line_id"), DISTINCT_LINES_SQL, awkward_dir)
     delivered = {(row["line_id"], row["raw_line"]) for row in awkward["flight_lines"]}
     assert set(rows_of(result.select("line_id", "raw_line"))) <= delivered
@@ -120,13 +128,25 @@ def test_distinct_lines_of_the_sample(spark, sample_dir):
 
 
 def test_a_small_state_takes_few_stores_and_leaves_the_session_alone(spark, settings, awkward_dir, tmp_path):
-    with settings({"spark.sql.shuffle.partitions": "5000"}):
-        (query,) = LiveDelayReport(spark, str(tmp_path)).start(stream_dataset(spark, awkward_dir, "flight_lines"))
+    class Watched(LiveDelayReport):
+        def writers(self, feed):
+            assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+            assert feed.sparkSession.conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+            return super().writers(feed)
+
+    with settings({"spark.sql.shuffle.partitions": "5000", "spark.sql.session.timeZone": "Asia/Tokyo"}):
+        (query,) = Watched(spark, str(tmp_path)).start(stream_dataset(spark, awkward_dir, "flight_lines"))
         assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
         query.awaitTermination()
     assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == LiveDelayReport.max_state_stores
 
 
+def test_a_batch_over_many_months_still_skips_the_years_between(spark):
+    months = spark.range(600).selectExpr("id", "add_months(DATE '2000-01-15', int(id)) AS flight_date")
+    batch = months.where("id < 60 OR id >= 540 OR id = 300")
+    assert rows_of(months.where(near_dates_of(batch))) == rows_of(batch)
+
+
 def test_a_running_job_takes_files_as_they_come(spark, tmp_path):
     job, data_dir = DailyClose(spark, str(tmp_path / "job")), write_datasets(tmp_path / "feed")
     running = job.start(stream_dataset(spark, data_dir, "flight_records"), every="100 milliseconds")
