@@ -39,52 +39,55 @@ def write_rejected_lines(lines: DataFrame, table_path: str, year: int = REPORT_Y
     """
     judged = typed_flights(parse_lines(lines).withColumn("reason", rejection_reason(year)))
     seen = Observation()
-    observed = judged.observe(
-        seen, F.count(F.lit(1)).alias("lines"), F.count_if(is_kind(DATA) & is_counted(year)).alias("accepted")
-    )
-    rejected = observed.where(F.col("reason").isNotNull()).select("line_id", "file_name", "reason", "raw_line")
-    # Joining splits without a shuffle keeps the files few, and keeps a retried task from being counted twice.
-    writers = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    written = publish(rejected.coalesce(writers), table_path, partition_by=["reason"])
-
-    rejected_lines = written.count()
-    if seen.get["accepted"] + rejected_lines != seen.get["lines"]:
-        raise JobError(f"{seen.get['accepted']} accepted and {rejected_lines} rejected of {seen.get['lines']} lines")
+    not_accepted = F.count_if(~(is_kind(DATA) & is_counted(year)).eqNullSafe(True)).alias("not_accepted")
+    rejected = judged.observe(seen, not_accepted).where(F.col("reason").isNotNull())
+    # Every split is parsed by a task of its own. Only the rejected lines are then gathered into files of even size.
+    rejected = rejected.select("line_id", "file_name", "reason", "raw_line").hint("rebalance")
+    written = publish(rejected, table_path, partition_by=["reason"])
+
+    # A task that ran twice was observed twice, so a mismatch is believed only after a count of its own.
+    written_lines = written.count()
+    if not written_lines or written_lines != seen.get["not_accepted"]:
+        if written_lines != (expected := judged.agg(not_accepted).first()[0]):
+            raise JobError(f"the report skips {expected} lines, but {written_lines} were set aside")
     return written
 
 
 def manifest(lines: DataFrame) -> DataFrame:
     """Per file: its lines by kind, those that repeat an earlier line, its dates, and whether a strict load takes it.
 
-    Lines are compared by their SHA-256 digest, which is a tenth of their size in the shuffle.
+    Each line is counted under its file, and each data line also under its SHA-256 digest, which finds the file that
+    has its first copy. A file's repeats are its data lines less those originals. Only digests outlast the first
+    aggregate in number, so there is one large shuffle, at a tenth of the size of the lines.
     """
-    copies = (
+    digest = F.unhex(F.sha2("raw_line", 256))
+    for_file = F.col("digest").isNull()
+    counted = (
         parse_lines(lines)
-        .groupBy(F.unhex(F.sha2("raw_line", 256)).alias("digest"), "file_name", "line_kind")
+        .withColumn("digest", F.explode(F.when(is_kind(DATA), F.array(F.lit(None), digest)).otherwise(F.lit([None]))))
+        .groupBy("digest", "line_kind", F.when(for_file, F.col("file_name")))
         .agg(
-            F.count("*").alias("lines"),
-            F.min("line_id").alias("first_line_id"),
-            F.min(F.when(is_kind(DATA), as_date(F.col("flight_date")))).alias("flight_date"),
+            F.min_by("file_name", "line_id").alias("file_name"),
+            F.count_if(for_file).alias("lines"),
+            *[
+                end(F.when(for_file & is_kind(DATA), as_date(F.col("flight_date")))).alias(name)
+                for name, end in (("first_date", F.min), ("last_date", F.max))
+            ],
         )
     )
-    holds_original = F.col("first_line_id") == F.min("first_line_id").over(Window.partitionBy("digest"))
-
-    def total(kind: str, count: str = "lines") -> Column:
-        return F.sum(F.when(is_kind(kind), F.col(count)).otherwise(0))
 
-    return (
-        copies.withColumn("repeats", F.col("lines") - holds_original.cast("int"))
-        .groupBy("file_name")
-        .agg(
-            F.sum("lines").alias("total_lines"),
-            total(SHORT).alias("short_lines"),
-            total(HEADER).alias("header_lines"),
-            total(DATA).alias("data_lines"),
-            total(DATA, "repeats").alias("repeated_lines"),
-            F.min("flight_date").alias("first_date"),
-            F.max("flight_date").alias("last_date"),
-            ((total(DATA) > 0) & (total(SHORT) == 0)).alias("loadable"),
-        )
+    def total(kind: str) -> Column:
+        return F.sum(F.when(is_kind(kind), F.col("lines")).otherwise(0))
+
+    return counted.groupBy("file_name").agg(
+        F.sum("lines").alias("total_lines"),
+        total(SHORT).alias("short_lines"),
+        total(HEADER).alias("header_lines"),
+        total(DATA).alias("data_lines"),
+        (total(DATA) - F.count("digest")).alias("repeated_lines"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        ((total(DATA) > 0) & (total(SHORT) == 0)).alias("loadable"),
     )
 
 
@@ -104,6 +107,8 @@ def overwritten_lines(lines: DataFrame) -> DataFrame:
             F.max("line_id").alias("last_line_id"),
             F.max_by(is_cancelled(), "line_id").alias("cancelled"),
         )
+        # One shuffle by key serves both windows and the grouping between them.
+        .repartition("row_key")
     )
     period, same_flight = F.struct(*CARRIER_PERIOD), Window.partitionBy("row_key", "flight_num", "dest")
     periods = (

@@ -5,11 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from onblocks.errors import JobError
 from onblocks.operators.joins import broadcast_if_small
 from onblocks.operators.keyed_rows import surviving_rows
 from onblocks.operators.sequences import slice_in_order, with_neighbours
 from onblocks.plans.loads import amendments, full, key_ranges
 from onblocks.plans.punctuality import queries as punctuality
+from onblocks.plans.quality import line_audits
 from onblocks.plans.reports import monthly_delay
 from onblocks.sources.datasets import read_dataset
 from onblocks.sources.keyed_table import restore_keyed_table
@@ -58,6 +60,32 @@ def test_the_load_drops_overwritten_lines_before_its_shuffle(spark, sample_dir,
     assert plan.count("hashpartitioning") == 1
 
 
+@pytest.mark.parametrize(("audit", "exchanges"), [(line_audits.overwritten_lines, 3), (line_audits.manifest, 2)])
+def test_an_audit_parses_once_and_shuffles_little(spark, sample_dir, plan_of, audit, exchanges):
+    plan = plan_of(audit(read_dataset(spark, sample_dir, "flight_lines")))
+    assert (plan.count("from_csv("), plan.count("hashpartitioning")) == (1, exchanges)
+
+
+def test_rejected_lines_are_parsed_by_a_task_per_split(spark, tmp_path):
+    lines = spark.range(410, numPartitions=41).selectExpr("id AS line_id", "'a' AS file_name", "'cut' AS raw_line")
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "rejected lines")
+    try:
+        line_audits.write_rejected_lines(lines, str(tmp_path))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    (parse_stage,) = tracker.getJobInfo(min(tracker.getJobIdsForGroup("rejected lines"))).stageIds
+    assert tracker.getStageInfo(parse_stage).numTasks == 41
+    assert len(list(tmp_path.rglob("*.parquet"))) == 1
+
+
+def test_a_rejected_line_that_gets_lost_fails_the_job(spark, awkward_dir, tmp_path, monkeypatch):
+    publish = line_audits.publish
+    monkeypatch.setattr(line_audits, "publish", lambda rows, path, **options: publish(rows.offset(1), path, **options))
+    with pytest.raises(JobError, match="set aside"):
+        line_audits.write_rejected_lines(read_dataset(spark, awkward_dir, "flight_lines"), str(tmp_path))
+
+
 def test_leaving_out_damaged_files_shuffles_no_lines(spark, sample_dir, plan_of):
     lines = read_dataset(spark, sample_dir, "flight_lines")
     assert "hashpartitioning" not in plan_of(full.without_damaged_files(lines))
