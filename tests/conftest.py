@@ -4,8 +4,10 @@ from pathlib import Path
 
 import pytest
 
+from onblocks.catalog import QUERIES
 from onblocks.session import build_session
 from tests import made_up
+from tests.compare import rows_of
 
 
 @pytest.fixture(scope="session")
@@ -45,9 +47,22 @@ def settings(spark):
 @pytest.fixture(scope="session")
 def sample_dir():
     """A data folder of about ten thousand flights."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture
+def answer(spark, tmp_path):
+    """The rows that a query gives for some made-up records or lines, and any other datasets."""
+
+    def run(query: str, records=(), lines=(), **datasets) -> list[tuple]:
+        rows = {"flight_records": made_up.record_rows(records), "flight_lines": made_up.line_rows(lines), **datasets}
+        return rows_of(QUERIES[query](spark, made_up.write_datasets(tmp_path, **rows)))
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def awkward():
     """The rows of small datasets that are dense with collisions, boundary values and flaws."""

@@ -90,6 +90,12 @@ def record_rows(records) -> list[dict]:
     return [{"record_id": record_id, **_USUAL_RECORD, **values} for record_id, values in enumerate(records, 1)]
 
 
+def line_rows(lines) -> list[dict]:
+    """Lines numbered from 1, each a text or a dict with a raw_line, in one file unless they say otherwise."""
+    given = [{"raw_line": each} if isinstance(each, str) else each for each in lines]
+    return [{"line_id": no, "file_name": "a.csv", "received_at": RECEIVED, **row} for no, row in enumerate(given, 1)]
+
+
 def records_frame(spark, records):
     return frame(spark, "flight_records", record_rows(records))
 

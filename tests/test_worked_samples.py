@@ -1,4 +1,4 @@
-"""The two samples worked out by hand in FIXTURES.md §2. The lines are made up from the values given there."""
+"""The three core jobs from a CSV file to their text reports, on two made-up samples worked out by hand."""
 
 from onblocks.cli import main
 from onblocks.sources.keyed_table import KeyedTable
