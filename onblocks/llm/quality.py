@@ -44,8 +44,8 @@ N_FEATURES = len(_BYTE_KINDS) + 8
 # Shares are taken of a text padded by this much, so that a single mark in a very short one says little.
 _PADDING_BYTES, _PADDING_WORDS = 20, 3
 
-# Fewer trusted texts than this say nothing of what the other good ones may look like.
-MIN_TRUSTED = 8
+# With fewer trusted texts than weights, the model would learn them by heart and reject other good ones.
+MIN_TRUSTED = N_FEATURES + 1
 
 _SCORE_BINS = 512
 _ROWS_PER_TASK = 2**16
@@ -176,10 +176,13 @@ def _estimate_prior(examples: DataFrame, ranking: np.ndarray) -> float:
 
     corpus, trusted = np.cumsum(_sum_over(examples, histograms), axis=1)
     n_rows, n_trusted = corpus[-1], trusted[-1]
-    corpus, trusted = corpus[trusted >= n_trusted / 2] / n_rows, trusted[trusted >= n_trusted / 2] / n_trusted
-    estimate = corpus / trusted
-    error = np.sqrt((1 - trusted + 1 / n_trusted) / (trusted * n_trusted))
-    best = np.argmin(estimate + 3 * error)
+    wide_enough = trusted >= n_trusted / 2
+    # The best k of n trusted texts cover k / (n + 1) of all good ones on average.
+    covered = trusted[wide_enough] / (n_trusted + 1)
+    estimate = corpus[wide_enough] / n_rows / covered
+    error = np.sqrt((1 - covered) / (covered * n_trusted))
+    # The ranking was fitted to these very texts, which flatters a narrow bin by more the more features there are.
+    best = np.argmin(estimate + (3 + math.sqrt(N_FEATURES)) * error)
     return float(np.clip(estimate[best] * (1 - 2 * error[best]), 0.01, 0.99))
 
 
