@@ -126,7 +126,7 @@ class _Reader:
                 self._pop()
             self._push(self._element(tag, attributes))
         else:
-            # Inline markup matters only if it hides its text, or must be told from such an element of the same tag.
+            # Inline markup is no part of a tag path. It is kept open only while it hides text.
             self._in_link |= tag == "a" and "href" in attributes.lower()
             element = self._element(tag, attributes)
             element.unseen |= element.looks_like_furniture() and not (self._open_tags["pre"] or tag == "a")

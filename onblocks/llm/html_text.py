@@ -29,22 +29,24 @@ _PROSE = HEADINGS | frozenset(
 
 # How much of a ratio survives one step between a path and its parent: through prose or inside an article, through
 # other elements beside the headline, and through layout.
-_THROUGH_PROSE, _BESIDE_HEADLINE, _THROUGH_LAYOUT = 0.97, 0.65, 0.4
-# What text outside counts for, on a page that marks its article or has a headline over some text.
+_THROUGH_PROSE, _BESIDE_HEADLINE, _THROUGH_LAYOUT = 0.97, 0.75, 0.4
+# What a path counts for if it lacks a landmark that other text has. A remark is marked down twice.
 _OUTSIDE = 0.1
+_BYLINE_CHARS = 40
 
 _OUTPUT_BYTES = 2**22
 
 
 @dataclass(eq=False, slots=True)
 class _Path:
-    """A tag path, with the sums over the blocks that end it."""
+    """A tag path, with the landmarks that it lies under and the sums over the blocks that end it."""
 
     tag: str
     parent: "_Path | None"
-    in_article: bool = False
-    under_headline: bool = False
+    landmarks: frozenset[str] = frozenset()
     passes: float = _THROUGH_LAYOUT
+    is_remark: bool = False
+    n_elements: int = 0
     n_blocks: int = 0
     n_chars: int = 0
     link_chars: int = 0
@@ -99,10 +101,10 @@ def main_text(page: str, threshold: float = 0.5) -> str:
         path_of[block.element].add(block)
     leaves = [path for path in paths if path.n_blocks]
 
-    has_article = any(path.in_article for path in leaves)
-    has_headline = any(path.under_headline and path.tag not in HEADINGS for path in leaves)
+    _mark_remarks(paths, leaves)
+    landmarks = {landmark for path in leaves if path.tag not in HEADINGS for landmark in path.landmarks}
     for path in leaves:
-        weight = _OUTSIDE ** ((has_article and not path.in_article) + (has_headline and not path.under_headline))
+        weight = _OUTSIDE ** (len(landmarks - path.landmarks) + 2 * path.is_remark)
         path.ratios = [weight * ratio for ratio in path.own_ratios()]
     # One sweep up the tree of paths and one down give each the best of all ratios, faded by their distance.
     for path in reversed(paths[1:]):
@@ -117,28 +119,49 @@ def main_text(page: str, threshold: float = 0.5) -> str:
 
 def _tag_paths(elements: list[Element]) -> tuple[list[_Path], dict[Element, _Path]]:
     """The distinct paths, parents first, and the path of every element with text that is not inside furniture."""
-    root, *others = elements
+    root, *others = _without_furniture(elements)
     path_of, paths = {root: _Path(root.tag, None)}, {}
-    headed = {_headed_by(element) for element in others if element.tag == "h1" and element.n_chars} - {root}
+    headed = {_headed_by(element) for element in others if element.tag == "h1"}
     for element in others:
-        parent = path_of.get(element.parent)
-        if parent is None or not element.n_chars:
-            continue
-        # The header of an article is furniture but for the headline in it.
-        heads_article = element.tag == "header" and element.holds_headline and parent.in_article
-        if parent.tag == "header" and not element.holds_headline:
-            continue
-        if element.is_furniture(root.n_chars) and not heads_article:
-            continue
+        parent = path_of[element.parent]
         key = (parent, element.tag, element.names, element in headed)
         if key not in paths:
-            in_article = parent.in_article or element.tag == "article"
-            under_headline = parent.under_headline or element in headed
-            paths[key] = _Path(element.tag, parent, in_article, under_headline, _passing_share(element, parent))
+            landmarks = {element.tag} & {"article", "main"} | ({"headline"} if element in headed else set())
+            paths[key] = _Path(element.tag, parent, parent.landmarks | landmarks, _passing_share(element, parent))
         path_of[element] = paths[key]
+        paths[key].n_elements += 1
     return [path_of[root], *paths.values()], path_of
 
 
+def _without_furniture(elements: list[Element]) -> list[Element]:
+    root, *others = elements
+    in_article = {root: False}
+    for element in others:
+        parent = element.parent
+        # The header of an article is furniture but for the headline in it.
+        if parent not in in_article or not element.n_chars or parent.tag == "header" and not element.holds_headline:
+            continue
+        heads_article = element.tag == "header" and element.holds_headline and in_article[parent]
+        if heads_article or not element.is_furniture(root.n_chars):
+            in_article[element] = in_article[parent] or element.tag == "article"
+    return list(in_article)
+
+
+def _mark_remarks(paths: list[_Path], leaves: list[_Path]) -> None:
+    """Find reader comments by their shape: a repeated box that always opens with a short byline, and has more text."""
+    inside = {}
+    for leaf in leaves:
+        for box in (leaf, leaf.parent, leaf.parent and leaf.parent.parent):
+            if box and box.n_elements > 1 and box.tag in ("article", "div"):
+                inside.setdefault(box, []).append(leaf)
+    for box, (first, *rest) in inside.items():
+        is_signed = first.tag not in HEADINGS and first.n_blocks == box.n_elements
+        if is_signed and first.n_chars < min(_BYLINE_CHARS * first.n_blocks, sum(leaf.n_chars for leaf in rest)):
+            box.is_remark, box.passes = True, _THROUGH_LAYOUT
+    for path in paths[1:]:
+        path.is_remark |= path.parent.is_remark
+
+
 def _headed_by(headline: Element) -> Element:
     """The element whose headline this is: its parent, or the nearest one that is more than a frame around it."""
     holder = headline.parent
@@ -149,6 +172,6 @@ def _headed_by(headline: Element) -> Element:
 
 def _passing_share(element: Element, parent: _Path) -> float:
     is_layout_cell = element.tag == "td" and element.names
-    if parent.in_article and element.tag != "article" or element.tag in _PROSE and not is_layout_cell:
+    if "article" in parent.landmarks and element.tag != "article" or element.tag in _PROSE and not is_layout_cell:
         return _THROUGH_PROSE
-    return _BESIDE_HEADLINE if parent.under_headline else _THROUGH_LAYOUT
+    return _BESIDE_HEADLINE if "headline" in parent.landmarks else _THROUGH_LAYOUT

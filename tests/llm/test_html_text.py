@@ -23,6 +23,10 @@ LAYOUTS = {
     "no hints": f"<div>{LINKS}</div><div>{STORY}</div><div><p>{OTHER}</div><div>{REMARKS}</div><div>(c) Us, 1999.",
     "table": f"<table><tr><td class=l>{LINKS}<td class=m>{STORY}<td class=r>Buy now, pay later!</table>",
     "inside": f"<article><div class=ad>{OTHER}</div>{STORY}<form>Mail:</form><section class=comments>{REMARKS}",
+    "unnamed remarks": f"<article>{STORY}<div>{REMARKS}</div></article>",
+    "remarks as articles": f"<div>{STORY}</div><div>{REMARKS.replace('div>', 'article>')}</div>",
+    "site name": f"<div><header><h1>Site</h1></header><main>{STORY}</main><div><p>{OTHER} {OTHER}</div></div>",
+    "parts": "<div>" + STORY.replace("</h1>", "</h1><div class=a>").replace("</ul>", "</ul></div><div class=b>"),
     "wrapped": f"<form><div class='page sidebar-left'><div>{STORY}</div><div class=sidebar>{OTHER}</div></div></form>",
     "unseen": f"<script>a='</p><p>{OTHER}'</script><!-- <p>{OTHER} --><p hidden>{OTHER}</p>{STORY}<button>Go</button>",
     "sections": "<main><article><section class=a>" + STORY.replace("<h2>", "</section><section class=b><h2>"),
