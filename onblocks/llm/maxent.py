@@ -35,7 +35,8 @@ FEATURES = (("word", (1,)), ("word", (1, 2)), ("cell", (1,)), ("cell", (2,)))
 
 _BATCH_TOKENS = 2048
 _SHUFFLED_BYTES = 2**20
-_BYTES_PER_LEARNER = 4 * 2**20
+# A learner needs some text to be worth its update, and with too much it would take long to redo when it is lost.
+_MIN_LEARNER_BYTES, _MAX_LEARNER_BYTES = 4 * 2**20, 512 * 2**20
 _WEIGHT_SLICES = 256
 _WEIGHT_ROW = np.dtype((np.void, 4 * WIDTH))
 
@@ -123,8 +124,9 @@ def score_texts(
     held_out = F.coalesce(held_out, F.lit(False)).alias("held_out")
     texts = documents.select(F.col("doc_id").cast("long"), held_out, text_bytes().alias("text"))
     corpus = PackedCorpus(texts, pack_bytes)
-    tallies = materialize(corpus.tallies(_training_counts))
-    vocabulary = gather_vocabulary(tallies)
+    tallies = corpus.tallies(_training_counts)
+    tallies[-1] = materialize(tallies[-1])
+    vocabulary = gather_vocabulary(tallies[-1])
     weights = documents.sparkSession.sparkContext.broadcast(train(corpus, vocabulary, training))
     scores = corpus.map_with_totals(
         tallies, lambda pack, counts: _score_pack(pack, counts, vocabulary, weights.value), _SCORES_SCHEMA
@@ -194,7 +196,8 @@ def train(corpus: PackedCorpus, vocabulary: Vocabulary, training: Training) -> n
     average, of fixed size, comes back to be broadcast.
     """
     spark = corpus.packs.sparkSession
-    learners = min(spark.sparkContext.defaultParallelism, corpus.n_bytes // _BYTES_PER_LEARNER + 1)
+    learners = min(spark.sparkContext.defaultParallelism, corpus.n_bytes // _MIN_LEARNER_BYTES + 1)
+    learners = max(learners, corpus.n_bytes // _MAX_LEARNER_BYTES)
     weights = np.zeros((2**training.table_bits, WIDTH), np.float16)
     visits = np.zeros(len(weights), np.int64)
     schema = "slice long, visits binary, change binary"

@@ -2,9 +2,13 @@
 
 Shingles, words and fingerprints outnumber documents by hundreds to one, so they do not travel as rows. Each pack
 counts its own keys and sends every hash range one sorted array. The range adds the arrays up and answers each pack
-with the totals of its keys. However frequent a key is, it reaches its range once per pack.
+with the totals of its keys. However frequent a key is, it reaches its range once per sender.
+
+Packs and ranges both grow in number with the corpus. Where there are more than FAN_OUT, packs send to relays for wider
+ranges, which add up and send on in the same way. So arrays stay long, and no task hears from many more senders.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -19,6 +23,10 @@ from onblocks.llm.arrays import Texts, bounds_of, even_cuts, list_array, run_bou
 from onblocks.llm.corpus import digest, materialize, shuffle_partitions, text_bytes
 
 PACK_BYTES = 6 * 2**20
+FAN_OUT = 2**14
+
+_TALLY_SCHEMA = "hash_range long, wider_range long, sender long, keys binary, counts binary"
+_ANSWER_SCHEMA = "hash_range long, wider_range long, sender long, totals binary"
 
 
 @dataclass(frozen=True)
@@ -63,15 +71,15 @@ def distinct_texts(documents: DataFrame) -> DataFrame:
 
 
 def sum_tallies(tallies: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Add up a hash range: its distinct keys, their totals, the total of each key as sent, and the senders' bounds."""
+    """Add up a hash range: its distinct keys, their totals, which of them each sent key is, and the senders' bounds."""
     keys, bounds = expand_parts(tallies["keys"], np.uint64)
     order = np.argsort(keys)
     keys = keys[order]
     runs = run_bounds(keys)
-    totals = np.add.reduceat(expand_parts(tallies["counts"], np.uint32)[0][order], runs[:-1], dtype=np.int64)
-    as_sent = np.empty(len(keys), np.int64)
-    as_sent[order] = np.repeat(totals, np.diff(runs))
-    return keys[runs[:-1]], totals, as_sent, bounds
+    totals = np.add.reduceat(expand_parts(tallies["counts"], np.int64)[0][order], runs[:-1])
+    key_numbers = np.empty(len(keys), np.int64)
+    key_numbers[order] = np.repeat(np.arange(len(totals)), np.diff(runs))
+    return keys[runs[:-1]], totals, key_numbers, bounds
 
 
 class PackedCorpus:
@@ -104,38 +112,69 @@ class PackedCorpus:
         # A hash range then receives about as many keys as one pack sends, at any size of corpus.
         self.n_ranges = max(shuffle_partitions(texts.sparkSession), -(-self.n_bytes // pack_bytes))
 
-    def tallies(self, count: Callable[[Pack], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-        """Each pack's counts, cut by `hash_range`. `count` gives distinct, ascending 64-bit hashes and their counts."""
-        n_ranges = np.uint64(self.n_ranges)
+    def tallies(self, count: Callable[[Pack], tuple[np.ndarray, np.ndarray]]) -> list[DataFrame]:
+        """The counts as sent on each hop, cut by `hash_range`. After the last hop, a range has all counts of its keys.
+
+        `count` gives a pack's distinct 64-bit hashes in ascending order, and how often each occurs.
+        """
+        hops = max(1, math.ceil(math.log(self.n_ranges, FAN_OUT)))
+        fan = math.ceil(self.n_ranges ** (1 / hops))
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for pack in (pack for batch in batches for pack in Pack.each_of(batch)):
-                keys, counts = count(pack)
-                hash_range = ((keys >> np.uint64(32)) * n_ranges >> np.uint64(32)).view(np.int64)
-                bounds = run_bounds(hash_range)
-                yield pa.record_batch(
-                    {
-                        "hash_range": hash_range[bounds[:-1]],
-                        "pack": np.full(len(bounds) - 1, pack.number),
-                        "keys": compress_parts(keys, bounds),
-                        "counts": compress_parts(counts.astype(np.uint32), bounds),
-                    }
-                )
-
-        return self.packs.mapInArrow(send, "hash_range long, pack long, keys binary, counts binary")
+                yield from _cut_by_range(pack.number, *count(pack), fan, fan).to_batches()
+
+        sent = [self.packs.mapInArrow(send, _TALLY_SCHEMA)]
+        for hop in range(1, hops):
+            sent[-1] = materialize(sent[-1].withColumn("relay", F.pmod(F.xxhash64("sender"), fan ** (hops - hop))))
+            sent.append(_relayed(sent[-1], fan ** (hop + 1), fan))
+        return sent
 
     def map_with_totals(
-        self, tallies: DataFrame, work: Callable[[Pack, np.ndarray], pa.Table], schema: str
+        self, tallies: list[DataFrame], work: Callable[[Pack, np.ndarray], pa.Table], schema: str
     ) -> DataFrame:
         """Apply `work` to each pack and the corpus-wide totals of the keys that it sent, in their order."""
 
-        def answer(sent: pa.Table) -> pa.Table:
-            *_, totals, bounds = sum_tallies(sent)
-            return sent.select(["hash_range", "pack"]).append_column("totals", compress_parts(totals, bounds))
-
         def apply(row: pa.Table, answers: pa.Table) -> pa.Table:
             (pack,) = Pack.each_of(row)
-            return work(pack, expand_parts(answers.sort_by("hash_range")["totals"], np.int64)[0])
+            return work(pack, _totals_in(answers))
+
+        answers = tallies[-1].groupBy("hash_range").applyInArrow(lambda sent: _answer(sent, None), _ANSWER_SCHEMA)
+        for sent in reversed(tallies[:-1]):
+            at_relay = sent.groupBy("hash_range", "relay").cogroup(answers.groupBy("wider_range", "sender"))
+            answers = at_relay.applyInArrow(_answer, _ANSWER_SCHEMA)
+        return self.packs.groupBy("pack").cogroup(materialize(answers).groupBy("sender")).applyInArrow(apply, schema)
+
+
+def _cut_by_range(sender: int, keys: np.ndarray, counts: np.ndarray, n_ranges: int, fan: int) -> pa.Table:
+    hash_range = ((keys >> np.uint64(32)) * np.uint64(n_ranges) >> np.uint64(32)).view(np.int64)
+    bounds = run_bounds(hash_range)
+    return pa.table(
+        {
+            "hash_range": hash_range[bounds[:-1]],
+            "wider_range": hash_range[bounds[:-1]] // fan,
+            "sender": np.full(len(bounds) - 1, sender),
+            "keys": compress_parts(keys, bounds),
+            "counts": compress_parts(counts, bounds),
+        }
+    )
+
+
+def _relayed(tallies: DataFrame, n_ranges: int, fan: int) -> DataFrame:
+    def send_on(sent: pa.Table) -> pa.Table:
+        keys, totals, *_ = sum_tallies(sent)
+        return _cut_by_range(sent["relay"][0].as_py(), keys, totals, n_ranges, fan)
+
+    return tallies.groupBy("hash_range", "relay").applyInArrow(send_on, _TALLY_SCHEMA)
+
+
+def _answer(sent: pa.Table, answers: pa.Table | None) -> pa.Table:
+    """Tell each sender the totals of its keys. A relay passes on the `answers` that it got itself."""
+    _, totals, key_numbers, bounds = sum_tallies(sent)
+    totals = totals if answers is None else _totals_in(answers)
+    addresses = sent.select(["hash_range", "wider_range", "sender"])
+    return addresses.append_column("totals", compress_parts(totals[key_numbers], bounds))
+
 
-        answered = tallies.groupBy("hash_range").applyInArrow(answer, "hash_range long, pack long, totals binary")
-        return self.packs.groupBy("pack").cogroup(materialize(answered).groupBy("pack")).applyInArrow(apply, schema)
+def _totals_in(answers: pa.Table) -> np.ndarray:
+    return expand_parts(answers.sort_by("hash_range")["totals"], np.int64)[0]
