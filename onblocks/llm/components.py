@@ -25,7 +25,8 @@ def with_root(rows: DataFrame, node: str, stars: DataFrame) -> DataFrame:
 def with_component_id(rows: DataFrame, node: str, stars: DataFrame, identifier: str) -> DataFrame:
     """Add `component_id`, the least `identifier` among the rows whose nodes are connected."""
     rooted = with_root(rows, node, stars)
-    return rooted.join(rooted.groupBy("root").agg(F.min(identifier).alias("component_id")), "root").drop("root")
+    least = materialize(rooted.groupBy("root").agg(F.min(identifier).alias("component_id")))
+    return rooted.join(least, "root").drop("root")
 
 
 def _downward(links: DataFrame) -> DataFrame:
@@ -35,7 +36,7 @@ def _downward(links: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("least"))
+    return materialize(edges.groupBy("node").agg(F.min("root").alias("least")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

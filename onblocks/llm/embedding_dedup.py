@@ -167,11 +167,9 @@ def _meeting_clumps(shards: DataFrame, n_shards: int, threshold: float, indexing
         return pa.table(list(np.concatenate(pairs).T), ["clump", "other"])
 
     each = F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1)))
-    length = F.col("length").alias("length")
-    sources = shards.select(length, F.col("shard").alias("source"), each.alias("target"), "clump", "vectors")
-    targets = shards.select(
-        length, each.alias("source"), F.col("shard").alias("target"), "clump", "vectors", "leaders", "reach", "layers"
-    )
+    sources = shards.select("length", F.col("shard").alias("source"), each.alias("target"), "clump", "vectors")
+    targets = shards.drop("vector_no").withColumnRenamed("shard", "target").withColumn("source", each)
+    # Both sides come from one table, and are renamed so that Spark can tell their columns apart.
     sources, targets = (_apart(side.toDF(*side.columns), "length", "source", "target") for side in (sources, targets))
     pairs = sources.cogroup(targets).applyInArrow(search, "clump long, other long")
     return pairs.where(F.col("clump") != F.col("other")).distinct()

@@ -83,7 +83,7 @@ def drop_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80
     keepers = firsts.agg(F.min("digest").alias("digest")).select(F.struct("doc_id", "digest").alias("key"))
     key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), digest(text_bytes()).alias("digest"))
     rows = documents.select(key.alias("key"), F.struct("*").alias("row"))
-    return rows.join(keepers, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    return rows.dropDuplicates(["key"]).join(keepers, "key", "left_semi").select("row.*")
 
 
 def _shingle_sets(texts: Texts, words: int) -> tuple[np.ndarray, np.ndarray]:

@@ -132,7 +132,7 @@ def _examples(documents: DataFrame, trusted: DataFrame) -> DataFrame:
             yield pa.record_batch({"doc_id": batch["doc_id"], "features": rows})
 
     texts = documents.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
-    marks = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct()
+    marks = materialize(trusted.select("doc_id", F.lit(True).alias("trusted")).distinct())
     marked = texts.mapInArrow(describe, "doc_id long, features array<float>").join(marks, "doc_id", "left")
     return materialize(marked.select("features", F.col("trusted").isNotNull().alias("trusted")))
 

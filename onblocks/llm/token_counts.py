@@ -74,11 +74,12 @@ def count_tokens(
     misses = spark.read.parquet(misses_dir)
     if not misses.isEmpty():
         # The id in the key spreads the copies of a text over all tasks, where all but one find no partner.
-        wanted = texts.select(_row_key(), "content").join(misses, "row_key", "left_semi").dropDuplicates(["row_key"])
+        wanted = texts.select(_row_key(), "content").dropDuplicates(["row_key"]).join(misses, "row_key", "left_semi")
         with releasing_shuffles(spark):
             counted = _encode(wanted.select("row_key.content_digest", "content"), tokenizer)
             counted.withColumn("tokenizer_digest", version).write.parquet(cache_dir, "append", "tokenizer_digest")
-    return keys.join(_stored_counts(spark, cache_dir), _CACHE_KEY, "left").select("doc_id", "n_bytes", "n_tokens")
+    counts = materialize(_stored_counts(spark, cache_dir).where(F.col("tokenizer_digest") == version))
+    return keys.join(counts, _CACHE_KEY, "left").select("doc_id", "n_bytes", "n_tokens")
 
 
 def _row_key() -> Column:
