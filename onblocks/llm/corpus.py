@@ -4,10 +4,11 @@ import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from onblocks.errors import JobError
+from onblocks.operators.joins import broadcast_if_small
 from onblocks.workspace import checkpoint
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -48,6 +49,26 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(table: DataFrame) -> DataFrame:
+    """Deal out a table that is read in fewer splits than there are cores, before heavy work on each of its rows."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores) if table.rdd.getNumPartitions() < cores else table
+
+
+def with_stored_position(rows: DataFrame) -> DataFrame:
+    """Add each row's `position`, from 0, by the name of its file and its place there.
+
+    Spark writes sorted rows to files in name order but reads files by size, so this is how their order is recovered.
+    """
+    split = F.struct(F.input_file_name(), F.input_file_block_start(), F.spark_partition_id()).alias("split")
+    row = F.struct("*").alias("row")
+    placed = rows.drop("position").select(split, F.monotonically_increasing_id().alias("id"), row)
+    splits = placed.groupBy("split").agg(F.count("*").alias("rows"), F.max("id").alias("last_id"))
+    shift = F.sum("rows").over(Window.orderBy("split")) - 1 - F.col("last_id")
+    shifts = broadcast_if_small(materialize(splits.select("split", shift.alias("shift"))))
+    return placed.join(shifts, "split", "left").select("row.*", (F.col("id") + F.col("shift")).alias("position"))
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark release the shuffle files of the queries made inside as each ends, not at some later collection."""
@@ -60,6 +81,10 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Checkpoint rows in the shared folder and give back the disk of the shuffles that led to them."""
+    """Checkpoint rows in the shared folder and give back the disk of the shuffles that led to them.
+
+    An aggregate that is joined back on its own key needs this too: Spark splits a hot join key over several tasks only
+    if neither side is still being aggregated there.
+    """
     with releasing_shuffles(rows.sparkSession):
         return checkpoint(rows.select("*"))

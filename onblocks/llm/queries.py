@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from onblocks.llm.bpe import encode_texts
 from onblocks.llm.collision_search import nearest_neighbours
-from onblocks.llm.corpus import in_fold, read_table, text_bytes, tokenizer_file
+from onblocks.llm.corpus import in_fold, read_table, spread, text_bytes, tokenizer_file
 from onblocks.llm.embedding_dedup import near_duplicate_vectors
 from onblocks.llm.html_text import extract_text
 from onblocks.llm.jaccard_join import jaccard_components
@@ -24,8 +24,8 @@ GOOD_SCORE = 0.5
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of the ids and of the bytes that they decode to."""
-    encoded = encode_texts(read_table(spark, data_dir, "documents"), tokenizer_file(RANK_FILE), round_trip=True)
-    return encoded.select(
+    documents = spread(read_table(spark, data_dir, "documents"))
+    return encode_texts(documents, tokenizer_file(RANK_FILE), round_trip=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
@@ -35,7 +35,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a unigram and a maximum-entropy model, learnt from nine in ten."""
-    return score_texts(read_table(spark, data_dir, "documents"), held_out=in_fold(0, 10))
+    return score_texts(spread(read_table(spark, data_dir, "documents")), held_out=in_fold(0, 10))
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
