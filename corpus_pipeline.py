@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from onblocks.llm.bpe import encode_texts
-from onblocks.llm.corpus import DOCUMENT_COLUMNS, read_table, releasing_shuffles, tokenizer_file
+from onblocks.llm.corpus import DOCUMENT_COLUMNS, read_table, releasing_shuffles, tokenizer_file, with_stored_position
 from onblocks.llm.jaccard_join import drop_near_duplicates
 from onblocks.llm.mixing import capped_weights, mixture
 from onblocks.llm.quality import train_quality_model
@@ -55,8 +55,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's doc_id, lang and source with its `token_ids` and `n_tokens`. A null text has no tokens."""
-    encoded = encode_texts(docs, tokenizer_file(RANK_FILE), keep=("doc_id", "lang", "source"))
+    """Each document's `position` in the mixture, doc_id, lang and source, with its `token_ids` and `n_tokens`.
+
+    A null text has no tokens.
+    """
+    keep = ("position", "doc_id", "lang", "source")
+    encoded = encode_texts(with_stored_position(docs), tokenizer_file(RANK_FILE), keep)
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
