@@ -23,12 +23,13 @@ SEGMENT_CHARS = 2**15
 _OUTPUT_BYTES = 2**20
 
 # Unicode's White_Space, which is what \s means to tiktoken. Python's own \s has four more characters.
-_SPACE = r"\t-\r \x85\xa0  -     　"
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _SPACE_RUN = re.compile(f"[{_SPACE}]*")
 _UP_TO_LAST_MARK = re.compile(f".*[^{_SPACE}]", re.DOTALL)
 # No match of the split pattern runs from a mark into white space, or from a letter or digit into punctuation.
+# Kana, Han and their commas and full stops are listed for the sake of texts without blanks.
 _SAFE_BOUNDARY = re.compile(
-    rf"(?<=[^{_SPACE}])(?=[{_SPACE}])|(?<=[0-9A-Za-zぁ-ゖ一-龥])(?=[,.:;!?/\"、。，])"
+    rf"(?<=[^{_SPACE}])(?=[{_SPACE}])|(?<=[0-9A-Za-z\u3041-\u3096\u4e00-\u9fa5])(?=[,.:;!?/\"\u3001\u3002\uff0c])"
 )
 
 

@@ -20,7 +20,7 @@ from onblocks.llm.corpus import text_bytes
 from onblocks.llm.html_blocks import HEADINGS, Block, Element, read_blocks
 
 # Latin, Arabic, Devanagari and East Asian marks that end a clause.
-_PUNCTUATION = re.compile("[.,;:!?،؟।、。！，？]")
+_PUNCTUATION = re.compile("[.,;:!?\u060c\u061f\u0964\u3001\u3002\uff01\uff0c\uff1f]")
 
 # Elements that structure running text, as opposed to those that lay out a page.
 _PROSE = HEADINGS | frozenset(

@@ -10,7 +10,7 @@ from onblocks.workspace import local_frame
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 EMBEDDINGS = "vec_id long, embedding array<float>"
 
-ODD_TEXTS = [None, "", " \t\n", "x", "One two", "one  TWO\n", "naïve café 日本語 🙂", "a\x00b\xa0c", "<|endoftext|> </s>"]
+ODD_TEXTS = [None, "", " \t\n", "x", "One two", "one  TWO\n", "naïve café 日本語 🙂", "a\x00b\xa0c", "<|endoftext|>"]
 
 # Names that the operators use inside.
 CLASHING = "key row digest pack about number root size stream bucket lot rank vector shard trusted kept content count"

@@ -52,7 +52,7 @@ def test_ratios_alone_select_the_text_of_a_page_without_headline_or_names():
         ("plain text", "plain text"),
         ("<nav>Only a menu</nav><footer>and a footer.</footer>", ""),
         ("<p>Cut off.<a href='never closed", "Cut off."),
-        ("<p>Odd &#" + "9" * 5000 + "; <![if x]>marks.<script>never closed", "Odd � marks."),
+        ("<p>Odd &#" + "9" * 5000 + "; <![if x]>marks.<script>never closed", "Odd \ufffd marks."),
         ("<div>" * 20_000 + "Deep.", "Deep."),
     ],
     ids=lambda value: value[:20],

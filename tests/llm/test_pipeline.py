@@ -49,5 +49,15 @@ def test_a_document_that_is_cut_to_nothing_goes(spark):
     assert rows_of(result, "doc_id", "text", "n_chars") == [(1, f"{passage} first", len(passage) + 6), (3, "é", 1)]
 
 
+def test_the_order_of_the_mixture_survives_its_files(spark, settings, tmp_path):
+    docs = documents(spark, [(doc_id, prose(doc_id, doc_id), f"source{doc_id % 3}") for doc_id in range(120)])
+    with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        mixed = corpus_pipeline.mix_sources(spark, docs, "")
+        mixed.write.parquet(f"{tmp_path}/mixed")
+    assert len(list(tmp_path.glob("mixed/*.parquet"))) > 1
+    tokens = corpus_pipeline.tokenize(spark, spark.read.parquet(f"{tmp_path}/mixed"), "")
+    assert rows_of(tokens, "position", "doc_id") == list(enumerate(row.doc_id for row in mixed.collect()))
+
+
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [], [])).count() == 0
