@@ -16,6 +16,19 @@ from onblocks.llm.suffix_dedup import kept_bytes, mark_repeats
 from onblocks.llm.token_counts import count_tokens
 from onblocks.workspace import scratch_folder
 
+__all__ = [
+    "bpe_round_trip",
+    "document_token_counts",
+    "language_model_scores",
+    "mixing_schedule",
+    "near_duplicate_embeddings",
+    "near_duplicate_texts",
+    "nearest_embeddings",
+    "page_texts",
+    "quality_scores",
+    "repeated_passages",
+]
+
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 PIECE_MODEL = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
