@@ -58,37 +58,36 @@ def manifest(lines: DataFrame) -> DataFrame:
 
     Each line is counted under its file, and each data line also under its SHA-256 digest, which finds the file that
     has its first copy. A file's repeats are its data lines less those originals. Only digests outlast the first
-    aggregate in number, so there is one large shuffle, at a tenth of the size of the lines.
+    aggregate in number, so there is one large shuffle. In it a file goes by the hash of its name, which spares a sort.
     """
     digest = F.unhex(F.sha2("raw_line", 256))
     for_file = F.col("digest").isNull()
+    day = F.when(for_file & is_kind(DATA), as_date(F.col("flight_date")))
+    dates = [F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")]
     counted = (
         parse_lines(lines)
         .withColumn("digest", F.explode(F.when(is_kind(DATA), F.array(F.lit(None), digest)).otherwise(F.lit([None]))))
-        .groupBy("digest", "line_kind", F.when(for_file, F.col("file_name")))
-        .agg(
-            F.min_by("file_name", "line_id").alias("file_name"),
-            F.count_if(for_file).alias("lines"),
-            *[
-                end(F.when(for_file & is_kind(DATA), as_date(F.col("flight_date")))).alias(name)
-                for name, end in (("first_date", F.min), ("last_date", F.max))
-            ],
-        )
+        .withColumns({"first_date": day, "last_date": day, "name": F.when(for_file, F.col("file_name"))})
+        .groupBy("digest", "name", "line_kind")
+        .agg(F.min_by(F.xxhash64("file_name"), "line_id").alias("file"), F.count_if(for_file).alias("lines"), *dates)
+        .groupBy("file", "name", "line_kind")
+        .agg(F.sum("lines").alias("lines"), F.count("digest").alias("originals"), *dates)
     )
 
     def total(kind: str) -> Column:
         return F.sum(F.when(is_kind(kind), F.col("lines")).otherwise(0))
 
-    return counted.groupBy("file_name").agg(
+    files = counted.groupBy("file").agg(
+        F.max("name").alias("file_name"),
         F.sum("lines").alias("total_lines"),
         total(SHORT).alias("short_lines"),
         total(HEADER).alias("header_lines"),
         total(DATA).alias("data_lines"),
-        (total(DATA) - F.count("digest")).alias("repeated_lines"),
-        F.min("first_date").alias("first_date"),
-        F.max("last_date").alias("last_date"),
+        (total(DATA) - F.sum("originals")).alias("repeated_lines"),
+        *dates,
         ((total(DATA) > 0) & (total(SHORT) == 0)).alias("loadable"),
     )
+    return files.drop("file")
 
 
 def overwritten_lines(lines: DataFrame) -> DataFrame:
@@ -100,7 +99,8 @@ def overwritten_lines(lines: DataFrame) -> DataFrame:
     """
     flights = (
         data_lines(lines)
-        .groupBy(row_key().alias("row_key"), *CARRIER_PERIOD, "flight_num", "dest")
+        .withColumn("row_key", row_key())
+        .groupBy("row_key", *CARRIER_PERIOD, "flight_num", "dest")
         .agg(
             F.count("*").alias("lines"),
             F.count_if(is_flown()).alias("flown"),

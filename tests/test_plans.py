@@ -60,10 +60,17 @@ def test_the_load_drops_overwritten_lines_before_its_shuffle(spark, sample_dir,
     assert plan.count("hashpartitioning") == 1
 
 
-@pytest.mark.parametrize(("audit", "exchanges"), [(line_audits.overwritten_lines, 3), (line_audits.manifest, 2)])
-def test_an_audit_parses_once_and_shuffles_little(spark, sample_dir, plan_of, audit, exchanges):
+@pytest.mark.parametrize(
+    ("audit", "shuffled_by"),
+    [
+        (line_audits.overwritten_lines, ["row_key", "row_key", "carrier"]),
+        (line_audits.manifest, ["digest", "file", "file"]),
+    ],
+)
+def test_an_audit_parses_once_and_shuffles_little(spark, sample_dir, plan_of, audit, shuffled_by):
     plan = plan_of(audit(read_dataset(spark, sample_dir, "flight_lines")))
-    assert (plan.count("from_csv("), plan.count("hashpartitioning")) == (1, exchanges)
+    assert plan.count("from_csv(") == 1
+    assert re.findall(r"hashpartitioning\((\w+)", plan) == shuffled_by
 
 
 def test_rejected_lines_are_parsed_by_a_task_per_split(spark, tmp_path):
