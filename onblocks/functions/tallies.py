@@ -10,45 +10,83 @@ limbs, and sums each limb as a whole number. It is a struct of
 Tallies can be stored, added up and taken away again. The limbs meet only in the one long division that gives a mean.
 """
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _WHOLE = "decimal(38, 0)"
 TALLY_TYPE = f"struct<flights: bigint, limbs: array<{_WHOLE}>>"
 
 _DECIMALS, _LIMB_DIGITS, _LIMBS = 18, 26, 13
+_BASE = 10**_LIMB_DIGITS
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 
-
-def tally(delay: Column, times: Column | int = 1) -> Column:
-    """Aggregate delays into a tally, skipping nulls. A row counts `times` times; with -1 it is withdrawn."""
-    size, factor = F.abs(delay), (F.signum(delay) * times).cast("long")
-    digits = F.replace(F.format_string(f"%.{_DECIMALS}f", size), F.lit("."))
-
-    def limb(number: int) -> Column:
-        value = F.substring(digits, -_LIMB_DIGITS * (number + 1), _LIMB_DIGITS).cast(_WHOLE) * factor
-        return F.sum(F.when(size >= float(f"1e{_LIMB_DIGITS * number - _DECIMALS}"), value))
-
-    return _tally_of(F.sum(F.when(delay.isNotNull(), times)), [limb(number) for number in range(_LIMBS)])
-
-
-def sum_tallies(tallies: Column, over: WindowSpec | None = None) -> Column:
-    """Aggregate the tallies of a group, or of a window frame, into one, skipping nulls."""
-
-    def total(part: Column) -> Column:
-        return F.sum(part) if over is None else F.sum(part).over(over)
-
-    return _tally_of(total(tallies["flights"]), [total(tallies["limbs"][number]) for number in range(_LIMBS)])
+# A tally's sum over its flights, as text with 18 decimals and a 19th that is 1 if anything remains. Of the sum and its
+# negative, the one that leaves no debt after the last carry is its size, which is then divided limb by limb.
+_QUOTIENT = f"""tally -> transform(
+    filter(
+        transform(array(1, -1), sign -> aggregate(
+            tally.limbs,
+            named_struct('sign', sign, 'carry', 0::{_WHOLE}, 'limbs', array()::array<{_WHOLE}>),
+            (done, limb) -> named_struct(
+                'sign', sign,
+                'carry', ((limb * sign + done.carry - pmod(limb * sign + done.carry, {_BASE})) / {_BASE})::{_WHOLE},
+                'limbs', array_prepend(done.limbs, pmod(limb * sign + done.carry, {_BASE})::{_WHOLE})))),
+        carried -> carried.carry = 0),
+    size -> if(size.sign < 0, '-', '') || aggregate(
+        size.limbs,
+        named_struct('rest', 0::{_WHOLE}, 'digits', ''),
+        (done, limb) -> transform(array(done.rest * {_BASE} + limb), part -> named_struct(
+            'rest', (part % tally.flights)::{_WHOLE},
+            'digits', done.digits || lpad(
+                ((part - part % tally.flights) / tally.flights)::{_WHOLE}::string, {_LIMB_DIGITS}, '0')))[0],
+        done -> regexp_replace(done.digits, '^0*(.+)(.{{{_DECIMALS}}})$', '$1.$2')
+            || if(done.rest > 0, '1', '0')))[0]"""
+
+# The digits up to the thousandths decide. Adding one turns the nines at the end into zeros and raises the digit before.
+_TWO_DECIMALS = """mean -> transform(
+    array(regexp_replace(mean || '000', '-?(.+)[.](...).*', '0$1$2')),
+    digits -> regexp_extract(mean, '^-?', 0) || regexp_replace(
+        if(
+            right(digits, 1) < '5',
+            digits,
+            regexp_extract(digits, '(.*)[0-8]9*.$')
+                || translate(regexp_extract(digits, '.*([0-8]9*.)$'), '0123456789', '1234567890')),
+        '^0*(.+)(..).$',
+        '$1.$2'))[0]"""
+
+_WITHIN_INT = f"""mean -> CASE
+    WHEN double(mean) > {_INT_MAX} THEN {_INT_MAX}
+    WHEN double(mean) < {_INT_MIN} THEN {_INT_MIN}
+    ELSE mean::decimal(30, {_DECIMALS + 1}) END"""
+
+
+def tally(delay: str, times: str = "1") -> Column:
+    """Aggregate a column of delays into a tally, skipping nulls. A row counts `times` times; -1 withdraws it."""
+    digits = f"replace(format_string('%.{_DECIMALS}f', abs({delay})), '.')"
+    limbs = [
+        f"""sum(CASE WHEN abs({delay}) >= 1e{_LIMB_DIGITS * number - _DECIMALS} THEN
+            substring({digits}, -{_LIMB_DIGITS * (number + 1)}, {_LIMB_DIGITS})::{_WHOLE}
+            * if({delay} < 0, -{times}, {times}) END)"""
+        for number in range(_LIMBS)
+    ]
+    return _tally_of(f"sum(nvl2({delay}, {times}, 0))", limbs)
+
+
+def sum_tallies(tallies: str, over: str | None = None) -> Column:
+    """Aggregate a column of tallies into one, skipping nulls: those of a group, or of a window given in SQL."""
+    window = f"OVER ({over})" if over else ""
+    limbs = [f"sum({tallies}.limbs[{number}]) {window}" for number in range(_LIMBS)]
+    return _tally_of(f"sum({tallies}.flights) {window}", limbs)
 
 
 def total_of(delays: Column) -> Column:
     """The double nearest to the sum of a tally's delays."""
-    return _quotient(delays["limbs"], F.lit(1)).cast("double")
+    return mean_of(delays.withField("flights", F.lit(1)))
 
 
 def exact_mean(delays: Column) -> Column:
     """The mean of a tally's delays as decimal text that rounds as the true mean does, or null if it has none."""
-    return F.when(delays["flights"] > 0, _quotient(delays["limbs"], delays["flights"]))
+    return F.when(delays["flights"] > 0, _apply(_QUOTIENT, delays))
 
 
 def mean_of(delays: Column) -> Column:
@@ -58,70 +96,24 @@ def mean_of(delays: Column) -> Column:
 
 def round_up(mean: Column) -> Column:
     """Whole minutes, toward positive infinity."""
-    return F.ceil(_within_int(mean)).cast("int")
+    return F.ceil(_apply(_WITHIN_INT, mean)).cast("int")
 
 
 def round_nearest(mean: Column) -> Column:
     """The nearest whole minute, with halves toward positive infinity: 2.5 gives 3 and -2.5 gives -2."""
-    return F.floor(_within_int(mean) + F.lit("0.5").cast("decimal(1, 1)")).cast("int")
+    return F.floor(_apply(_WITHIN_INT, mean) + F.expr("0.5BD")).cast("int")
 
 
 def two_decimals(mean: Column) -> Column:
     """Decimal text rounded to text like '15.00', with halves away from zero. A negative mean keeps its sign."""
+    return _apply(_TWO_DECIMALS, mean.cast("string"))
 
-    def rounded(text: Column) -> Column:
-        thousandths = F.regexp_replace(F.concat(text, F.lit("000")), r"-?(\d+)\.(\d{3}).*", "0$1$2")
-        # Adding one turns the nines at the end into zeros, and raises the digit before them.
-        head, digit, nines, dropped = (F.regexp_extract(thousandths, r"(.*)([0-8])(9*)(.)", n) for n in range(1, 5))
-        tail = F.concat(digit, nines)
-        raised = F.translate(tail, "0123456789", "1234567890")
-        hundredths = F.concat(head, F.when(dropped >= "5", raised).otherwise(tail))
-        return F.concat(F.regexp_extract(text, "^-?", 0), F.regexp_replace(hundredths, r"^0*(\d+)(\d\d)$", "$1.$2"))
-
-    return F.transform(F.array(mean.cast("string")), rounded)[0]
-
-
-def _within_int(mean: Column) -> Column:
-    def clamped(value: Column) -> Column:
-        size = value.cast("double")
-        exact = value.cast(f"decimal(30, {_DECIMALS + 1})")
-        return F.when(size > _INT_MAX, _INT_MAX).when(size < _INT_MIN, _INT_MIN).otherwise(exact)
-
-    # As the element of an array, the mean is worked out once however often it is used.
-    return F.transform(F.array(mean), clamped)[0]
-
-
-def _tally_of(flights: Column, limbs: list[Column]) -> Column:
-    filled = F.transform(F.array(*limbs), lambda limb: F.coalesce(limb, F.lit(0)))
-    return F.struct(F.coalesce(flights, F.lit(0)).alias("flights"), filled.alias("limbs"))
-
-
-def _quotient(limbs: Column, divisor: Column) -> Column:
-    """The sum of the limbs over a whole number, with 18 decimals and a 19th that is 1 if anything remains."""
-    base, zero = F.lit(str(10**_LIMB_DIGITS)).cast(_WHOLE), F.lit(0).cast(_WHOLE)
-
-    def carried(sign: Column) -> Column:
-        def carry(state: Column, limb: Column) -> Column:
-            value = limb * sign + state["carry"]
-            digit = F.pmod(value, base)
-            return F.struct(sign, ((value - digit) / base).cast(_WHOLE), F.array_prepend(state["limbs"], digit))
-
-        start = F.struct(sign, zero, F.array()).cast(f"struct<sign: int, carry: {_WHOLE}, limbs: array<{_WHOLE}>>")
-        return F.aggregate(limbs, start, carry)
-
-    def divide(state: Column, limb: Column) -> Column:
-        value = state["rest"] * base + limb
-        digits = ((value - value % divisor) / divisor).cast(_WHOLE).cast("string")
-        return F.struct((value % divisor).cast(_WHOLE), F.concat(state["digits"], F.lpad(digits, _LIMB_DIGITS, "0")))
 
-    def written(state: Column) -> Column:
-        number = F.regexp_replace(state["digits"], rf"^0*(\d+)(\d{{{_DECIMALS}}})$", "$1.$2")
-        return F.concat(number, F.when(state["rest"] > 0, "1").otherwise("0"))
+def _apply(function: str, value: Column) -> Column:
+    """Call a SQL lambda. The value is worked out once, however often the lambda uses it."""
+    return F.call_function("transform", F.array(value), F.expr(function))[0]
 
-    def divided(size: Column) -> Column:
-        start = F.struct(zero.alias("rest"), F.lit("").alias("digits"))
-        return F.concat(F.when(size["sign"] < 0, "-").otherwise(""), F.aggregate(size["limbs"], start, divide, written))
 
-    # Of the sum and its negative, the one that leaves no debt after the last carry is its size.
-    sizes = F.filter(F.transform(F.lit([1, -1]), carried), lambda size: size["carry"] == 0)
-    return F.transform(sizes, divided)[0]
+def _tally_of(flights: str, limbs: list[str]) -> Column:
+    filled = f"transform(array({', '.join(limbs)}), limb -> coalesce(limb, 0))"
+    return F.expr(f"named_struct('flights', coalesce({flights}, 0), 'limbs', {filled})")

@@ -62,4 +62,4 @@ def counted_stored_flights(stored: DataFrame, year: int = REPORT_YEAR) -> DataFr
 
 def monthly_tallies(flights: DataFrame, by: Sequence[str] = CARRIER_MONTH) -> DataFrame:
     """A tally of the arrival delays of each group, in the column `delays`."""
-    return flights.groupBy(*by).agg(tally(F.col("arr_delay_minutes")).alias("delays"))
+    return flights.groupBy(*by).agg(tally("arr_delay_minutes").alias("delays"))

@@ -15,8 +15,9 @@ def tallies_by_key(values: DataFrame) -> DataFrame:
     """Per key as written, the month that it names and a tally of those of its values that are numbers."""
     return (
         values.where(has_values("delay_key"))
+        .withColumn("delay", as_number(F.col("delay_text")))
         .groupBy("delay_key")
-        .agg(tally(as_number(F.col("delay_text"))).alias("delays"))
+        .agg(tally("delay").alias("delays"))
         .withColumn("key_month", key_month(F.col("delay_key")))
     )
 
@@ -41,7 +42,7 @@ def carrier_year_lines(values: DataFrame) -> DataFrame:
         tallies_by_key(values)
         .where(has_values("key_month") & (F.col("delays.flights") > 0))
         .groupBy(key_piece(key, 1).alias("carrier"), key_piece(key, 2).alias("key_year"), "key_month")
-        .agg(sum_tallies(F.col("delays")).alias("delays"))
+        .agg(sum_tallies("delays").alias("delays"))
     )
     return months.groupBy("carrier", "key_year").agg(
         F.sum("delays.flights").alias("value_count"),

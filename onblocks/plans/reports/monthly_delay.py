@@ -94,19 +94,19 @@ def revisions(lines: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     Lines keep coming in later months' files. This shows how long a figure takes to settle, and so when to publish.
     """
     flights = counted_flights(lines, year).withColumn("received_on", utc_date("received_at"))
-    to_date = Window.partitionBy(*CARRIER_MONTH).orderBy("received_on")
+    to_date = "PARTITION BY carrier, flight_month ORDER BY received_on"
     avg_delay = round_up(exact_mean(F.col("so_far")))
     return (
         monthly_tallies(flights, [*CARRIER_MONTH, "received_on"])
-        .withColumn("so_far", sum_tallies(F.col("delays"), to_date))
+        .withColumn("so_far", sum_tallies("delays", to_date))
         .select(
             *CARRIER_MONTH,
             "received_on",
             F.col("delays.flights").alias("new_flights"),
             "so_far.flights",
             avg_delay.alias("avg_delay"),
-            F.lag(avg_delay).over(to_date).alias("previous_delay"),
         )
+        .withColumn("previous_delay", F.expr(f"lag(avg_delay) OVER ({to_date})"))
     )
 
 

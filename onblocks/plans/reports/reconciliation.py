@@ -32,7 +32,7 @@ def reconcile_reports(lines: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     months = (
         groups.withColumn("stored_delay", F.when(survives, F.col("last_delay")))
         .groupBy(*CARRIER_MONTH)
-        .agg(tally(F.col("delay"), F.col("lines")).alias("in_files"), tally(F.col("stored_delay")).alias("in_table"))
+        .agg(tally("delay", "lines").alias("in_files"), tally("stored_delay").alias("in_table"))
         .where(F.col("in_files.flights") > 0)
     )
 

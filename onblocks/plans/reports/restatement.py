@@ -44,14 +44,14 @@ class RestatedSummary:
         changes = (
             self._counted(signed)
             .groupBy(*CARRIER_MONTH)
-            .agg(tally(F.col("arr_delay_minutes"), F.col("sign")).alias("after"))
+            .agg(tally("arr_delay_minutes", "sign").alias("after"))
         )
         self.months.replace(
             self.months.read()
             .withColumn("after", F.col("before"))
             .unionByName(changes, allowMissingColumns=True)
             .groupBy(*CARRIER_MONTH)
-            .agg(sum_tallies(F.col("before")).alias("before"), sum_tallies(F.col("after")).alias("after"))
+            .agg(sum_tallies("before").alias("before"), sum_tallies("after").alias("after"))
             .where((F.col("before.flights") > 0) | (F.col("after.flights") > 0))
         )
 

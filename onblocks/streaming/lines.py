@@ -41,7 +41,7 @@ class LiveDelayReport(StreamJob):
         months = (
             counted_flights(feed, self.year)
             .groupBy(*CARRIER_MONTH)
-            .agg(tally(F.col("arr_delay_minutes")).alias("delays"), F.max("received_at").alias("last_received_at"))
+            .agg(tally("arr_delay_minutes").alias("delays"), F.max("received_at").alias("last_received_at"))
             .withColumns({"flights": delays["flights"], "total_delay": total_of(delays)})
             .withColumn("avg_delay", round_up(exact_mean(delays)))
         )

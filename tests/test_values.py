@@ -53,7 +53,7 @@ def test_tally_is_exact_where_floating_point_would_round_up_a_minute(spark):
     delays = [2.2, 0.6, 0.2]
     assert (delays[0] + delays[1] + delays[2]) / 3 > 1
     rows = local_frame(spark, [(delay,) for delay in delays], "delay double")
-    assert rows.agg(round_up(mean_of(tally(F.col("delay"))))).first()[0] == 1
+    assert rows.agg(round_up(mean_of(tally("delay")))).first()[0] == 1
 
 
 @pytest.mark.parametrize(
@@ -68,7 +68,7 @@ def test_tally_is_exact_where_floating_point_would_round_up_a_minute(spark):
 )
 def test_large_delays_cancel_and_round_exactly(spark, delays, expected):
     rows = local_frame(spark, [(float(delay),) for delay in delays], "delay double")
-    means = rows.agg(exact_mean(tally(F.col("delay"))).alias("mean"))
+    means = rows.agg(exact_mean(tally("delay")).alias("mean"))
     roundings = [rounded(F.col("mean")) for rounded in (round_up, round_nearest, two_decimals)]
     assert means.select(roundings).first() == expected
 
@@ -81,14 +81,14 @@ def test_means_of_any_magnitude_equal_those_of_fractions(spark):
     ]
     delays = [(no, float(text)) for no, texts in enumerate(groups) for text in texts]
     rows = local_frame(spark, delays, "no int, x double")
-    for no, mean in rows.groupBy("no").agg(exact_mean(tally(F.col("x")))).collect():
+    for no, mean in rows.groupBy("no").agg(exact_mean(tally("x"))).collect():
         found, exact = Fraction(mean) * 10**18, sum(map(Fraction, groups[no])) / len(groups[no]) * 10**18
         assert (math.floor(found), math.ceil(found)) == (math.floor(exact), math.ceil(exact))
 
 
 def test_tally_takes_absurd_delays_and_nulls(spark):
     rows = local_frame(spark, [(1e300,), (3.0,), (None,), (1e-300,)], "delay double")
-    delays = tally(F.col("delay"))
+    delays = tally("delay")
     assert tuple(rows.agg(delays["flights"], total_of(delays)).first()) == (3, 1e300)
 
 
