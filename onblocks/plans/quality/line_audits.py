@@ -39,17 +39,18 @@ def write_rejected_lines(lines: DataFrame, table_path: str, year: int = REPORT_Y
     """
     judged = typed_flights(parse_lines(lines).withColumn("reason", rejection_reason(year)))
     seen = Observation()
-    not_accepted = F.count_if(~(is_kind(DATA) & is_counted(year)).eqNullSafe(True)).alias("not_accepted")
-    rejected = judged.observe(seen, not_accepted).where(F.col("reason").isNotNull())
+    counts = F.count(F.lit(1)).alias("lines"), F.count_if(is_kind(DATA) & is_counted(year)).alias("accepted")
+    rejected = judged.observe(seen, *counts).where(F.col("reason").isNotNull())
     # Every split is parsed by a task of its own. Only the rejected lines are then gathered into files of even size.
     rejected = rejected.select("line_id", "file_name", "reason", "raw_line").hint("rebalance")
     written = publish(rejected, table_path, partition_by=["reason"])
 
     # A task that ran twice was observed twice, so a mismatch is believed only after a count of its own.
-    written_lines = written.count()
-    if not written_lines or written_lines != seen.get["not_accepted"]:
-        if written_lines != (expected := judged.agg(not_accepted).first()[0]):
-            raise JobError(f"the report skips {expected} lines, but {written_lines} were set aside")
+    rejected_lines = written.count()
+    if not rejected_lines or seen.get["accepted"] + rejected_lines != seen.get["lines"]:
+        all_lines, accepted = judged.agg(*counts).first()
+        if accepted + rejected_lines != all_lines:
+            raise JobError(f"{accepted} accepted and {rejected_lines} rejected of {all_lines} lines")
     return written
 
 

@@ -89,7 +89,7 @@ def test_rejected_lines_are_parsed_by_a_task_per_split(spark, tmp_path):
 def test_a_rejected_line_that_gets_lost_fails_the_job(spark, awkward_dir, tmp_path, monkeypatch):
     publish = line_audits.publish
     monkeypatch.setattr(line_audits, "publish", lambda rows, path, **options: publish(rows.offset(1), path, **options))
-    with pytest.raises(JobError, match="set aside"):
+    with pytest.raises(JobError, match="rejected of"):
         line_audits.write_rejected_lines(read_dataset(spark, awkward_dir, "flight_lines"), str(tmp_path))
 
 
