@@ -8,7 +8,7 @@ Weights are whole numbers, so the schedule repeats after their sum, the period.
 and every block of the corpus finds its slot from that by arithmetic.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -48,14 +48,20 @@ def capped_weights(documents: DataFrame, max_share: float = 0.05, block_rows: in
     return pooled.agg(weight.alias("weight"))
 
 
-def interleave(documents: DataFrame, weights: DataFrame, block_rows: int = BLOCK_ROWS, seed: int = 0) -> DataFrame:
+def interleave(
+    documents: DataFrame,
+    weights: DataFrame,
+    block_rows: int = BLOCK_ROWS,
+    seed: int = 0,
+    key: Sequence[str] = ("doc_id", "text"),
+) -> DataFrame:
     """Add SCHEDULE_COLUMNS to every row. Sorted by `position`, the rows that are `in_mix` are the mixture.
 
     `weights` has a `source` and its whole `weight`; the row of the null source, if any, takes in all sources that are
     not listed. The mixture ends at the first slot whose source has run out. Later rows keep their slots, for a longer
     mixture that would be off target. Rows without a positive weight have nulls and are not in the mixture.
 
-    Within a source, the order is a hash of seed, doc_id and text, null or not, whatever the partitioning. Repeated
+    Within a source, the order is a hash of the seed and the `key`, null or not, whatever the partitioning. Repeated
     rows take consecutive places. All columns are kept, except that those named like the added ones are replaced.
     """
     if block_rows < 1:
@@ -64,7 +70,7 @@ def interleave(documents: DataFrame, weights: DataFrame, block_rows: int = BLOCK
     turns = F.broadcast(materialize(_one_period(streams, period)))
 
     # Buckets cut a source's order into stretches, so that no task numbers a large source alone.
-    lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 1)
+    lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 1)
     bucket = F.shiftright(F.shiftright("lot", 32) * (8 * shuffle_partitions(documents.sparkSession)), 31)
     rows = documents.drop(*SCHEDULE_COLUMNS).select(
         F.col("source").cast("string").alias("source"), lot.alias("lot"), F.struct("*").alias("row")
@@ -80,7 +86,7 @@ def interleave(documents: DataFrame, weights: DataFrame, block_rows: int = BLOCK
     ends = _with_slot(supply.select("stream", missing.alias("block")), streams, turns, period)
     horizon = ends.agg(F.min("slot")).first()[0] or 0
 
-    within = Window.partitionBy("stream", "bucket").orderBy("lot", "row.doc_id")
+    within = Window.partitionBy("stream", "bucket").orderBy("lot", F.col("row")[key[0]])
     ranked = rows.join(buckets, ["stream", "bucket"])
     ranked = ranked.select("stream", "row", (F.col("before") + F.row_number().over(within) - 1).alias("rank"))
     block = F.when(F.col("stream") >= 0, _divide(F.col("rank"), F.lit(block_rows)))

@@ -10,7 +10,7 @@ from onblocks.llm.embedding_dedup import near_duplicate_vectors
 from onblocks.llm.html_text import extract_text
 from onblocks.llm.jaccard_join import jaccard_components
 from onblocks.llm.maxent import score_texts
-from onblocks.llm.mixing import SCHEDULE_COLUMNS, capped_weights, interleave
+from onblocks.llm.mixing import capped_weights, interleave
 from onblocks.llm.quality import train_quality_model
 from onblocks.llm.suffix_dedup import kept_bytes, mark_repeats
 from onblocks.llm.token_counts import count_tokens
@@ -64,8 +64,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixing_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's block, release, deadline and position in a mixture that no source dominates."""
-    documents = read_table(spark, data_dir, "documents")
-    return interleave(documents, capped_weights(documents)).select("doc_id", "source", *SCHEDULE_COLUMNS)
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "source")
+    return interleave(documents, capped_weights(documents), key=["doc_id"])
 
 
 def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
