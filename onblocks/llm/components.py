@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from onblocks.llm.corpus import materialize
 
+_EDGES_PER_TASK = 2**20
+
 
 def connect(links: DataFrame) -> DataFrame:
     """For links given as two columns of numbers, each `node` with the `root`, or least node, of its component.
@@ -12,8 +14,11 @@ def connect(links: DataFrame) -> DataFrame:
     Roots have no row. Rounds grow with the logarithm of a component's size, and no list of neighbours is ever formed.
     """
     edges = materialize(_downward(links))
+    # Edges are narrow and never grow in number, so they are read by no more tasks than they fill.
+    tasks = max(links.sparkSession.sparkContext.defaultParallelism, edges.count() // _EDGES_PER_TASK)
+    edges = edges.coalesce(tasks)
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize(_small_star(_large_star(edges, tasks), tasks)).coalesce(tasks)
     return edges
 
 
@@ -35,18 +40,18 @@ def _downward(links: DataFrame) -> DataFrame:
     return edges.where(F.col("node") != F.col("root")).distinct()
 
 
-def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return materialize(edges.groupBy("node").agg(F.min("root").alias("least")))
+def _least_neighbours(edges: DataFrame, tasks: int) -> DataFrame:
+    return materialize(edges.groupBy("node").agg(F.min("root").alias("least")).coalesce(tasks))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    moved = edges.join(_least_neighbours(edges).toDF("root", "least"), "root", "left")
+def _large_star(edges: DataFrame, tasks: int) -> DataFrame:
+    moved = edges.join(_least_neighbours(edges, tasks).toDF("root", "least"), "root", "left")
     return moved.select("node", F.coalesce("least", "root").alias("root"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, tasks: int) -> DataFrame:
     other_end = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return _downward(edges.join(_least_neighbours(edges), "node").select(other_end.alias("other"), "least"))
+    return _downward(edges.join(_least_neighbours(edges, tasks), "node").select(other_end.alias("other"), "least"))
 
 
 def _are_stars(edges: DataFrame) -> bool:
