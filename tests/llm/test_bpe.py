@@ -29,7 +29,8 @@ def library(rank_file):
 @pytest.mark.parametrize("size", [1, 2, 7])
 def test_cutting_a_text_never_changes_its_ids(rank_file, library, size):
     codec, lots = Codec(Path(rank_file).read_bytes(), size), random.Random(size)
-    parts = [" ", " ", "  ", "\n", "\t", "\xa0", "\x1c", "\u3000", "'", "'s", "ll", "the", "7", ".", "!?", "語", "。", "é"]
+    parts = [" ", " ", "  ", "\n", "\t", "\xa0", "\x1c", "\u3000"]
+    parts += ["'", "'s", "ll", "the", "7", ".", "!?", "語", "。", "é"]
     for _ in range(2000):
         text = "".join(lots.choices(parts, k=lots.randint(0, 25)))
         assert codec.encode(text.encode()).tolist() == library.encode_ordinary(text), repr(text)
