@@ -10,7 +10,9 @@ limbs, and sums each limb as a whole number. It is a struct of
 Tallies can be stored, added up and taken away again. The limbs meet only in the one long division that gives a mean.
 """
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _WHOLE = "decimal(38, 0)"
@@ -72,6 +74,12 @@ def tally(delay: str, times: str = "1") -> Column:
     return _tally_of(f"sum(nvl2({delay}, {times}, 0))", limbs)
 
 
+def tally_by(rows: DataFrame, by: Sequence[str], delay: str) -> DataFrame:
+    """Each group's tally, as `delays`. Equal delays are counted first, so only distinct ones are cut into limbs."""
+    counted = rows.groupBy(*by, delay).agg(F.count("*").alias("times"))
+    return counted.groupBy(*by).agg(tally(delay, "times").alias("delays"))
+
+
 def sum_tallies(tallies: str, over: str | None = None) -> Column:
     """Aggregate a column of tallies into one, skipping nulls: those of a group, or of a window given in SQL."""
     window = f"OVER ({over})" if over else ""

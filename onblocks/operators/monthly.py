@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from onblocks.functions.predicates import has_calendar_month, has_text, has_values, is_flown
-from onblocks.functions.tallies import tally
+from onblocks.functions.tallies import tally_by
 from onblocks.functions.values import as_integer, as_number
 from onblocks.operators.keyed_rows import scan_flown
 from onblocks.operators.lines import data_lines, possibly_of_year
@@ -62,4 +62,4 @@ def counted_stored_flights(stored: DataFrame, year: int = REPORT_YEAR) -> DataFr
 
 def monthly_tallies(flights: DataFrame, by: Sequence[str] = CARRIER_MONTH) -> DataFrame:
     """A tally of the arrival delays of each group, in the column `delays`."""
-    return flights.groupBy(*by).agg(tally("arr_delay_minutes").alias("delays"))
+    return tally_by(flights, by, "arr_delay_minutes")

@@ -6,20 +6,15 @@ from pyspark.sql import functions as F
 from onblocks.functions.keys import key_month, key_piece
 from onblocks.functions.month_vectors import format_pairs, month_vector, single_month_vector
 from onblocks.functions.predicates import has_values
-from onblocks.functions.tallies import exact_mean, sum_tallies, tally, two_decimals
+from onblocks.functions.tallies import exact_mean, sum_tallies, tally_by, two_decimals
 from onblocks.functions.values import as_number
 from onblocks.sources.text_reports import write_report
 
 
 def tallies_by_key(values: DataFrame) -> DataFrame:
     """Per key as written, the month that it names and a tally of those of its values that are numbers."""
-    return (
-        values.where(has_values("delay_key"))
-        .withColumn("delay", as_number(F.col("delay_text")))
-        .groupBy("delay_key")
-        .agg(tally("delay").alias("delays"))
-        .withColumn("key_month", key_month(F.col("delay_key")))
-    )
+    delays = values.where(has_values("delay_key")).withColumn("delay", as_number(F.col("delay_text")))
+    return tally_by(delays, ["delay_key"], "delay").withColumn("key_month", key_month(F.col("delay_key")))
 
 
 def key_report(values: DataFrame) -> DataFrame:

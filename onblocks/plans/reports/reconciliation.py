@@ -31,8 +31,10 @@ def reconcile_reports(lines: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     survives = F.col("last_line_id") == F.max("last_line_id").over(Window.partitionBy("row_key"))
     months = (
         groups.withColumn("stored_delay", F.when(survives, F.col("last_delay")))
+        .groupBy(*CARRIER_MONTH, "delay", "stored_delay")
+        .agg(F.sum("lines").alias("lines"), F.count("*").alias("row_keys"))
         .groupBy(*CARRIER_MONTH)
-        .agg(tally("delay", "lines").alias("in_files"), tally("stored_delay").alias("in_table"))
+        .agg(tally("delay", "lines").alias("in_files"), tally("stored_delay", "row_keys").alias("in_table"))
         .where(F.col("in_files.flights") > 0)
     )
 

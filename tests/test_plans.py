@@ -43,6 +43,11 @@ def test_the_csv_report_parses_each_line_once_inside_the_jvm(spark, sample_dir,
     assert "Python" not in plan
 
 
+def test_the_csv_report_counts_equal_delays_before_it_sums_them(spark, sample_dir, plan_of):
+    plan = plan_of(monthly_delay.csv_report(read_dataset(spark, sample_dir, "flight_lines")))
+    assert plan.index("partial_count") < plan.index("hashpartitioning") < plan.index("partial_sum")
+
+
 def test_the_table_reports_filters_reach_the_snapshot_of_a_corrected_table(corrected_table, plan_of):
     plan = plan_of(monthly_delay.table_report(corrected_table.read()))
     assert re.search(r"PushedFilters: .*EqualTo\(flight_year,2007\), EqualTo\(cancelled,0.00\)", plan)
