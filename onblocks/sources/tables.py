@@ -7,6 +7,7 @@ table. Nothing is deleted: `superseded_folders` names what a retention job may e
 time.
 """
 
+import functools
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -17,6 +18,7 @@ from pyspark.sql.types import StructType
 from onblocks import folders
 from onblocks.errors import BadInputError
 from onblocks.operators.latest import latest_per_key
+from onblocks.sources import key_spans
 from onblocks.workspace import local_frame
 
 # A snapshot starts the table afresh, while a merged one carries its content on. Changes that are named as being
@@ -29,6 +31,11 @@ _COMPACTION_SHARE = 0.25
 _COMPACTION_BYTES = 64 * 2**20
 MAX_CHANGE_SETS = 16
 
+# From here on the keys of the changes may be too large to broadcast, and whatever is joined with them is shuffled.
+_LARGE_CHANGES_BYTES = 16 * 2**20
+# Where a large set of changes lists the key spans that it touches. Readers of its rows pass over this folder.
+_SPANS = "_keys/spans"
+
 # Readers skip Parquet pages by their least and greatest value. In sorted files, small pages let them skip far more.
 _SORTED_FILE_OPTIONS = {"parquet.page.row.count.limit": "1000"}
 
@@ -140,14 +147,36 @@ class Table:
         if len(current) == 1:
             return snapshot
         if self.key:
-            snapshot = snapshot.join(self._scan(current[1:], self.schema).select(*self.key), self.key, "left_anti")
+            snapshot = self._unchanged(snapshot, current[1:])
         kept = self._latest_changes(current[1:]).where("_kept")
         return snapshot.select(*self.schema.names).union(kept.select(*self.schema.names))
 
+    def _unchanged(self, snapshot: DataFrame, changes: Sequence[str]) -> DataFrame:
+        """The rows whose keys no change names. Large changes are joined only with the key spans that they touch."""
+        keys = self._scan(changes, self.schema).select(*self.key)
+        if not self._worth_spans(changes):
+            return snapshot.join(keys, self.key, "left_anti")
+        touched = key_spans.within(functools.reduce(DataFrame.union, map(self._spans, changes)), self.sort_by[0])
+        return snapshot.where(touched).join(keys, self.key, "left_anti").unionByName(snapshot.where(~touched))
+
+    def _worth_spans(self, changes: Sequence[str]) -> bool:
+        if not self.sort_by or self.sort_by[0] not in self.key:
+            return False
+        kind = self.schema[self.sort_by[0]].dataType
+        return isinstance(kind, key_spans.KEY_TYPES) and sum(self._sizes(changes)) >= _LARGE_CHANGES_BYTES
+
+    def _spans(self, name: str) -> DataFrame:
+        if folders.exists(self.spark, f"{self.path}/{name}/{_SPANS}"):
+            return self.spark.read.parquet(f"{self.path}/{name}/{_SPANS}")
+        return key_spans.single_keys(self._scan([name], self.schema), self.sort_by[0])
+
+    def _sizes(self, names: Sequence[str]) -> list[int]:
+        return [folders.size(self.spark, f"{self.path}/{name}") for name in names]
+
     def _tidy(self) -> None:
         """Rewrite the snapshot only when the changes are heavy. When they are merely many, fold the small ones."""
         snapshot, *changes = _current(_commits(self.spark, self.path))
-        sizes = [folders.size(self.spark, f"{self.path}/{name}") for name in changes]
+        sizes = self._sizes(changes)
         if self.key and sum(sizes) >= _COMPACTION_BYTES:
             if sum(sizes) >= _COMPACTION_SHARE * folders.size(self.spark, f"{self.path}/{snapshot}"):
                 self.compact()
@@ -166,6 +195,8 @@ class Table:
         partition_by = [] if kind == _CHANGES else self.partition_by
         options = _SORTED_FILE_OPTIONS if self.sort_by else {}
         rows.write.options(**options).partitionBy(*partition_by).parquet(f"{self.path}/{name}", mode="errorifexists")
+        if kind == _CHANGES and self._worth_spans([name]):
+            key_spans.coarsened(self._spans(name)).write.parquet(f"{self.path}/{name}/{_SPANS}")
         if attach:
             attach(name)
         folders.create_marker(self.spark, f"{self.path}/_commits/{name}")

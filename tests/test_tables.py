@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from onblocks.errors import JobError
-from onblocks.sources import tables
+from onblocks.sources import key_spans, tables
 from onblocks.sources.tables import Table
 from onblocks.workspace import checkpoint, local_frame, scratch_folder, shared_folder
 from tests.compare import rows_of
@@ -60,6 +60,42 @@ def test_many_tiny_merges_write_no_snapshot_and_leave_few_folders(spark, tmp_pat
     assert len(tables.current_folders(spark, table.path)) == 1
 
 
+def test_large_changes_are_joined_only_with_the_key_spans_that_they_touch(spark, tmp_path, monkeypatch, capsys):
+    table = Table(spark, str(tmp_path), SCHEMA, key=["name"], sort_by=["name"])
+    held = {f"{carrier}_{year}_{day:03d}": 0 for carrier in "ABC" for year in (2006, 2007) for day in range(300)}
+    large = {name: 1 for name in held if "_2007_" in name and name[-1] != "0"}
+    table.replace(local_frame(spark, [*held.items(), (None, 7)], SCHEMA))
+    table.upsert(local_frame(spark, [("B_2006_005", 2), ("new", 2)], SCHEMA))
+    monkeypatch.setattr(tables, "_LARGE_CHANGES_BYTES", 0)
+    table.upsert(local_frame(spark, large.items(), SCHEMA), local_frame(spark, [("A_2006_100", None)], SCHEMA))
+
+    del held["A_2006_100"]
+    expected = held | large | {None: 7, "B_2006_005": 2, "new": 2}
+    assert rows_of(table.read()) == rows_of(local_frame(spark, expected.items(), SCHEMA))
+    assert len(list(tmp_path.glob("*/_keys/spans"))) == 1
+    table.read().explain("formatted")
+    pushed = [line for line in capsys.readouterr().out.splitlines() if line.startswith("PushedFilters")]
+    assert sum("GreaterThanOrEqual(name,B_2007_001)" in line for line in pushed) >= 1
+    assert sum("LessThan(name,B_2007_001)" in line for line in pushed) == 1
+
+
+@pytest.mark.parametrize(
+    "key",
+    [
+        "format_string('Q%d_%03d', id DIV 1000, id % 1000)",
+        "date_from_unix_date(int(id * 300 - 900000))",
+        # Not UTF-8, on purpose.
+        "concat(string(id DIV 1000), string(unhex(hex(id % 1000 + 61440))))",
+    ],
+)
+def test_a_few_spans_cover_every_key_and_little_else(spark, key):
+    rows = spark.range(6000).selectExpr(f"if(id = 7, null, {key}) AS key", "id DIV 1000 IN (0, 4) AS changed")
+    covered = key_spans.within(key_spans.single_keys(rows.where("changed"), "key"), "key", max_spans=8)
+    assert rows_of(rows.where(F.col("changed") & ~covered).select("key")) == [(None,)]
+    if "unhex" not in key:
+        assert rows.where(covered).count() == 1999
+
+
 def test_a_committed_batch_is_not_written_again(spark, table):
     table.upsert(local_frame(spark, [("a", 1)], SCHEMA), batch_id=11)
     table.upsert(local_frame(spark, [("a", 2)], SCHEMA), batch_id=11)
