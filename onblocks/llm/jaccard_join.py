@@ -4,7 +4,8 @@ All shingles of the corpus are put in one order, rarest first, and that order is
 thereby falls into segments. Two texts are compared fragment by fragment, and the partial overlaps are summed.
 
 Only texts that share a shingle early in the order can link. Even among those, a group of near copies is not compared
-all against all: its members first meet one leader, and afterwards only texts that are not yet connected meet.
+all against all: its members first meet one leader, and afterwards only texts that are not yet connected meet. Where the
+links themselves are wanted, `jaccard_links` lists them.
 """
 
 from itertools import count
@@ -30,6 +31,7 @@ from onblocks.llm.arrays import (
 from onblocks.llm.components import connect, with_component_id, with_root
 from onblocks.llm.corpus import digest, materialize, text_bytes
 from onblocks.llm.packs import PACK_BYTES, Pack, PackedCorpus, distinct_texts
+from onblocks.operators.joins import never_broadcast
 
 # A shingle's place in the order is the binary logarithm of its frequency, followed by this many bits of its hash.
 _HASH_BITS = 57
@@ -39,6 +41,9 @@ _FRAGMENT_BITS = 56
 # Leaders are tried again while the unconnected pairs outnumber the postings by this much.
 _PAIRS_PER_POSTING = 8
 
+# When all links are listed, the texts under one shingle meet in blocks of about this many.
+BLOCK_TEXTS = 512
+
 _SETS_SCHEMA = (
     "text_no long, doc_id long, digest binary, size long, shared long, prefix array<long>, segments array<array<long>>"
 )
@@ -54,13 +59,7 @@ def jaccard_components(
     and links with nothing, not even its copies. Repeated rows each get a row. A null id names no component, which is
     null if all its ids are. Other columns are ignored. Shingles are compared by their hashes.
     """
-    if words < 1 or not 0 < percent <= 100:
-        raise JobError("shingles need a word at least, and the similarity must be from 1 to 100 percent")
-    corpus = PackedCorpus(distinct_texts(documents), pack_bytes)
-    tallies = corpus.tallies(lambda pack: tally(_shingle_sets(pack.texts, words)[0]))
-    sets = materialize(
-        corpus.map_with_totals(tallies, lambda pack, totals: _ordered_sets(pack, totals, words, percent), _SETS_SCHEMA)
-    )
+    sets = _sets_of(documents, words, percent, pack_bytes)
     stars = _link(sets, percent)
     classes = with_component_id(sets.select("text_no", "doc_id", "digest", "size"), "text_no", stars, "doc_id")
     rows = documents.select(F.col("doc_id").cast("long"), digest(text_bytes()).alias("digest"))
@@ -72,6 +71,28 @@ def jaccard_components(
     )
 
 
+def jaccard_links(
+    documents: DataFrame, words: int = 5, percent: int = 80, block_texts: int = BLOCK_TEXTS
+) -> DataFrame:
+    """Each link between different texts once: doc_id, digest, `partner_id`, `partner_digest` and `similarity`.
+
+    A text stands for all its copies under their smallest doc_id, which is null if all are, and the digest leads back
+    to them. The smaller id comes first, a null one before any other, and the smaller digest among equal ids. Texts are
+    read as in `jaccard_components`, which is far cheaper where only the groups matter: n near copies of one text can
+    have n * (n - 1) / 2 links.
+    """
+    if block_texts < 1:
+        raise JobError("a block needs a text at least")
+    sets = _sets_of(documents, words, percent, PACK_BYTES)
+    overlaps = _overlaps(_pairs_in_blocks(_postings(sets, percent), percent, block_texts), _segments(sets), percent)
+    names = sets.select("text_no", F.struct("doc_id", "digest"))
+    links = overlaps.join(names.toDF("text_no", "one"), "text_no").join(names.toDF("partner", "other"), "partner")
+    first, second = F.least("one", "other"), F.greatest("one", "other")
+    similarity = F.col("overlap") / (F.col("size") + F.col("partner_size") - F.col("overlap"))
+    named = links.select(first["doc_id"], first["digest"], second["doc_id"], second["digest"], similarity)
+    return named.toDF("doc_id", "digest", "partner_id", "partner_digest", "similarity")
+
+
 def drop_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """One row of each component, with all its columns: that of the smallest doc_id.
 
@@ -86,6 +107,17 @@ def drop_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80
     return rows.dropDuplicates(["key"]).join(keepers, "key", "left_semi").select("row.*")
 
 
+def _sets_of(documents: DataFrame, words: int, percent: int, pack_bytes: int) -> DataFrame:
+    """The ordered set of each distinct text."""
+    if words < 1 or not 0 < percent <= 100:
+        raise JobError("shingles need a word at least, and the similarity must be from 1 to 100 percent")
+    corpus = PackedCorpus(distinct_texts(documents), pack_bytes)
+    tallies = corpus.tallies(lambda pack: tally(_shingle_sets(pack.texts, words)[0]))
+    return materialize(
+        corpus.map_with_totals(tallies, lambda pack, totals: _ordered_sets(pack, totals, words, percent), _SETS_SCHEMA)
+    )
+
+
 def _shingle_sets(texts: Texts, words: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingle hashes of one text after the other, and the size of each set."""
     sets, sizes = [], []
@@ -138,16 +170,24 @@ def _ordered_sets(pack: Pack, totals: np.ndarray, words: int, percent: int) -> p
     )
 
 
-def _link(sets: DataFrame, percent: int) -> DataFrame:
-    """The components of the texts, as stars of text numbers."""
+def _postings(sets: DataFrame, percent: int) -> DataFrame:
+    """A row for each shingle in the prefix of each text."""
     postings = sets.select("text_no", "size", "shared", F.posexplode("prefix").alias("place", "shingle"))
     # If this is the first shingle that two texts share, they overlap by `rest` at most.
     postings = postings.select("text_no", "size", "shingle", (F.col("shared") - F.col("place")).alias("rest"))
     # Only an anchor has enough left to be the smaller text of a link.
-    postings = postings.withColumn("anchor", _enough(F.col("rest"), 2 * F.col("size"), percent))
+    return postings.withColumn("anchor", _enough(F.col("rest"), 2 * F.col("size"), percent))
+
+
+def _segments(sets: DataFrame) -> DataFrame:
+    """A row for each fragment in which a text has shared shingles."""
     segments = sets.select("text_no", "size", F.explode("segments").alias("segment"))
-    segments = segments.withColumn("fragment", F.shiftright(F.col("segment")[0], _FRAGMENT_BITS))
+    return segments.withColumn("fragment", F.shiftright(F.col("segment")[0], _FRAGMENT_BITS))
 
+
+def _link(sets: DataFrame, percent: int) -> DataFrame:
+    """The components of the texts, as stars of text numbers."""
+    postings, segments = _postings(sets, percent), _segments(sets)
     stars = sets.select(F.col("text_no").alias("node"), F.col("text_no").alias("root")).limit(0)
     for attempt in count():
         # The text with the least of its own is nearest to all of a group. Later leaders are drawn by lot.
@@ -205,11 +245,28 @@ def _unconnected_pairs(postings: DataFrame, percent: int) -> DataFrame:
     return met.where(may_link & once).select("text_no", F.col("other.text_no").alias("partner")).distinct()
 
 
+def _pairs_in_blocks(postings: DataFrame, percent: int, block_texts: int) -> DataFrame:
+    """Every pair that could link. Under a crowded shingle, each two blocks of texts meet on a join key of their own."""
+    blocks = materialize(postings.groupBy("shingle").agg(F.ceil(F.count("*") / block_texts).alias("blocks")))
+    postings = postings.join(blocks, "shingle").withColumn("root", F.col("text_no"))
+    own, each = F.pmod(F.xxhash64("text_no"), "blocks"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    member = F.struct("text_no", "size", "rest", "root").alias("other")
+    probes = postings.select("*", own.alias("block"), each.alias("other_block"))
+    anchors = postings.where("anchor").select("shingle", member, each.alias("block"), own.alias("other_block"))
+    met = probes.join(never_broadcast(anchors), ["shingle", "block", "other_block"])
+    smaller = F.struct("other.size", "other.text_no") < F.struct("size", "text_no")
+    return met.where(_may_link(percent) & smaller).select("text_no", F.col("other.text_no").alias("partner")).distinct()
+
+
 def _verified(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
+    return _overlaps(pairs, segments, percent).select("text_no", "partner")
+
+
+def _overlaps(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
     """The pairs that link: their overlap is counted in each fragment on its own, and then summed."""
     others = segments.toDF("partner", "partner_size", "partner_segment", "fragment")
     met = pairs.join(segments, "text_no").join(others, ["partner", "fragment"])
     partial = F.size(F.array_intersect("segment", "partner_segment"))
     overlaps = met.groupBy("text_no", "partner", "size", "partner_size").agg(F.sum(partial).alias("overlap"))
     linked = _enough(F.col("overlap"), F.col("size") + F.col("partner_size"), percent)
-    return overlaps.where(linked).select("text_no", "partner")
+    return overlaps.where(linked)

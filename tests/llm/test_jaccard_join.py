@@ -1,4 +1,6 @@
 import random
+from hashlib import sha256
+from itertools import combinations
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -6,14 +8,18 @@ import pytest
 
 from onblocks.llm import queries
 from onblocks.llm.components import connect
-from onblocks.llm.jaccard_join import drop_near_duplicates, jaccard_components
+from onblocks.llm.jaccard_join import drop_near_duplicates, jaccard_components, jaccard_links
 from onblocks.workspace import local_frame
 from tests.llm.made_up import ODD_TEXTS, documents, edited, in_order, least_connected, prose, rows_of
 
 
+def shingles(text, n_words=5):
+    words = (text or "").encode().lower().split()
+    return {tuple(words[at : at + n_words]) for at in range(max(len(words) - n_words + 1, len(words) > 0))}
+
+
 def brute_force(rows, n_words=5, percent=80):
-    split = [(text or "").encode().lower().split() for _, text in rows]
-    sets = [{tuple(w[at : at + n_words]) for at in range(max(len(w) - n_words + 1, len(w) > 0))} for w in split]
+    sets = [shingles(text, n_words) for _, text in rows]
     linked = np.zeros((len(rows), len(rows)), bool)
     for i, left in enumerate(sets):
         for j, right in enumerate(sets[:i]):
@@ -55,6 +61,21 @@ def test_sample_documents_equal_brute_force(spark, sample_dir):
     assert rows_of(queries.near_duplicate_texts(spark, sample_dir)) == brute_force(rows)
 
 
+def test_every_link_between_different_texts_is_listed_once(spark):
+    base, drifting = prose(2, 120), prose(3, 300).split()
+    texts = [edited(base, seed, 1 + seed % 3) for seed in range(60)] + ["One two", "one  TWO"]
+    texts += [" ".join(drifting[at : at + 100 + at % 7]) for at in range(0, 150, 3)]
+    rows = [*enumerate(texts), *enumerate(texts, 1000), (0, texts[0]), (None, texts[1]), (2000, None), (2001, " ")]
+    named = [(doc_id, sha256(text.encode()).digest(), shingles(text)) for doc_id, text in enumerate(texts)]
+    expected = [
+        (*one, *other, len(left & right) / len(left | right))
+        for (*one, left), (*other, right) in combinations(named, 2)
+        if 100 * len(left & right) >= 80 * len(left | right)
+    ]
+    assert len(expected) > len(texts)
+    assert rows_of(jaccard_links(documents(spark, rows), block_texts=8)) == expected
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 200)
     rows = [(5, text), (2, edited(text, 1, 1)), (2, edited(text, 1, 1)), (None, text), (7, None), (8, ""), (None, "b")]
@@ -66,6 +87,7 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_empty_table(spark):
     assert components(spark, []) == []
+    assert rows_of(jaccard_links(documents(spark, []))) == []
 
 
 def test_a_long_chain_becomes_one_star(spark):
