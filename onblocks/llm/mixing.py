@@ -21,6 +21,9 @@ MAX_PERIOD = 2048
 
 BLOCK_ROWS = 4
 
+# Rows with equal keys are numbered by several tasks if they are more than this, and more than one task's share.
+_TIED_ROWS = 2**18
+
 SCHEDULE_COLUMNS = ("target_share", "block", "release", "deadline", "slot", "position", "in_mix")
 
 
@@ -78,8 +81,12 @@ def interleave(
     rows = rows.join(F.broadcast(streams.select("source", "stream")), "source", "left").select(
         F.coalesce("stream", F.lit(pool)).alias("stream"), bucket.alias("bucket"), "lot", "row"
     )
-    before = F.sum("count").over(Window.partitionBy("stream").orderBy("bucket")) - F.col("count")
-    buckets = materialize(rows.groupBy("stream", "bucket").count().withColumn("before", before))
+    buckets = _bucket_counts(rows)
+    n_rows, largest = buckets.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    limit = max(_TIED_ROWS, n_rows // shuffle_partitions(documents.sparkSession))
+    if largest > limit:
+        rows = _with_ties_split(rows, limit)
+        buckets = _bucket_counts(rows)
 
     supply = streams.join(buckets.groupBy("stream").agg(F.sum("count").alias("count")), "stream", "left")
     missing = _divide(F.coalesce("count", F.lit(0)) + block_rows - 1, F.lit(block_rows))
@@ -119,6 +126,27 @@ def _deadline(block: Column, weight: Column, period: int) -> Column:
     return _divide((block + 1) * period + weight - 1, weight)
 
 
+def _bucket_counts(rows: DataFrame) -> DataFrame:
+    """The rows in each bucket, and those of its stream that come `before` it."""
+    before = F.sum("count").over(Window.partitionBy("stream").orderBy("bucket")) - F.col("count")
+    return materialize(rows.groupBy("stream", "bucket").count().withColumn("before", before))
+
+
+def _with_ties_split(rows: DataFrame, limit: int) -> DataFrame:
+    """Cut buckets around every lot of more than `limit` rows, and give that lot a bucket in each input partition.
+
+    The order of the lots stays as it is. As the limit is a task's share at least, such lots are fewer than the tasks.
+    """
+    hot = rows.groupBy("stream", "bucket", "lot").count().where(F.col("count") > limit)
+    hot = materialize(hot.groupBy("stream", "bucket").agg(F.collect_list("lot").alias("hot")))
+    passed = F.size(F.filter("hot", lambda lot: lot < F.col("lot")))
+    # A null sorts first, so the rows below a hot lot come before its parts.
+    part = F.when(F.array_contains("hot", F.col("lot")), F.spark_partition_id())
+    bucket = F.struct("bucket", passed.alias("passed"), part.alias("part"))
+    marked = rows.join(F.broadcast(hot), ["stream", "bucket"], "left")
+    return materialize(marked.withColumn("bucket", bucket).drop("hot"))
+
+
 def _streams(weights: DataFrame) -> tuple[DataFrame, int, int]:
     """The weighted sources numbered as `stream`, the period, and the stream of unlisted sources or -1."""
     summed = weights.where(F.col("weight") > 0).groupBy(F.col("source").cast("string").alias("source"))

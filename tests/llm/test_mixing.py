@@ -2,9 +2,10 @@ from collections import Counter
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from onblocks.errors import JobError
-from onblocks.llm import queries
+from onblocks.llm import mixing, queries
 from onblocks.llm.mixing import capped_weights, fixed_weights, interleave, mixture
 from tests.llm.made_up import documents, prose, rows_of
 
@@ -74,3 +75,16 @@ def test_the_schedule_of_the_sample_needs_no_python(spark, sample_dir, capsys):
     assert not any(word in plan for word in ("Python", "Pandas", "Arrow"))
     positions = rows_of(schedule, "position")
     assert len(set(positions)) == len(positions) == spark.read.parquet(f"{sample_dir}/documents.parquet").count()
+
+
+def test_keys_that_hold_much_of_the_table_are_numbered_in_parts_to_the_same_result(spark, monkeypatch):
+    rows = [([n, 7, None][n % 3], "x", "hot" if n % 10 else "small") for n in range(900)]
+    table, weights = documents(spark, rows), fixed_weights(spark, {"hot": 5, "small": 1})
+    whole = rows_of(interleave(table, weights))
+
+    counted, count = [], mixing._bucket_counts
+    monkeypatch.setattr(mixing, "_TIED_ROWS", 0)
+    monkeypatch.setattr(mixing, "_bucket_counts", lambda rows: counted.append(rows) or count(rows))
+    assert rows_of(interleave(table, weights)) == whole
+    before, after = (count(rows).agg(F.max("count")).first()[0] for rows in counted)
+    assert before >= 270 and after < 90
