@@ -22,20 +22,23 @@ _DECIMALS, _LIMB_DIGITS, _LIMBS = 18, 26, 13
 _BASE = 10**_LIMB_DIGITS
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 
+# Dividing wide decimals is slow, so the zeros above a tally's highest limb are left out.
+_USED_LIMBS = "slice(tally.limbs, 1, 1 + array_max(transform(tally.limbs, (limb, number) -> if(limb = 0, 0, number))))"
+
 # A tally's sum over its flights, as text with 18 decimals and a 19th that is 1 if anything remains. Of the sum and its
-# negative, the one that leaves no debt after the last carry is its size, which is then divided limb by limb.
+# negative, the one whose last carry is no debt is its size, which is then divided from that carry down.
 _QUOTIENT = f"""tally -> transform(
     filter(
         transform(array(1, -1), sign -> aggregate(
-            tally.limbs,
+            {_USED_LIMBS},
             named_struct('sign', sign, 'carry', 0::{_WHOLE}, 'limbs', array()::array<{_WHOLE}>),
             (done, limb) -> named_struct(
                 'sign', sign,
                 'carry', ((limb * sign + done.carry - pmod(limb * sign + done.carry, {_BASE})) / {_BASE})::{_WHOLE},
                 'limbs', array_prepend(done.limbs, pmod(limb * sign + done.carry, {_BASE})::{_WHOLE})))),
-        carried -> carried.carry = 0),
+        carried -> carried.carry >= 0),
     size -> if(size.sign < 0, '-', '') || aggregate(
-        size.limbs,
+        array_prepend(size.limbs, size.carry),
         named_struct('rest', 0::{_WHOLE}, 'digits', ''),
         (done, limb) -> transform(array(done.rest * {_BASE} + limb), part -> named_struct(
             'rest', (part % tally.flights)::{_WHOLE},

@@ -38,14 +38,17 @@ def reconcile_reports(lines: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
         .where(F.col("in_files.flights") > 0)
     )
 
-    csv_mean = exact_mean(F.col("in_files"))
-    table_delay = round_nearest(exact_mean(F.col("in_table")))
-    return months.select(
+    # As columns of their own, the means are divided once each.
+    means = months.withColumns(
+        {"csv_mean": exact_mean(F.col("in_files")), "table_delay": round_nearest(exact_mean(F.col("in_table")))}
+    )
+    csv_mean, table_delay = F.col("csv_mean"), F.col("table_delay")
+    return means.select(
         *CARRIER_MONTH,
         F.col("in_files.flights").alias("csv_flights"),
         round_up(csv_mean).alias("csv_delay"),
         F.col("in_table.flights").alias("table_flights"),
-        table_delay.alias("table_delay"),
+        table_delay,
         (round_up(csv_mean) - round_nearest(csv_mean)).alias("rounding_gap"),
         F.try_subtract(round_nearest(csv_mean), table_delay).alias("loss_gap"),
     )

@@ -62,6 +62,10 @@ def test_tally_is_exact_where_floating_point_would_round_up_a_minute(spark):
         ([10000000, -9999999.99], (1, 0, "0.01")),
         ([20000000.3, -10000000.1, -10000000.2], (0, 0, "0.00")),
         ([1.7e308, -7.5, -1.7e308], (-2, -2, "-2.50")),
+        ([99999999.5, 99999999.5, 99999999.5], (100000000, 100000000, "99999999.50")),
+        ([-99999999.5, -99999999.5], (-99999999, -99999999, "-99999999.50")),
+        ([1e8, -6e7, -4e7], (0, 0, "0.00")),
+        ([1e8, -6e7, -6e7], (-6666666, -6666667, "-6666666.67")),
         ([2e9, 1e-18], (1000000001, 1000000000, "1000000000.00")),
         ([2e25, -0.01], (2**31 - 1, 2**31 - 1, "1" + "0" * 25 + ".00")),
     ],
