@@ -31,7 +31,7 @@ from onblocks.llm.arrays import (
 from onblocks.llm.components import connect, with_component_id, with_root
 from onblocks.llm.corpus import digest, materialize, text_bytes
 from onblocks.llm.packs import PACK_BYTES, Pack, PackedCorpus, distinct_texts
-from onblocks.operators.joins import never_broadcast
+from onblocks.operators.joins import broadcast_if_small, never_broadcast
 
 # A shingle's place in the order is the binary logarithm of its frequency, followed by this many bits of its hash.
 _HASH_BITS = 57
@@ -41,7 +41,7 @@ _FRAGMENT_BITS = 56
 # Leaders are tried again while the unconnected pairs outnumber the postings by this much.
 _PAIRS_PER_POSTING = 8
 
-# When all links are listed, the texts under one shingle meet in blocks of about this many.
+# The texts under a crowded shingle are met in blocks of about this many.
 BLOCK_TEXTS = 512
 
 _SETS_SCHEMA = (
@@ -50,7 +50,11 @@ _SETS_SCHEMA = (
 
 
 def jaccard_components(
-    documents: DataFrame, words: int = 5, percent: int = 80, pack_bytes: int = PACK_BYTES
+    documents: DataFrame,
+    words: int = 5,
+    percent: int = 80,
+    pack_bytes: int = PACK_BYTES,
+    block_texts: int = BLOCK_TEXTS,
 ) -> DataFrame:
     """The doc_id, text `digest`, `n_shingles` and `component_id` of every row.
 
@@ -59,8 +63,9 @@ def jaccard_components(
     and links with nothing, not even its copies. Repeated rows each get a row. A null id names no component, which is
     null if all its ids are. Other columns are ignored. Shingles are compared by their hashes.
     """
+    _check_parameters(words, percent, block_texts)
     sets = _sets_of(documents, words, percent, pack_bytes)
-    stars = _link(sets, percent)
+    stars = _link(sets, percent, block_texts)
     classes = with_component_id(sets.select("text_no", "doc_id", "digest", "size"), "text_no", stars, "doc_id")
     rows = documents.select(F.col("doc_id").cast("long"), digest(text_bytes()).alias("digest"))
     return rows.join(classes.select("digest", "size", "component_id"), "digest").select(
@@ -81,8 +86,7 @@ def jaccard_links(
     read as in `jaccard_components`, which is far cheaper where only the groups matter: n near copies of one text can
     have n * (n - 1) / 2 links.
     """
-    if block_texts < 1:
-        raise JobError("a block needs a text at least")
+    _check_parameters(words, percent, block_texts)
     sets = _sets_of(documents, words, percent, PACK_BYTES)
     overlaps = _overlaps(_pairs_in_blocks(_postings(sets, percent), percent, block_texts), _segments(sets), percent)
     names = sets.select("text_no", F.struct("doc_id", "digest"))
@@ -107,10 +111,32 @@ def drop_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80
     return rows.dropDuplicates(["key"]).join(keepers, "key", "left_semi").select("row.*")
 
 
-def _sets_of(documents: DataFrame, words: int, percent: int, pack_bytes: int) -> DataFrame:
-    """The ordered set of each distinct text."""
+def join_in_blocks(probes: DataFrame, others: DataFrame, on: list[str], block_rows: int) -> DataFrame:
+    """An inner join in which the `others` of a crowded key are dealt into blocks, each with a join key of its own.
+
+    A probe is sent to every `block` of its key and meets about `block_rows` rows there. A task's work thus follows the
+    bytes that it reads, by which Spark splits what is still hot.
+    """
+    crowded = others.groupBy(*on).agg(F.ceil(F.count("*") / block_rows).alias("blocks")).where(F.col("blocks") > 1)
+    crowded = broadcast_if_small(materialize(crowded))
+    blocks = F.coalesce("blocks", F.lit(1))
+    each, own = F.explode(F.sequence(F.lit(0), blocks - 1)), F.pmod(F.xxhash64(*others.columns), blocks)
+    probes, others = (
+        side.join(crowded, on, "left").withColumn("block", block).drop("blocks")
+        for side, block in ((probes, each), (others, own))
+    )
+    return probes.join(never_broadcast(others), [*on, "block"])
+
+
+def _check_parameters(words: int, percent: int, block_texts: int) -> None:
     if words < 1 or not 0 < percent <= 100:
         raise JobError("shingles need a word at least, and the similarity must be from 1 to 100 percent")
+    if block_texts < 1:
+        raise JobError("a block needs a text at least")
+
+
+def _sets_of(documents: DataFrame, words: int, percent: int, pack_bytes: int) -> DataFrame:
+    """The ordered set of each distinct text."""
     corpus = PackedCorpus(distinct_texts(documents), pack_bytes)
     tallies = corpus.tallies(lambda pack: tally(_shingle_sets(pack.texts, words)[0]))
     return materialize(
@@ -185,7 +211,7 @@ def _segments(sets: DataFrame) -> DataFrame:
     return segments.withColumn("fragment", F.shiftright(F.col("segment")[0], _FRAGMENT_BITS))
 
 
-def _link(sets: DataFrame, percent: int) -> DataFrame:
+def _link(sets: DataFrame, percent: int, block_texts: int) -> DataFrame:
     """The components of the texts, as stars of text numbers."""
     postings, segments = _postings(sets, percent), _segments(sets)
     stars = sets.select(F.col("text_no").alias("node"), F.col("text_no").alias("root")).limit(0)
@@ -200,7 +226,7 @@ def _link(sets: DataFrame, percent: int) -> DataFrame:
         postings, crowded = _undecided(postings, stars)
         if not crowded:
             break
-    pairs = _unconnected_pairs(with_root(postings, "text_no", stars), percent)
+    pairs = _unconnected_pairs(with_root(postings, "text_no", stars), percent, block_texts)
     return connect(stars.union(_verified(pairs, segments, percent)))
 
 
@@ -232,15 +258,17 @@ def _undecided(postings: DataFrame, stars: DataFrame) -> tuple[DataFrame, bool]:
     return materialize(postings.join(shingles, "shingle", "left_semi")), bool(crowded)
 
 
-def _unconnected_pairs(postings: DataFrame, percent: int) -> DataFrame:
+def _unconnected_pairs(postings: DataFrame, percent: int, block_texts: int) -> DataFrame:
     """Every pair in different components that could still link. A component is first tested as a whole."""
     anchors = postings.where("anchor")
     at_best = F.struct(F.min("size").alias("size"), F.max("rest").alias("rest"), "root")
     groups = materialize(anchors.groupBy("shingle", "root").agg(at_best.alias("other")).drop("root"))
     may_link = _may_link(percent) & (F.col("other.size") <= F.col("size"))
-    probes = postings.join(groups, "shingle").where(may_link).withColumn("group", F.col("other.root")).drop("other")
+    probes = join_in_blocks(postings, groups, ["shingle"], block_texts).where(may_link)
+    probes = probes.select(*postings.columns, F.col("other.root").alias("group"))
     member = F.struct("text_no", "size", "rest", "root").alias("other")
-    met = probes.join(anchors.select("shingle", F.col("root").alias("group"), member), ["shingle", "group"])
+    members = anchors.select("shingle", F.col("root").alias("group"), member)
+    met = join_in_blocks(probes, members, ["shingle", "group"], block_texts)
     once = (F.col("other.size") < F.col("size")) | (F.col("other.text_no") < F.col("text_no"))
     return met.where(may_link & once).select("text_no", F.col("other.text_no").alias("partner")).distinct()
 

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from hashlib import sha256
 from itertools import combinations
 
@@ -8,7 +9,7 @@ import pytest
 
 from onblocks.llm import queries
 from onblocks.llm.components import connect
-from onblocks.llm.jaccard_join import drop_near_duplicates, jaccard_components, jaccard_links
+from onblocks.llm.jaccard_join import drop_near_duplicates, jaccard_components, jaccard_links, join_in_blocks
 from onblocks.workspace import local_frame
 from tests.llm.made_up import ODD_TEXTS, documents, edited, in_order, least_connected, prose, rows_of
 
@@ -44,8 +45,8 @@ def test_odd_rows_and_the_exact_threshold(spark):
     assert result == brute_force(rows)
 
 
-@pytest.mark.parametrize(("words", "percent"), [(5, 80), (2, 55)])
-def test_crowds_chains_and_templates_equal_brute_force(spark, words, percent):
+@pytest.mark.parametrize(("words", "percent", "block_texts"), [(5, 80, 512), (2, 55, 512), (5, 80, 3)])
+def test_crowds_chains_and_templates_equal_brute_force(spark, words, percent, block_texts):
     lots, base, drifting = random.Random(4), prose(2, 120), prose(3, 900).split()
     texts = [edited(base, seed, lots.randint(1, 4)) for seed in range(150)]
     texts += [" ".join(drifting[at : at + 100]) for at in lots.sample(range(800), 130)]
@@ -53,7 +54,16 @@ def test_crowds_chains_and_templates_equal_brute_force(spark, words, percent):
     texts += [" ".join(lots.choices("ab", k=lots.randint(4, 50))) for _ in range(150)] + [prose(6, 40)] * 200
     lots.shuffle(texts)
     rows = list(enumerate(texts))
-    assert components(spark, rows, words=words, percent=percent, pack_bytes=20_000) == brute_force(rows, words, percent)
+    found = components(spark, rows, words=words, percent=percent, pack_bytes=20_000, block_texts=block_texts)
+    assert found == brute_force(rows, words, percent)
+
+
+def test_a_crowded_key_is_joined_whole_but_in_small_blocks(spark):
+    probes = spark.range(30).selectExpr("id % 10 AS key", "id AS probe")
+    others = spark.range(1005).selectExpr("if(id < 5, id, 0) AS key", "id AS other")
+    met = rows_of(join_in_blocks(probes, others, ["key"], 50), "probe", "other", "block")
+    assert [row[:2] for row in met] == rows_of(probes.join(others, "key"), "probe", "other")
+    assert max(Counter((probe, block) for probe, _, block in met).values()) < 100
 
 
 def test_sample_documents_equal_brute_force(spark, sample_dir):
