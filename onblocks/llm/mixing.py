@@ -4,8 +4,8 @@ Each source is shuffled and cut into blocks. With a share w of the weight, its b
 floor(k / w) and due before slot ceil((k + 1) / w). Every slot goes to the released block that is due first, which
 keeps every source less than one block from its target after any number of slots (Baruah and others, 1996).
 
-Weights are whole numbers, so the schedule repeats after their sum, the period. One period is worked out slot by slot,
-and every block of the corpus finds its slot from that by arithmetic.
+Weights are whole numbers of any size, so the schedule repeats after their sum, the period. One period is worked out in
+stretches side by side (Dekel and Sahni, 1983), and every block of the corpus finds its slot from that by arithmetic.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from onblocks.errors import JobError
 from onblocks.llm.corpus import materialize, shuffle_partitions
-
-# This bounds the streams and the schedule, which are broadcast.
-MAX_PERIOD = 2048
+from onblocks.operators.joins import broadcast_if_small
 
 BLOCK_ROWS = 4
 
+# These only divide the work: the parts of a stretch of slots, and the blocks of a source that are listed together.
+_PARTS = 128
+_BLOCKS_AT_ONCE = 1024
+
 # Rows with equal keys are numbered by several tasks if they are more than this, and more than one task's share.
 _TIED_ROWS = 2**18
 
@@ -36,19 +38,18 @@ def fixed_weights(spark: SparkSession, weights: Mapping[str | None, int]) -> Dat
 def capped_weights(documents: DataFrame, max_share: float = 0.05, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Weights that follow the sizes of the sources, counting none for more than `max_share` of all rows.
 
-    If the sources are too few for that, the limit is an even share. Sources too small for a slot of their own in a
-    period are pooled with the null source.
+    If the sources are too few for that, the limit is an even share. Sources of less than a block are pooled with the
+    null source, unless that is over the limit. A weight is the number of blocks that hold a source's quota, so that a
+    source within the limit has every row in the mixture. Its last block may be short.
     """
     sizes = materialize(documents.groupBy(F.col("source").cast("string").alias("source")).count())
-    n_rows, n_sources = sizes.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    unnamed = F.sum(F.when(F.col("source").isNull(), F.col("count")))
+    n_rows, n_sources, n_unnamed = sizes.agg(F.sum("count"), F.count("*"), unnamed).fillna(0).first()
     limit = max(int(n_rows * max_share), -(-n_rows // max(n_sources, 1)))
-    quotas = sizes.select("source", F.least("count", F.lit(limit)).alias("quota"))
-    total = quotas.agg(F.sum("quota")).first()[0] or 1
-    rows_per_weight = block_rows * -(-total // (block_rows * (MAX_PERIOD - 1)))
-    pooled = quotas.groupBy(F.when(F.col("quota") >= rows_per_weight, F.col("source")).alias("source"))
-    # Rounding down lets no source run out early. A corpus of less than one block is still one block.
-    weight = _divide(F.sum("quota"), F.lit(min(rows_per_weight, total)))
-    return pooled.agg(weight.alias("weight"))
+    quotas = sizes.withColumn("quota", F.least("count", F.lit(limit)))
+    alone = (F.col("count") >= block_rows) | F.lit(n_unnamed > limit)
+    pooled = quotas.groupBy(F.when(alone, F.col("source")).alias("source"))
+    return pooled.agg(_blocks(F.sum("quota"), block_rows).alias("weight"))
 
 
 def interleave(
@@ -62,7 +63,8 @@ def interleave(
 
     `weights` has a `source` and its whole `weight`; the row of the null source, if any, takes in all sources that are
     not listed. The mixture ends at the first slot whose source has run out. Later rows keep their slots, for a longer
-    mixture that would be off target. Rows without a positive weight have nulls and are not in the mixture.
+    mixture that would be off target. Rows without a positive weight have nulls and are not in the mixture. A short
+    block leaves its last positions unused.
 
     Within a source, the order is a hash of the seed and the `key`, null or not, whatever the partitioning. Repeated
     rows take consecutive places. All columns are kept, except that those named like the added ones are replaced.
@@ -70,7 +72,7 @@ def interleave(
     if block_rows < 1:
         raise JobError("a block needs a row at least")
     streams, period, pool = _streams(weights)
-    turns = F.broadcast(materialize(_one_period(streams, period)))
+    lookup = broadcast_if_small(streams)
 
     # Buckets cut a source's order into stretches, so that no task numbers a large source alone.
     lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 1)
@@ -78,7 +80,7 @@ def interleave(
     rows = documents.drop(*SCHEDULE_COLUMNS).select(
         F.col("source").cast("string").alias("source"), lot.alias("lot"), F.struct("*").alias("row")
     )
-    rows = rows.join(F.broadcast(streams.select("source", "stream")), "source", "left").select(
+    rows = rows.join(lookup.select("source", "stream"), "source", "left").select(
         F.coalesce("stream", F.lit(pool)).alias("stream"), bucket.alias("bucket"), "lot", "row"
     )
     buckets = _bucket_counts(rows)
@@ -89,15 +91,16 @@ def interleave(
         buckets = _bucket_counts(rows)
 
     supply = streams.join(buckets.groupBy("stream").agg(F.sum("count").alias("count")), "stream", "left")
-    missing = _divide(F.coalesce("count", F.lit(0)) + block_rows - 1, F.lit(block_rows))
-    ends = _with_slot(supply.select("stream", missing.alias("block")), streams, turns, period)
-    horizon = ends.agg(F.min("slot")).first()[0] or 0
+    missing = supply.withColumn("block", _blocks(F.coalesce("count", F.lit(0)), block_rows))
+    needed = missing.agg(F.max(_deadline(F.col("block"), F.col("weight"), period))).first()[0] or 0
+    turns = broadcast_if_small(materialize(_turns(streams, period, min(needed, period))))
+    horizon = _with_slot(missing.select("stream", "block"), lookup, turns, period).agg(F.min("slot")).first()[0] or 0
 
     within = Window.partitionBy("stream", "bucket").orderBy("lot", F.col("row")[key[0]])
     ranked = rows.join(buckets, ["stream", "bucket"])
     ranked = ranked.select("stream", "row", (F.col("before") + F.row_number().over(within) - 1).alias("rank"))
     block = F.when(F.col("stream") >= 0, _divide(F.col("rank"), F.lit(block_rows)))
-    return _with_slot(ranked.withColumn("block", block), streams, turns, period).select(
+    return _with_slot(ranked.withColumn("block", block), lookup, turns, period).select(
         "row.*",
         (F.col("weight") / max(period, 1)).alias("target_share"),
         "block",
@@ -118,12 +121,21 @@ def _divide(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
 
 
+def _wide(number: Column) -> Column:
+    """A whole number whose product with another cannot overflow."""
+    return number.cast("decimal(19, 0)")
+
+
+def _blocks(rows: Column, block_rows: int) -> Column:
+    return _divide(rows + block_rows - 1, F.lit(block_rows))
+
+
 def _release(block: Column, weight: Column, period: int) -> Column:
-    return _divide(block * period, weight)
+    return _divide(_wide(block) * period, weight)
 
 
 def _deadline(block: Column, weight: Column, period: int) -> Column:
-    return _divide((block + 1) * period + weight - 1, weight)
+    return _divide(_wide(block + 1) * period + weight - 1, weight)
 
 
 def _bucket_counts(rows: DataFrame) -> DataFrame:
@@ -154,8 +166,8 @@ def _streams(weights: DataFrame) -> tuple[DataFrame, int, int]:
     period, fractions, pools = summed.agg(
         F.sum("weight"), F.count_if(F.col("weight") % 1 != 0), F.count_if(F.col("source").isNull())
     ).first()
-    if fractions or (period or 0) > MAX_PERIOD:
-        raise JobError(f"weights must be whole numbers that add up to {MAX_PERIOD} at most")
+    if fractions:
+        raise JobError("weights must be whole numbers")
     listed = summed.agg(F.sort_array(F.collect_list(F.struct("source", "weight"))).alias("all"))
     numbered = listed.select(F.posexplode("all").alias("stream", "entry"))
     streams = numbered.select("stream", "entry.source", F.col("entry.weight").cast("long").alias("weight"))
@@ -163,31 +175,90 @@ def _streams(weights: DataFrame) -> tuple[DataFrame, int, int]:
     return materialize(streams), int(period or 0), 0 if pools else -1
 
 
-def _one_period(streams: DataFrame, period: int) -> DataFrame:
-    """Earliest deadline first over one period: the `offset` of each `turn` of each stream. Ties go by source name."""
+def _turns(streams: DataFrame, period: int, n_slots: int) -> DataFrame:
+    """Earliest deadline first: for each `offset` below `n_slots`, the `stream` of its block and when that is `due`.
+
+    A block is one number, which sorts by deadline and then by stream. So ties go by source name.
+    """
+    spark, n_streams, weight = streams.sparkSession, max(streams.count(), 1), F.col("weight")
+    last = _divide(_wide(weight) * n_slots - 1, F.lit(max(period, 1)))
+    runs = streams.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_BLOCKS_AT_ONCE))))
+    turn = F.explode(F.sequence("first", F.least(F.col("first") + _BLOCKS_AT_ONCE - 1, last)))
+    turns = runs.repartition(shuffle_partitions(spark)).withColumn("turn", turn)
+    blocks = turns.select(
+        _release(F.col("turn"), weight, period).alias("stretch"),
+        (_deadline(F.col("turn"), weight, period) * n_streams + F.col("stream")).alias("block"),
+    )
+    slots = blocks.unionByName(spark.range(n_slots).toDF("stretch"), allowMissingColumns=True).groupBy("stretch")
+    slots = slots.agg(F.sort_array(F.collect_list("block")).alias("released")).select(
+        "stretch",
+        F.lit(1).cast("long").alias("free"),
+        F.slice("released", 1, 1).alias("rivals"),
+        _after(F.col("released"), F.lit(1)).alias("deferred"),
+    )
+    block = F.array_min(F.concat("waiting", "rivals"))
+    return _queues(slots, 1, n_slots, n_streams).select(
+        F.col("stretch").alias("offset"),
+        (block % n_streams).cast("int").alias("stream"),
+        _divide(block, F.lit(n_streams)).alias("due"),
+    )
+
+
+def _queues(stretches: DataFrame, length: int, n_slots: int, n_streams: int) -> DataFrame:
+    """For each stretch of `length` slots its `rivals`, and as many of the blocks `waiting` for it as it could serve.
+
+    Blocks that are released and due within a stretch are always served there, which leaves it some `free` slots. Of
+    its other blocks, the `deferred` ones would miss it even if nothing were waiting. The rest are `rivals` of the
+    waiting blocks, and the first due of both take the free slots. Neighbouring stretches add up to a longer one of the
+    same form, so queues are handed down from the longest to the shortest. A queue has one block per stream at most.
+    """
+    whole = _divide(F.col("stretch"), F.lit(_PARTS)).alias("stretch")
+    wholes = stretches.select(whole, F.struct("stretch", "free", "rivals", "deferred").alias("part")).groupBy("stretch")
+    wholes = wholes.agg(F.sort_array(F.collect_list("part")).alias("parts"))
+    if length * _PARTS >= n_slots:
+        wholes = wholes.withColumn("waiting", F.array().cast("array<long>"))
+    else:
+        wholes = materialize(wholes)
+        above = _queues(_added_up(wholes, length * _PARTS, n_slots, n_streams), length * _PARTS, n_slots, n_streams)
+        wholes = wholes.join(above.select("stretch", "waiting"), "stretch")
+
+    def hand_on(state: Column, part: Column) -> Column:
+        queues = F.array_append(state["queues"], F.slice(state["queue"], 1, min(length, n_streams)))
+        return F.struct(_serve(state["queue"], part).alias("queue"), queues.alias("queues"))
+
+    start = F.struct(F.col("waiting").alias("queue"), F.array().cast("array<array<long>>").alias("queues"))
+    handed = wholes.select("parts", F.aggregate("parts", start, hand_on)["queues"].alias("waiting"))
+    return handed.select(F.inline(F.arrays_zip("parts", "waiting"))).select("parts.stretch", "parts.rivals", "waiting")
+
+
+def _added_up(wholes: DataFrame, length: int, n_slots: int, n_streams: int) -> DataFrame:
+    """The stretches of `length` slots that lists of `parts` make up."""
+    end = F.least((F.col("stretch") + 1) * length, F.lit(n_slots))
+    blocks = F.flatten(F.concat("parts.rivals", "parts.deferred"))
+    free = F.aggregate("parts.free", F.lit(0).cast("long"), lambda slots, more: slots + more)
+    joined = wholes.select(
+        "stretch",
+        (free - F.size(blocks)).alias("free"),
+        F.filter(blocks, lambda block: block >= (end + 1) * n_streams).alias("due_later"),
+        F.aggregate("parts", F.array().cast("array<long>"), _serve).alias("deferred"),
+    )
+    rivals = F.array_except("due_later", "deferred").alias("rivals")
+    return joined.select("stretch", (F.col("free") + F.size("due_later")).alias("free"), rivals, "deferred")
 
-    def fill_slot(state: Column, slot: Column) -> Column:
-        def offer(weight: Column, stream: Column) -> Column:
-            block = state["given"][stream]
-            due = F.struct(_deadline(block, weight, period).alias("deadline"), stream.alias("stream"))
-            return F.when(_release(block, weight, period) <= slot, due)
 
-        def give(stream: Column) -> Column:
-            given = F.transform(state["given"], lambda blocks, other: blocks + (other == stream).cast("int"))
-            return F.struct(given.alias("given"), F.array_append(state["order"], stream).alias("order"))
+def _serve(queue: Column, stretch: Column) -> Column:
+    """The blocks that wait after a stretch, first due first, given those that waited before it."""
+    unserved = _after(F.sort_array(F.concat(queue, stretch["rivals"])), stretch["free"])
+    return F.sort_array(F.concat(unserved, stretch["deferred"]))
 
-        # As the element of an array, the winner is found once however often it is used.
-        return F.transform(F.array(F.array_min(F.transform("weights", offer))["stream"]), give)[0]
 
-    listed = streams.agg(F.sort_array(F.collect_list(F.struct("stream", "weight")))["weight"].alias("weights"))
-    nothing = F.array_repeat(F.lit(0), F.size("weights")).cast("array<int>")
-    start = F.struct(nothing.alias("given"), F.array().cast("array<int>").alias("order"))
-    order = F.aggregate(F.slice(F.sequence(F.lit(0), F.lit(period)), 1, period), start, fill_slot)["order"]
-    turn = F.row_number().over(Window.partitionBy("stream").orderBy("offset")) - 1
-    return listed.select(F.posexplode(order).alias("offset", "stream")).withColumn("turn", turn)
+def _after(blocks: Column, count: Column) -> Column:
+    # As the element of an array, the list is computed once however often it is used.
+    return F.transform(F.array(blocks), lambda each: F.slice(each, count.cast("int") + 1, F.size(each)))[0]
 
 
 def _with_slot(blocks: DataFrame, streams: DataFrame, turns: DataFrame, period: int) -> DataFrame:
-    weighted = blocks.join(F.broadcast(streams.select("stream", "weight")), "stream", "left")
-    placed = weighted.withColumn("turn", F.col("block") % F.col("weight")).join(turns, ["stream", "turn"], "left")
+    weighted = blocks.join(streams.select("stream", "weight"), "stream", "left")
+    due = _deadline(F.col("block") % F.col("weight"), F.col("weight"), period)
+    placed = weighted.withColumn("due", due).join(turns, ["stream", "due"], "left")
     return placed.withColumn("slot", _divide(F.col("block"), F.col("weight")) * period + F.col("offset"))

@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 from fractions import Fraction
 
@@ -56,13 +57,51 @@ def test_a_hot_source_is_capped_and_tiny_ones_do_not_end_the_mixture(spark):
     assert mixed == {"hot": 200, "b": 200, "c": 192, "tiny": 8}
 
 
+def test_tiny_sources_are_not_cut_along_with_a_hot_null_source(spark):
+    table = corpus(spark, {None: 900, "a": 41, **{f"tiny{n}": 1 for n in range(59)}})
+    mixed = Counter(row.source and row.source[:4] for row in mixture(table, capped_weights(table)).collect())
+    assert 50 <= mixed.pop(None) <= 56 and mixed == {"a": 41, "tiny": 59}
+
+
+def test_a_thousand_unequal_sources_under_the_cap_keep_every_document(spark):
+    sizes = {f"source{n}": 1 + n * 37 % 199 for n in range(1000)}
+    table = corpus(spark, {**sizes, "hot": 20_000})
+    rows = mixture(table, capped_weights(table)).select("source", "position", "release", "slot", "deadline").collect()
+    mixed, cap = Counter(row.source for row in rows), (sum(sizes.values()) + 20_000) // 20
+    hot = mixed.pop("hot")
+    assert mixed.total() == sum(sizes.values()) and mixed == sizes
+    assert cap <= hot < cap + 2 * mixing.BLOCK_ROWS
+    assert len({row.position for row in rows}) == len(rows)
+    assert all(row.release <= row.slot < row.deadline for row in rows)
+
+
+@pytest.mark.parametrize(("parts", "scale"), [(5, 1), (128, 1), (16, 10**15)])
+def test_stretches_give_the_schedule_that_is_worked_out_slot_by_slot(spark, monkeypatch, parts, scale):
+    lots = random.Random(parts)
+    sizes = {f"source{n:02d}": lots.choice([1, 2, 3, 7, 19, 160]) for n in range(40)}
+    weights = {source: size * scale + lots.randrange(scale) for source, size in sizes.items()}
+    monkeypatch.setattr(mixing, "_PARTS", parts)
+    monkeypatch.setattr(mixing, "_BLOCKS_AT_ONCE", 50)
+    schedule = interleave(corpus(spark, sizes), fixed_weights(spark, weights), block_rows=1)
+    rows = rows_of(schedule, "slot", "source", "block")
+
+    given, period, expected = Counter(), sum(weights.values()), []
+    for slot in range(rows[-1][0] + 1):
+        released = [source for source, weight in weights.items() if given[source] * period // weight <= slot]
+        source = min(released, key=lambda source: -(-(given[source] + 1) * period // weights[source]))
+        if given[source] < sizes[source]:
+            expected.append((slot, source, given[source]))
+        given[source] += 1
+    assert rows == expected and len(rows) == sum(sizes.values())
+
+
 @pytest.mark.parametrize("sizes", [{}, {"a": 1}, {None: 2, "a": 1}])
 def test_empty_and_tiny_tables(spark, sizes):
     table = corpus(spark, sizes)
     assert mixture(table, capped_weights(table)).count() == sum(sizes.values())
 
 
-@pytest.mark.parametrize("weights", [{"a": 0.5}, {"a": 5000}])
+@pytest.mark.parametrize("weights", [{"a": 0.5}, {"a": 5000.5}])
 def test_unusable_weights_are_refused(spark, weights):
     with pytest.raises(JobError):
         interleave(corpus(spark, {"a": 1}), fixed_weights(spark, weights))
