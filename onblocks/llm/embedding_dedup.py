@@ -2,7 +2,8 @@
 
 Equal vectors are collapsed and the rest dealt to shards by hash. A shard's graph has a node for each clump, which is a
 vector with the near copies that joined it. Every vector queries every shard, with a beam that is widened until an audit
-against brute force passes. The clumps that meet are verified in double precision, and links are united into components.
+against brute force passes, and further for each query that fills it with near copies. The clumps that meet are verified
+in double precision, and links are united into components.
 Links are counted where they are verified, so a group of near copies never turns into rows of pairs.
 """
 
@@ -100,12 +101,20 @@ def audited_beam(graph: Graph, reach: np.ndarray, queries: np.ndarray, threshold
 
 
 def _nodes_in_reach(graph: Graph, reach: np.ndarray, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs found of a query and a node whose clump may hold a near copy of it."""
-    if beam >= len(reach):
-        return np.nonzero(queries @ graph.vectors.T >= reach)
-    nodes, cosines = graph.search(queries, beam)
-    query, place = np.nonzero(cosines >= reach[nodes])
-    return query, nodes[query, place]
+    """The pairs found of a query and a node whose clump may hold a near copy of it.
+
+    A query is searched again with a doubled beam for as long as a node beyond its beam could be in reach. Clumps differ
+    in reach, so that is until the beam ends outside the widest reach, or covers the graph.
+    """
+    asking, found = np.arange(len(queries)), [np.empty((2, 0), np.int64)]
+    while len(asking) and beam < len(reach):
+        nodes, cosines = graph.search(queries[asking], beam)
+        full = cosines.min(axis=1) >= reach.min()
+        query, place = np.nonzero((cosines >= reach[nodes]) & ~full[:, None])
+        found.append(np.stack([asking[query], nodes[query, place]]))
+        asking, beam = asking[full], 2 * beam
+    query, node = np.nonzero(queries[asking] @ graph.vectors.T >= reach)
+    return tuple(np.hstack([*found, np.stack([asking[query], node])]))
 
 
 def _apart(rows: DataFrame, *keys: str):

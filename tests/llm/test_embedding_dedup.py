@@ -32,6 +32,20 @@ def test_pairs_crowds_and_chains_against_brute_force(spark):
     assert (kept == (component == ids)).all()
 
 
+def test_a_loose_group_that_the_audit_misses_has_all_its_links(spark):
+    lots = np.random.default_rng(3)
+    lone = unit(lots.standard_normal((4000, 64)))
+    group = lone[0] + 0.38 * unit(lots.standard_normal((400, 64)))
+    vectors = np.vstack([lone[1:], group]).astype(np.float32)
+    units = unit(vectors.astype(np.float64))
+    exact = (units @ units.T >= 0.9).sum(axis=1) - 1
+
+    # An audit of one query misses the group, as a full one does in a large table.
+    result = near_duplicate_vectors(embeddings(spark, enumerate(vectors)), indexing=Indexing(audit_queries=1))
+    n_links = np.array(rows_of(result, "vec_id", "n_links"))[:, 1]
+    assert n_links.sum() == exact.sum() and (n_links == exact).all()
+
+
 def test_the_audit_widens_the_beam_of_a_poor_graph():
     vectors = unit(np.random.default_rng(2).standard_normal((3000, 48))).astype(np.float32)
     reach = np.full(len(vectors), 0.89, np.float32)
