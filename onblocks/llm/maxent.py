@@ -4,8 +4,10 @@ The softmax is factored: P(word | history) = P(class | history) * P(cell | class
 frequent words have a cell each. The others share cells by their first letters, in proportion to their exact counts.
 Both softmaxes add hashed n-gram and skip features to the unigram log-probabilities, so that the untrained model is
 the smoothed unigram model, and the trained one is a distribution over the same words and one unknown word.
+The cells and the weights grow with the training text, the latter up to what may be broadcast.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,13 +23,10 @@ from onblocks.llm.packs import PACK_BYTES, Pack, PackedCorpus, sum_tallies
 
 SMOOTHING = 0.1
 
-# There are this many classes, each of this many cells.
-WIDTH = 32
-_CELLS = WIDTH * WIDTH
+# A model's width is its number of classes, and of cells in each. These are the least and the greatest.
+WIDTH, MAX_WIDTH = 32, 128
 # The last byte of a token's key names the shared cell of its spelling.
 _SHARED_CELLS = 256
-_OWN_CELLS = _CELLS - _SHARED_CELLS
-_UNKNOWN_CELL = _OWN_CELLS
 _END_OF_TEXT = np.uint64(0)
 
 # What each feature reads, and how many tokens back: a bigram, a trigram, a bigram of cells and one that skips.
@@ -38,32 +37,54 @@ _SHUFFLED_BYTES = 2**20
 # A learner needs some text to be worth its update, and with too much it would take long to redo when it is lost.
 _MIN_LEARNER_BYTES, _MAX_LEARNER_BYTES = 4 * 2**20, 512 * 2**20
 _WEIGHT_SLICES = 256
-_WEIGHT_ROW = np.dtype((np.void, 4 * WIDTH))
+_TOKENS_PER_ROW = 512
 
 _SCORES_SCHEMA = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
 
 @dataclass(frozen=True)
 class Training:
-    """The weights are 2**`table_bits` rows of WIDTH. Learners average them `rounds` times in one pass over the text."""
+    """How large the weights may be and how they are learnt.
+
+    They start at 2**`table_bits` rows, which double with the training tokens while a broadcast of them stays within
+    `max_weight_bytes`. Learners average them `rounds` times in one pass over the text.
+    """
 
     table_bits: int = 17
     rounds: int = 3
     learning_rate: float = 0.3
+    max_weight_bytes: int = 128 * 2**20
+
+    def first_weights(self, n_tokens: int, width: int) -> np.ndarray:
+        """The untrained weights for this much training text."""
+        rows, row_bytes = 2**self.table_bits, width * np.dtype(np.float16).itemsize
+        while rows * _TOKENS_PER_ROW < n_tokens and 2 * rows * row_bytes <= self.max_weight_bytes:
+            rows *= 2
+        return np.zeros((rows, width), np.float16)
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """What is kept of the corpus-wide word counts. Its size is fixed; the counts themselves stay on the cluster."""
+    """What is kept of the corpus-wide word counts. Its size is bounded; the counts themselves stay on the cluster."""
 
     frequent: np.ndarray
     cell_mass: np.ndarray
     n_tokens: int
 
+    @property
+    def width(self) -> int:
+        """The number of classes, and of cells in each."""
+        return math.isqrt(len(self.cell_mass))
+
+    @property
+    def first_shared(self) -> int:
+        """The first of the shared cells, which also holds the unknown word."""
+        return len(self.cell_mass) - _SHARED_CELLS
+
     def cells(self, tokens: np.ndarray) -> np.ndarray:
         """The cell of each token."""
         rank = pc.index_in(tokens, value_set=pa.array(self.frequent)).fill_null(-1).to_numpy()
-        return np.where(rank >= 0, rank, _shared_cell(tokens))
+        return np.where(rank >= 0, rank, self.first_shared + _spelling(tokens))
 
 
 class Model:
@@ -72,19 +93,21 @@ class Model:
     def __init__(self, vocabulary: Vocabulary, weights: np.ndarray):
         self.weights = weights.astype(np.float32)
         self._shift = np.uint64(65 - len(weights).bit_length())
-        mass = vocabulary.cell_mass.reshape(WIDTH, WIDTH) + 1e-30
+        self._width = vocabulary.width
+        self._row = np.dtype((np.void, 4 * vocabulary.width))
+        mass = vocabulary.cell_mass.reshape(vocabulary.width, -1) + 1e-30
         self._class_prior = np.log(mass.sum(axis=1) / mass.sum()).astype(np.float32)
         self._cell_prior = np.log(mass / mass.sum(axis=1, keepdims=True)).astype(np.float32)
 
     def log_probabilities(self, features: np.ndarray, cells: np.ndarray) -> np.ndarray:
         """log10 P(cell | history) for a batch."""
-        classes, slots, each = cells // WIDTH, cells % WIDTH, np.arange(len(cells))
+        classes, slots, each = cells // self._width, cells % self._width, np.arange(len(cells))
         (_, of_class), (_, of_cell) = self._softmaxes(features, classes)
         return np.log10(of_class[each, classes].astype(np.float64) * of_cell[each, slots])
 
     def learn(self, features: np.ndarray, cells: np.ndarray, visits: np.ndarray, rate: float) -> None:
         """One gradient step on a batch. As in AdaGrad, a row's steps shrink with its `visits`."""
-        classes, slots, each = cells // WIDTH, cells % WIDTH, np.arange(len(cells))
+        classes, slots, each = cells // self._width, cells % self._width, np.arange(len(cells))
         for (rows, gradient), outcome in zip(self._softmaxes(features, classes), (classes, slots)):
             gradient[each, outcome] -= 1
             rows, uses, change = _sum_by_row(rows, gradient)
@@ -92,7 +115,7 @@ class Model:
             # The second term keeps a row that fills the batch from overshooting.
             change *= (-1 / (np.sqrt(visits[rows]) / rate + uses)).astype(np.float32)[:, None]
             change += self.weights.take(rows, axis=0)
-            self.weights.view(_WEIGHT_ROW).put(rows, change.view(_WEIGHT_ROW))
+            self.weights.view(self._row).put(rows, change.view(self._row))
 
     def _softmaxes(self, features: np.ndarray, classes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
         """The weight rows read and the probabilities, first of all classes and then of the cells of the given ones."""
@@ -159,33 +182,41 @@ def history_features(tokens: np.ndarray, cells: np.ndarray, bounds: np.ndarray)
     return features
 
 
+def width_for(n_tokens: int, n_words: int) -> int:
+    """The width at which half the root of the training tokens, or else all words, have a cell of their own."""
+    cells = min(n_words, math.isqrt(n_tokens) // 2) + _SHARED_CELLS
+    return next((width for width in range(WIDTH, MAX_WIDTH, 8) if width * width >= cells), MAX_WIDTH)
+
+
 def gather_vocabulary(tallies: DataFrame) -> Vocabulary:
     """Reduce the counts of all words to the most frequent ones and the smoothed mass of each cell."""
 
     def summarise(sent: pa.Table) -> pa.Table:
         words, counts, *_ = sum_tallies(sent)
         words, counts = words[counts > 0], counts[counts > 0]
-        top = np.lexsort((words.view(np.int64), -counts))[:_OWN_CELLS]
-        cells = _shared_cell(words)
-        tokens = np.zeros(_CELLS, np.int64)
+        top = np.lexsort((words.view(np.int64), -counts))[: MAX_WIDTH * MAX_WIDTH - _SHARED_CELLS]
+        cells = _spelling(words)
+        tokens = np.zeros(_SHARED_CELLS, np.int64)
         np.add.at(tokens, cells, counts)
-        columns = (words[top].view(np.int64), counts[top], tokens, np.bincount(cells, minlength=_CELLS))
+        columns = (words[top].view(np.int64), counts[top], tokens, np.bincount(cells, minlength=_SHARED_CELLS))
         return pa.table([[column] for column in columns], ["words", "counts", "tokens", "distinct"])
 
     schema = "words array<long>, counts array<long>, tokens array<long>, distinct array<long>"
     summaries = materialize(tallies.groupBy("hash_range").applyInArrow(summarise, schema))
-    candidates = summaries.select(F.inline(F.arrays_zip("words", "counts")))
-    top = candidates.orderBy(F.desc("counts"), "words").take(_OWN_CELLS)
     by_cell = summaries.select(F.posexplode(F.arrays_zip("tokens", "distinct")).alias("cell", "sums")).groupBy("cell")
-    tokens, distinct = np.zeros((2, _CELLS), np.int64)
+    by_spelling = np.zeros((2, _SHARED_CELLS), np.int64)
     for cell, *sums in by_cell.agg(F.sum("sums.tokens"), F.sum("sums.distinct")).collect():
-        tokens[cell], distinct[cell] = sums
+        by_spelling[:, cell] = sums
 
+    own_cells = width_for(*by_spelling.sum(axis=1).tolist()) ** 2 - _SHARED_CELLS
+    candidates = summaries.select(F.inline(F.arrays_zip("words", "counts")))
+    top = candidates.orderBy(F.desc("counts"), "words").take(own_cells)
+    tokens, distinct = np.pad(by_spelling, ((0, 0), (own_cells, 0)))
     frequent = np.array([row.words for row in top], np.int64).view(np.uint64)
-    for own, (shared, row) in enumerate(zip(_shared_cell(frequent), top)):
+    for own, (shared, row) in enumerate(zip(own_cells + _spelling(frequent), top)):
         tokens[[own, shared]] += row.counts, -row.counts
         distinct[[own, shared]] += 1, -1
-    distinct[_UNKNOWN_CELL] += 1
+    distinct[own_cells] += 1
     return Vocabulary(frequent, tokens + SMOOTHING * distinct, int(tokens.sum()))
 
 
@@ -193,12 +224,12 @@ def train(corpus: PackedCorpus, vocabulary: Vocabulary, training: Training) -> n
     """One pass over all training text. In each round every learner takes gradient steps on its share of it.
 
     The learners' changes meet in a shuffle by slice of the table, where each row is averaged by its visits. Only that
-    average, of fixed size, comes back to be broadcast.
+    average, of bounded size, comes back to be broadcast.
     """
     spark = corpus.packs.sparkSession
     learners = min(spark.sparkContext.defaultParallelism, corpus.n_bytes // _MIN_LEARNER_BYTES + 1)
     learners = max(learners, corpus.n_bytes // _MAX_LEARNER_BYTES)
-    weights = np.zeros((2**training.table_bits, WIDTH), np.float16)
+    weights = training.first_weights(vocabulary.n_tokens, vocabulary.width)
     visits = np.zeros(len(weights), np.int64)
     schema = "slice long, visits binary, change binary"
     for round_no in range(training.rounds):
@@ -240,7 +271,7 @@ def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for row in (row for batch in batches for row in batch.to_struct_array()):
         number, visits = row["slice"].as_py(), np.frombuffer(row["visits"].as_buffer(), np.int64)
         all_visits += visits
-        weighted += np.frombuffer(row["change"].as_buffer(), np.float16).reshape(-1, WIDTH) * visits[:, None]
+        weighted += np.frombuffer(row["change"].as_buffer(), np.float16).reshape(len(visits), -1) * visits[:, None]
     yield _slice_row(number, all_visits, weighted / np.maximum(all_visits, 1)[:, None])
 
 
@@ -264,8 +295,8 @@ def _sum_by_row(rows: np.ndarray, gradient: np.ndarray) -> tuple[np.ndarray, np.
     return rows[runs[:-1]], uses, sums
 
 
-def _shared_cell(tokens: np.ndarray) -> np.ndarray:
-    return _OWN_CELLS + (tokens & np.uint64(0xFF)).view(np.int64)
+def _spelling(tokens: np.ndarray) -> np.ndarray:
+    return (tokens & np.uint64(0xFF)).view(np.int64)
 
 
 def _training_counts(pack: Pack) -> tuple[np.ndarray, np.ndarray]:
@@ -286,7 +317,7 @@ def _score_pack(pack: Pack, word_counts: np.ndarray, vocabulary: Vocabulary, wei
         part, bounds = slice(all_bounds[first], all_bounds[stop]), all_bounds[first : stop + 1] - all_bounds[first]
         counts, cells = all_counts[part], vocabulary.cells(all_tokens[part])
         features = history_features(all_tokens[part], cells, bounds)
-        cells[counts == 0] = _UNKNOWN_CELL
+        cells[counts == 0] = vocabulary.first_shared
         batches = [slice(start, start + _BATCH_TOKENS) for start in range(0, len(cells), _BATCH_TOKENS)]
         of_cell = np.concatenate([model.log_probabilities(features[:, at], cells[at]) for at in batches])
         mass = np.log10(counts + SMOOTHING)

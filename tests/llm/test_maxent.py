@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from onblocks.llm import queries
 from onblocks.llm.arrays import Texts
-from onblocks.llm.maxent import WIDTH, Model, Training, Vocabulary, history_features, score_texts, tokenize
+from onblocks.llm.maxent import WIDTH, Model, Training, Vocabulary, history_features, score_texts, tokenize, width_for
 from tests.llm.made_up import ODD_TEXTS, documents, in_order, prose, rows_of
 
 COUNTED = ("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score")
@@ -59,6 +59,26 @@ def test_word_order_and_skips_are_learnt_from_training_rows_only(spark):
     assert min(scores[doc_id] for doc_id in range(390, 400)) > max(scores[doc_id] for doc_id in range(400, 800)) + 20
 
 
+def test_in_a_large_corpus_context_chooses_among_rarer_words_that_begin_alike(spark):
+    lots = random.Random(2)
+
+    def phrases(numbers, shift):
+        return " ".join(f"k{n} zz{(n + shift) % 40}" for n in numbers)
+
+    common = " ".join(f"w{n}" for n in range(800))
+    rows = [(doc_id, f"{common} {phrases(lots.choices(range(40), k=20), 0)}") for doc_id in range(3200)]
+    rows += [(-1, phrases(range(40), 0)), (-2, phrases(range(40), 1))]
+    scores = dict(rows_of(score_texts(documents(spark, rows), F.col("doc_id") < 0), "doc_id", "score"))
+    assert scores[-1] > scores[-2] + 40
+
+
+def test_the_model_grows_with_the_text_up_to_its_bounds():
+    assert [width_for(n_tokens, 10**6) for n_tokens in (0, 10**7, 10**8, 10**12)] == [32, 48, 80, 128]
+    assert width_for(10**12, 500) == 32
+    assert [len(Training().first_weights(n_tokens, 64)) for n_tokens in (0, 10**8, 10**12)] == [2**17, 2**18, 2**20]
+    assert Training(max_weight_bytes=2**26).first_weights(10**12, 128).nbytes == 2**26
+
+
 def test_probabilities_of_all_cells_add_up_to_one():
     lots = np.random.default_rng(1)
     vocabulary = Vocabulary(np.empty(0, np.uint64), lots.random(WIDTH * WIDTH), 0)
@@ -72,3 +92,13 @@ def test_nothing_to_learn_from(spark):
     assert score_texts(documents(spark, []), F.lit(False)).count() == 0
     (row,) = rows_of(score_texts(documents(spark, [(1, "a b")]), F.lit(True)))
     assert row == pytest.approx((1, True, 3, 0, 0, 0, 0), abs=1e-6)
+
+
+def test_a_wider_model_starts_as_the_unigram_model_and_stays_a_distribution():
+    lots, cells = np.random.default_rng(2), np.arange(56 * 56)
+    mass = lots.random(len(cells))
+    model = Model(Vocabulary(np.empty(0, np.uint64), mass, 0), np.zeros((2**10, 56)))
+    history = lots.integers(2**64, size=(4, 1), dtype=np.uint64).repeat(len(cells), axis=1)
+    assert 10 ** model.log_probabilities(history, cells) == pytest.approx(mass / mass.sum(), rel=1e-4)
+    model.learn(history, cells, np.zeros(2**10, np.int64), 0.3)
+    assert (10 ** model.log_probabilities(history, cells)).sum() == pytest.approx(1, abs=1e-5)
