@@ -10,6 +10,7 @@ The cells and the weights grow with the training text, the latter up to what may
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,10 @@ _END_OF_TEXT = np.uint64(0)
 FEATURES = (("word", (1,)), ("word", (1, 2)), ("cell", (1,)), ("cell", (2,)))
 
 _BATCH_TOKENS = 2048
+# A batch is worked through in blocks of this size, which stay in the processor's cache however wide the model is.
+_BLOCK_BYTES = 96 * 2**10
+_CACHE_LINE_BYTES = 64
+_SHORT_RUN = 4
 _SHUFFLED_BYTES = 2**20
 # A learner needs some text to be worth its update, and with too much it would take long to redo when it is lost.
 _MIN_LEARNER_BYTES, _MAX_LEARNER_BYTES = 4 * 2**20, 512 * 2**20
@@ -88,47 +93,114 @@ class Vocabulary:
 
 
 class Model:
-    """The weights inside a task, with the arithmetic on sparse batches of tokens."""
+    """The weights inside a task, with the arithmetic on sparse batches of tokens.
+
+    A token is two choices, of its class and of its cell, and a choice reads one weight row for each feature.
+    """
 
     def __init__(self, vocabulary: Vocabulary, weights: np.ndarray):
-        self.weights = weights.astype(np.float32)
+        self.weights = _aligned_rows(*weights.shape)
+        self.weights[:] = weights
         self._shift = np.uint64(65 - len(weights).bit_length())
         self._width = vocabulary.width
         self._row = np.dtype((np.void, 4 * vocabulary.width))
         mass = vocabulary.cell_mass.reshape(vocabulary.width, -1) + 1e-30
-        self._class_prior = np.log(mass.sum(axis=1) / mass.sum()).astype(np.float32)
-        self._cell_prior = np.log(mass / mass.sum(axis=1, keepdims=True)).astype(np.float32)
+        # The prior of the classes comes first, then that of the cells of each class.
+        priors = np.vstack([mass.sum(axis=1) / mass.sum(), mass / mass.sum(axis=1, keepdims=True)])
+        self._priors = np.log(priors).astype(np.float32)
+        self._block = _BLOCK_BYTES // self._row.itemsize
+        # Room that is used again and again. `take` fills it without a copy in between only in a mode like "clip".
+        self._sums, self._read = (_aligned_rows(len(FEATURES) * self._block, self._width) for _ in range(2))
+        self._gradient = _aligned_rows(0, self._width)
 
     def log_probabilities(self, features: np.ndarray, cells: np.ndarray) -> np.ndarray:
         """log10 P(cell | history) for a batch."""
-        classes, slots, each = cells // self._width, cells % self._width, np.arange(len(cells))
-        (_, of_class), (_, of_cell) = self._softmaxes(features, classes)
-        return np.log10(of_class[each, classes].astype(np.float64) * of_cell[each, slots])
+        rows, priors, outcomes = self._choices(features, cells)
+        chosen, totals = np.empty((2, len(priors)), np.float32)
+        for at in _slices(0, len(priors), self._block):
+            odds, totals[at] = self._odds(rows[:, at], priors[at])
+            chosen[at] = odds.take(outcomes[at] - at.start * self._width)
+        return np.log10((chosen / totals).reshape(2, -1).prod(axis=0, dtype=np.float64))
 
     def learn(self, features: np.ndarray, cells: np.ndarray, visits: np.ndarray, rate: float) -> None:
-        """One gradient step on a batch. As in AdaGrad, a row's steps shrink with its `visits`."""
-        classes, slots, each = cells // self._width, cells % self._width, np.arange(len(cells))
-        for (rows, gradient), outcome in zip(self._softmaxes(features, classes), (classes, slots)):
-            gradient[each, outcome] -= 1
-            rows, uses, change = _sum_by_row(rows, gradient)
-            visits[rows] += uses
-            # The second term keeps a row that fills the batch from overshooting.
-            change *= (-1 / (np.sqrt(visits[rows]) / rate + uses)).astype(np.float32)[:, None]
-            change += self.weights.take(rows, axis=0)
-            self.weights.view(self._row).put(rows, change.view(self._row))
-
-    def _softmaxes(self, features: np.ndarray, classes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        """The weight rows read and the probabilities, first of all classes and then of the cells of the given ones."""
-        within_class = features + (classes + 1).astype(np.uint64) * GOLDEN
-        results = []
-        for hashes, prior in ((features, self._class_prior), (within_class, self._cell_prior.take(classes, axis=0))):
-            rows = (hashes >> self._shift).view(np.int64)
-            odds = self.weights.take(rows, axis=0).sum(axis=0)
-            odds += prior
-            np.exp(odds.clip(-50, 30, out=odds), out=odds)
-            odds /= np.einsum("ij->i", odds)[:, None]
-            results.append((rows, odds))
-        return results
+        """One gradient step on a batch. As in AdaGrad, a row's steps shrink with its `visits`.
+
+        Most rows are read by one choice alone, and are moved at once, while they are still in the cache. The others
+        wait for the end of the batch, so that every gradient is that of the weights before the step.
+        """
+        rows, priors, outcomes = self._choices(features, cells)
+        reads = _Reads(rows, visits, rate)
+        if len(self._gradient) < len(priors):
+            self._gradient = _aligned_rows(len(priors), self._width)
+        gradient = self._gradient
+        for at, lone_rows, choices, steps in reads.lone(self._block):
+            odds, totals = self._odds(rows[:, at], priors[at])
+            np.divide(odds, totals[:, None], out=gradient[at])
+            gradient.ravel()[outcomes[at]] -= 1
+            change = gradient.take(choices, 0, self._sums[: len(choices)], "clip")
+            change *= steps[:, None]
+            self._move(lone_rows, change)
+        for shared_rows, change in reads.shared(gradient, len(self._read)):
+            self._move(shared_rows, change)
+
+    def _choices(self, features: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each choice's weight rows, its prior, and its outcome's place among all odds. Those of classes come first."""
+        classes = cells // self._width
+        hashes = np.concatenate([features, features + (classes + 1).astype(np.uint64) * GOLDEN], axis=1)
+        hashes >>= self._shift
+        priors = np.concatenate([np.zeros(len(cells), np.int64), classes + 1])
+        outcomes = np.concatenate([classes, cells - classes * self._width])
+        return hashes.view(np.int64), priors, outcomes + np.arange(len(outcomes)) * self._width
+
+    def _odds(self, rows: np.ndarray, priors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The odds of every outcome of a block of choices, and each choice's total."""
+        odds, read = self.weights.take(rows[0], 0, self._sums[: len(priors)], "clip"), self._read[: len(priors)]
+        for of_feature in rows[1:]:
+            odds += self.weights.take(of_feature, 0, read, "clip")
+        odds += self._priors.take(priors, 0, read, "clip")
+        np.exp(odds.clip(-50, 30, out=odds), out=odds)
+        return odds, np.einsum("ij->i", odds)
+
+    def _move(self, rows: np.ndarray, change: np.ndarray) -> None:
+        change += self.weights.take(rows, 0, self._read[: len(rows)], "clip")
+        self.weights.view(self._row).put(rows, change.view(self._row))
+
+
+class _Reads:
+    """A batch's reads of weights, in a run for each row and softmax, with each run's step. Adds them to `visits`."""
+
+    def __init__(self, rows: np.ndarray, visits: np.ndarray, rate: float):
+        self._n_choices = rows.shape[1]
+        rows, self._choices = _sorted_pairs(rows, np.arange(self._n_choices))
+        runs = run_bounds(rows, self._choices < self._n_choices // 2)
+        self._rows, self._starts, self._uses = rows.take(runs[:-1]), runs[:-1], runs[1:] - runs[:-1]
+        # Where both softmaxes read a row, the one of classes visits it first and the one of cells does so again.
+        again = np.concatenate([[False], self._rows[1:] == self._rows[:-1], [False]])
+        self._again, self._lone = again[:-1], (self._uses == 1) & ~(again[:-1] | again[1:])
+        seen = visits.take(self._rows) + self._uses
+        seen[self._again] += self._uses[again[1:]]
+        np.add.at(visits, self._rows, self._uses)
+        # The second term keeps a row that fills the batch from overshooting.
+        self._steps = (-1 / (np.sqrt(seen) / rate + self._uses)).astype(np.float32)
+
+    def lone(self, size: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+        """Each block of `size` choices, with the rows that it reads and nothing else does, their choices and steps."""
+        runs = np.flatnonzero(self._lone)
+        choices, runs = _sorted_pairs(self._choices.take(self._starts.take(runs)), runs)
+        rows, steps = self._rows.take(runs), self._steps.take(runs)
+        bounds = choices.searchsorted(np.arange(0, self._n_choices + size, size)).tolist()
+        for at, (first, stop) in zip(_slices(0, self._n_choices, size), pairwise(bounds)):
+            yield at, rows[first:stop], choices[first:stop], steps[first:stop]
+
+    def shared(self, gradient: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The rows that are read more than once with their changes, at most `size` distinct rows at a time."""
+        for runs in (np.flatnonzero(~(self._lone | self._again)), np.flatnonzero(self._again)):
+            uses, runs = _sorted_pairs(self._uses.take(runs), runs)
+            for at in _slices(0, len(runs), size):
+                choices = self._choices.take(ranges(self._starts.take(runs[at]), uses[at]))
+                change = _sum_runs(gradient, choices, uses[at], size // 2)
+                change *= self._steps.take(runs[at])[:, None]
+                yield self._rows.take(runs[at]), change
 
 
 def score_texts(
@@ -151,9 +223,7 @@ def score_texts(
     tallies[-1] = materialize(tallies[-1])
     vocabulary = gather_vocabulary(tallies[-1])
     weights = documents.sparkSession.sparkContext.broadcast(train(corpus, vocabulary, training))
-    scores = corpus.map_with_totals(
-        tallies, lambda pack, counts: _score_pack(pack, counts, vocabulary, weights.value), _SCORES_SCHEMA
-    )
+    scores = corpus.map_with_totals(tallies, _scorer(weights, vocabulary), _SCORES_SCHEMA)
     train_tokens = F.lit(vocabulary.n_tokens).cast("long").alias("train_tokens")
     return scores.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
@@ -281,18 +351,38 @@ def _slice_row(number: int, visits: np.ndarray, change: np.ndarray) -> pa.Record
     )
 
 
-def _sum_by_row(rows: np.ndarray, gradient: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct weight rows that a batch read, how often, and the sum of the gradients of the tokens that did."""
-    reads = np.sort(rows << 32 | np.arange(len(gradient)), axis=None)
-    rows, tokens = reads >> 32, reads & 0xFFFFFFFF
-    runs = run_bounds(rows)
-    uses = np.diff(runs)
-    sums = gradient.take(tokens[runs[:-1]], axis=0)
-    if len(busy := np.flatnonzero(uses > 1)):
+def _sum_runs(gradient: np.ndarray, choices: np.ndarray, lengths: np.ndarray, size: int) -> np.ndarray:
+    """The sum of the gradients of each run of choices. Runs ascend in length, and long ones go in parts of `size`."""
+    sums, bounds = np.empty((len(lengths), gradient.shape[1]), np.float32), bounds_of(lengths)
+    cuts = lengths.searchsorted(np.arange(_SHORT_RUN + 1), "right").tolist()
+    # `reduceat` is slow on short runs. They are added in layers, with the first term last, which rounds as it does.
+    for length, (first, stop) in enumerate(pairwise(cuts), 1):
+        if first < stop:
+            layers = choices[bounds[first] : bounds[stop]].reshape(-1, length).T[[*range(1, length), 0]]
+            np.add.reduce(gradient.take(layers, axis=0), out=sums[first:stop])
+    long_sums, choices, bounds = sums[cuts[-1] :], choices[bounds[cuts[-1]] :], bounds_of(lengths[cuts[-1] :])
+    for first, stop in even_cuts(bounds, size):
         # Two weights added as one complex number halve the work.
-        terms = gradient.take(tokens[ranges(runs[busy], uses[busy])], axis=0).view(np.complex64)
-        sums[busy] = np.add.reduceat(terms, bounds_of(uses[busy])[:-1]).view(np.float32)
-    return rows[runs[:-1]], uses, sums
+        terms = gradient.take(choices[bounds[first] : bounds[stop]], axis=0).view(np.complex64)
+        long_sums[first:stop] = np.add.reduceat(terms, bounds[first:stop] - bounds[first]).view(np.float32)
+    return sums
+
+
+def _aligned_rows(n_rows: int, width: int) -> np.ndarray:
+    """Room for rows of floats that starts on a cache line, so that a row is fetched in as few lines as can be."""
+    memory = np.empty(4 * n_rows * width + _CACHE_LINE_BYTES, np.uint8)
+    return np.ndarray((n_rows, width), np.float32, memory, -memory.ctypes.data % _CACHE_LINE_BYTES)
+
+
+def _slices(first: int, stop: int, size: int) -> Iterator[slice]:
+    return (slice(start, min(start + size, stop)) for start in range(first, stop, size))
+
+
+def _sorted_pairs(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and values, all below 2**31, in order of both."""
+    pairs = (keys << 32 | values).ravel()
+    pairs.sort()
+    return pairs >> 32, pairs & 0xFFFFFFFF
 
 
 def _spelling(tokens: np.ndarray) -> np.ndarray:
@@ -308,18 +398,33 @@ def _training_counts(pack: Pack) -> tuple[np.ndarray, np.ndarray]:
     return words, counts
 
 
-def _score_pack(pack: Pack, word_counts: np.ndarray, vocabulary: Vocabulary, weights: np.ndarray) -> pa.Table:
-    model = Model(vocabulary, weights)
+def _scorer(weights, vocabulary: Vocabulary):
+    """Scores packs with a model that each task sets up once, as its cost follows the weights and not the pack."""
+    model = None
+
+    def score(pack: Pack, word_counts: np.ndarray) -> pa.Table:
+        nonlocal model
+        model = model or Model(vocabulary, weights.value)
+        return _score_pack(pack, word_counts, vocabulary, model)
+
+    return score
+
+
+def _score_pack(pack: Pack, word_counts: np.ndarray, vocabulary: Vocabulary, model: Model) -> pa.Table:
     all_tokens, all_bounds = tokenize(pack.texts)
-    all_counts = word_counts[pc.index_in(all_tokens, value_set=pa.array(tally(all_tokens)[0])).to_numpy()]
+    words = tally(all_tokens)[0]
+    word_cells, word_numbers = vocabulary.cells(words), pc.index_in(all_tokens, value_set=pa.array(words)).to_numpy()
     sums = []
-    for first, stop in even_cuts(all_bounds, 32 * _BATCH_TOKENS):
+    for first, stop in even_cuts(all_bounds, 128 * _BATCH_TOKENS):
         part, bounds = slice(all_bounds[first], all_bounds[stop]), all_bounds[first : stop + 1] - all_bounds[first]
-        counts, cells = all_counts[part], vocabulary.cells(all_tokens[part])
+        counts, cells = word_counts.take(word_numbers[part]), word_cells.take(word_numbers[part])
         features = history_features(all_tokens[part], cells, bounds)
+        # Tokens after the same word read many of the same rows, so they are scored together.
+        order = np.argsort(np.roll(cells, 1).astype(np.uint16), kind="stable")
         cells[counts == 0] = vocabulary.first_shared
-        batches = [slice(start, start + _BATCH_TOKENS) for start in range(0, len(cells), _BATCH_TOKENS)]
-        of_cell = np.concatenate([model.log_probabilities(features[:, at], cells[at]) for at in batches])
+        of_cell = np.empty(len(cells))
+        for batch in (order[at] for at in _slices(0, len(order), 4 * _BATCH_TOKENS)):
+            of_cell[batch] = model.log_probabilities(features.take(batch, axis=1), cells.take(batch))
         mass = np.log10(counts + SMOOTHING)
         base = mass - np.log10(vocabulary.cell_mass.sum())
         trained = of_cell + mass - np.log10(vocabulary.cell_mass[cells])

@@ -1,5 +1,6 @@
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -9,8 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from onblocks.llm import queries
-from onblocks.llm.arrays import Texts
+from onblocks.llm import maxent, queries
+from onblocks.llm.arrays import GOLDEN, Texts
 from onblocks.llm.maxent import WIDTH, Model, Training, Vocabulary, history_features, score_texts, tokenize, width_for
 from tests.llm.made_up import ODD_TEXTS, documents, in_order, prose, rows_of
 
@@ -102,3 +103,69 @@ def test_a_wider_model_starts_as_the_unigram_model_and_stays_a_distribution():
     assert 10 ** model.log_probabilities(history, cells) == pytest.approx(mass / mass.sum(), rel=1e-4)
     model.learn(history, cells, np.zeros(2**10, np.int64), 0.3)
     assert (10 ** model.log_probabilities(history, cells)).sum() == pytest.approx(1, abs=1e-5)
+
+
+def plain_step(weights, mass, history, cells, visits, rate):
+    """The log10 probabilities of a batch and the weights after a step on it, in double precision."""
+    classes, slots = np.divmod(cells, len(mass))
+    within_class = history + (classes + 1).astype(np.uint64) * GOLDEN
+    scores, moved, each = 0, weights.copy(), np.arange(len(cells))
+    for hashes, prior, outcomes in ((history, mass.sum(axis=1), classes), (within_class, mass[classes], slots)):
+        rows = (hashes // np.uint64(2**64 // len(weights))).astype(np.int64)
+        odds = np.exp((weights[rows].sum(axis=0) + np.log(prior / prior.sum(axis=-1, keepdims=True))).clip(-50, 30))
+        gradient = odds / odds.sum(axis=1, keepdims=True)
+        scores += np.log10(gradient[each, outcomes])
+        gradient[each, outcomes] -= 1
+        uses = np.bincount(rows.ravel(), minlength=len(weights))
+        visits += uses
+        np.subtract.at(moved, rows, gradient / (np.sqrt(visits[rows]) / rate + uses[rows])[:, :, None])
+    return scores, moved
+
+
+@pytest.mark.parametrize(
+    "width, n_rows, n_tokens, scale",
+    [(32, 2**14, 1, 1), (32, 2**4, 700, 1), (56, 2**14, 2049, 1), (80, 2**12, 307, 15), (128, 2**14, 2048, 1)],
+)
+def test_steps_in_blocks_equal_plain_steps_on_the_whole_batch(width, n_rows, n_tokens, scale):
+    lots = np.random.default_rng(3)
+    mass = lots.random((width, width))
+    model = Model(Vocabulary(np.empty(0, np.uint64), mass.ravel(), 0), scale * lots.standard_normal((n_rows, width)))
+    visits, plain_visits = np.zeros((2, n_rows), np.int64)
+    for size in (n_tokens, n_tokens // 2 + 1):
+        history, cells = lots.integers(2**64, size=(4, size), dtype=np.uint64), lots.integers(width * width, size=size)
+        history[0], history[1] = history[0, 0], history[1, lots.zipf(1.3, size) % size]
+        scores, moved = plain_step(model.weights.astype(np.float64), mass, history, cells, plain_visits, 0.3)
+        assert model.log_probabilities(history, cells) == pytest.approx(scores, abs=2e-5)
+        model.learn(history, cells, visits, 0.3)
+        assert np.abs(model.weights - moved).max() < 1e-6 * scale
+        assert (visits == plain_visits).all()
+
+
+def test_a_batch_of_the_widest_model_never_copies_out_all_the_rows_it_reads():
+    lots, width = np.random.default_rng(4), maxent.MAX_WIDTH
+    model = Model(Vocabulary(np.empty(0, np.uint64), lots.random(width * width), 0), np.zeros((2**15, width)))
+    history, cells = lots.integers(2**64, size=(4, 2048), dtype=np.uint64), lots.integers(width * width, size=2048)
+    visits = np.zeros(2**15, np.int64)
+    model.learn(history, cells, visits, 0.3)
+    tracemalloc.start()
+    try:
+        model.learn(history, cells, visits, 0.3)
+        model.log_probabilities(history, cells)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < history.size * model.weights[0].nbytes
+
+
+def test_a_task_sets_up_one_model_for_all_the_packs_it_scores(spark, monkeypatch):
+    set_ups = spark.sparkContext.accumulator(0)
+
+    def counted_model(vocabulary, weights):
+        set_ups.add(1)
+        return Model(vocabulary, weights)
+
+    monkeypatch.setattr(maxent, "Model", counted_model)
+    rows = [(doc_id, prose(doc_id, 200)) for doc_id in range(40)]
+    scores = score_texts(documents(spark, rows), F.lit(False), Training(rounds=0), pack_bytes=500)
+    assert len(scores.collect()) == len(rows)
+    assert 1 <= set_ups.value <= int(spark.conf.get("spark.sql.shuffle.partitions"))
